@@ -1,0 +1,79 @@
+"""Small file operations on whatever file system the cluster uses, and its shared work folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from deskwatch.session import apply_defaults, is_local
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+class Files:
+    """The Hadoop file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def read_last(self, pattern: str) -> str | None:
+        """The text of the last file, by name, that matches a glob; None if none does."""
+        matches = self._system.globStatus(self._path(pattern))
+        if not matches:
+            return None
+        stream = self._system.open(matches[len(matches) - 1].getPath())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fail if it exists."""
+        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise FileExistsError(f"another writer has created {path}")
+
+    def new_folder(self, parent: str, name: str) -> str:
+        """Make a folder with a fresh name, which is removed when the application ends."""
+        folder = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under ``spark.checkpoint.dir``, which outlives any executor.
+
+    Only a single-process session may leave that setting unset.
+    """
+    context = apply_defaults(spark).sparkContext
+    root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root is None:
+        if not is_local(spark):
+            raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="deskwatch-"))
+        root = context.getCheckpointDir()
+    return Files(spark, root).new_folder(root, name)
+
+
+def stage(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
+    """Write ``rows`` to a work folder and read them back, for results that are used repeatedly.
+
+    Unlike a checkpoint, the copy is columnar and has a known size for planning joins.
+    """
+    spark = rows.sparkSession
+    path = f"{work_folder(spark, name)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
