@@ -16,7 +16,7 @@ def column_index(name: str) -> Column:
 
 def cells(name: str) -> Column:
     """The cell under ``name`` for every matrix row; null where name or cell is missing."""
-    return F.transform("rows", lambda row: F.get(row["data"], column_index(name)))
+    return F.transform(F.coalesce("rows", F.array()), lambda row: F.get(row["data"], column_index(name)))
 
 
 def cells_by_code(*names: str) -> Column:

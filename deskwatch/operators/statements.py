@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import finite, sum_or_zero
-from deskwatch.functions.matrices import cells_by_code
+from deskwatch.functions.matrices import column_index
 from deskwatch.operators.events import ACCOUNT_DAY, first_event, last_event, once, timed
 
 
@@ -18,8 +18,9 @@ def account_statements(snapshots: DataFrame, trades: DataFrame, reports: DataFra
     )
     fills = once(timed(trades), *ACCOUNT_DAY, finite("value").alias("value"))
     last_reports = timed(reports).groupBy(*ACCOUNT_DAY).agg(last_event(F.struct("columns", "rows")).alias("report"))
-    held = F.filter(cells_by_code("real_position"), lambda entry: finite(entry["real_position"]) != 0)
-    holdings = last_reports.select(*ACCOUNT_DAY, "report.*").select(*ACCOUNT_DAY, F.size(held).alias("open_codes"))
+    held = F.filter("rows", lambda row: finite(F.get(row["data"], column_index("real_position"))) != 0)
+    open_codes = F.zeroifnull(F.array_size(F.array_distinct(F.array_compact(held["code"]))))
+    holdings = last_reports.select(*ACCOUNT_DAY, "report.*").select(*ACCOUNT_DAY, open_codes.alias("open_codes"))
     # One union and regrouping stands in for two full outer joins.
     return (
         values.select(*ACCOUNT_DAY, "open_value", "close.*")

@@ -10,7 +10,7 @@ spread the work; results are the same wherever they fall.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ class Running:
         between = window.rangeBetween if self.frame_end == Window.currentRow else window.rowsBetween
         return self.aggregate(value).over(between(Window.unboundedPreceding, self.frame_end))
 
+    def carry(self, summary: Column, keys: Sequence[str]) -> Column:
+        """What a slice takes from the summaries of its key's slices."""
+        others = replace(self, frame_end=-1) if self.frame_end == Window.currentRow else self
+        return others.over(summary, keys, [_SLICE])
+
     def summary(self, order: Sequence[str]) -> Column:
         if not self.order_matters:
             return self.aggregate(self.value)
@@ -109,7 +114,7 @@ class Timeline:
         )
         carried = {name: f"_carried_{name}" for name in columns}
         carries = summaries.select(
-            *within, *(run.over(F.col(name), self.keys, [_SLICE]).alias(carried[name]) for name, run in columns.items())
+            *within, *(run.carry(F.col(name), self.keys).alias(carried[name]) for name, run in columns.items())
         )
         own = sliced.withColumns({name: run.over(run.value, within, self.order) for name, run in columns.items()})
         # There are at most two slices per cut, and at most _MOST_CUTS cuts.

@@ -1,0 +1,6 @@
+-- uses: topic_snapshots
+SELECT src_partition, src_offset, src_time, decoded,
+       * EXCLUDE (src_partition, src_offset, decoded, stream, src_time, trading_day, happened, logged)
+FROM topic_snapshots
+ORDER BY src_offset, src_partition
+LIMIT 10
