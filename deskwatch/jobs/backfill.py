@@ -22,6 +22,7 @@ from deskwatch.operators.flat import (
     position_columns,
     with_event_date,
 )
+from deskwatch.operators.joins import is_among
 from deskwatch.operators.statements import account_statements
 from deskwatch.operators.views import VIEWS
 from deskwatch.session import cached, side_by_side
@@ -73,8 +74,7 @@ def write_statements(history: Archive, output: str, days: Sequence[int | None] |
     inputs = [history.snapshots(), history.trades(), history.reports()]
     if days is None:
         return Table.save(account_statements(*inputs), output, ACCOUNT_DAY, "ds")
-    chosen = F.col("ds").isin(list(days)) | (F.col("ds").isNull() & F.lit(None in days))
-    statements = account_statements(*(rows.where(chosen) for rows in inputs))
+    statements = account_statements(*(rows.where(is_among("ds", days)) for rows in inputs))
     table = Table.create(history.spark, output, statements.schema, ACCOUNT_DAY, "ds")
     wanted = history.spark.createDataFrame([(day,) for day in days], "ds bigint")
     table.upsert(statements, replacing=table.lookup(wanted))

@@ -9,9 +9,9 @@ from deskwatch.messages import POSITION
 from deskwatch.operators.flat import EVENT_DATE, TRADES, with_event_date
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.views import TRADED_VALUE_15M
-from deskwatch.sources.files import stage
 from deskwatch.sources.table import Table
 from deskwatch.sources.topic import as_envelopes
+from deskwatch.workspace import stage
 
 _WINDOW = ("time", "instance", EVENT_DATE)
 

@@ -46,9 +46,10 @@ def publish_history(history: Archive, output: str) -> DataFrame:
     logged = F.col("log_time")
     sent_at = F.timestamp_micros(F.when(in_calendar(logged, MICROS), logged).otherwise(0))
     records = {SNAPSHOT: history.snapshots(), TRADE: history.trades(), INSTRUMENT: history.reports()}
-    envelopes = reduce(
-        DataFrame.union,
-        (to_envelopes(rows, message, sent_at).withColumn("stream", F.lit(message.stream)) for message, rows in records.items()),
+    streams = (
+        to_envelopes(rows, message, sent_at).withColumn("stream", F.lit(message.stream))
+        for message, rows in records.items()
     )
+    envelopes = reduce(DataFrame.union, streams)
     envelopes.write.partitionBy("stream").parquet(output)
     return history.spark.read.schema(envelopes.schema).parquet(output)

@@ -14,7 +14,7 @@ from deskwatch.messages import ACCOUNT, POSITION
 from deskwatch.operators.events import ACCOUNT_DAY, EVENT_ORDER, as_time, once, timed
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.timeline import Timeline
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 AMOUNTS = ("total_value", "cash", "daily_pnl", "margin")
 # A score is a distance in robust standard deviations; glitches get the greatest.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskwatch.functions.amounts import is_finite, is_positive
 from deskwatch.functions.epochs import DAY, MINUTE
 from deskwatch.operators.events import as_time, start_of, timed
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 # An effect seen n times keeps n / (n + this) of its size, so rare ones stay near zero.
 _SHRINKAGE = 5

@@ -16,7 +16,7 @@ from deskwatch.functions.epochs import MINUTE
 from deskwatch.operators.events import start_of
 from deskwatch.operators.trading import priced, vwap
 from deskwatch.session import cached
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 # The factor is one number per minute; this many are about four years around the clock, in 16 MB.
 MOST_MINUTES = 2_000_000
@@ -27,7 +27,8 @@ def minute_returns(trades: DataFrame) -> DataFrame:
     prices = priced(trades).where(F.col("code") != "").groupBy("code", start_of(MINUTE)).agg(vwap().alias("price"))
     series = Window.partitionBy("code").orderBy("start")
     before = F.when(F.lag("start").over(series) == F.col("start") - MINUTE, F.lag("price").over(series))
-    return prices.select("code", "start", F.log(F.try_divide("price", before)).alias("change")).where(is_finite("change"))
+    change = F.log(F.try_divide("price", before)).alias("change")
+    return prices.select("code", "start", change).where(is_finite("change"))
 
 
 def _sparse_rows(moves: DataFrame, size: int) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from deskwatch.functions.amounts import is_positive
 from deskwatch.messages import ACCOUNT
 from deskwatch.operators.events import ACCOUNT_DAY, once
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 FEATURES = ("fill_value", "fills_per_order", "codes")
 
 # Points lie on a fine grid, so their sums are exact and don't depend on the partitioning.
 _GRID = 2.0**-16
 _MOST_CELLS = 4096
-_STARTS = 40
+_STARTS = 200
 _MOST_PASSES = 20
 _SETTLED = 1e-3
 
@@ -65,20 +65,26 @@ def _best_start(cells: np.ndarray, count: int) -> np.ndarray:
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
 
     def attempt() -> np.ndarray:
         centres, chance = points[:0], weights
         while len(centres) < count and chance.any():
             centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
-            chance = weights * distances(centres).min(axis=1)
+            chance = weights * distances(centres).min(axis=0)
         for _ in range(_MOST_PASSES):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            members = members[members.any(axis=1)]
-            centres = members @ points / members.sum(axis=1, keepdims=True)
+            nearest = distances(centres).argmin(axis=0)
+            members = (nearest == np.unique(nearest)[:, None]) * weights
+            previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+            if _settled(previous, centres):
+                break
         return centres
 
-    return min((attempt() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    return min((attempt() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=0))
+
+
+def _settled(previous: np.ndarray, centres: np.ndarray) -> bool:
+    return centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED
 
 
 def _nearest(point: list[Column], centres: np.ndarray) -> Column:
@@ -100,6 +106,6 @@ def cluster_styles(trades: DataFrame, styles: int = 4) -> DataFrame:
     centres = np.unique(_best_start(cells, styles), axis=0)
     for _ in range(_MOST_PASSES):
         previous, centres = centres, _weighted_means(features, point, _nearest(point, centres), styles)[:, 1:]
-        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
+        if _settled(previous, centres):
             break
     return features.withColumn("cluster", _nearest(point, centres))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

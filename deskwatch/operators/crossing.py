@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators.components import connected_components
 from deskwatch.operators.trading import BUY, buys_and_sells
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 _TERMS = ("market_type", "code", "second", "price", "volume")
 _PARTIES_PER_BLOCK = 256

@@ -1,13 +1,19 @@
-"""An equi-join in which null is a key like any other, as it is in grouping."""
+"""Matching in which null is a key like any other, as it is in grouping."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_among(name: str, values: Sequence) -> Column:
+    """Like ``isin``, except that None matches null."""
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.col(name).isNull() if None in values else listed
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null."""
     twins = {key: f"_right_{key}" for key in keys}

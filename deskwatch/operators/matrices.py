@@ -13,7 +13,8 @@ from deskwatch.operators.flat import matrix_rows, with_timestamps
 
 def unnest_columns(reports: DataFrame) -> DataFrame:
     """One row per column name of each report, with the report's header."""
-    return with_timestamps(reports).select(*POSITION, *HEADER, F.posexplode("columns").alias("column_pos", "column_name"))
+    names = F.posexplode("columns").alias("column_pos", "column_name")
+    return with_timestamps(reports).select(*POSITION, *HEADER, names)
 
 
 def unpivot_cells(reports: DataFrame) -> DataFrame:

@@ -24,11 +24,6 @@ def frame_mean(window: WindowSpec, preceding: int) -> Column:
     return F.avg("market_value").over(window.rowsBetween(-preceding, Window.currentRow))
 
 
-def published(rows: DataFrame) -> DataFrame:
-    """The columns that readers of the moving average see."""
-    return rows.select(*POSITION, as_time("second"), "instance", "market_value", AVERAGE)
-
-
 def moving_average(snapshots: DataFrame, preceding: int = PRECEDING_ROWS) -> DataFrame:
     """For each snapshot, the mean market value of it and its instance's ``preceding`` ones.
 
@@ -41,14 +36,16 @@ def moving_average(snapshots: DataFrame, preceding: int = PRECEDING_ROWS) -> Dat
     averaged = Timeline(rows, ["instance"], EVENT_ORDER).slide(
         leading, preceding, **{AVERAGE: lambda window: frame_mean(window, preceding)}
     )
+    done, tasks = F.col("done"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     further = (
         counted.where(F.col("count") > frame)
         .withColumn("done", F.explode(F.sequence(F.lit(frame), F.col("count") - 1, F.lit(_COPIES_PER_TASK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *POSITION, "done")
-        .withColumn("done", F.explode(F.sequence(F.col("done") + 1, F.least("count", F.col("done") + _COPIES_PER_TASK))))
+        .repartition(tasks, *POSITION, done)
+        .withColumn("done", F.explode(F.sequence(done + 1, F.least("count", done + _COPIES_PER_TASK))))
         .withColumn(AVERAGE, F.col("market_value"))
     )
-    return published(averaged).unionByName(published(further))
+    columns = [*POSITION, as_time("second"), "instance", "market_value", AVERAGE]
+    return averaged.select(columns).union(further.select(columns))
 
 
 def trailing_average(snapshots: DataFrame, span: int = 15 * MINUTE) -> DataFrame:
@@ -77,7 +74,7 @@ def trailing_average(snapshots: DataFrame, span: int = 15 * MINUTE) -> DataFrame
         return F.sum(F.when(own, F.col(name))).over(up_to_now) + F.coalesce(earlier, F.lit(0))
 
     return (
-        placed.withColumns({"snapshots": in_frame("count"), "total": in_frame("total")})
+        placed.withColumns({"snapshots": in_frame("count"), "avg_market_value": in_frame("total") / in_frame("count")})
         .where(own)
-        .select(as_time("second"), "instance", "snapshots", (F.col("total") / F.col("snapshots")).alias("avg_market_value"))
+        .select(as_time("second"), "instance", "snapshots", "avg_market_value")
     )

@@ -24,7 +24,7 @@ from deskwatch.functions.epochs import divide_whole
 from deskwatch.messages import ACCOUNT
 from deskwatch.operators.positions import last_holdings
 from deskwatch.operators.timeline import Timeline, running_sum, whole_sum
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 # A bet is a code held long or held short in one market; a stake is its absolute market value.
 _BET = ["market_type", "bet"]

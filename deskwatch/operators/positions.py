@@ -89,13 +89,13 @@ def _position_steps(reports: DataFrame, unreadable: Column) -> DataFrame:
         kept, 1, since=F.lag("second").over, held_before=F.lag("held").over
     )
 
-    def position(listed: Column) -> Column:
-        return F.when(listed.isNull(), 0.0).otherwise(listed[0])
+    def position(listed: Column, name: str) -> Column:
+        return F.when(listed.isNull(), 0.0).otherwise(listed[0]).alias(name)
 
     steps = F.map_zip_with(
         F.map_from_entries(F.coalesce("held_before", F.array())),
         F.map_from_entries("held"),
-        lambda code, old, new: F.struct(code.alias("code"), position(old).alias("before"), position(new).alias("after")),
+        lambda code, old, new: F.struct(code.alias("code"), position(old, "before"), position(new, "after")),
     )
     moved = F.filter(F.map_values(steps), lambda step: F.coalesce(step["before"] != step["after"], F.lit(True)))
     return paired.select(*ACCOUNT, "since", "second", F.inline(moved))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from deskwatch.operators.timeline import Timeline, following, preceding, running_max, running_sum
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], like: DataFrame, *, after: bool = False) -> DataFrame:
+def asof_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], like: DataFrame, *, after: bool = False
+) -> DataFrame:
     """``left`` with ``match``: the last right row at or before its ``second``, or null.
 
     With ``after``, the first one strictly later. ``right`` has one row per key and second. Both

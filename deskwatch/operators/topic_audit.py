@@ -14,7 +14,7 @@ from deskwatch.operators.accounts import QUANTILE_ACCURACY
 from deskwatch.operators.events import start_of, timed
 from deskwatch.operators.routing import route_all, tag_streams, with_headers
 from deskwatch.operators.timeline import Timeline, preceding, running_max
-from deskwatch.sources.files import stage
+from deskwatch.workspace import stage
 
 LATENESS_ALLOWANCES = (0, 10, 60, 600, 3600, 86400)
 
@@ -72,7 +72,9 @@ def traffic(envelopes: DataFrame, width: str = "15 minutes") -> DataFrame:
     rows = envelopes.withColumn("time", F.window("src_time", width)["start"])
     cell, size = ["time", "src_partition", "key"], F.coalesce(F.length("value"), F.lit(0)).cast("long")
     complete = F.col("key").isNotNull() & F.col("value").isNotNull()
-    volumes = rows.select(*cell, F.lit(1).alias("records"), size.alias("value_bytes"), complete.cast("int").alias("resent"))
+    volumes = rows.select(
+        *cell, F.lit(1).alias("records"), size.alias("value_bytes"), complete.cast("int").alias("resent")
+    )
     originals = (
         rows.where(complete)
         .groupBy("src_partition", "key", F.unhex(F.sha2("value", 256)))

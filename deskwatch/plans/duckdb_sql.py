@@ -20,11 +20,13 @@ def _used_by(statement: str) -> dict[str, str]:
     return tables
 
 
+def with_shared_tables(statement: str) -> str:
+    """A statement, preceded by the definitions of the shared tables that it uses."""
+    tables = ",\n".join(f"{name} AS (\n{definition})" for name, definition in _used_by(statement).items())
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
+
+
 def duckdb_sql(plan: Callable) -> str | None:
     """A statement over the data folder's tables with the plan's result; None if SQL cannot say it."""
     file = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
-    if not file.exists():
-        return None
-    statement = file.read_text()
-    tables = ",\n".join(f"{name} AS (\n{definition})" for name, definition in _used_by(statement).items())
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
+    return with_shared_tables(file.read_text()) if file.exists() else None

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deskwatch.jobs.loads import replay_as_stream, split_into_loads
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
 from deskwatch.streaming.alerts import keep_margin_alerts
 from deskwatch.streaming.bursts import keep_bursts
 from deskwatch.streaming.current import keep_current_positions, keep_latest_accounts
@@ -18,6 +17,7 @@ from deskwatch.streaming.follow_ups import keep_follow_ups
 from deskwatch.streaming.silences import keep_silences
 from deskwatch.streaming.tables import keep_distinct_trades
 from deskwatch.streaming.views import keep_cash_revisions, keep_punctual_value, keep_sliding_value
+from deskwatch.workspace import work_folder
 
 _streams = partial(Archive, streaming=True)
 

@@ -13,7 +13,7 @@ from deskwatch.messages import POSITION
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.operators.views import VIEWS, long_form
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
+from deskwatch.workspace import work_folder
 
 
 def rebuild_views_from_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from deskwatch.messages import INSTRUMENT, POSITION, SNAPSHOT, TRADE, Message
 from deskwatch.operators import views
 from deskwatch.operators.flat import EVENT_DATE, POSITIONS, SNAPSHOTS, TRADES, FlatTable
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
 from deskwatch.streaming import moving_average, tables
 from deskwatch.streaming.monitor import start_monitor
 from deskwatch.streaming.views import keep_view
+from deskwatch.workspace import work_folder
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from deskwatch.operators import flat, matrices
 from deskwatch.operators.views import PNL_1M
 from deskwatch.session import side_by_side
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
 from deskwatch.sources.sorted_export import METRIC_ORDER, RECORD_ORDER, read_numbered, write_sorted
+from deskwatch.workspace import work_folder
 
 
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

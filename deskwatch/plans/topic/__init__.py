@@ -11,7 +11,7 @@ from deskwatch.jobs.topic_files import validate_topic
 from deskwatch.messages import KEY, POSITION, SNAPSHOT, TRADE
 from deskwatch.operators import routing, topic_audit
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
+from deskwatch.workspace import work_folder
 
 
 def decode_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deskwatch.operators import trading
 from deskwatch.operators.crossing import crossing_groups
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.files import work_folder
 from deskwatch.sources.table import Table
+from deskwatch.workspace import work_folder
 
 
 def net_flow_15m(spark: SparkSession, data_dir: str) -> DataFrame:

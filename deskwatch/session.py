@@ -29,6 +29,14 @@ _LOCAL_DEFAULTS = {
     ),
 }
 
+# Only for sessions that the library builds. Many streaming queries run the same few plans over and
+# over, so generated code is worth keeping, and sharing between them.
+_OWN_SESSION = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -49,13 +57,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A UTC session with the library's defaults; ``master`` is normally left to spark-submit."""
-    builder = (
-        SparkSession.builder.appName("deskwatch")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    """A session with the library's defaults; ``master`` is normally left to spark-submit."""
+    builder = SparkSession.builder.appName("deskwatch").config(map=_OWN_SESSION | (settings or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from deskwatch.session import apply_defaults
-from deskwatch.sources.files import Files
+from deskwatch.workspace import Files
 
 
 class SchemaError(ValueError):

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskwatch.operators.joins import join_on
+from deskwatch.operators.joins import is_among, join_on
 from deskwatch.session import apply_defaults
-from deskwatch.sources.files import Files
 from deskwatch.sources.parquet import require_columns
+from deskwatch.workspace import Files
 
 # Identifies a write so that repeating it does nothing: a micro-batch number or a load's name.
 Load = int | str | None
@@ -58,6 +58,16 @@ class _Manifest:
             return replace(self, last_batch=load)
         return self if load is None else replace(self, loads=[*self.loads, load])
 
+    def newest(self, rows: DataFrame, segments: int) -> DataFrame:
+        """Of stored rows from so many segments, each key's row or deletion in the newest one."""
+        if segments < 2 or not self.keys:
+            return rows
+        newest = F.max_by(F.struct(*self.values, _DELETED, _SEGMENT), _SEGMENT)
+        return rows.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
+
+    def live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+
 
 class Table:
     """A stored table. With keys it has one current row per key; without, rows are only appended."""
@@ -107,22 +117,32 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned DataFrame."""
-        return self._current(self._manifest(), lambda rows: rows)
+        manifest = self._manifest()
+        segments = list(manifest.segments)
+        if len(segments) < 2 or not manifest.keys:
+            return manifest.live(self._scan(manifest, segments))
+        # The oldest segment is usually by far the largest; this way it needn't be regrouped.
+        oldest, newer = self._scan(manifest, segments[:1]), self._scan(manifest, segments[1:])
+        untouched = join_on(oldest, newer.select(*manifest.keys), manifest.keys, "left_anti")
+        return manifest.live(untouched.unionByName(manifest.newest(newer, len(segments) - 1)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some key columns.
 
         If the partition column is among them, only the partitions named there are read.
         """
-        manifest, within = self._manifest(), F.lit(True)
+        manifest = self._manifest()
         if manifest.keys and not set(wanted.columns) <= set(manifest.keys):
             raise ValueError(f"{wanted.columns} are not all key columns of {self.path}")
-        if manifest.segments and manifest.partition_by in wanted.columns:
+        rows = self._scan(manifest, list(manifest.segments))
+        if not manifest.segments:
+            return manifest.live(rows)
+        if manifest.partition_by in wanted.columns:
             named = wanted.select(manifest.partition_by).distinct().take(_MOST_PARTITIONS_LISTED + 1)
             if len(named) <= _MOST_PARTITIONS_LISTED:
-                partition, values = F.col(manifest.partition_by), [row[0] for row in named]
-                within = partition.isin(values) | (partition.isNull() & F.lit(None in values))
-        return self._current(manifest, lambda rows: join_on(rows.where(within), wanted, wanted.columns, "left_semi"))
+                rows = rows.where(is_among(manifest.partition_by, [value for (value,) in named]))
+        found = join_on(rows, wanted, wanted.columns, "left_semi")
+        return manifest.live(manifest.newest(found, len(manifest.segments)))
 
     def append(self, rows: DataFrame, load: Load = None) -> None:
         """Add rows. In a table with keys they replace the stored rows of their keys."""
@@ -195,33 +215,15 @@ class Table:
 
     def _merge(self, manifest: _Manifest, newest: list[str], level: int | None) -> _Manifest:
         older = {name: merges for name, merges in manifest.segments.items() if name not in newest}
-        rows = self._newest_per_key(manifest, self._scan(manifest, newest))
+        rows = manifest.newest(self._scan(manifest, newest), len(newest))
         if not older:
             rows = rows.where(~F.col(_DELETED))
         rows = rows.hint("rebalance", *filter(None, [manifest.partition_by]))
         return self._commit(replace(manifest, segments=older), rows, level)
 
     def _scan(self, manifest: _Manifest, segments: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(manifest.schema.add(_DELETED, "boolean").add(_SEGMENT, "string"))
-        return reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, segments))
-
-    @staticmethod
-    def _newest_per_key(manifest: _Manifest, rows: DataFrame) -> DataFrame:
-        if not manifest.keys:
-            return rows
-        newest = F.max_by(F.struct(*manifest.values, _DELETED, _SEGMENT), _SEGMENT)
-        return rows.groupBy(*manifest.keys).agg(newest.alias("_row")).select(*manifest.keys, "_row.*")
-
-    def _current(self, manifest: _Manifest, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        segments = list(manifest.segments)
+        stored = manifest.schema.add(_DELETED, "boolean").add(_SEGMENT, "string")
         if not segments:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in manifest.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        if len(segments) == 1 or not manifest.keys:
-            rows = narrow(self._scan(manifest, segments))
-        else:
-            # The oldest segment is usually by far the largest; this way it needn't be regrouped.
-            oldest, newer = narrow(self._scan(manifest, segments[:1])), narrow(self._scan(manifest, segments[1:]))
-            untouched = join_on(oldest, newer.select(*manifest.keys), manifest.keys, "left_anti")
-            rows = untouched.unionByName(newer if len(segments) == 2 else self._newest_per_key(manifest, newer))
-        return rows.where(~F.col(_DELETED)).select(*manifest.schema.names)
+            return self.spark.range(0).select(F.lit(None).cast(stored).alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, segments))

@@ -1,4 +1,4 @@
-"""The raw topic from plain Spark SQL."""
+"""The raw topic, the decoders and the stored views, from plain Spark SQL."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskwatch.functions.wire import decoder
 from deskwatch.messages import INSTRUMENT, KEY, SNAPSHOT, TRADE
 from deskwatch.operators.routing import tag_streams
+from deskwatch.streaming.monitor import RAW, read_output
 
 # The names under which analysts' statements call the decoders.
 DECODERS = {
@@ -52,3 +53,13 @@ def register_topic(envelopes: DataFrame) -> None:
     register_decoders(envelopes.sparkSession)
     envelopes.createOrReplaceTempView("raw_topic")
     tag_streams(envelopes).drop("key").createOrReplaceTempView("tag")
+
+
+def register_output(spark: SparkSession, output: str) -> list[str]:
+    """Register what the monitor or a backfill has stored under ``output``; returns the names."""
+    tables = read_output(spark, output)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if RAW in tables:
+        register_topic(tables[RAW])
+    return list(tables)

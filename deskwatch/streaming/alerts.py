@@ -55,8 +55,8 @@ def keep_margin_alerts(
         )
         history = hourly_runs.lookup(accounts)
         found = numbered_episodes(history, Timeline(history, ACCOUNT, EVENT_ORDER), high, peak_usage=F.max("usage"))
-        times = [as_time("begin.second", "raised"), as_time("end.second", "cleared")]
-        alerts.upsert(found.select("*", F.col("number").alias("alert"), *times), batch_id, replacing=alerts.lookup(accounts))
+        shown = [F.col("number").alias("alert"), as_time("begin.second", "raised"), as_time("end.second", "cleared")]
+        alerts.upsert(found.select("*", *shown), batch_id, replacing=alerts.lookup(accounts))
         readings.append(fresh, batch_id)
 
     return LiveTable(apply_batches(rows, folder, apply, interval=interval), alerts.read)

@@ -10,7 +10,7 @@ from deskwatch.operators.events import EVENT_ORDER, as_time, first_event, timed
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.operators.sequences import asof_join
 from deskwatch.sources.table import Table
-from deskwatch.streaming.hours import HOUR_COLUMNS, hours_between, with_hour
+from deskwatch.streaming.hours import HOUR_COLUMNS, hours_between, with_hour, with_second
 from deskwatch.streaming.sinks import LiveTable, apply_batches
 
 _RECORD = "src_partition int, src_offset bigint, instance string, market_type string, event_date date, hour bigint"
@@ -34,7 +34,7 @@ def keep_follow_ups(
         new_trades = batch.where("is_trade").drop("is_trade", "cash")
         new_updates = batch.where(~F.col("is_trade")).drop("is_trade")
         stored = follow_ups.lookup(hours_between(new_updates, ACCOUNT, second - within, second - 1))
-        asking = new_trades.union(stored.withColumn("second", F.unix_seconds("time")).select(new_trades.columns))
+        asking = new_trades.union(with_second(stored).select(new_trades.columns))
         offered = new_updates.unionByName(updates.lookup(hours_between(asking, ACCOUNT, second + 1, second + within)))
         matched = asof_join(
             asking.distinct(),

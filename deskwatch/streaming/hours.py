@@ -17,6 +17,11 @@ from deskwatch.operators.flat import EVENT_DATE
 HOUR_COLUMNS = (EVENT_DATE, "hour")
 
 
+def with_second(rows: DataFrame) -> DataFrame:
+    """Add ``second`` to rows that hold their event time as the timestamp ``time``."""
+    return rows.withColumn("second", F.unix_seconds("time"))
+
+
 def with_hour(rows: DataFrame, second: str = "second") -> DataFrame:
     """Add the date of an epoch second, and the first second of its hour."""
     return rows.withColumns({"hour": window_start(F.col(second), HOUR), EVENT_DATE: date_of_second(F.col(second))})

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from deskwatch.operators import moving_average
 from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS
 from deskwatch.operators.views import VIEWS, View, long_form
+from deskwatch.sources.table import Table
 from deskwatch.sources.topic import Topic
 from deskwatch.streaming.moving_average import keep_moving_average
 from deskwatch.streaming.sinks import LiveTable
 from deskwatch.streaming.tables import keep_decoded, keep_flat, retain_raw
 from deskwatch.streaming.views import keep_view
+from deskwatch.workspace import Files
+
+RAW = "raw_topic"
+DECODED = {flat: f"decoded_{flat.message.name.lower()}s" for flat in FLAT_TABLES}
 
 _POLL_SECONDS = 1
 
@@ -68,14 +73,13 @@ def start_monitor(
             monitor.wait()
 
     try:
-        raw = tables["raw"] = retain_raw(topic.read(spark, streaming=True), f"{output}/raw", interval=interval)
+        raw = tables[RAW] = retain_raw(topic.read(spark, streaming=True), f"{output}/{RAW}", interval=interval)
         finish_layer()
-        for flat in FLAT_TABLES:
-            name = f"decoded_{flat.name}"
+        for flat, name in DECODED.items():
             tables[name] = keep_decoded(raw.follow(), flat.message, f"{output}/{name}", interval=interval)
         finish_layer()
-        for flat in FLAT_TABLES:
-            rows = flat.flatten(tables[f"decoded_{flat.name}"].follow())
+        for flat, name in DECODED.items():
+            rows = flat.flatten(tables[name].follow())
             tables[flat.name] = keep_flat(rows, f"{output}/{flat.name}", interval=interval)
         finish_layer()
         name = moving_average.VIEW_NAME
@@ -88,3 +92,20 @@ def start_monitor(
         monitor.stop()
         raise
     return monitor
+
+
+def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The current contents, by name, of the tables and views that have been stored under ``output``.
+
+    Any application can call this, also while the monitor runs. It reads a backfill's output too.
+    """
+    names = [RAW, *DECODED.values(), *(part.name for part in (*FLAT_TABLES, *VIEWS)), moving_average.VIEW_NAME]
+    files, contents = Files(spark, output), {}
+    for name in names:
+        folder = f"{output}/{name}"
+        tables = [table for table in (Table(spark, folder), Table(spark, f"{folder}/view")) if table.exists()]
+        if tables:
+            contents[name] = tables[0].read()
+        elif files.any_match(f"{folder}/*=*"):
+            contents[name] = spark.read.parquet(folder)
+    return contents

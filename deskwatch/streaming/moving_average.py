@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from deskwatch.messages import POSITION
 from deskwatch.operators.events import EVENT_ORDER
 from deskwatch.operators.flat import EVENT_DATE
-from deskwatch.operators.moving_average import AVERAGE, PRECEDING_ROWS, frame_mean, published
+from deskwatch.operators.moving_average import AVERAGE, PRECEDING_ROWS, frame_mean
 from deskwatch.operators.timeline import Timeline
 from deskwatch.session import cached
 from deskwatch.sources.table import Table
-from deskwatch.streaming.hours import HOUR_COLUMNS, with_hour
+from deskwatch.streaming.hours import HOUR_COLUMNS, with_hour, with_second
 from deskwatch.streaming.sinks import LiveTable, apply_batches
 
 INPUTS = ("instance", "event_time", "market_value")
@@ -50,16 +50,16 @@ def keep_moving_average(
     and only rows with a new snapshot in their frame are written.
     """
     spark = snapshots.sparkSession
-    second = F.unix_seconds("event_time").alias("second")
-    rows = with_hour(snapshots.dropna(subset="event_time").select(*POSITION, "instance", second, "market_value"))
-    schema = rows.withColumn(AVERAGE, F.col("market_value")).schema
+    timed = snapshots.select(*POSITION, F.col("event_time").alias("time"), "instance", "market_value")
+    rows = with_hour(with_second(timed.dropna(subset="time")))
+    schema = rows.withColumn(AVERAGE, F.col("market_value")).drop("second").schema
     averages = Table.create(spark, f"{folder}/view", schema, [*_INSTANCE_HOUR, *POSITION], EVENT_DATE)
     counts = Table.create(spark, f"{folder}/hourly_counts", _hourly_counts(rows).schema, _INSTANCE_HOUR)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
         nearby = _hours_within_reach(fresh, counts.lookup(fresh.select("instance").distinct()), preceding)
         with cached(nearby):
-            stored = averages.lookup(nearby).drop(AVERAGE).withColumn("fresh", F.lit(False))
+            stored = with_second(averages.lookup(nearby)).drop(AVERAGE).withColumn("fresh", F.lit(False))
             both = fresh.withColumn("fresh", F.lit(True)).unionByName(stored)
             revised = Timeline(both, ["instance"], EVENT_ORDER).slide(
                 both,
@@ -70,4 +70,4 @@ def keep_moving_average(
             averages.upsert(revised.where("affected"), batch_id)
         counts.accumulate(_hourly_counts(fresh), batch_id)
 
-    return LiveTable(apply_batches(rows, folder, apply, interval=interval), lambda: published(averages.read()))
+    return LiveTable(apply_batches(rows, folder, apply, interval=interval), lambda: averages.read().drop(*HOUR_COLUMNS))

@@ -30,9 +30,11 @@ def keep_view(
 
     By default a record of any age revises its window, and the state store keeps every window.
     ``lateness``, such as ``"2 days"``, bounds that state with a watermark and drops older records.
+    It also drops those dated that far past the clock: one of them would make all others late.
     """
     if lateness:
-        flat = flat.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+        horizon = F.current_timestamp() + F.lit(lateness).cast("interval")
+        flat = flat.where(F.col("event_time") <= horizon).withWatermark("event_time", lateness)
     return _keep_windows(view.over(flat), view.keys, folder, interval)
 
 

@@ -121,7 +121,7 @@ class _Maker:
     def json_text(self, row: dict | None) -> str | None:
         members = {name: value for name, value in (row or {}).items() if value is not None}
         if "data" in members:
-            members["data"] = [cell if cell is None or math.isfinite(cell) else json.dumps(cell) for cell in row["data"]]
+            members["data"] = [x if x is None or math.isfinite(x) else json.dumps(x) for x in row["data"]]
         text = json.dumps(members | self.random.choice([{}, {"Code": [{}]}]), indent=self.random.choice([None, 1]))
         return self.random.choice([None, "", "null", "17", "prose", text[:-1]]) if self.chance(0.1) else text
 

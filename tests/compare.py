@@ -11,6 +11,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from deskwatch.plans.catalog import PLANS
+from deskwatch.plans.duckdb_sql import duckdb_sql
+
 TABLES = ("envelopes", "envelope_replays", "snapshot_records", "trade_records", "instrument_records", "instrument_json")
 
 
@@ -62,3 +65,11 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"{got} != {wanted}, of {len(actual)} and {len(expected)} rows"
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected):] + expected[len(actual):])[:3]}"
+
+
+def assert_matches_sql(result: DataFrame, plan_name: str, data_dir: str | Path) -> int:
+    """Check columns and rows against a plan's SQL statement; returns the number of rows."""
+    expected = run_sql(duckdb_sql(PLANS[plan_name]), data_dir)
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
+    return len(expected)

@@ -7,21 +7,24 @@ import pytest
 
 from deskwatch.operators.timeline import SLICE_ROWS_SETTING
 from deskwatch.session import build_session
+from deskwatch.workspace import Files
 from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tiny inputs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     yield session
     session.stop()
 
@@ -40,8 +43,41 @@ def awkward_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_slices(spark):
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_slices(settings):
     """Make timelines cut even the few rows of a test into slices."""
-    spark.conf.set(SLICE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    settings({SLICE_ROWS_SETTING: "3"})
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A function that makes the next write to a table fail, just before or after it takes effect."""
+    publish, planned = Files.publish, {}
+
+    def unreliable(files: Files, path: str, text: str) -> None:
+        table = Path(path).parent.parent.name
+        moment = planned.pop(table, None)
+        if moment != "before":
+            publish(files, path, text)
+        if moment:
+            raise OSError(f"simulated crash {moment} a write to {table}")
+
+    monkeypatch.setattr(Files, "publish", unreliable)
+    return lambda moment, table: planned.update({table: moment})
