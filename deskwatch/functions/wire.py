@@ -12,13 +12,15 @@ from pyspark.sql import types as T
 
 from deskwatch import messages
 from deskwatch.functions import arrow_codec
-from deskwatch.functions.arrow_codec import DEFAULTS, decode_batch, encode_batch, tags_batch
+from deskwatch.functions.arrow_codec import decode_batch, encode_batch, tags_batch
 from deskwatch.messages import KEY, Field, Message
 
 # The codec travels inside the UDFs, so executors don't need this library installed.
 cloudpickle.register_pickle_by_value(messages)
 cloudpickle.register_pickle_by_value(arrow_codec)
 
+_DEFAULTS = {"int64": 0, "double": 0.0, "string": ""}
+
 
 def decoder(message: Message, names: Sequence[str] | None = None) -> Callable[..., Column]:
     """A UDF from bytes to a struct of the message's fields, or just of ``names``.
@@ -49,15 +51,13 @@ def decode(payload: Column | str, message: Message, names: Sequence[str] | None
 
 
 def _with_defaults(record: Column, message: Message) -> Column:
-    """The record with defaults for nulls, one kind of NaN, and no negative zero outside lists."""
+    """The record with defaults for nulls and only one kind of NaN."""
 
     def element(value: Column, field: Field) -> Column:
         if field.nested:
             return _with_defaults(value, field.kind)
-        value = F.coalesce(value, F.lit(DEFAULTS[field.kind]))
-        if field.kind != "double":
-            return value
-        return F.nanvl(value if field.repeated else value + 0.0, F.lit(float("nan")))
+        value = F.coalesce(value, F.lit(_DEFAULTS[field.kind]))
+        return F.nanvl(value, F.lit(float("nan"))) if field.kind == "double" else value
 
     def whole(field: Field) -> Column:
         if not field.repeated:
@@ -71,7 +71,7 @@ def encode(record: Column, message: Message) -> Column:
     """Canonical wire bytes for a struct of the message's fields; nulls count as defaults."""
 
     def encode_values(records: pa.Array) -> pa.Array:
-        return encode_batch(records, message)
+        return encode_batch(records, message).cast(pa.binary())
 
     return F.arrow_udf(encode_values, T.BinaryType())(_with_defaults(record, message))
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 _SPARK_TYPES = {"int64": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
-_WIRE_TYPES = {"int64": 0, "double": 1}
-_LENGTH_DELIMITED = 2
+
+# Protobuf's wire types.
+VARINT, FIXED_64, LENGTH_DELIMITED, GROUP = 0, 1, 2, 3
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,9 @@ class Field:
 
     @property
     def wire_type(self) -> int:
-        return _LENGTH_DELIMITED if self.repeated else _WIRE_TYPES.get(self.kind, _LENGTH_DELIMITED)
+        if self.repeated or self.nested or self.kind == "string":
+            return LENGTH_DELIMITED
+        return VARINT if self.kind == "int64" else FIXED_64
 
     @property
     def packed(self) -> bool:
@@ -61,6 +64,10 @@ class Message:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def wire_order(self) -> list[Field]:
+        return sorted(self.fields, key=lambda field: field.number)
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.spark_type) for field in self.fields])
