@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskwatch.functions.expressions import let
+
 
 def column_index(name: str) -> Column:
     """The place, from 0, of the first column of exactly this name; -1 if there is none."""
@@ -16,24 +18,31 @@ def column_index(name: str) -> Column:
 
 def cells(name: str) -> Column:
     """The cell under ``name`` for every matrix row; null where name or cell is missing."""
-    return F.transform(F.coalesce("rows", F.array()), lambda row: F.get(row["data"], column_index(name)))
+    rows = F.coalesce("rows", F.array())
+    return let(column_index(name), lambda index: F.transform(rows, lambda row: F.get(row["data"], index)))
 
 
-def cells_by_code(*names: str) -> Column:
-    """An array of ``code`` and the cells under ``names``, from the first row of each non-null code."""
-    entries = F.transform(
-        "rows",
-        lambda row, place: F.struct(
-            row["code"].alias("code"),
-            place.alias("place"),
-            *(F.get(row["data"], column_index(name)).alias(name) for name in names),
-        ),
-    )
+def _first_rows() -> Column:
+    """The first matrix row of each non-null code. Most reports have no others."""
+    codes = F.col("rows.code")
+    numbered = F.transform(codes, lambda code, place: F.struct(code.alias("code"), place.alias("place")))
 
     def firsts(ordered: Column) -> Column:
+        # Null codes sort first, where they equal the missing predecessor and drop out.
         kept = F.filter(ordered, lambda entry, i: ~entry["code"].eqNullSafe(F.get(ordered, i - 1)["code"]))
-        return F.transform(kept, lambda entry: entry.dropFields("place"))
+        return F.transform(kept, lambda entry: F.get("rows", entry["place"]))
+
+    all_first = F.size(F.array_except(codes, F.array(F.lit(None)))) == F.size(codes)
+    return F.coalesce(F.when(all_first, F.col("rows")), let(F.sort_array(numbered), firsts), F.array())
+
 
-    # Passing the sorted array through a lambda evaluates it once, not once per element. Null
-    # codes sort first, where they equal the missing predecessor and drop out.
-    return F.coalesce(F.transform(F.array(F.sort_array(entries)), firsts)[0], F.array())
+def cells_by_code(*names: str) -> Column:
+    """An array of ``code`` and the cells under ``names``, from the first row of each non-null code."""
+
+    def entry(row: Column, indexes: Column) -> Column:
+        picked = (F.get(row["data"], indexes[place]).alias(name) for place, name in enumerate(names))
+        return F.struct(row["code"].alias("code"), *picked)
+
+    return let(
+        F.array(*map(column_index, names)), lambda indexes: F.transform(_first_rows(), lambda row: entry(row, indexes))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskwatch.functions.expressions import let
 from deskwatch.messages import MATRIX_ROW
 
 _UNREADABLE = "_unreadable"
@@ -29,5 +30,4 @@ def row_from_json(text: Column | str) -> Column:
             F.struct(row["code"].alias("code"), F.coalesce(row["data"], F.array()).alias("data")),
         )
 
-    # Passing the attempt through a lambda parses the text once, not once per use.
-    return F.transform(F.array(attempt), checked)[0]
+    return let(attempt, checked)

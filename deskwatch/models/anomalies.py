@@ -32,6 +32,9 @@ _SIGNALS = {
     "daily_pnl_move": 0.002,
     "margin_move": 0.05,
 }
+_PERCENTILES = [0.05, 0.5, 0.95]
+# A market's baseline is wide enough for most of its accounts: these percentiles of their three.
+_PEER_PERCENTILES = [0.25, 0.5, 0.75]
 # The 5th and 95th percentile of a normal distribution are this many standard deviations apart.
 _PERCENTILE_SPAN = 3.29
 _ACCURACY = 200
@@ -77,13 +80,17 @@ class Baselines:
     @classmethod
     def learn(cls, history: DataFrame, least_snapshots: int = 20) -> Baselines:
         """Percentiles shrug off the history's own outliers. Thinly seen accounts get no baseline."""
-        usual = F.struct(*(F.percentile_approx(name, [0.05, 0.5, 0.95], _ACCURACY).alias(name) for name in _SIGNALS))
-        levels = _with_signals(timed(history)).rollup("market_type", "instance")
-        learned = levels.agg(F.grouping_id().alias("pooled"), F.count("*").alias("seen"), usual.alias("usual"))
+        percentiles = (F.percentile_approx(name, _PERCENTILES, _ACCURACY).alias(name) for name in _SIGNALS)
+        learned = _with_signals(timed(history)).groupBy(*ACCOUNT).agg(F.count("*").alias("seen"), *percentiles)
         learned = stage(learned.where(F.col("seen") >= least_snapshots), "baselines")
+
+        def typical(name: str) -> Column:
+            shares = enumerate(_PEER_PERCENTILES)
+            return F.array(*(F.percentile_approx(F.col(name)[place], share) for place, share in shares)).alias(name)
+
         return cls(
-            learned.where(F.col("pooled") == 0).select(*ACCOUNT, F.col("usual").alias("own")),
-            learned.where(F.col("pooled") == 1).select("market_type", F.col("usual").alias("peers")),
+            learned.select(*ACCOUNT, F.struct(*_SIGNALS).alias("own")),
+            learned.groupBy("market_type").agg(F.struct(*map(typical, _SIGNALS)).alias("peers")),
         )
 
     def score(self, snapshots: DataFrame, threshold: float = 8.0) -> DataFrame:

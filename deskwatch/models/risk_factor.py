@@ -18,17 +18,21 @@ from deskwatch.operators.trading import priced, vwap
 from deskwatch.session import cached
 from deskwatch.workspace import stage
 
-# The factor is one number per minute; this many are about four years around the clock, in 16 MB.
-MOST_MINUTES = 2_000_000
+# About two years around the clock, or a vector of 8 MB.
+MOST_MINUTES = 1_000_000
+
+_SETTLED_ANGLE = 2e-5
 
 
 def minute_returns(trades: DataFrame) -> DataFrame:
     """The log ``change`` of each code's mean price between consecutive minutes that both traded."""
     prices = priced(trades).where(F.col("code") != "").groupBy("code", start_of(MINUTE)).agg(vwap().alias("price"))
-    series = Window.partitionBy("code").orderBy("start")
-    before = F.when(F.lag("start").over(series) == F.col("start") - MINUTE, F.lag("price").over(series))
-    change = F.log(F.try_divide("price", before)).alias("change")
-    return prices.select("code", "start", change).where(is_finite("change"))
+    # Each price also goes to the next minute's group, which spares a window over a code's history.
+    age = F.col("age")
+    offered = prices.withColumn("age", F.explode(F.lit([0, MINUTE]))).withColumn("start", F.col("start") + age)
+    now, before = (F.max(F.when(age == seconds, F.col("price"))) for seconds in (0, MINUTE))
+    changes = offered.groupBy("code", "start").agg(F.log(F.try_divide(now, before)).alias("change"))
+    return changes.where(is_finite("change"))
 
 
 def _sparse_rows(moves: DataFrame, size: int) -> DataFrame:
@@ -43,41 +47,49 @@ def _sparse_rows(moves: DataFrame, size: int) -> DataFrame:
     return stage(moves.groupBy("code").agg(vector.alias("moves")), "vectors", T.StructType().add("moves", VectorUDT()))
 
 
-def _factor_series(moves: DataFrame) -> DataFrame | None:
-    """The leading singular vector over minutes of the codes-by-minutes matrix; None if it is empty.
-
-    MLlib finds it by Lanczos iteration on the distributed sparse matrix. Taking the vector over
-    minutes rather than over codes bounds it by the calendar, however many codes there are.
-    """
+def _lanczos_series(moves: DataFrame, starts: pa.Array) -> DataFrame:
+    """The factor by MLlib's Lanczos iteration on the distributed sparse matrix."""
     spark = moves.sparkSession
-    starts = moves.select("start").distinct().limit(MOST_MINUTES + 1).toArrow()["start"].sort()
-    if len(starts) > MOST_MINUTES:
-        raise ValueError(f"the trades span more than {MOST_MINUTES} minutes; analyse a shorter period")
-    if not len(starts):
-        return None
     minutes = spark.createDataFrame(pa.table({"start": starts, "index": pa.array(range(len(starts)), pa.int32())}))
     with cached(_sparse_rows(moves.join(F.broadcast(minutes), "start"), len(starts))) as rows:
         factor = RowMatrix(rows, numCols=len(starts)).computeSVD(1).V.toArray()[:, 0]
-    return spark.createDataFrame(pa.table({"start": starts, "factor": factor}))
+    return F.broadcast(spark.createDataFrame(pa.table({"start": starts, "factor": factor})))
+
 
+def _exposures(returns: DataFrame, series: DataFrame) -> DataFrame:
+    exposure = F.sum(F.col("change") * F.zeroifnull("factor")).alias("exposure")
+    return returns.join(series, "start", "left").groupBy("code").agg(F.count("*").alias("returns"), exposure)
 
-def main_factor(trades: DataFrame) -> DataFrame:
+
+def _power_series(moves: DataFrame) -> DataFrame:
+    """The factor by power iteration with joins: slower, but no vector is ever in one place."""
+    factor = F.col("factor")
+    series = moves.select("start").distinct().withColumn("factor", F.xxhash64("start") / 2.0**63)
+    while True:
+        pulled = moves.join(_exposures(moves, series), "code").groupBy("start")
+        step = stage(pulled.agg(F.sum(F.col("change") * F.col("exposure")).alias("next")).join(series, "start"), "step")
+        old, new, both = step.agg(F.sum(factor**2), F.sum(F.col("next") ** 2), F.sum(factor * F.col("next"))).first()
+        series = step.select("start", (F.col("next") / math.sqrt(new)).alias("factor"))
+        if 1 - both**2 / (old * new) < _SETTLED_ANGLE**2:
+            return series
+
+
+def main_factor(trades: DataFrame, most_minutes: int = MOST_MINUTES) -> DataFrame:
     """Each code's ``loading`` on the first, uncentred principal component of the minute returns.
 
     The loadings have unit length and a non-negative sum. ``factor_strength`` is the eigenvalue.
+    What is solved for is the factor's value per minute, which the calendar bounds however many
+    codes there are. Up to ``most_minutes`` it is small enough to broadcast.
     """
     returns = stage(minute_returns(trades), "returns")
-    series = _factor_series(returns.where(F.col("change") != 0))
-    if series is None:
+    moves = returns.where(F.col("change") != 0)
+    starts = moves.select("start").distinct().limit(most_minutes + 1).toArrow()["start"].sort()
+    if not len(starts):
         # No price ever moved, so every direction is as good as any other.
         codes = returns.groupBy("code").agg(F.count("*").alias("returns"))
         return codes.withColumns({"loading": F.lit(max(codes.count(), 1) ** -0.5), "factor_strength": F.lit(0.0)})
-    exposure = F.col("exposure")
-    exposures = (
-        returns.join(F.broadcast(series), "start", "left")
-        .groupBy("code")
-        .agg(F.count("*").alias("returns"), F.sum(F.col("change") * F.zeroifnull("factor")).alias("exposure"))
-    )
-    strength, balance = exposures.agg(F.sum(exposure * exposure), F.sum(exposure)).first()
+    series = _lanczos_series(moves, starts) if len(starts) <= most_minutes else _power_series(moves)
+    exposures, exposure = _exposures(returns, series), F.col("exposure")
+    strength, balance = exposures.agg(F.sum(exposure**2), F.sum(exposure)).first()
     loading = (exposure / math.copysign(math.sqrt(strength), balance)).alias("loading")
     return exposures.select("code", "returns", loading, F.lit(strength).alias("factor_strength"))

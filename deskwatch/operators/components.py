@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.operators.joins import join_on
 from deskwatch.workspace import stage
 
 
@@ -23,13 +24,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least of it and its neighbours."""
     least = _least_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return edges.join(least, "neighbour", "left").select("node", F.coalesce("least", "neighbour").alias("neighbour"))
+    attached = join_on(edges, least, ["neighbour"], "left")
+    return attached.select("node", F.coalesce("least", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
-    attached = edges.join(_least_neighbours(edges), "node")
+    attached = join_on(edges, _least_neighbours(edges), ["node"])
     return attached.select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators.components import connected_components
+from deskwatch.operators.joins import join_on
 from deskwatch.operators.trading import BUY, buys_and_sells
 from deskwatch.workspace import stage
 
@@ -16,7 +17,7 @@ _PARTIES_PER_BLOCK = 256
 def _parties(trades: DataFrame) -> DataFrame:
     """Who stood on which side of each ``deal``: terms at which the firm both bought and sold.
 
-    ``facing`` is the number of instances on the other side.
+    ``beside`` and ``facing`` count the instances on the same and on the other side.
     """
     sides = (
         buys_and_sells(trades)
@@ -26,7 +27,7 @@ def _parties(trades: DataFrame) -> DataFrame:
     )
     buys = F.col("buys")
     deals = sides.groupBy(*_TERMS).agg(F.count_if(buys).alias("buyers"), F.count_if(~buys).alias("sellers"))
-    return sides.join(deals.where(F.least("buyers", "sellers") > 0), list(_TERMS)).select(
+    return join_on(sides, deals.where(F.least("buyers", "sellers") > 0), _TERMS).select(
         F.struct(*_TERMS).alias("deal"),
         "instance",
         "buys",
@@ -79,10 +80,6 @@ def crossing_groups(trades: DataFrame, least_deals: int = 3) -> DataFrame:
     links = stage(crossing_links(trades, least_deals), "links")
     ends = links.select(F.explode(F.array("instance", "partner")).alias("instance"))
     members = connected_components(links).toDF("instance", "group_id")
-    return (
-        ends.groupBy("instance")
-        .agg(F.count("*").alias("partners"))
-        .join(members, "instance")
-        .join(members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
-        .select("instance", "partners", "group_id", "group_size")
-    )
+    linked = ends.groupBy("instance").agg(F.count("*").alias("partners")).join(members, "instance")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return join_on(linked, sizes, ["group_id"])

@@ -15,7 +15,11 @@ def is_among(name: str, values: Sequence) -> Column:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that null matches null."""
+    """Like ``left.join(right, keys, how)``, except that null matches null.
+
+    Unless a side is broadcast, both are shuffled right below the join, even one that has just been
+    grouped by ``keys``. That is the shape in which adaptive execution can split a hot key.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)

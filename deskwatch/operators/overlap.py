@@ -1,117 +1,150 @@
 """Crowded bets: for each account, the peers that hold most of the same positions.
 
-Scoring every pair that shares a code would be quadratic in the holders of a popular one. This is
+Emitting every pair that shares a code would be quadratic in the holders of a popular one. This is
 an exact top-k search with upper bounds instead, after MaxScore (Turtle and Flood, 1995) and
-block-max indexes (Ding and Suel, 2011):
+block-max indexes (Ding and Suel, 2011). A bet is a code held long or held short, and a stake is
+its absolute market value.
 
-1. Each account is scored against the few largest holders of each of its bets. Its k-th best
-   result is the bar that any other peer must clear.
+1. Each account is scored against one block of seeds, its market's largest portfolios. Its k-th
+   best result is the bar that any other peer must clear.
 2. Its bets are ordered from most to least popular. A peer whose rarest shared bet is number j
    scores at most the account's stakes before j plus their common stake in j. Popular bets whose
    running total stays under the bar are therefore never searched.
 3. In the other bets, holders are grouped in blocks by stake, and only blocks whose largest stake
    and first name could clear the bar are opened.
 
-Bounds and scores add the same stakes in the same order, so rounding cannot hide a peer.
+A task scores one block of accounts against one block of peers at a time, and emits no more than k
+peers per account. Bounds and scores add the same stakes in the same order, so rounding hides none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.epochs import divide_whole
 from deskwatch.messages import ACCOUNT
+from deskwatch.operators.joins import join_on
 from deskwatch.operators.positions import last_holdings
-from deskwatch.operators.timeline import Timeline, running_sum, whole_sum
+from deskwatch.operators.timeline import Timeline, running_sum
 from deskwatch.workspace import stage
 
-# A bet is a code held long or held short in one market; a stake is its absolute market value.
 _BET = ["market_type", "bet"]
+_PICKS = "instance string, market_type string, peer string, shared_codes bigint, overlap double"
 
 
-def _ranked_stakes(reports: DataFrame) -> DataFrame:
-    """Every stake with its ``rank`` in its bet, its account's whole ``portfolio``, and ``before``."""
+def _portfolios(reports: DataFrame) -> DataFrame:
+    """Per account, its ``portfolio`` of (bet, stake) and their ``total``; one report bounds it."""
     value = F.col("market_value")
-    stakes = stage(
-        last_holdings(reports.dropna(subset=list(ACCOUNT)), ACCOUNT).select(
-            *ACCOUNT,
-            F.concat(F.when(value > 0, "+").otherwise("-"), "code").alias("bet"),
-            F.abs(value).alias("stake"),
-            (-F.abs(value)).alias("smallness"),
-        ),
-        "stakes",
-    )
-    ranked = Timeline(stakes, _BET, ["smallness", "instance"]).scan(
-        stakes, rank=running_sum(F.lit(1)), holders=whole_sum(F.lit(1))
-    )
-    # An account's stakes all come from one report, which bounds this window.
-    popular_first = Window.partitionBy(*ACCOUNT).orderBy(F.desc("holders"), "bet")
-    earlier = popular_first.rowsBetween(Window.unboundedPreceding, -1)
-    whole = popular_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranked.select(
-        *ACCOUNT,
-        "bet",
-        "stake",
-        "rank",
-        F.coalesce(F.sum("stake").over(earlier), F.lit(0.0)).alias("before"),
-        F.map_from_entries(F.collect_list(F.struct("bet", "stake")).over(whole)).alias("portfolio"),
-    )
-
-
-def _as_peers(stakes: DataFrame, *extra: Column) -> DataFrame:
-    renamed = {"instance": "peer", "stake": "peer_stake", "portfolio": "peer_portfolio"}
-    return stakes.select(*_BET, *(F.col(old).alias(new) for old, new in renamed.items()), *extra)
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    """Add ``shared_codes`` and ``overlap`` from the two portfolios."""
-    smaller = F.map_zip_with(
-        "portfolio", "peer_portfolio", lambda _, own, other: F.when(own < other, own).when(own >= other, other)
+    stakes = last_holdings(reports.dropna(subset=list(ACCOUNT)), ACCOUNT).select(
+        *ACCOUNT, F.concat(F.when(value > 0, "+").otherwise("-"), "code").alias("bet"), F.abs(value).alias("stake")
     )
-    return pairs.withColumn("common", F.array_compact(F.map_values(smaller))).withColumns(
-        {
-            "shared_codes": F.size("common").cast("long"),
-            "overlap": F.aggregate("common", F.lit(0.0), lambda total, stake: total + stake),
-        }
+    # With this prefix, bets sort from most to least popular.
+    bet = F.concat((10**12 - F.col("count")).cast("string"), "bet").alias("bet")
+    return (
+        join_on(stakes, stakes.groupBy(*_BET).count(), _BET)
+        .groupBy(*ACCOUNT)
+        .agg(F.sort_array(F.collect_list(F.struct(bet, "stake"))).alias("portfolio"), F.sum("stake").alias("total"))
     )
 
 
-def _best(scored: DataFrame, places: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, keys: Sequence[str], size: str, block_size: int) -> DataFrame:
+    """Add ``block``, which numbers runs of ``block_size`` accounts per key, the largest first."""
+    rows = rows.withColumn("smallness", -F.col(size))
+    ranked = Timeline(rows, keys, ["smallness", "instance"]).scan(rows, block=running_sum(F.lit(1)))
+    return ranked.withColumn("block", divide_whole(F.col("block") - 1, block_size)).drop("smallness")
+
+
+def _tile_scorer(places: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that picks the best peers in a tile: a block of accounts with bars, and one without."""
+
+    def holders(side: pa.Table, bets: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``bets``, the rows of ``side`` that hold it, and their stakes."""
+        held, stakes = pc.list_flatten(side["portfolio"]).flatten()
+        numbers = pc.index_in(held, bets).fill_null(len(bets)).to_numpy()
+        order = numbers.argsort()
+        rows, stakes = pc.list_parent_indices(side["portfolio"]).to_numpy()[order], stakes.to_numpy()[order]
+        ends = numbers[order].searchsorted(np.arange(len(bets) + 1)).tolist()
+        return [(rows[first:end], stakes[first:end]) for first, end in zip(ends, ends[1:])]
+
+    def score(tile: pa.Table) -> pa.Table:
+        accounts, peers = tile.filter(tile["bar"].is_valid()), tile.filter(tile["bar"].is_null()).sort_by("instance")
+        own, others = (pc.list_flatten(side["portfolio"]).flatten()[0].unique() for side in (accounts, peers))
+        bets = own.filter(pc.is_in(own, others)).sort()
+        overlap = np.zeros((len(accounts), len(peers)))
+        shared = np.zeros(overlap.shape, np.int64)
+        for (rows, stakes), (columns, peer_stakes) in zip(holders(accounts, bets), holders(peers, bets)):
+            cells = rows[:, None] * len(peers) + columns
+            overlap.ravel()[cells] += np.minimum(stakes[:, None], peer_stakes)
+            shared.ravel()[cells] += 1
+        itself = pc.index_in(accounts["instance"], peers["instance"]).fill_null(-1).to_numpy()
+        overlap[itself >= 0, itself[itself >= 0]] = 0
+
+        picks, everyone = [], np.arange(len(accounts))
+        for _ in range(places):
+            best = everyone, overlap.argmax(axis=1)
+            found = {"peer": peers["instance"].take(best[1]), "shared_codes": shared[best], "overlap": overlap[best]}
+            worthwhile = (overlap[best] > 0) & (overlap[best] >= accounts["bar"].to_numpy())
+            picks.append(pa.table({name: accounts[name] for name in ACCOUNT} | found).filter(worthwhile))
+            overlap[best] = 0
+        return pa.concat_tables(picks)
+
+    return score
+
+
+def _search(seekers: DataFrame, peers: DataFrame, keys: Sequence[str], places: int) -> DataFrame:
+    """The best peers of each seeker among those with its ``keys`` and the ``peer_block`` it names."""
+    shelf = [*keys, "peer_block"]
+    tile = [*shelf, "block"]
+    offered = peers.select(*shelf, "instance", "portfolio").join(seekers.select(tile).distinct(), shelf)
+    both = seekers.select(*tile, "instance", "portfolio", "bar").unionByName(offered, allowMissingColumns=True)
+    return both.groupBy(tile).applyInArrow(_tile_scorer(places), _PICKS)
+
+
+def _best(picks: DataFrame, places: int) -> DataFrame:
     """The top peers per account. A peer found through several bets ranks once."""
     place = F.dense_rank().over(Window.partitionBy(*ACCOUNT).orderBy(F.desc("overlap"), "peer")).alias("place")
-    ranked = scored.select(*ACCOUNT, place, "peer", "shared_codes", "overlap")
-    return ranked.where(F.col("place") <= places).distinct()
+    return picks.select(*ACCOUNT, place, "peer", "shared_codes", "overlap").where(F.col("place") <= places).distinct()
 
 
-def _could_clear_bar(peer_stake: str, peer: str) -> Column:
-    bound = F.col("before") + F.least("stake", peer_stake)
-    return (bound > F.col("bar")) | ((bound == F.col("bar")) & (F.col(peer) < F.col("bar_peer")))
+def _challengers(accounts: DataFrame, first_picks: DataFrame, places: int, block_size: int) -> DataFrame:
+    """Picks that include every peer beyond the seeds that clears an account's bar."""
+    bars = first_picks.where(F.col("place") == places).select(*ACCOUNT, F.col("overlap").alias("bar"), "peer")
+    stakes = accounts.select(
+        *ACCOUNT, "portfolio", (F.col("block") == 0).alias("seed"), F.posexplode("portfolio").alias("index", "held")
+    )
+    before = F.aggregate(F.slice("portfolio.stake", 1, "index"), F.lit(0.0), lambda total, stake: total + stake)
+    stakes = stakes.select(*ACCOUNT, "portfolio", "seed", "held.*", before.alias("before"))
+    stakes = stage(_in_blocks(stakes, _BET, "stake", block_size), "stakes")
+
+    peers = stakes.where(~F.col("seed")).withColumnRenamed("block", "peer_block")
+    blocks = peers.groupBy(*_BET, "peer_block").agg(F.max("stake").alias("largest"), F.min("instance").alias("first"))
+    bound, bar = F.col("before") + F.least("stake", "largest"), F.col("bar")
+    seekers = (
+        stakes.join(bars, list(ACCOUNT), "left")
+        .fillna({"bar": 0.0})
+        .where(F.col("before") + F.col("stake") >= bar)
+        .join(blocks, _BET)
+        .where((bound > bar) | ((bound == bar) & (F.col("first") < F.col("peer"))))
+    )
+    return _search(seekers, peers, _BET, places)
 
 
-def closest_peers(reports: DataFrame, places: int = 3, block_size: int = 256) -> DataFrame:
+def closest_peers(reports: DataFrame, places: int = 3, block_size: int = 1024) -> DataFrame:
     """Each account's ``places`` peers with the greatest overlap, from the accounts' last reports.
 
     Overlap sums the smaller holding over the codes that both hold with the same sign.
     """
-    stakes = stage(_ranked_stakes(reports), "ranked-stakes")
-    # With one seed more than there are places, any account with unseen peers has a bar.
-    is_seed = F.col("rank") <= places + 1
-    seeded = stakes.join(_as_peers(stakes.where(is_seed)), _BET).where(F.col("instance") != F.col("peer"))
-    first_picks = stage(_best(_scored(seeded), places), "first-picks")
-    bars = first_picks.where(F.col("place") == places).select(
-        *ACCOUNT, F.col("overlap").alias("bar"), F.col("peer").alias("bar_peer")
-    )
-
-    others = _as_peers(stakes.where(~is_seed), divide_whole(F.col("rank"), block_size).alias("block"))
-    blocks = others.groupBy(*_BET, "block").agg(F.max("peer_stake").alias("largest"), F.min("peer").alias("first_name"))
-    challengers = (
-        stakes.join(bars, list(ACCOUNT))
-        .where(F.col("before") + F.col("stake") >= F.col("bar"))
-        .join(blocks, _BET)
-        .where(_could_clear_bar("largest", "first_name"))
-        .join(others, [*_BET, "block"])
-        .where(_could_clear_bar("peer_stake", "peer") & (F.col("instance") != F.col("peer")))
-    )
-    columns = [*ACCOUNT, "peer", "shared_codes", "overlap"]
-    return _best(first_picks.select(*columns).union(_scored(challengers).select(*columns)), places)
+    accounts = _in_blocks(stage(_portfolios(reports), "portfolios"), ["market_type"], "total", block_size)
+    seeds = accounts.where(F.col("block") == 0).withColumnRenamed("block", "peer_block")
+    seekers = accounts.withColumns({"bar": F.lit(0.0), "peer_block": F.lit(0).cast("long")})
+    picks = _best(_search(seekers, seeds, ["market_type"], places), places)
+    if accounts.where(F.col("block") > 0).isEmpty():
+        return picks
+    picks = stage(picks, "first-picks")
+    return _best(picks.drop("place").union(_challengers(accounts, picks, places, block_size)), places)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskwatch.operators.joins import join_on
+from deskwatch.session import shuffle_tasks
 
 # Session setting: keys with fewer rows than this aren't worth cutting.
 SLICE_ROWS_SETTING = "spark.deskwatch.sliceRows"
@@ -139,24 +141,18 @@ class Timeline:
             .drop("_own", _SLICE)
         )
 
-    def _find_cuts(self, points: DataFrame) -> list:
+    def _find_cuts(self, points: DataFrame) -> list[Row]:
         """Evenly spaced rows of each large key, from a sample: a few per task, and never many."""
-        settings = points.sparkSession.conf
-        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
-        most = min(_MOST_CUTS, _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
+        slice_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-        fraction = spacing / slice_rows
-        sampled = points.sample(fraction, seed=0).count()
-        if sampled < 2 * spacing:
-            return []
-        sample = points.sample(fraction * min(1.0, most * spacing / sampled), seed=0)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        return (
-            sample.withColumn("_place", place)
-            .where(F.col("_place") % spacing == 0)
-            .select(F.xxhash64(*self.keys).alias("key_hash"), F.to_json(F.struct(*points.columns)).alias("point"))
-            .take(most)
-        )
+        cut = F.xxhash64(*self.keys).alias("key_hash"), "_place", F.to_json(F.struct(*points.columns)).alias("point")
+        for thinning in count():
+            sample = points.sample(spacing / slice_rows / 16**thinning, seed=0).withColumn("_place", place)
+            cuts = sample.where(F.col("_place") % spacing == 0).select(*cut).take(_MOST_CUTS + 1)
+            if len(cuts) <= _MOST_CUTS:
+                stride = len(cuts) // (_SLICES_PER_TASK * shuffle_tasks(points.sparkSession)) + 1
+                return sorted(cuts)[stride - 1 :: stride]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice: the cuts at or before it, counted by binary search."""
@@ -165,7 +161,7 @@ class Timeline:
         passed = F.aggregate(
             steps,
             F.lit(0),
-            lambda count, step: F.when(F.get(self._cuts, count + step - 1) <= point, count + step).otherwise(count),
+            lambda known, step: F.when(F.get(self._cuts, known + step - 1) <= point, known + step).otherwise(known),
         )
         return rows.withColumn(_SLICE, F.when(self._is_cut, passed).otherwise(0))
 

@@ -17,6 +17,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a join's hot keys even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Views that accept records of any age keep more state than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -27,13 +29,14 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # With a class loader of its own, every streaming query compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Only for sessions that the library builds. Many streaming queries run the same few plans over and
-# over, so generated code is worth keeping, and sharing between them.
+# These cannot be changed in a running session.
 _OWN_SESSION = {
+    # The monitor's queries run the same plans in every batch, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,6 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings the jobs work best with, leaving explicit choices alone."""
     defaults = dict(_DEFAULTS)

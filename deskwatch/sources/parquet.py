@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from deskwatch.session import apply_defaults
+from deskwatch.session import apply_defaults, shuffle_tasks
 from deskwatch.workspace import Files
 
+_BATCH_BYTES_PER_TASK = 2**28
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or has it with another type."""
@@ -24,6 +26,19 @@ def require_columns(found: T.StructType, expected: T.StructType, what: str) -> N
         raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
 
 
+def follow_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stream a file or folder. Unless ``options`` set a pace, a backlog comes in bounded batches."""
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_TASK * shuffle_tasks(spark)))
+    if Files(spark, path).is_file(path):
+        # A file stream takes a folder or a glob, so a single file is named by a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
+
+
 def read_parquet(
     spark: SparkSession,
     path: str,
@@ -33,15 +48,19 @@ def read_parquet(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a file or folder. It is checked first, since Spark reads missing columns as null."""
-    apply_defaults(spark)
+    reader = apply_defaults(spark).read.options(**(options or {}))
     try:
-        require_columns(spark.read.options(**(options or {})).parquet(path).schema, schema, path)
+        require_columns(_zoned(reader.parquet(path).schema), schema, path)
     except AnalysisException as error:
         # A folder that no file has reached yet has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    if streaming and Files(spark, path).is_file(path):
-        # A file stream takes a folder or a glob, so a single file is named by a glob.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schema).options(**(options or {})).parquet(path).select(*schema.names)
+    if streaming:
+        return follow_parquet(spark, path, schema, options)
+    return reader.schema(schema).parquet(path).select(*schema.names)
+
+
+def _zoned(found: T.StructType) -> T.StructType:
+    """Timestamps stored without a zone are read as UTC."""
+    zoneless = T.TimestampNTZType()
+    return T.StructType([T.StructField(f.name, T.TimestampType()) if f.dataType == zoneless else f for f in found])

@@ -28,6 +28,8 @@ Load = int | str | None
 _SEGMENT = "_segment"
 _DELETED = "_deleted"
 _MERGE_FAN_IN = 8
+_SMALL_SEGMENT = 2**20
+_FULL_SEGMENT = 2**34
 _MOST_PARTITIONS_LISTED = 1000
 
 
@@ -37,7 +39,7 @@ class _Manifest:
     keys: list[str]
     partition_by: str | None
     version: int = 0
-    # Segment names, oldest first, each with the number of merges that its rows have been through.
+    # Segment names, oldest first, with their sizes in bytes.
     segments: dict[str, int] = field(default_factory=dict)
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
@@ -58,6 +60,22 @@ class _Manifest:
             return replace(self, last_batch=load)
         return self if load is None else replace(self, loads=[*self.loads, load])
 
+    def worth_merging(self) -> list[str]:
+        """The newest segments, back to the oldest one that is no larger than all after it.
+
+        Merging at least doubles that one, so n writes leave O(log n) segments and rewrites per row.
+        Without keys there is nothing to gain from rewriting a segment that is large already.
+        """
+        names, sizes = list(self.segments), list(self.segments.values())
+        first, newer = len(names), 0
+        for place in reversed(range(len(names))):
+            if not self.keys and sizes[place] > _FULL_SEGMENT:
+                break
+            if sizes[place] <= max(newer, _SMALL_SEGMENT):
+                first = place
+            newer += sizes[place]
+        return names[first:]
+
     def newest(self, rows: DataFrame, segments: int) -> DataFrame:
         """Of stored rows from so many segments, each key's row or deletion in the newest one."""
         if segments < 2 or not self.keys:
@@ -76,6 +94,7 @@ class Table:
         self.spark = apply_defaults(spark)
         self.path = path
         self._files = Files(spark, path)
+        self._known: _Manifest | None = None
 
     @classmethod
     def create(
@@ -101,11 +120,14 @@ class Table:
     def save(cls, rows: DataFrame, path: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
         """Make ``rows`` the whole contents of the table at ``path``."""
         table = cls.create(rows.sparkSession, path, rows.schema, keys, partition_by)
-        table._commit(replace(table._manifest(), segments={}, loads=[]), rows, level=None)
+        table._commit(replace(table._manifest(), segments={}, loads=[]), rows)
         return table
 
     def exists(self) -> bool:
-        return self._manifest_text() is not None
+        if self._known is None or self._files.is_file(self._manifest_file(self._known.version + 1)):
+            text = self._files.read_last(f"{self.path}/_manifests/*.json")
+            self._known = None if text is None else _Manifest(**json.loads(text))
+        return self._known is not None
 
     def has(self, load: Load) -> bool:
         """Whether a write with this identity has been applied."""
@@ -141,14 +163,17 @@ class Table:
             named = wanted.select(manifest.partition_by).distinct().take(_MOST_PARTITIONS_LISTED + 1)
             if len(named) <= _MOST_PARTITIONS_LISTED:
                 rows = rows.where(is_among(manifest.partition_by, [value for (value,) in named]))
-        found = join_on(rows, wanted, wanted.columns, "left_semi")
+        found = join_on(rows, wanted.distinct(), wanted.columns, "left_semi")
         return manifest.live(manifest.newest(found, len(manifest.segments)))
 
     def append(self, rows: DataFrame, load: Load = None) -> None:
         """Add rows. In a table with keys they replace the stored rows of their keys."""
         manifest = self._manifest()
-        if not manifest.has(load):
-            self._merge_small_segments(self._commit(manifest.noting(load), rows, level=0))
+        if manifest.has(load):
+            return
+        manifest = self._commit(manifest.noting(load), rows)
+        if len(small := manifest.worth_merging()) >= _MERGE_FAN_IN:
+            self._merge(manifest, small)
 
     def upsert(self, rows: DataFrame, load: Load = None, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, which has one row per key.
@@ -179,47 +204,40 @@ class Table:
         """Rewrite the table as one segment with one stored row per key."""
         manifest = self._manifest()
         if manifest.segments:
-            self._merge(manifest, list(manifest.segments), level=None)
+            self._merge(manifest, list(manifest.segments))
 
     def _folder(self, segment: str) -> str:
         return f"{self.path}/data/{_SEGMENT}={segment}"
 
-    def _manifest_text(self) -> str | None:
-        return self._files.read_last(f"{self.path}/_manifests/*.json")
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
 
     def _manifest(self) -> _Manifest:
-        text = self._manifest_text()
-        if text is None:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return _Manifest(**json.loads(text))
+        return self._known
 
     def _publish(self, manifest: _Manifest) -> _Manifest:
-        self._files.publish(f"{self.path}/_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        self._files.publish(self._manifest_file(manifest.version), json.dumps(asdict(manifest)))
+        self._known = manifest
         return manifest
 
-    def _commit(self, manifest: _Manifest, rows: DataFrame, level: int | None) -> _Manifest:
+    def _commit(self, manifest: _Manifest, rows: DataFrame) -> _Manifest:
         version = manifest.version + 1
         segment = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False).alias(_DELETED)
         rows = rows.select(*manifest.schema.names, deleted)
         require_columns(rows.schema, manifest.schema, f"a write to {self.path}")
         rows.write.parquet(self._folder(segment), partitionBy=manifest.partition_by)
-        return self._publish(replace(manifest, version=version, segments=manifest.segments | {segment: level}))
-
-    def _merge_small_segments(self, manifest: _Manifest) -> None:
-        """Merge segments of like size, so that n writes leave O(log n) segments and rewrites."""
-        level = 0
-        while len(alike := [n for n, merges in manifest.segments.items() if merges == level]) >= _MERGE_FAN_IN:
-            manifest = self._merge(manifest, [name for name in manifest.segments if name >= alike[0]], level + 1)
-            level += 1
+        segments = manifest.segments | {segment: self._files.size(self._folder(segment))}
+        return self._publish(replace(manifest, version=version, segments=segments))
 
-    def _merge(self, manifest: _Manifest, newest: list[str], level: int | None) -> _Manifest:
-        older = {name: merges for name, merges in manifest.segments.items() if name not in newest}
+    def _merge(self, manifest: _Manifest, newest: list[str]) -> None:
+        older = {name: size for name, size in manifest.segments.items() if name not in newest}
         rows = manifest.newest(self._scan(manifest, newest), len(newest))
         if not older:
-            rows = rows.where(~F.col(_DELETED))
-        rows = rows.hint("rebalance", *filter(None, [manifest.partition_by]))
-        return self._commit(replace(manifest, segments=older), rows, level)
+            rows = manifest.live(rows)
+        self._commit(replace(manifest, segments=older), rows.hint("rebalance", *filter(None, [manifest.partition_by])))
 
     def _scan(self, manifest: _Manifest, segments: list[str]) -> DataFrame:
         stored = manifest.schema.add(_DELETED, "boolean").add(_SEGMENT, "string")

@@ -45,7 +45,7 @@ def keep_margin_alerts(
     alerts = Table.create(spark, f"{folder}/view", _ALERTS, [*ACCOUNT, "alert"])
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        hours, accounts = fresh.select(*ACCOUNT, *HOUR_COLUMNS).distinct(), fresh.select(*ACCOUNT).distinct()
+        hours, accounts = fresh.select(*ACCOUNT, *HOUR_COLUMNS), fresh.select(*ACCOUNT)
         known = fresh.unionByName(readings.lookup(hours))
         condensed = runs(known.distinct(), Timeline(known, _ACCOUNT_HOUR, EVENT_ORDER), high, usage=F.max("usage"))
         hourly_runs.upsert(

@@ -57,7 +57,7 @@ def keep_moving_average(
     counts = Table.create(spark, f"{folder}/hourly_counts", _hourly_counts(rows).schema, _INSTANCE_HOUR)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        nearby = _hours_within_reach(fresh, counts.lookup(fresh.select("instance").distinct()), preceding)
+        nearby = _hours_within_reach(fresh, counts.lookup(fresh.select("instance")), preceding)
         with cached(nearby):
             stored = with_second(averages.lookup(nearby)).drop(AVERAGE).withColumn("fresh", F.lit(False))
             both = fresh.withColumn("fresh", F.lit(True)).unionByName(stored)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskwatch.session import apply_defaults, cached
+from deskwatch.sources.parquet import follow_parquet
 from deskwatch.sources.table import Table
 
 
@@ -52,7 +53,7 @@ def append_stream(
     return LiveLog(
         query,
         read=lambda: spark.read.schema(rows.schema).parquet(folder),
-        follow=lambda: spark.readStream.schema(rows.schema).parquet(folder),
+        follow=lambda: follow_parquet(spark, folder, rows.schema),
     )
 
 

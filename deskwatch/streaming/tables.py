@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.functions.amounts import finite
 from deskwatch.functions.epochs import epoch_timestamp, utc_date
+from deskwatch.functions.expressions import first_in_batch
 from deskwatch.messages import TRADE, Message
 from deskwatch.operators.flat import EVENT_DATE, FLAT_TABLES, POSITIONS, SNAPSHOTS, TRADES, FlatTable, with_event_date
 from deskwatch.operators.routing import records_of, route, route_all
@@ -54,8 +55,8 @@ def keep_distinct_trades(envelopes: DataFrame, folder: str, *, interval: str | N
     # Adding zero turns -0.0 into 0.0, and JSON spells every NaN alike.
     fields = (F.col(field.name) + 0.0 if field.kind == "double" else F.col(field.name) for field in TRADE.fields)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    firsts = trades.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return append_stream(_dated(firsts), folder, partition_by=EVENT_DATE, interval=interval)
+    firsts = trades.withColumn("digest", digest).where(first_in_batch("digest")).dropDuplicates(["digest"])
+    return append_stream(_dated(firsts.drop("digest")), folder, partition_by=EVENT_DATE, interval=interval)
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file, by name, that matches a glob; None if none does."""
         matches = self._system.globStatus(self._path(pattern))

@@ -93,6 +93,18 @@ def test_the_risk_factor_of_a_single_return(spark, last_price, strength):
     assert_same_rows(main_factor(records(spark, TRADE, trades)), [("X", 1, 1.0, strength)])
 
 
+def test_the_risk_factor_is_the_same_when_there_are_too_many_minutes_to_broadcast(spark):
+    chance = random.Random(7)
+    rows = [
+        {"at": 60 * minute, "code": code, "price": math.exp(beta * (minute % 3) + chance.gauss(0, 0.1)), "volume": 1}
+        for minute in range(150)
+        for code, beta in {"X": 1, "Y": 2, "Z": -0.5}.items()
+    ]
+    trades = records(spark, TRADE, rows)
+    usual, joined = (sorted(rows_of(main_factor(trades, most_minutes))) for most_minutes in (149, 148))
+    assert joined == [pytest.approx(row, rel=1e-5) for row in usual]
+
+
 def scatter(points, labels):
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
