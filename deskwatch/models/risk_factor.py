@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskwatch.functions.amounts import is_finite
 from deskwatch.functions.epochs import MINUTE
 from deskwatch.operators.events import start_of
+from deskwatch.operators.joins import join_on
 from deskwatch.operators.trading import priced, vwap
-from deskwatch.session import cached
 from deskwatch.workspace import stage
 
-# About two years around the clock, or a vector of 8 MB.
-MOST_MINUTES = 1_000_000
+# A Gram matrix of this width takes 32 MB.
+WIDEST_GRAM = 2048
 
-_SETTLED_ANGLE = 2e-5
+_RESIDUAL = 1e-6
 
 
 def minute_returns(trades: DataFrame) -> DataFrame:
@@ -35,61 +36,70 @@ def minute_returns(trades: DataFrame) -> DataFrame:
     return changes.where(is_finite("change"))
 
 
-def _sparse_rows(moves: DataFrame, size: int) -> DataFrame:
-    """One MLlib vector per code, made without Python: written in the Parquet layout of vectors."""
+def _other(side: str) -> str:
+    return "start" if side == "code" else "code"
+
+
+def _across(moves: DataFrame, vector: DataFrame, side: str) -> DataFrame:
+    """Multiply the returns by a ``weight`` per code to get one per minute, or the other way round."""
+    product = F.sum(F.col("change") * F.col("weight")).alias("weight")
+    return join_on(moves, vector, [side]).groupBy(_other(side)).agg(product)
+
+
+def _by_gram_matrix(moves: DataFrame, side: str) -> tuple[float, DataFrame]:
+    """The leading eigenpair over a short ``side``, from its Gram matrix as MLlib sums it in one pass."""
+    spark, labels = moves.sparkSession, moves.select(side).distinct().toArrow().sort_by(side)
+    places = spark.createDataFrame(labels.append_column("index", pa.array(range(len(labels)), pa.int32())))
     cells = F.sort_array(F.collect_list(F.struct("index", "change")))
-    vector = F.struct(
+    # Written in the Parquet layout of sparse vectors, the rows reach MLlib without passing Python.
+    row = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(size).alias("size"),
+        F.lit(len(labels)).alias("size"),
         cells["index"].alias("indices"),
         cells["change"].alias("values"),
     )
-    return stage(moves.groupBy("code").agg(vector.alias("moves")), "vectors", T.StructType().add("moves", VectorUDT()))
+    rows = moves.join(F.broadcast(places), side).groupBy(_other(side)).agg(row.alias("row"))
+    matrix = RowMatrix(stage(rows, "vectors", T.StructType().add("row", VectorUDT())), numCols=len(labels))
+    values, vectors = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+    return float(values[-1]), spark.createDataFrame(labels.append_column("weight", pa.array(vectors[:, -1])))
 
 
-def _lanczos_series(moves: DataFrame, starts: pa.Array) -> DataFrame:
-    """The factor by MLlib's Lanczos iteration on the distributed sparse matrix."""
-    spark = moves.sparkSession
-    minutes = spark.createDataFrame(pa.table({"start": starts, "index": pa.array(range(len(starts)), pa.int32())}))
-    with cached(_sparse_rows(moves.join(F.broadcast(minutes), "start"), len(starts))) as rows:
-        factor = RowMatrix(rows, numCols=len(starts)).computeSVD(1).V.toArray()[:, 0]
-    return F.broadcast(spark.createDataFrame(pa.table({"start": starts, "factor": factor})))
+def _by_lanczos(moves: DataFrame, side: str) -> tuple[float, DataFrame]:
+    """The same by Lanczos iteration, whose basis vectors stay distributed as an array column."""
 
+    def blend(factors: list[float]) -> Column:
+        return F.aggregate(F.zip_with("basis", F.lit(factors), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
-def _exposures(returns: DataFrame, series: DataFrame) -> DataFrame:
-    exposure = F.sum(F.col("change") * F.zeroifnull("factor")).alias("exposure")
-    return returns.join(series, "start", "left").groupBy("code").agg(F.count("*").alias("returns"), exposure)
-
-
-def _power_series(moves: DataFrame) -> DataFrame:
-    """The factor by power iteration with joins: slower, but no vector is ever in one place."""
-    factor = F.col("factor")
-    series = moves.select("start").distinct().withColumn("factor", F.xxhash64("start") / 2.0**63)
+    step = moves.select(side).distinct().withColumn("basis", F.array().cast("array<double>"))
+    rest, projected = F.xxhash64(side) / 2.0**63, np.zeros((0, 0))
     while True:
-        pulled = moves.join(_exposures(moves, series), "code").groupBy("start")
-        step = stage(pulled.agg(F.sum(F.col("change") * F.col("exposure")).alias("next")).join(series, "start"), "step")
-        old, new, both = step.agg(F.sum(factor**2), F.sum(F.col("next") ** 2), F.sum(factor * F.col("next"))).first()
-        series = step.select("start", (F.col("next") / math.sqrt(new)).alias("factor"))
-        if 1 - both**2 / (old * new) < _SETTLED_ANGLE**2:
-            return series
-
-
-def main_factor(trades: DataFrame, most_minutes: int = MOST_MINUTES) -> DataFrame:
+        length = math.sqrt(step.agg(F.sum(rest**2)).first()[0])
+        values, vectors = np.linalg.eigh(projected)
+        if len(values) and length * abs(vectors[-1, -1]) <= _RESIDUAL * values[-1]:
+            return float(values[-1]), step.select(side, blend(vectors[:, -1].tolist()).alias("weight"))
+        basis = step.select(side, F.array_append("basis", rest / length).alias("basis"))
+        newest = basis.select(side, F.element_at("basis", -1).alias("weight"))
+        step = stage(basis.join(_across(moves, _across(moves, newest, side), _other(side)), side), "lanczos")
+        projected = np.pad(projected, (0, 1))
+        projected[-1] = step.agg(*(F.sum(F.get("basis", k) * F.col("weight")) for k in range(len(projected)))).first()
+        rest = F.col("weight") - blend(projected[-1].tolist())
+
+
+def main_factor(trades: DataFrame, widest_gram: int = WIDEST_GRAM) -> DataFrame:
     """Each code's ``loading`` on the first, uncentred principal component of the minute returns.
 
     The loadings have unit length and a non-negative sum. ``factor_strength`` is the eigenvalue.
-    What is solved for is the factor's value per minute, which the calendar bounds however many
-    codes there are. Up to ``most_minutes`` it is small enough to broadcast.
+    It is found over codes or over minutes, whichever are fewer: directly if there are at most
+    ``widest_gram``, and otherwise by iteration.
     """
     returns = stage(minute_returns(trades), "returns")
-    moves = returns.where(F.col("change") != 0)
-    starts = moves.select("start").distinct().limit(most_minutes + 1).toArrow()["start"].sort()
-    if not len(starts):
+    codes, moves = returns.groupBy("code").agg(F.count("*").alias("returns")), returns.where(F.col("change") != 0)
+    size, side = min(zip(moves.agg(F.count_distinct("code"), F.count_distinct("start")).first(), ["code", "start"]))
+    if not size:
         # No price ever moved, so every direction is as good as any other.
-        codes = returns.groupBy("code").agg(F.count("*").alias("returns"))
         return codes.withColumns({"loading": F.lit(max(codes.count(), 1) ** -0.5), "factor_strength": F.lit(0.0)})
-    series = _lanczos_series(moves, starts) if len(starts) <= most_minutes else _power_series(moves)
-    exposures, exposure = _exposures(returns, series), F.col("exposure")
-    strength, balance = exposures.agg(F.sum(exposure**2), F.sum(exposure)).first()
-    loading = (exposure / math.copysign(math.sqrt(strength), balance)).alias("loading")
-    return exposures.select("code", "returns", loading, F.lit(strength).alias("factor_strength"))
+    strength, vector = (_by_gram_matrix if size <= widest_gram else _by_lanczos)(moves, side)
+    vector = vector if side == "code" else _across(moves, vector, side)
+    squares, balance = vector.agg(F.sum(F.col("weight") ** 2), F.sum("weight")).first()
+    loading = (F.zeroifnull("weight") / math.copysign(math.sqrt(squares), balance)).alias("loading")
+    return codes.join(vector, "code", "left").select(*codes.columns, loading, F.lit(strength).alias("factor_strength"))

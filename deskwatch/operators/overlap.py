@@ -32,6 +32,7 @@ from deskwatch.messages import ACCOUNT
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.positions import last_holdings
 from deskwatch.operators.timeline import Timeline, running_sum
+from deskwatch.session import shuffle_tasks
 from deskwatch.workspace import stage
 
 _BET = ["market_type", "bet"]
@@ -103,7 +104,9 @@ def _search(seekers: DataFrame, peers: DataFrame, keys: Sequence[str], places: i
     tile = [*shelf, "block"]
     offered = peers.select(*shelf, "instance", "portfolio").join(seekers.select(tile).distinct(), shelf)
     both = seekers.select(*tile, "instance", "portfolio", "bar").unionByName(offered, allowMissingColumns=True)
-    return both.groupBy(tile).applyInArrow(_tile_scorer(places), _PICKS)
+    # Tiles are far more work than their size suggests, so their partitions must not be coalesced.
+    tiles = both.repartition(shuffle_tasks(both.sparkSession), *tile).groupBy(tile)
+    return tiles.applyInArrow(_tile_scorer(places), _PICKS)
 
 
 def _best(picks: DataFrame, places: int) -> DataFrame:
@@ -115,7 +118,7 @@ def _best(picks: DataFrame, places: int) -> DataFrame:
 def _challengers(accounts: DataFrame, first_picks: DataFrame, places: int, block_size: int) -> DataFrame:
     """Picks that include every peer beyond the seeds that clears an account's bar."""
     bars = first_picks.where(F.col("place") == places).select(*ACCOUNT, F.col("overlap").alias("bar"), "peer")
-    stakes = accounts.select(
+    stakes = accounts.repartition(shuffle_tasks(accounts.sparkSession), *ACCOUNT).select(
         *ACCOUNT, "portfolio", (F.col("block") == 0).alias("seed"), F.posexplode("portfolio").alias("index", "held")
     )
     before = F.aggregate(F.slice("portfolio.stake", 1, "index"), F.lit(0.0), lambda total, stake: total + stake)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -66,18 +68,33 @@ def small_slices(settings):
     settings({SLICE_ROWS_SETTING: "3"})
 
 
-@pytest.fixture
-def crash(monkeypatch):
-    """A function that makes the next write to a table fail, just before or after it takes effect."""
+@pytest.fixture(scope="session")
+def crash():
+    """A function that makes a table's next write fail, "before" or "after" it takes effect."""
     publish, planned = Files.publish, {}
 
     def unreliable(files: Files, path: str, text: str) -> None:
-        table = Path(path).parent.parent.name
-        moment = planned.pop(table, None)
+        moment = planned.pop(Path(path).parents[1], None)
         if moment != "before":
             publish(files, path, text)
         if moment:
-            raise OSError(f"simulated crash {moment} a write to {table}")
+            raise OSError(f"simulated crash {moment} publishing {path}")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "publish", unreliable)
+        yield lambda moment, table_folder: planned.update({Path(table_folder): moment})
+
+
+@pytest.fixture(scope="session")
+def all_at_once(request):
+    """A function that runs ``check(name)`` for each selected case of a test, several at a time.
+
+    Tiny Spark jobs mostly wait, so this saves minutes. Each test then takes its own outcome.
+    """
+
+    def run(test: Callable, check: Callable[[str], None]) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(check, name) for name in names}
 
-    monkeypatch.setattr(Files, "publish", unreliable)
-    return lambda moment, table: planned.update({table: moment})
+    return run

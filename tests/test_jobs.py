@@ -28,7 +28,7 @@ def archive(spark, awkward_data):
 
 
 def test_a_backfill_rerun_after_a_failure_replaces_earlier_output(spark, awkward_data, tmp_path, crash):
-    crash("before", "pnl_1m")
+    crash("before", tmp_path / "pnl_1m")
     with pytest.raises(OSError, match="simulated"):
         backfill.rebuild_views(spark, awkward_data, str(tmp_path))
     backfill.rebuild_views(spark, awkward_data, str(tmp_path))
@@ -73,7 +73,7 @@ def test_accepted_and_quarantined_records_make_up_the_topic(spark, archive, tmp_
 
 def test_merging_replays_survives_a_failure_and_a_repeat(archive, tmp_path, crash):
     raw = repair.store_raw(archive.envelopes(), f"{tmp_path}/raw")
-    crash("before", "raw")
+    crash("before", raw.path)
     with pytest.raises(OSError, match="simulated"):
         repair.merge_replays(raw, archive.replays())
     assert_same_rows(as_envelopes(raw.read()), archive.envelopes())
@@ -88,7 +88,7 @@ def test_replays_move_trades_empty_windows_and_heal_nan(spark, tmp_path, crash):
     stored = repair.RevisableTradedValue(spark, str(tmp_path))
     stored.build(envelopes(spark, TRADE, [{"value": math.nan}, {"at": 900, "value": 5}, {"value": 1}]))
     replays = envelopes(spark, TRADE, [{"value": 2}, {"at": 86400, "value": 5}])
-    crash("before", "trades")
+    crash("before", tmp_path / "trades")
     with pytest.raises(OSError, match="simulated"):
         stored.revise(replays)
     for _ in range(2):
@@ -114,7 +114,7 @@ def test_the_cash_view_does_not_depend_on_how_it_was_loaded(spark, archive, tmp_
 
 def test_the_ledger_does_not_depend_on_how_it_was_loaded(spark, archive, tmp_path, crash):
     ledger, loads = TradeLedger(spark, str(tmp_path)), scattered(archive.trades())
-    crash("before", "versions")
+    crash("before", ledger.versions.path)
     with pytest.raises(OSError, match="simulated"):
         ledger.load(loads["c"], "c")
     for name in "bcab":

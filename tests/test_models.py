@@ -93,16 +93,19 @@ def test_the_risk_factor_of_a_single_return(spark, last_price, strength):
     assert_same_rows(main_factor(records(spark, TRADE, trades)), [("X", 1, 1.0, strength)])
 
 
-def test_the_risk_factor_is_the_same_when_there_are_too_many_minutes_to_broadcast(spark):
-    chance = random.Random(7)
+@pytest.mark.parametrize("widest_gram", [100, 0], ids=["directly", "by_iteration"])
+@pytest.mark.parametrize("shape", [(30, 4), (4, 30)], ids=["few_codes", "few_minutes"])
+def test_the_risk_factor_is_told_from_an_almost_equal_second_one(spark, shape, widest_gram):
+    by_minute, _, by_code = np.linalg.svd(np.random.default_rng(7).normal(size=shape), full_matrices=False)
+    returns = by_minute @ np.diag([1, 0.995, 0.3, 0.1]) @ by_code
+    prices = np.exp(np.vstack([np.zeros(shape[1]), returns]).cumsum(axis=0))
     rows = [
-        {"at": 60 * minute, "code": code, "price": math.exp(beta * (minute % 3) + chance.gauss(0, 0.1)), "volume": 1}
-        for minute in range(150)
-        for code, beta in {"X": 1, "Y": 2, "Z": -0.5}.items()
+        {"at": 60 * minute, "code": f"{code:02}", "price": price, "volume": 1}
+        for (minute, code), price in np.ndenumerate(prices)
     ]
-    trades = records(spark, TRADE, rows)
-    usual, joined = (sorted(rows_of(main_factor(trades, most_minutes))) for most_minutes in (149, 148))
-    assert joined == [pytest.approx(row, rel=1e-5) for row in usual]
+    result = main_factor(records(spark, TRADE, rows), widest_gram).toArrow().sort_by("code")
+    assert np.allclose(result["factor_strength"], 1)
+    assert np.allclose(result["loading"], by_code[0] * np.sign(by_code[0].sum()), atol=1e-6)
 
 
 def scatter(points, labels):

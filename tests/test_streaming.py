@@ -69,17 +69,17 @@ def flat_snapshots(streams):
     return SNAPSHOTS.from_topic(streams.envelopes())
 
 
-# Each job with the plan whose result it must reach, and the table at whose write it crashes.
+# By the plan whose result it must reach: each job, and when and in which of its folders it crashes.
 JOBS = {
-    "cash_1m": (on(flat_snapshots, partial(views.keep_view, view=CASH_1M)), "after", "job"),
+    "cash_1m": (on(flat_snapshots, partial(views.keep_view, view=CASH_1M)), "after", "."),
     "stream_fanout": (fan_out_totals, "before", "trades"),
     "stream_moving_avg": (on(flat_snapshots, keep_moving_average), "after", "view"),
-    "stream_late_updates": (on(Archive.envelopes, views.keep_cash_revisions), "before", "job"),
+    "stream_late_updates": (on(Archive.envelopes, views.keep_cash_revisions), "before", "."),
     "stream_bounded_lateness": (on(Archive.envelopes, views.keep_punctual_value), "after", "view"),
     "stream_dedup_trades": (on(Archive.envelopes, tables.keep_distinct_trades), None, None),
-    "stream_latest_accounts": (on(Archive.envelopes, keep_latest_accounts), "after", "job"),
-    "stream_current_positions": (on(Archive.envelopes, keep_current_positions), "after", "job"),
-    "stream_sliding_traded_value": (on(Archive.trades, views.keep_sliding_value), "after", "job"),
+    "stream_latest_accounts": (on(Archive.envelopes, keep_latest_accounts), "after", "."),
+    "stream_current_positions": (on(Archive.envelopes, keep_current_positions), "after", "."),
+    "stream_sliding_traded_value": (on(Archive.trades, views.keep_sliding_value), "after", "."),
     "stream_trade_bursts": (on(Archive.trades, keep_bursts), "after", "view"),
     "stream_margin_alerts": (on(Archive.snapshots, keep_margin_alerts), "before", "view"),
     "stream_silent_accounts": (on(Archive.snapshots, keep_silences), "before", "view"),
@@ -91,21 +91,32 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def rough_runs(spark, awkward_data, tmp_path_factory, crash, all_at_once):
+    root, session = tmp_path_factory.mktemp("streams"), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def check(name):
+        job, moment, table = JOBS[name]
+        inbox = Inbox(session, awkward_data, root / name / "inbox", parts=3)
+        start = partial(job, inbox.streams, f"{root}/{name}/job")
+        inbox.deliver(0)
+        start().final()
+        inbox.deliver(1)
+        if moment:
+            crash(moment, root / name / "job" / table)
+            with pytest.raises(StreamingQueryException, match="simulated crash"):
+                start().final()
+        inbox.deliver(2)
+        expected = run_sql(duckdb_sql(PLANS[name]), awkward_data)
+        assert_same_rows(start().final().select(expected.column_names), expected)
+
+    return all_at_once(test_arrival_order_restarts_and_crashes_change_nothing, check)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_arrival_order_restarts_and_crashes_change_nothing(spark, awkward_data, tmp_path, crash, name):
-    job, moment, table = JOBS[name]
-    inbox = Inbox(spark, awkward_data, tmp_path / "inbox", parts=3)
-    start = partial(job, inbox.streams, f"{tmp_path}/job")
-    inbox.deliver(0)
-    start().final()
-    inbox.deliver(1)
-    if moment:
-        crash(moment, table)
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            start().final()
-    inbox.deliver(2)
-    expected = run_sql(duckdb_sql(PLANS[name]), awkward_data)
-    assert_same_rows(start().final().select(expected.column_names), expected)
+def test_arrival_order_restarts_and_crashes_change_nothing(rough_runs, name):
+    rough_runs[name].result()
 
 
 def test_the_monitor_resumes_and_views_added_later_cover_the_history(spark, awkward_data, tmp_path, capsys):

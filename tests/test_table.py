@@ -46,6 +46,15 @@ def test_random_changes_leave_the_same_rows_as_in_a_dictionary(spark, table, row
     assert spark.read.parquet(*table.folders()).count() == len(expected)
 
 
+def test_small_writes_are_merged_without_rewriting_a_large_one(spark, table, rows):
+    table.upsert(spark.range(100_000).selectExpr("sha2(string(id), 256) AS name", "1L AS day", "0D AS amount"))
+    (large,) = table.folders()
+    for amount in range(8):
+        table.upsert(rows(("a", 1, float(amount))))
+    assert len(table.folders()) == 2 and table.folders()[0] == large
+    assert_same_rows(table.read().selectExpr("count(*)", "sum(amount)"), [(100_001, 7.0)])
+
+
 @pytest.mark.parametrize("loads", [(0, 1), ("monday", "tuesday")])
 def test_a_repeated_load_counts_once(spark, table, rows, loads):
     for load in (*loads, *loads):
@@ -56,7 +65,7 @@ def test_a_repeated_load_counts_once(spark, table, rows, loads):
 def test_readers_see_neither_failed_nor_later_writes(table, rows, crash):
     table.upsert(rows(("a", 1, 1.0)), "first")
     earlier = table.read()
-    crash("before", "table")
+    crash("before", table.path)
     with pytest.raises(OSError, match="simulated"):
         table.upsert(rows(("a", 1, 2.0), ("b", 1, 2.0)), "second")
     assert_same_rows(table.read(), [("a", 1, 1.0)])
