@@ -43,6 +43,11 @@ def window_start(second: Column, width: int) -> Column:
     return second - F.pmod(second, F.lit(width))
 
 
+def tumble(timestamp: str, width: str) -> Column:
+    """``time``: the start of the epoch-aligned window that holds a timestamp. Nulls drop their row."""
+    return F.window(timestamp, width)["start"].alias("time")
+
+
 def date_of_second(second: Column) -> Column:
     """The UTC date of an epoch second."""
     return F.date_from_unix_date(divide_whole(window_start(second, DAY), DAY).cast("int"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskwatch.functions.epochs import tumble
 from deskwatch.messages import ACCOUNT, POSITION, TRADE
 from deskwatch.operators.events import ACCOUNT_DAY
 from deskwatch.operators.flat import EVENT_DATE, with_event_date, with_timestamps
@@ -31,8 +32,7 @@ class LoadedCashView:
 
     def load(self, snapshots: DataFrame, name: str) -> None:
         """Add decoded snapshots to their windows, unless a load of this name has been applied."""
-        time = F.window("event_time", CASH_1M.width)["start"].alias("time")
-        totals = with_timestamps(snapshots).groupBy(time, *ACCOUNT).agg(
+        totals = with_timestamps(snapshots).groupBy(tumble("event_time", CASH_1M.width), *ACCOUNT).agg(
             F.count("*").alias("snapshots"),
             *(F.sum(amount).alias(f"{amount}_sum") for amount in self._amounts),
             *(F.count(amount).alias(f"{amount}_count") for amount in self._amounts),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskwatch.functions.epochs import tumble
 from deskwatch.messages import POSITION
 from deskwatch.operators.flat import EVENT_DATE, TRADES, with_event_date
 from deskwatch.operators.joins import join_on
@@ -38,7 +39,7 @@ def merge_replays(raw: Table, replays: DataFrame) -> None:
 def _contributions(envelopes: DataFrame) -> DataFrame:
     """What each trade adds to the view: its window and value."""
     trades = TRADES.from_topic(envelopes, TRADED_VALUE_15M.inputs)
-    time = F.window("event_time", TRADED_VALUE_15M.width)["start"].alias("time")
+    time = tumble("event_time", TRADED_VALUE_15M.width)
     return with_event_date(trades.select(*POSITION, time, "instance", "value"), "time")
 
 

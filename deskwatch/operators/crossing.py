@@ -1,8 +1,17 @@
-"""Groups of the firm's own instances that keep trading against each other."""
+"""Groups of the firm's own instances that keep trading against each other.
+
+A deal is a market, code, second, price and volume at which the firm both bought and sold. Two
+instances are linked if they stood on opposite sides of enough deals. Pairing every buyer of a deal
+with every seller would be quadratic in a crowded one, so two exact reductions come first:
+
+- Instances that took the same sides of the same deals are twins, and one stands for them all.
+- If a link takes n deals, an instance's n - 1 most crowded ones cannot make a link by themselves.
+  They produce no pairs, and are only looked up for the partners that its other deals suggest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators.components import connected_components
@@ -15,53 +24,44 @@ _PARTIES_PER_BLOCK = 256
 
 
 def _parties(trades: DataFrame) -> DataFrame:
-    """Who stood on which side of each ``deal``: terms at which the firm both bought and sold.
-
-    ``beside`` and ``facing`` count the instances on the same and on the other side.
-    """
+    """Which ``instance`` stood on which side of each ``deal``."""
     sides = (
         buys_and_sells(trades)
         .dropna(subset=["instance", "market_type", "code"])
         .select(*_TERMS, "instance", (F.col("side") == BUY).alias("buys"))
-        .distinct()
-    )
-    buys = F.col("buys")
-    deals = sides.groupBy(*_TERMS).agg(F.count_if(buys).alias("buyers"), F.count_if(~buys).alias("sellers"))
-    return join_on(sides, deals.where(F.least("buyers", "sellers") > 0), _TERMS).select(
-        F.struct(*_TERMS).alias("deal"),
-        "instance",
-        "buys",
-        F.when(buys, F.col("buyers")).otherwise(F.col("sellers")).alias("beside"),
-        F.when(buys, F.col("sellers")).otherwise(F.col("buyers")).alias("facing"),
     )
+    terms = sides.groupBy(*_TERMS).agg((F.min("buys") < F.max("buys")).alias("crossed"))
+    crossed = join_on(sides, terms.where("crossed"), _TERMS, "left_semi")
+    return crossed.distinct().select(F.struct(*_TERMS).alias("deal"), "instance", "buys")
 
 
-def crossing_links(trades: DataFrame, least_deals: int = 3) -> DataFrame:
-    """The pairs ``instance`` < ``partner`` that stood on opposite sides of ``least_deals`` deals.
+def _twins(parties: DataFrame, least_deals: int) -> DataFrame:
+    """Each instance with enough deals, the first of its twins as ``leader``, and their number."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "deal", "buys")).alias(half) for half in ("high", "low"))
+    digests = parties.groupBy("instance").agg(*halves, F.count("*").alias("deals")).where(F.col("deals") >= least_deals)
+    leaders = digests.groupBy("high", "low").agg(F.min("instance").alias("leader"), F.count("*").alias("twins"))
+    return join_on(digests, leaders, ["high", "low"]).select("instance", "leader", "twins")
 
-    Each instance's ``least_deals - 1`` most crowded deals cannot make a link by themselves, so
-    they never produce pairs: they are only looked up for the partners that its other deals
-    suggest. Those other deals are matched in blocks, so a large one is shared among tasks.
-    """
-    parties = stage(_parties(trades), "parties")
-    by_crowd = Window.partitionBy("instance").orderBy(F.desc("facing"), "deal", "buys")
-    ranked = parties.withColumn("rank", F.row_number().over(by_crowd))
-    crowded = ranked.where(F.col("rank") < least_deals).select("instance", "deal", "buys")
-
-    def blocks(count: str) -> Column:
-        return F.ceil(F.col(count) / _PARTIES_PER_BLOCK)
-
-    opposite = parties.select(
-        "deal",
-        (~F.col("buys")).alias("buys"),
-        F.col("instance").alias("partner"),
-        F.pmod(F.xxhash64("instance"), blocks("beside")).alias("block"),
+
+def _links(parties: DataFrame, least_deals: int) -> DataFrame:
+    """The pairs ``instance`` <= ``partner`` that stood on opposite sides of ``least_deals`` deals."""
+    buys = F.col("buys")
+    crowds = parties.groupBy("deal").agg(F.count_if(buys).alias("buyers"), F.count_if(~buys).alias("sellers"))
+    parties = stage(join_on(parties, crowds, ["deal"]), "crowds")
+    facing = F.when(buys, F.col("sellers")).otherwise(F.col("buyers"))
+    rank = F.row_number().over(Window.partitionBy("instance").orderBy(facing.desc(), "deal", "buys"))
+    crowded = parties.withColumn("rank", rank).where(F.col("rank") < least_deals).select("instance", "deal", "buys")
+
+    # The other side of a deal is met in blocks, so a large one is shared among tasks.
+    blocks = F.ceil(facing / _PARTIES_PER_BLOCK)
+    opposite = parties.withColumn("buys", ~buys).select(
+        "deal", "buys", F.col("instance").alias("partner"), F.pmod(F.xxhash64("instance"), blocks).alias("block")
     )
     suggested = (
         parties.join(crowded, crowded.columns, "left_anti")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks("facing") - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .join(opposite, ["deal", "buys", "block"])
-        .where(F.col("instance") < F.col("partner"))
+        .where(F.col("instance") <= F.col("partner"))
         .select("instance", "partner", "deal")
     )
     confirmed = (
@@ -77,9 +77,21 @@ def crossing_links(trades: DataFrame, least_deals: int = 3) -> DataFrame:
 
 def crossing_groups(trades: DataFrame, least_deals: int = 3) -> DataFrame:
     """Each linked instance with its number of partners and the group that links lead it to."""
-    links = stage(crossing_links(trades, least_deals), "links")
-    ends = links.select(F.explode(F.array("instance", "partner")).alias("instance"))
-    members = connected_components(links).toDF("instance", "group_id")
-    linked = ends.groupBy("instance").agg(F.count("*").alias("partners")).join(members, "instance")
+    parties = stage(_parties(trades), "parties")
+    twins = stage(_twins(parties, least_deals), "twins")
+    leaders = twins.where(F.col("instance") == F.col("leader"))
+    links = stage(_links(parties.join(leaders, "instance", "left_semi"), least_deals), "links")
+
+    # A leader that is linked with itself stands for twins that are all linked with each other.
+    ends = links.union(links.select("partner", "instance")).distinct().toDF("leader", "instance")
+    itself = (F.col("leader") == F.col("instance")).cast("int")
+    linked = (
+        ends.join(leaders.drop("leader"), "instance")
+        .groupBy("leader")
+        .agg(F.sum(F.col("twins") - itself).alias("partners"))
+        .where(F.col("partners") > 0)
+        .join(connected_components(links).toDF("leader", "group_id"), "leader", "left")
+    )
+    members = join_on(twins, linked, ["leader"]).withColumn("group_id", F.coalesce("group_id", "leader"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_on(linked, sizes, ["group_id"])
+    return join_on(members.select("instance", "partners", "group_id"), sizes, ["group_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import finite, is_finite, sum_or_zero
-from deskwatch.functions.epochs import MINUTE
+from deskwatch.functions.epochs import MINUTE, tumble
 from deskwatch.functions.matrices import cells, cells_by_code
 from deskwatch.messages import ACCOUNT, POSITION
 from deskwatch.operators.events import ACCOUNT_DAY, EVENT_ORDER, as_time, last_event, once, start_of, timed
@@ -34,7 +34,7 @@ def target_gaps(reports: DataFrame) -> DataFrame:
         .where(F.col("code").isNotNull() & is_finite("real_position") & is_finite("target_position"))
         .withColumn("gap", F.abs(F.col("real_position") - F.col("target_position")))
     )
-    minutes = gaps.groupBy(F.window("event_time", "1 minute")["start"].alias("time"), "instance")
+    minutes = gaps.groupBy(tumble("event_time", "1 minute"), "instance")
     return minutes.agg(
         F.count("*").alias("positions"),
         F.count_if(gap > 0).alias("off_target"),
@@ -49,7 +49,8 @@ def break_episodes(reports: DataFrame) -> DataFrame:
     book, reports = [*ACCOUNT, "code"], timed(reports)
     observations = (
         once(reports, *ACCOUNT, "second", cells_by_code("real_position", "server_position").alias("entries"))
-        .select(*ACCOUNT, *EVENT_ORDER, F.inline("entries"))
+        # The outer form stops Catalyst from computing the entries twice more to filter empty ones.
+        .select(*ACCOUNT, *EVENT_ORDER, F.inline_outer("entries"))
         .where(is_finite("real_position") & is_finite("server_position"))
         .select(*book, *EVENT_ORDER, F.abs(F.col("real_position") - F.col("server_position")).alias("gap"))
     )

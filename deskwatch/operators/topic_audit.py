@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.epochs import MINUTE, divide_whole, is_plausible
+from deskwatch.functions.epochs import MINUTE, divide_whole, is_plausible, tumble
 from deskwatch.functions.wire import wire_tags
 from deskwatch.messages import PAYLOADS, POSITION
 from deskwatch.operators.accounts import QUANTILE_ACCURACY
@@ -69,7 +69,7 @@ def traffic(envelopes: DataFrame, width: str = "15 minutes") -> DataFrame:
     A retry repeats the key and value of a lower offset in its partition. So retries are the
     complete records less the first copy of each, and only a SHA-256 digest of a value is shuffled.
     """
-    rows = envelopes.withColumn("time", F.window("src_time", width)["start"])
+    rows = envelopes.select("*", tumble("src_time", width))
     cell, size = ["time", "src_partition", "key"], F.coalesce(F.length("value"), F.lit(0)).cast("long")
     complete = F.col("key").isNotNull() & F.col("value").isNotNull()
     volumes = rows.select(

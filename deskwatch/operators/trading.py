@@ -76,20 +76,17 @@ def order_slippage(trades: DataFrame, width: int = 15 * MINUTE) -> DataFrame:
     order, bar = [*ACCOUNT_DAY, "order_ref", "code", "side"], ["market_type", "code", "start"]
     fills = once(buys_and_sells(trades), *order, "second", "price", "volume").select("*", start_of(width))
     bars = fills.groupBy(*bar).agg(vwap().alias("window_price"))
-    orders = (
-        fills.where(F.col("order_ref") != "")
-        .groupBy(*order)
-        .agg(
-            F.count("*").alias("fills"),
-            F.sum("volume").alias("volume"),
-            as_time(F.min("second"), "first_time"),
-            vwap().alias("avg_price"),
-            F.min("start").alias("start"),
-        )
+    # Fills without an order are dropped last, so that bars and orders share one deduplication.
+    orders = fills.groupBy(*order).agg(
+        F.count_if(F.col("order_ref") != "").alias("fills"),
+        F.sum("volume").alias("volume"),
+        as_time(F.min("second"), "first_time"),
+        vwap().alias("avg_price"),
+        F.min("start").alias("start"),
     )
     premium = 10_000 * F.try_divide(F.col("avg_price") - F.col("window_price"), F.col("window_price"))
     slippage = F.when(F.col("side") == BUY, premium).otherwise(0.0 - premium)
-    return join_on(orders, bars, bar).withColumn("slippage_bps", slippage).drop("start")
+    return join_on(orders.where(F.col("fills") > 0), bars, bar).withColumn("slippage_bps", slippage).drop("start")
 
 
 def top_codes(trades: DataFrame, places: int = 5, width: int = 30 * MINUTE) -> DataFrame:

@@ -17,26 +17,28 @@ DECODERS = {
     "proto_decode_elixir_instrument": INSTRUMENT,
 }
 
+# A key spells out its stream, so the test with contains() sends each value to just one decoder
+# without waiting for the decoded key. That way all four run in a single Python step.
 STREAM_OVERVIEW = f"""
-WITH tagged AS (
-    SELECT proto_header_decode(key).stream AS stream, value FROM raw_topic
-), decoded AS (
+WITH decoded AS (
+    SELECT proto_header_decode(key).stream AS stream,
+           proto_decode_snapshot(IF(contains(key, binary('{SNAPSHOT.stream}')), value, NULL)) AS s,
+           proto_decode_trade(IF(contains(key, binary('{TRADE.stream}')), value, NULL)) AS t,
+           proto_decode_elixir_instrument(IF(contains(key, binary('{INSTRUMENT.stream}')), value, NULL)) AS i
+    FROM raw_topic
+), records AS (
     SELECT stream,
-           proto_decode_snapshot(IF(stream = '{SNAPSHOT.stream}', value, NULL)) AS snapshot,
-           proto_decode_trade(IF(stream = '{TRADE.stream}', value, NULL)) AS trade,
-           proto_decode_elixir_instrument(IF(stream = '{INSTRUMENT.stream}', value, NULL)) AS report
-    FROM tagged
-), headers AS (
-    SELECT stream,
-           coalesce(snapshot.instance, trade.instance, report.instance) AS instance,
-           coalesce(snapshot.event_time, trade.event_time, report.event_time) AS event_time,
-           coalesce(snapshot.total_value <> 0, trade.volume <> 0, array_size(report.rows) > 0) AS active
+           CASE stream
+               WHEN '{SNAPSHOT.stream}' THEN struct(s.instance, s.event_time, s.total_value <> 0 AS active)
+               WHEN '{TRADE.stream}' THEN struct(t.instance, t.event_time, t.volume <> 0 AS active)
+               WHEN '{INSTRUMENT.stream}' THEN struct(i.instance, i.event_time, array_size(i.rows) > 0 AS active)
+           END AS record
     FROM decoded
 )
-SELECT stream, instance, count(*) AS records, min(event_time) AS first_event_ms,
-       max(event_time) AS last_event_ms, count_if(active) AS active
-FROM headers
-GROUP BY stream, instance
+SELECT stream, record.instance, count(*) AS records, min(record.event_time) AS first_event_ms,
+       max(record.event_time) AS last_event_ms, count_if(record.active) AS active
+FROM records
+GROUP BY stream, record.instance
 -- Testing an aggregate keeps this filter from being pushed down as a second decoding of the keys.
 HAVING bool_or(stream IN ('{SNAPSHOT.stream}', '{TRADE.stream}', '{INSTRUMENT.stream}'))
 """

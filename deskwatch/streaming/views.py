@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_finite
+from deskwatch.functions.epochs import tumble
 from deskwatch.messages import ACCOUNT, SNAPSHOT, TRADE
 from deskwatch.operators.flat import EVENT_DATE, with_event_date, with_timestamps
 from deskwatch.operators.routing import route
@@ -89,7 +90,7 @@ def keep_punctual_value(
     punctual = F.abs(F.unix_micros("src_time") - F.unix_micros("event_time")) <= allowance // timedelta(microseconds=1)
 
     def totals(rows: DataFrame) -> DataFrame:
-        windows = rows.where(punctual).groupBy(F.window("event_time", width)["start"].alias("time"), "instance")
+        windows = rows.where(punctual).groupBy(tumble("event_time", width), "instance")
         return with_event_date(windows.agg(F.count("*").alias("trades"), F.sum("value").alias("value")), "time")
 
     view = Table.create(spark, f"{folder}/view", totals(trades).schema, ["time", "instance"], EVENT_DATE)

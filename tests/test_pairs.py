@@ -1,14 +1,14 @@
 """The searches that avoid forming all pairs, against versions that do form them."""
 
 import random
-from collections import Counter
-from itertools import permutations
+from collections import Counter, defaultdict
+from itertools import permutations, product
 
 import pytest
 
 from deskwatch.messages import INSTRUMENT, TRADE
 from deskwatch.operators.components import connected_components
-from deskwatch.operators.crossing import crossing_links
+from deskwatch.operators.crossing import crossing_groups
 from deskwatch.operators.overlap import closest_peers
 from tests.build import frame, records
 from tests.compare import assert_same_rows
@@ -22,23 +22,35 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert_same_rows(result, [(node, min(group)) for group in groups for node in group])
 
 
-def test_links_are_exact_around_deals_that_everyone_joins(spark):
+def test_crossing_groups_are_exact_with_crowded_deals_and_twins(spark):
     chance, names = random.Random(1), [f"i{number:03}" for number in range(700)]
-    deals = {second: chance.sample(names, 650) for second in range(3)}
-    deals |= {second: chance.choices(names[:30], k=6) for second in range(3, 80)}
-    sides = {second: [(name, chance.choice(["buy", "sell"])) for name in group] for second, group in deals.items()}
+    deals = [chance.sample(names, 650) for _ in range(3)] + [chance.choices(names, k=5) for _ in range(300)]
+    sides = [[(name, chance.choice(["buy", "sell"])) for name in group] for group in deals]
+    for group in (["alone"], ["twin1", "twin2", "twin3"]):
+        sides += [list(product(group, ["buy", "sell"]))] * 3
+    sides += [[("a", "buy"), ("b1", "sell"), ("b2", "sell")]] * 3 + [list(product("xy", ["buy", "sell"]))] * 2
     crossings = Counter(
         pair
-        for parties in sides.values()
-        for pair in {(a, b) for (a, side), (b, other) in permutations(parties, 2) if a < b and side != other}
+        for parties in sides
+        for pair in {(a, b) for (a, side), (b, other) in permutations(parties, 2) if a != b and side != other}
     )
+    partners = defaultdict(set)
+    for (name, partner), count in crossings.items():
+        if count >= 3:
+            partners[name].add(partner)
+    expected, unseen = [], set(partners)
+    while unseen:
+        group = reached = {unseen.pop()}
+        while reached := set().union(*map(partners.get, reached)) - group:
+            group = group | reached
+        expected += [(name, len(partners[name]), min(group), len(group)) for name in group]
+        unseen -= group
     rows = [
         {"at": second, "instance": name, "direction": side, "code": "X", "price": 5, "volume": 1}
-        for second, parties in sides.items()
+        for second, parties in enumerate(sides)
         for name, side in parties
     ]
-    expected = [pair for pair, count in crossings.items() if count >= 3]
-    assert_same_rows(crossing_links(records(spark, TRADE, rows)), expected)
+    assert_same_rows(crossing_groups(records(spark, TRADE, rows)), expected)
 
 
 @pytest.mark.parametrize("stakes", [[1.0], [1.0, 2.0, -2.0], [int(1.4**power) / 8 for power in range(40)]])
