@@ -74,7 +74,7 @@ def write_statements(history: Archive, output: str, days: Sequence[int | None] |
     inputs = [history.snapshots(), history.trades(), history.reports()]
     if days is None:
         return Table.save(account_statements(*inputs), output, ACCOUNT_DAY, "ds")
-    statements = account_statements(*(rows.where(is_among("ds", days)) for rows in inputs))
+    statements = account_statements(*(rows.where(is_among(F.col("ds"), days)) for rows in inputs))
     table = Table.create(history.spark, output, statements.schema, ACCOUNT_DAY, "ds")
     wanted = history.spark.createDataFrame([(day,) for day in days], "ds bigint")
     table.upsert(statements, replacing=table.lookup(wanted))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_among(name: str, values: Sequence) -> Column:
+def is_among(column: Column, values: Sequence) -> Column:
     """Like ``isin``, except that None matches null."""
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.col(name).isNull() if None in values else listed
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

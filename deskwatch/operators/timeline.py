@@ -22,7 +22,7 @@ from deskwatch.session import shuffle_tasks
 
 # Session setting: keys with fewer rows than this aren't worth cutting.
 SLICE_ROWS_SETTING = "spark.deskwatch.sliceRows"
-_SLICE_ROWS = 200_000
+_SLICE_ROWS = 100_000
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 4
 _MOST_CUTS = 16_384

@@ -30,7 +30,8 @@ def follow_parquet(
     spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream a file or folder. Unless ``options`` set a pace, a backlog comes in bounded batches."""
-    options = dict(options or {})
+    # By default Spark would skip files that turn up with a modification time over a week old.
+    options = {"maxFileAge": "36500d", **(options or {})}
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_TASK * shuffle_tasks(spark)))
     if Files(spark, path).is_file(path):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskwatch.operators.joins import is_among, join_on
-from deskwatch.session import apply_defaults
+from deskwatch.session import apply_defaults, cached
 from deskwatch.sources.parquet import require_columns
 from deskwatch.workspace import Files
 
@@ -160,12 +161,17 @@ class Table:
         if not manifest.segments:
             return manifest.live(rows)
         if manifest.partition_by in wanted.columns:
-            named = wanted.select(manifest.partition_by).distinct().take(_MOST_PARTITIONS_LISTED + 1)
+            partition = F.col(manifest.partition_by).cast("string")
+            named = wanted.select(partition).distinct().take(_MOST_PARTITIONS_LISTED + 1)
             if len(named) <= _MOST_PARTITIONS_LISTED:
-                rows = rows.where(is_among(manifest.partition_by, [value for (value,) in named]))
+                rows = rows.where(is_among(partition, [value for (value,) in named]))
         found = join_on(rows, wanted.distinct(), wanted.columns, "left_semi")
         return manifest.live(manifest.newest(found, len(manifest.segments)))
 
+    def fetched(self, wanted: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A :meth:`lookup` that is kept for the length of a block, to be used several times."""
+        return (cached if self._manifest().segments else nullcontext)(self.lookup(wanted))
+
     def append(self, rows: DataFrame, load: Load = None) -> None:
         """Add rows. In a table with keys they replace the stored rows of their keys."""
         manifest = self._manifest()
@@ -195,10 +201,12 @@ class Table:
     def accumulate(self, totals: DataFrame, load: Load) -> None:
         """Upsert the keys of ``totals``, adding its other columns to the stored ones."""
         manifest = self._manifest()
-        if manifest.segments and not manifest.has(load):
-            both = self.lookup(totals.select(*manifest.keys)).unionByName(totals)
-            totals = both.groupBy(*manifest.keys).agg(*(F.sum(name).alias(name) for name in manifest.values))
-        self.upsert(totals, load)
+        if not manifest.segments:
+            self.upsert(totals, load)
+        elif not manifest.has(load):
+            with cached(totals):
+                both = self.lookup(totals.select(*manifest.keys)).unionByName(totals).groupBy(*manifest.keys)
+                self.upsert(both.agg(*(F.sum(name).alias(name) for name in manifest.values)), load)
 
     def compact(self) -> None:
         """Rewrite the table as one segment with one stored row per key."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_finite, is_positive
@@ -22,10 +22,22 @@ _ALERTS = f"{_ACCOUNT}, alert bigint, raised timestamp, cleared timestamp, peak_
 _ACCOUNT_HOUR = (*ACCOUNT, "hour")
 
 
+def _hourly_runs(readings: DataFrame, high: Column) -> DataFrame:
+    """Each run of high or low readings in an hour as one reading: its first, with its peak usage."""
+    found = runs(readings.distinct(), Timeline(readings, _ACCOUNT_HOUR, EVENT_ORDER), high, usage=F.max("usage"))
+    return found.select(*_ACCOUNT_HOUR, "begin.*", "usage")
+
+
+def _alerts(readings: DataFrame, high: Column) -> DataFrame:
+    found = numbered_episodes(readings, Timeline(readings, ACCOUNT, EVENT_ORDER), high, peak_usage=F.max("usage"))
+    times = as_time("begin.second", "raised"), as_time("end.second", "cleared")
+    return found.select(*ACCOUNT, F.col("number").alias("alert"), *times, "peak_usage")
+
+
 def keep_margin_alerts(
     snapshots: DataFrame, folder: str, *, raise_at: float = 0.8, clear_below: float = 0.7, interval: str | None = None
 ) -> LiveTable:
-    """One row per alert: margin over total value reached ``raise_at`` and stayed at ``clear_below``.
+    """One row per alert: from usage (margin over value) of ``raise_at`` to one under ``clear_below``.
 
     Readings between the thresholds change nothing and aren't kept. The others are condensed, per
     account and hour, to runs of high or low readings. A batch redoes the hours it touches, and
@@ -46,17 +58,11 @@ def keep_margin_alerts(
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
         hours, accounts = fresh.select(*ACCOUNT, *HOUR_COLUMNS), fresh.select(*ACCOUNT)
-        known = fresh.unionByName(readings.lookup(hours))
-        condensed = runs(known.distinct(), Timeline(known, _ACCOUNT_HOUR, EVENT_ORDER), high, usage=F.max("usage"))
-        hourly_runs.upsert(
-            condensed.select(*_ACCOUNT_HOUR, "begin.*", "usage"),
-            batch_id,
-            replacing=hourly_runs.lookup(hours.drop(EVENT_DATE)),
-        )
-        history = hourly_runs.lookup(accounts)
-        found = numbered_episodes(history, Timeline(history, ACCOUNT, EVENT_ORDER), high, peak_usage=F.max("usage"))
-        shown = [F.col("number").alias("alert"), as_time("begin.second", "raised"), as_time("end.second", "cleared")]
-        alerts.upsert(found.select("*", *shown), batch_id, replacing=alerts.lookup(accounts))
+        with readings.fetched(hours) as stored:
+            condensed = _hourly_runs(fresh.unionByName(stored), high)
+            hourly_runs.upsert(condensed, batch_id, replacing=hourly_runs.lookup(hours.drop(EVENT_DATE)))
+        with hourly_runs.fetched(accounts) as history:
+            alerts.upsert(_alerts(history, high), batch_id, replacing=alerts.lookup(accounts))
         readings.append(fresh, batch_id)
 
     return LiveTable(apply_batches(rows, folder, apply, interval=interval), alerts.read)

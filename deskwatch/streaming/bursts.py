@@ -40,6 +40,20 @@ def _filings_near(trades: DataFrame, gap: int) -> DataFrame:
     return hours.groupingSets(levels, *levels[0]).count().drop("count")
 
 
+def _pieces(trades: DataFrame, gap: int) -> DataFrame:
+    """Totals per code and stretch of ``gap`` + 1 seconds, whose trades are in one burst anyway."""
+    return (
+        trades.withColumns({"last": F.col("second"), "trades": F.lit(1)})
+        .groupBy(*ACCOUNT, "code", start_of(gap + 1))
+        .agg(F.min("second").alias("first"), *_totals())
+        .drop("start")
+    )
+
+
+def _by_burst_and_code(pieces: DataFrame, gap: int) -> DataFrame:
+    return link_spans(pieces, ACCOUNT, gap).groupBy(*ACCOUNT, F.col("origin").alias("first"), "code").agg(*_totals())
+
+
 def keep_bursts(trades: DataFrame, folder: str, *, gap: int = 30, interval: str | None = None) -> LiveTable:
     """One row per run of an account's trades that are at most ``gap`` seconds apart.
 
@@ -52,17 +66,12 @@ def keep_bursts(trades: DataFrame, folder: str, *, gap: int = 30, interval: str
     codes = Table.create(spark, f"{folder}/codes", _BURST_CODES, [*ACCOUNT, "hour", "first", "code"], EVENT_DATE)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        # Trades within one stretch of gap + 1 seconds are in the same burst anyway.
-        pieces = (
-            fresh.withColumns({"last": F.col("second"), "trades": F.lit(1)})
-            .groupBy(*ACCOUNT, "code", start_of(gap + 1))
-            .agg(F.min("second").alias("first"), *_totals())
-            .drop("start")
-        )
-        near = _filings_near(fresh, gap)
-        stored = codes.lookup(near)
-        linked = link_spans(pieces.unionByName(stored.drop(*HOUR_COLUMNS)), ACCOUNT, gap)
-        with cached(linked.groupBy(*ACCOUNT, F.col("origin").alias("first"), "code").agg(*_totals())) as by_code:
+        with (
+            cached(_filings_near(fresh, gap)) as near,
+            codes.fetched(near) as stored,
+            cached(_pieces(fresh, gap)) as pieces,
+            cached(_by_burst_and_code(pieces.unionByName(stored.drop(*HOUR_COLUMNS)), gap)) as by_code,
+        ):
             whole = _filed(by_code.groupBy(*ACCOUNT, "first").agg(*_totals(), F.count("code").alias("codes")))
             times = [as_time("first", "first_time"), as_time("last", "last_time")]
             bursts.upsert(whole.select("*", *times), batch_id, replacing=bursts.lookup(near))

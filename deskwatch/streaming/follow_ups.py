@@ -18,6 +18,24 @@ _UPDATES = f"{_RECORD}, second bigint, cash double"
 _FOLLOW_UPS = f"{_RECORD}, time timestamp, delay_s int, cash_after double"
 
 
+def _matched(trades: DataFrame, updates: DataFrame, within: int) -> DataFrame:
+    """Each trade once, with the delay and cash of the first update within reach."""
+    matched = asof_join(
+        trades.distinct(),
+        updates.groupBy(*ACCOUNT, "second").agg(first_event("cash").alias("cash")),
+        ACCOUNT,
+        like=trades.select(*ACCOUNT, "second").union(updates.select(*ACCOUNT, "second")),
+        after=True,
+    )
+    delay = F.col("match.second") - F.col("second")
+    return matched.select(
+        *trades.columns,
+        as_time("second"),
+        F.when(delay <= within, delay).cast("int").alias("delay_s"),
+        F.when(delay <= within, F.col("match.cash")).alias("cash_after"),
+    )
+
+
 def keep_follow_ups(
     trades: DataFrame, snapshots: DataFrame, folder: str, *, within: int = 60, interval: str | None = None
 ) -> LiveTable:
@@ -33,20 +51,11 @@ def keep_follow_ups(
     def apply(batch: DataFrame, batch_id: int) -> None:
         new_trades = batch.where("is_trade").drop("is_trade", "cash")
         new_updates = batch.where(~F.col("is_trade")).drop("is_trade")
-        stored = follow_ups.lookup(hours_between(new_updates, ACCOUNT, second - within, second - 1))
-        asking = new_trades.union(with_second(stored).select(new_trades.columns))
-        offered = new_updates.unionByName(updates.lookup(hours_between(asking, ACCOUNT, second + 1, second + within)))
-        matched = asof_join(
-            asking.distinct(),
-            offered.groupBy(*ACCOUNT, "second").agg(first_event("cash").alias("cash")),
-            ACCOUNT,
-            like=asking.select(*ACCOUNT, "second").union(offered.select(*ACCOUNT, "second")),
-            after=True,
-        )
-        delay = F.col("match.second") - second
-        answers = {"delay_s": delay.try_cast("int"), "cash_after": F.col("match.cash")}
-        answered = matched.withColumns({name: F.when(delay <= within, answer) for name, answer in answers.items()})
-        follow_ups.upsert(answered.select("*", as_time("second")), batch_id, replacing=stored)
+        with follow_ups.fetched(hours_between(new_updates, ACCOUNT, second - within, second - 1)) as stored:
+            asking = new_trades.union(with_second(stored).select(new_trades.columns))
+            with updates.fetched(hours_between(asking, ACCOUNT, second + 1, second + within)) as old_updates:
+                matched = _matched(asking, new_updates.unionByName(old_updates), within)
+                follow_ups.upsert(matched, batch_id, replacing=stored)
         updates.append(new_updates, batch_id)
 
     sides = (

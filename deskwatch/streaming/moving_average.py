@@ -58,9 +58,9 @@ def keep_moving_average(
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
         nearby = _hours_within_reach(fresh, counts.lookup(fresh.select("instance")), preceding)
-        with cached(nearby):
-            stored = with_second(averages.lookup(nearby)).drop(AVERAGE).withColumn("fresh", F.lit(False))
-            both = fresh.withColumn("fresh", F.lit(True)).unionByName(stored)
+        with cached(nearby), averages.fetched(nearby) as stored:
+            earlier = with_second(stored).drop(AVERAGE).withColumn("fresh", F.lit(False))
+            both = fresh.withColumn("fresh", F.lit(True)).unionByName(earlier)
             revised = Timeline(both, ["instance"], EVENT_ORDER).slide(
                 both,
                 preceding,

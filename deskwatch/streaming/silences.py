@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskwatch.operators.events import ACCOUNT_DAY, as_time, start_of, timed
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.sequences import link_spans
+from deskwatch.session import cached
 from deskwatch.sources.table import Table
 from deskwatch.streaming.sinks import LiveTable, apply_batches
 
@@ -42,9 +43,9 @@ def keep_silences(snapshots: DataFrame, folder: str, *, patience: int = 120, int
     def apply(fresh: DataFrame, batch_id: int) -> None:
         seen = fresh.withColumns({"first": F.col("second"), "last": F.col("second")})
         pieces = seen.groupBy(*ACCOUNT_DAY, start_of(patience + 1)).agg(*extent).drop("start")
-        stored = spans.lookup(fresh.select(*ACCOUNT_DAY))
-        linked = link_spans(pieces.unionByName(stored), ACCOUNT_DAY, patience)
-        spans.upsert(linked.groupBy(*ACCOUNT_DAY, "origin").agg(*extent), batch_id, replacing=stored)
+        with cached(pieces), spans.fetched(pieces.select(*ACCOUNT_DAY)) as stored:
+            linked = link_spans(pieces.unionByName(stored), ACCOUNT_DAY, patience)
+            spans.upsert(linked.groupBy(*ACCOUNT_DAY, "origin").agg(*extent), batch_id, replacing=stored)
         # Any account's snapshot lengthens the open silences of all others on that day.
         days = fresh.select("ds")
         silences.upsert(_silences_after(spans.lookup(days), patience), batch_id, replacing=silences.lookup(days))

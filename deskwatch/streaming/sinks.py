@@ -91,7 +91,8 @@ def apply_batches(
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch of a stateless stream, read once, and its number.
 
-    After a failure the last batch comes again, so ``apply`` passes the number on to its writes.
+    After a failure the last batch comes again, so ``apply`` passes the number on to its writes,
+    and writes a table only after all those that are computed from its earlier contents.
     """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:

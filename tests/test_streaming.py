@@ -1,7 +1,8 @@
 """Streaming jobs under out-of-order arrival, restarts, and crashes in the middle of a batch."""
 
+import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskwatch import cli
+from deskwatch.functions.epochs import FIRST_SECOND, LAST_SECOND
 from deskwatch.jobs.loads import replay_as_stream
 from deskwatch.messages import INSTRUMENT, SNAPSHOT, TRADE
 from deskwatch.operators.flat import EVENT_DATE, SNAPSHOTS, flatten_snapshots
@@ -219,3 +221,19 @@ def test_late_snapshots_split_and_withdraw_silences(feed):
     silences = feed(keep_silences, SNAPSHOT, first, [{"at": 120}, {"at": 600}, {"at": 1100}])
     expected = [("a", at(200), at(600), 400), ("a", at(600), at(1000), 400), ("b", at(950), None, 150)]
     assert_same_rows(silences.drop("ds", "market_type"), expected)
+
+
+def test_bursts_at_the_edges_of_the_calendar(feed):
+    edges = [{"event_time": second * 1000} for second in (FIRST_SECOND, LAST_SECOND)]
+    bursts = feed(keep_bursts, TRADE, edges, edges).select("first_time", "trades")
+    assert_same_rows(bursts, [(datetime(1, 1, 1), 2), (datetime(9999, 12, 31, 23, 59, 59), 2)])
+
+
+def test_a_file_that_turns_up_with_an_old_modification_time_is_retained(spark, awkward_data, tmp_path):
+    inbox = Inbox(spark, awkward_data, tmp_path / "inbox", parts=2)
+    inbox.deliver(0)
+    tables.retain_raw(inbox.streams.envelopes(), f"{tmp_path}/raw").final()
+    inbox.deliver(1)
+    os.utime(inbox.folder / "envelopes.parquet" / "1.parquet", (1, 1))
+    raw = tables.retain_raw(inbox.streams.envelopes(), f"{tmp_path}/raw").final()
+    assert_same_rows(as_envelopes(raw), Archive(spark, awkward_data).envelopes())

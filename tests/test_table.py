@@ -7,7 +7,7 @@ import pytest
 
 from deskwatch.sources.parquet import SchemaError
 from deskwatch.sources.table import Table
-from tests.build import frame, physical_plan
+from tests.build import frame
 from tests.compare import assert_same_rows
 
 SCHEMA = "name string, day bigint, amount double"
@@ -85,9 +85,9 @@ def test_saving_replaces_the_contents_and_removes_no_file(rows, tmp_path):
 
 def test_a_lookup_reads_only_the_partitions_it_names(table, rows):
     table.upsert(rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 2, 3.0)))
-    found = table.lookup(rows(("a", 2, None)).drop("amount"))
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(found)
-    assert_same_rows(found, [("a", 2, 2.0)])
+    # The other partition is deliberately corrupted for the test, so that reading it would fail.
+    next(Path(table.folders()[0]).glob("day=1/*.parquet")).write_text("unreadable")
+    assert_same_rows(table.lookup(rows(("a", 2, None)).drop("amount")), [("a", 2, 2.0)])
     with pytest.raises(ValueError, match="key columns"):
         table.lookup(rows(("a", 2, 2.0)))
 
