@@ -66,10 +66,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``master`` is normally left to spark-submit."""
-    builder = SparkSession.builder.appName("deskwatch").config(map=_OWN_SESSION | (settings or {}))
+    builder = SparkSession.builder.appName("deskwatch").config(map=_OWN_SESSION)
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    if master and master.startswith("local"):
+        # Loopback TCP can stall when large Arrow batches fill both directions at once.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    return apply_defaults(builder.config(map=settings or {}).getOrCreate())
 
 
 @contextmanager
