@@ -1,4 +1,4 @@
-"""Tests and sums for amounts, which producers may send as null, NaN or infinite."""
+"""Tests and aggregates for amounts, which producers may send as null, NaN or infinite."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Quantile estimates are off by at most one rank in this many.
+_QUANTILE_ACCURACY = 2000
+
 
 def _column(amount: Column | str) -> Column:
     return F.col(amount) if isinstance(amount, str) else amount
@@ -30,3 +33,9 @@ def finite(amount: Column | str) -> Column:
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0.0))
+
+
+def quantiles(amount: Column | str, **shares: float) -> list[Column]:
+    """Aggregates: named quantile estimates from one mergeable sketch; each is an actual amount."""
+    estimates = F.percentile_approx(amount, list(shares.values()), _QUANTILE_ACCURACY)
+    return [estimates[place].alias(name) for place, name in enumerate(shares)]

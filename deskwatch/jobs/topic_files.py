@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskwatch.functions.epochs import MICROS, in_calendar
 from deskwatch.messages import INSTRUMENT, SNAPSHOT, TRADE
 from deskwatch.operators.routing import to_envelopes
-from deskwatch.operators.topic_audit import judge_envelopes
+from deskwatch.operators.topic_audit import with_rejection_reason
 from deskwatch.sources.archive import Archive
 from deskwatch.sources.topic import as_envelopes
 
@@ -23,17 +23,17 @@ class Validation:
 
 
 def validate_topic(envelopes: DataFrame, output: str) -> Validation:
-    """Split the topic into the tables ``verdict=accepted`` and ``verdict=quarantined``.
+    """Split the topic into the tables ``status=accepted`` and ``status=quarantined``.
 
     Both keep the original bytes and are written to the new folder ``output`` in a single pass.
     """
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = judge_envelopes(as_envelopes(envelopes)).withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(output)
-    stored = envelopes.sparkSession.read.schema(judged.schema).parquet(output)
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    checked = with_rejection_reason(as_envelopes(envelopes)).withColumn("status", status)
+    checked.write.partitionBy("status").parquet(output)
+    stored = envelopes.sparkSession.read.schema(checked.schema).parquet(output)
     return Validation(
-        accepted=as_envelopes(stored.where(F.col("verdict") == "accepted")),
-        quarantined=stored.where(F.col("verdict") == "quarantined").drop("verdict"),
+        accepted=as_envelopes(stored.where(F.col("status") == "accepted")),
+        quarantined=stored.where(F.col("status") == "quarantined").drop("status"),
     )
 
 

@@ -41,7 +41,7 @@ def _other(side: str) -> str:
 
 
 def _across(moves: DataFrame, vector: DataFrame, side: str) -> DataFrame:
-    """Multiply the returns by a ``weight`` per code to get one per minute, or the other way round."""
+    """Multiply the returns by a ``weight`` per code to get one per minute, or vice versa."""
     product = F.sum(F.col("change") * F.col("weight")).alias("weight")
     return join_on(moves, vector, [side]).groupBy(_other(side)).agg(product)
 

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskwatch.functions.amounts import is_finite
+from deskwatch.functions.amounts import is_finite, quantiles
 from deskwatch.functions.epochs import MINUTE, divide_whole
 from deskwatch.messages import ACCOUNT
 from deskwatch.operators.events import ACCOUNT_DAY, EVENT_ORDER, as_time, last_event, once, start_of, timed
 from deskwatch.operators.timeline import Timeline, following, preceding, running_max
 
-# Quantile estimates are off by at most one rank in this many.
-QUANTILE_ACCURACY = 2000
-
 _SERVER_FIGURES = {"margin": "server_margin", "commission": "server_commission"}
 _DECAY_BLOCK = 128
 
 
-def _minutes_of_day():
+def _minutes_of_day() -> WindowSpec:
     """An account's per-minute rows of one trading day: bounded by the clock, not by traffic."""
     return Window.partitionBy(*ACCOUNT_DAY).orderBy("start")
 
@@ -57,9 +54,10 @@ def minutes_filled(snapshots: DataFrame, carry_minutes: int = 15) -> DataFrame:
 
 def daily_drawdowns(snapshots: DataFrame) -> DataFrame:
     """Per account and trading day, the worst fall in profit from an earlier peak."""
-    rows = timed(snapshots).where(is_finite("daily_pnl"))
+    # Repeated rows may come in any order, so the task that read them can serve to cut between them.
+    rows = timed(snapshots).where(is_finite("daily_pnl")).withColumn("task", F.spark_partition_id())
     highest_then_earliest = F.struct("daily_pnl", (-F.col("second")).alias("earliness"))
-    peaks = Timeline(rows, ACCOUNT_DAY, EVENT_ORDER).scan(rows, peak=running_max(highest_then_earliest))
+    peaks = Timeline(rows, ACCOUNT_DAY, [*EVENT_ORDER, "task"]).scan(rows, peak=running_max(highest_then_earliest))
     rise = (F.col("daily_pnl") - F.col("peak.daily_pnl")).alias("rise")
     troughs = peaks.groupBy(*ACCOUNT_DAY).agg(F.min(F.struct(rise, *EVENT_ORDER, "peak")).alias("trough"))
     return troughs.select(
@@ -152,5 +150,4 @@ def ewma_volatility(snapshots: DataFrame, decay: float = 0.94) -> DataFrame:
 def value_at_risk(snapshots: DataFrame) -> DataFrame:
     """Estimates of the 95th and 99th percentile of each account's one-minute losses."""
     losses = _profit_changes(snapshots).where(F.col("elapsed") == MINUTE).withColumn("loss", 0.0 - F.col("pnl_change"))
-    tail = F.percentile_approx("loss", [0.95, 0.99], QUANTILE_ACCURACY)
-    return losses.groupBy(*ACCOUNT).agg(F.count("*").alias("minutes"), tail[0].alias("var95"), tail[1].alias("var99"))
+    return losses.groupBy(*ACCOUNT).agg(F.count("*").alias("minutes"), *quantiles("loss", var95=0.95, var99=0.99))

@@ -46,12 +46,12 @@ def layout_audit(reports: DataFrame) -> DataFrame:
         "short_rows": F.size(F.filter("widths", lambda cells: cells < width)),
         "long_rows": F.size(F.filter("widths", lambda cells: cells > width)),
     }
-    judged = once(
+    checked = once(
         reports.where(F.col("columns").isNotNull()).withColumn("widths", widths),
         "instance",
         F.array_join("columns", ",", "").alias("layout"),
         *(count.alias(name) for name, count in counts.items()),
     )
-    return judged.groupBy("instance", "layout").agg(
+    return checked.groupBy("instance", "layout").agg(
         F.count("*").alias("reports"), *(F.sum(name).alias(name) for name in counts)
     )

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.functions.amounts import quantiles
 from deskwatch.functions.epochs import MINUTE, divide_whole, is_plausible, tumble
 from deskwatch.functions.wire import wire_tags
 from deskwatch.messages import PAYLOADS, POSITION
-from deskwatch.operators.accounts import QUANTILE_ACCURACY
 from deskwatch.operators.events import start_of, timed
 from deskwatch.operators.routing import route_all, tag_streams, with_headers
 from deskwatch.operators.timeline import Timeline, preceding, running_max
@@ -19,7 +19,7 @@ from deskwatch.workspace import stage
 LATENESS_ALLOWANCES = (0, 10, 60, 600, 3600, 86400)
 
 
-def judge_envelopes(envelopes: DataFrame) -> DataFrame:
+def with_rejection_reason(envelopes: DataFrame) -> DataFrame:
     """Add ``stream`` and ``reason``: why the views would lose or misplace the record, or null."""
     reason = (
         F.when(F.col("key").isNull(), "null_key")
@@ -139,12 +139,10 @@ def lateness_profile(envelopes: DataFrame, allowances: Sequence[int] = LATENESS_
 
 def latency_quantiles(envelopes: DataFrame) -> DataFrame:
     """Estimates of the median and tail delay from event to broker, per stream and instance."""
-    quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     delay = F.unix_millis("src_time") - F.col("event_time")
-    estimates = F.percentile_approx(delay, list(quantiles.values()), QUANTILE_ACCURACY)
     return (
         with_headers(envelopes)
         .where(is_plausible(F.col("event_time")))
         .groupBy("stream", "instance")
-        .agg(F.count("*").alias("records"), *(estimates[place].alias(name) for place, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("records"), *quantiles(delay, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99))
     )

@@ -17,8 +17,9 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a join's hot keys even where that costs the next operator a shuffle.
+    # Split a join's hot keys even where that costs the next operator a shuffle, or it is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Views that accept records of any age keep more state than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import finite, sum_or_zero
@@ -22,7 +22,7 @@ _BURSTS = f"{_FILING}, first_time timestamp, last_time timestamp, trades bigint,
 _BURST_CODES = f"{_FILING}, first bigint, last bigint, code string, trades bigint, value double"
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [F.max("last").alias("last"), F.sum("trades").alias("trades"), sum_or_zero("value").alias("value")]
 
 

@@ -68,7 +68,7 @@ def test_redoing_days_replaces_only_their_statements(spark, archive, tmp_path):
 def test_accepted_and_quarantined_records_make_up_the_topic(spark, archive, tmp_path):
     validation = validate_topic(archive.envelopes(), f"{tmp_path}/topic")
     assert_same_rows(validation.accepted.union(as_envelopes(validation.quarantined)), archive.envelopes())
-    assert_same_rows(FileTopic(f"{tmp_path}/topic/verdict=accepted").read(spark), validation.accepted)
+    assert_same_rows(FileTopic(f"{tmp_path}/topic/status=accepted").read(spark), validation.accepted)
 
 
 def test_merging_replays_survives_a_failure_and_a_repeat(archive, tmp_path, crash):
