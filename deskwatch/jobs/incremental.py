@@ -12,7 +12,7 @@ from deskwatch.messages import ACCOUNT, POSITION, TRADE
 from deskwatch.operators.events import ACCOUNT_DAY
 from deskwatch.operators.flat import EVENT_DATE, with_event_date, with_timestamps
 from deskwatch.operators.views import CASH_1M
-from deskwatch.session import side_by_side
+from deskwatch.session import cached, side_by_side
 from deskwatch.sources.archive import record_schema
 from deskwatch.sources.table import Table
 
@@ -47,8 +47,8 @@ class LoadedCashView:
 class TradeLedger:
     """One current row per trade, where the version logged last replaces the earlier ones.
 
-    Every version is kept, and a load derives the rows of the trades it mentions from all their
-    versions. So the order of loads doesn't matter, and repeating or resuming one is harmless.
+    Every version is kept, and a trade that gains one has its row derived again from all of them.
+    So the order of loads doesn't matter, a failed one can be repeated, and a repeat writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -58,18 +58,21 @@ class TradeLedger:
         self.versions = Table.create(spark, f"{folder}/versions", records, partition_by="ds")
         self.unidentified = Table.create(spark, f"{folder}/unidentified", records, POSITION)
 
-    def load(self, trades: DataFrame, name: str) -> None:
+    def load(self, trades: DataFrame) -> None:
         """Merge decoded trades; those without a full trade key go to ``unidentified``."""
         has_key = F.least(*(F.col(part).isNotNull() for part in _TRADE_KEY)) & (F.col("trade_id") != "")
-        identified = trades.where(has_key)
-        versions = self.versions.lookup(identified.select(*_TRADE_KEY)).unionByName(identified).distinct()
-        content = F.struct(*(column for column in versions.columns if column not in _TRADE_KEY))
-        newest = versions.groupBy(*_TRADE_KEY).agg(
-            F.max_by(content, F.struct("log_time", *POSITION)).alias("newest"), F.count("*").alias("versions")
-        )
-        writes = (
-            partial(self.current.upsert, newest.select(*_TRADE_KEY, "newest.*", "versions")),
-            partial(self.versions.append, identified, name),
-            partial(self.unidentified.upsert, trades.where(~has_key).distinct(), name),
-        )
-        side_by_side(trades.sparkSession, writes)
+        set_aside = partial(self.unidentified.upsert, trades.where(~has_key).distinct())
+        side_by_side(trades.sparkSession, [partial(self._merge, trades.where(has_key)), set_aside])
+
+    def _merge(self, trades: DataFrame) -> None:
+        stored = self.versions.lookup(trades.select(*_TRADE_KEY))
+        both = stored.withColumn("new", F.lit(False)).union(trades.select(*stored.columns, F.lit(True)))
+        content = F.struct(*(column for column in stored.columns if column not in _TRADE_KEY))
+        with cached(both.groupBy(stored.columns).agg(F.bool_and("new").alias("new"))) as versions:
+            ledger = versions.groupBy(*_TRADE_KEY).agg(
+                F.max_by(content, F.struct("log_time", *POSITION)).alias("newest"),
+                F.count("*").alias("versions"),
+                F.bool_or("new").alias("changed"),
+            )
+            self.current.upsert(ledger.where("changed").select(*_TRADE_KEY, "newest.*", "versions"))
+            self.versions.append(versions.where("new"))

@@ -62,6 +62,6 @@ def load_and_compact_view(spark: SparkSession, data_dir: str, loads: int = 3) ->
 def upsert_trade_ledger(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The current version of every trade, merged from successive stretches of offsets."""
     ledger = TradeLedger(spark, work_folder(spark, "ledger"))
-    for name, trades in split_into_loads(Archive(spark, data_dir).trades(), F.col("src_offset"), loads).items():
-        ledger.load(trades, name)
+    for trades in split_into_loads(Archive(spark, data_dir).trades(), F.col("src_offset"), loads).values():
+        ledger.load(trades)
     return ledger.current.read()

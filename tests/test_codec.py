@@ -110,10 +110,19 @@ def test_any_bytes_decode_as_the_format_says(message, payloads):
     assert [found and sorted(found) for found in tags_batch(batch, message).to_pylist()] == tags
 
 
-def test_large_report_keeps_order_and_special_doubles():
+def test_reports_of_many_sizes_keep_order_and_special_doubles():
     rows = [{"code": f"c{place}" * 30, "data": [float(place), -0.0, math.nan][: place % 4]} for place in range(700)]
-    report = HEADER | {"columns": ["b", "", "b"], "rows": rows}
-    assert repr(decode_all([None, wire_format.write(report, INSTRUMENT)], INSTRUMENT)) == repr([None, report])
+    reports = [HEADER | {"columns": ["b", "", "b"], "rows": rows[:size]} for size in [700, *range(100)]]
+    payloads = [wire_format.write(report, INSTRUMENT) for report in reports]
+    assert repr(decode_all([None, *payloads], INSTRUMENT)) == repr([None, *reports])
+
+
+def test_a_report_cut_off_anywhere_decodes_as_the_format_says():
+    payload = wire_format.write({"columns": ["a", "b"], "rows": [{"code": "c", "data": [1.0]}] * 4}, INSTRUMENT)
+    prefixes = [payload[:size] for size in range(len(payload))]
+    expected = [wire_format.read(prefix, INSTRUMENT) for prefix in prefixes]
+    assert decode_all(prefixes, INSTRUMENT) == expected
+    assert [decode_all([prefix, payload], INSTRUMENT)[0] for prefix in prefixes] == expected
 
 
 def test_history_is_encoded_canonically(spark, awkward_data):

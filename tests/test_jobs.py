@@ -116,9 +116,9 @@ def test_the_ledger_does_not_depend_on_how_it_was_loaded(spark, archive, tmp_pat
     ledger, loads = TradeLedger(spark, str(tmp_path)), scattered(archive.trades())
     crash("before", ledger.versions.path)
     with pytest.raises(OSError, match="simulated"):
-        ledger.load(loads["c"], "c")
+        ledger.load(loads["c"])
     for name in "bcab":
-        ledger.load(loads[name], name)
+        ledger.load(loads[name])
     assert_matches_sql(ledger.current.read(), "upsert_trade_ledger", archive.folder)
     keyless = "SELECT DISTINCT * FROM trade_records WHERE ds || instance || market_type || nullif(trade_id, '') IS NULL"
     assert_same_rows(ledger.unidentified.read(), run_sql(keyless, archive.folder))
