@@ -2,13 +2,14 @@
 
 A write puts its changed rows into a new folder (a segment) and then publishes a small manifest
 that lists the current segments. Readers take each key's row from the newest segment that has it.
-So a write costs as much as its changes, nobody sees half of one, and no file is ever modified or
-removed. A table has one writer at a time.
+So a write costs as much as its changes, nobody sees half of one, and no file is ever modified.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -33,6 +34,9 @@ _SMALL_SEGMENT = 2**20
 _FULL_SEGMENT = 2**34
 _MOST_PARTITIONS_LISTED = 1000
 
+# How long a reader may go on using segments that have since been merged.
+GRACE_SECONDS = 6 * 3600
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -96,6 +100,8 @@ class Table:
         self.path = path
         self._files = Files(spark, path)
         self._known: _Manifest | None = None
+        # The segments that this object wrote, each with the last time it was part of the table.
+        self._written: dict[str, float] = {}
 
     @classmethod
     def create(
@@ -238,7 +244,20 @@ class Table:
         require_columns(rows.schema, manifest.schema, f"a write to {self.path}")
         rows.write.parquet(self._folder(segment), partitionBy=manifest.partition_by)
         segments = manifest.segments | {segment: self._files.size(self._folder(segment))}
-        return self._publish(replace(manifest, version=version, segments=segments))
+        recent = {*self._known.segments, segment}
+        published = self._publish(replace(manifest, version=version, segments=segments))
+        self._written[segment] = time.monotonic()
+        self._clear_up(recent)
+        return published
+
+    def _clear_up(self, recent: set[str]) -> None:
+        """Remove this writer's own segments once they are long out of use, and never any others."""
+        for segment, last_used in list(self._written.items()):
+            if segment in recent:
+                self._written[segment] = time.monotonic()
+            elif time.monotonic() - last_used > GRACE_SECONDS:
+                self._files.remove(self._folder(segment))
+                del self._written[segment]
 
     def _merge(self, manifest: _Manifest, newest: list[str]) -> None:
         older = {name: size for name, size in manifest.segments.items() if name not in newest}

@@ -51,6 +51,10 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"another writer has created {path}")
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that the caller has made in this run."""
+        self._system.delete(self._path(own_folder), True)
+
     def new_folder(self, parent: str, name: str) -> str:
         """Make a folder with a fresh name, which is removed when the application ends."""
         folder = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"

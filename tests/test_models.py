@@ -156,18 +156,29 @@ def test_equal_accounts_share_one_style(spark):
     assert rows_of(styles.cluster_styles(records(spark, TRADE, rows)).select("cluster")) == [(0,)] * 3
 
 
-@pytest.mark.parametrize("data_dir", ["sf0.001", "sf0.01", "sf0.1"], indirect=True)
-def test_the_forecast_beats_each_instances_geometric_mean(spark, data_dir):
+def training_and_test_sums(data_dir):
     statement = """-- uses: trades
         SELECT ds, instance, time_bucket(INTERVAL 15 MINUTE, happened) AS time, sum(value) AS actual, ln(actual) AS log
         FROM trades WHERE ds || instance || happened IS NOT NULL AND isfinite(value) AND value > 0 GROUP BY 1, 2, 3"""
     sums = exact(statement, data_dir).to_pandas()
-    known, newest = sums[sums["ds"] < sums["ds"].max()], sums[sums["ds"] == sums["ds"].max()]
-    usual = newest["instance"].map(known.groupby("instance")["log"].mean()).fillna(known["log"].mean())
+    return sums[sums["ds"] < sums["ds"].max()], sums[sums["ds"] == sums["ds"].max()]
+
+
+def test_every_sum_of_the_newest_day_gets_a_positive_forecast(spark, data_dir):
+    _, newest = training_and_test_sums(data_dir)
     result = rows_of(PLANS["forecast_traded_value"](spark, data_dir))
     actual = [(row.instance, row.time.to_pydatetime(), row.actual) for row in newest.itertuples()]
     assert_same_rows([row[:3] for row in result], actual)
-    assert np.mean([abs(math.log(row[3] / row[2])) for row in result]) < (newest["log"] - usual).abs().mean()
+    assert result and all(0 < predicted < math.inf for *_, predicted in result)
+
+
+@pytest.mark.parametrize("data_dir", ["sf0.001", "sf0.01", "sf0.1"], indirect=True)
+def test_the_forecast_beats_each_instances_geometric_mean(spark, data_dir):
+    known, newest = training_and_test_sums(data_dir)
+    usual = newest["instance"].map(known.groupby("instance")["log"].mean()).fillna(known["log"].mean())
+    result = rows_of(PLANS["forecast_traded_value"](spark, data_dir))
+    error = np.mean([abs(math.log(predicted / actual)) for *_, actual, predicted in result])
+    assert error < (newest["log"] - usual).abs().mean()
 
 
 def test_the_forecast_never_sees_the_day_it_predicts(spark):
@@ -207,9 +218,9 @@ def test_planted_anomalies_are_found_and_their_neighbours_left_alone(spark, smal
     assert {(row["instance"], row["baseline"]) for row in scores} == {("small", "account"), ("unseen", "market")}
 
 
-def test_every_incoming_snapshot_is_scored_and_few_are_flagged(spark, sample_data):
-    data_dir = str(sample_data / "sf0.01")
+@pytest.mark.parametrize(("data_dir", "most_flagged"), [("awkward", 0.3), ("sf0.01", 0.03)], indirect=["data_dir"])
+def test_every_incoming_snapshot_is_scored_and_few_are_flagged(spark, data_dir, most_flagged):
     scores = PLANS["snapshot_anomaly_scores"](spark, data_dir).toArrow()
     timed = "-- uses: topic_snapshots\nSELECT src_partition, src_offset FROM topic_snapshots WHERE happened IS NOT NULL"
     assert_same_rows(scores.select(["src_partition", "src_offset"]), exact(timed, data_dir))
-    assert np.isfinite(scores["score"]).all() and 0 < np.mean(scores["is_anomaly"]) < 0.03
+    assert np.isfinite(scores["score"]).all() and 0 < np.mean(scores["is_anomaly"]) < most_flagged

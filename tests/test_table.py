@@ -83,6 +83,18 @@ def test_saving_replaces_the_contents_and_removes_no_file(rows, tmp_path):
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_a_writer_clears_up_only_its_own_merged_segments(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("deskwatch.sources.table.GRACE_SECONDS", 0)
+    Table(spark, table.path).upsert(rows(("a", 1, 1.0)))
+    table.upsert(rows(("b", 1, 2.0)))
+    anothers, own = map(Path, table.folders())
+    table.compact()
+    assert own.exists()
+    table.upsert(rows(("c", 1, 3.0)))
+    assert anothers.exists() and not own.exists()
+    assert_same_rows(table.read(), [("a", 1, 1.0), ("b", 1, 2.0), ("c", 1, 3.0)])
+
+
 def test_a_lookup_reads_only_the_partitions_it_names(table, rows):
     table.upsert(rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 2, 3.0)))
     # The other partition is deliberately corrupted for the test, so that reading it would fail.
