@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deskwatch.operators.components import connected_components
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.trading import BUY, buys_and_sells
+from deskwatch.session import spread
 from deskwatch.workspace import stage
 
 _TERMS = ("market_type", "code", "second", "price", "volume")
@@ -57,10 +58,10 @@ def _links(parties: DataFrame, least_deals: int) -> DataFrame:
     opposite = parties.withColumn("buys", ~buys).select(
         "deal", "buys", F.col("instance").alias("partner"), F.pmod(F.xxhash64("instance"), blocks).alias("block")
     )
+    ordinary, meeting = parties.join(crowded, crowded.columns, "left_anti"), ["deal", "buys", "block"]
     suggested = (
-        parties.join(crowded, crowded.columns, "left_anti")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(opposite, ["deal", "buys", "block"])
+        spread(ordinary.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), *meeting)
+        .join(spread(opposite, *meeting), meeting)
         .where(F.col("instance") <= F.col("partner"))
         .select("instance", "partner", "deal")
     )

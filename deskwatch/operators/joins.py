@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_among(column: Column, values: Sequence) -> Column:
+def is_among(column: Column, values: Collection) -> Column:
     """Like ``isin``, except that None matches null."""
     listed = column.isin([value for value in values if value is not None])
     return listed | column.isNull() if None in values else listed

@@ -10,7 +10,7 @@ from deskwatch.functions.epochs import MINUTE
 from deskwatch.messages import POSITION
 from deskwatch.operators.events import EVENT_ORDER, as_time, start_of, timed
 from deskwatch.operators.timeline import Timeline
-from deskwatch.session import shuffle_tasks
+from deskwatch.session import spread
 
 VIEW_NAME = "market_value_moving_avg"
 # Despite its established name, this average counts rows, not minutes.
@@ -37,11 +37,9 @@ def moving_average(snapshots: DataFrame, preceding: int = PRECEDING_ROWS) -> Dat
     averaged = Timeline(rows, ["instance"], EVENT_ORDER).slide(
         leading, preceding, **{AVERAGE: lambda window: frame_mean(window, preceding)}
     )
-    done, tasks = F.col("done"), shuffle_tasks(rows.sparkSession)
+    done, portions = F.col("done"), F.sequence(F.lit(frame), F.col("count") - 1, F.lit(_COPIES_PER_TASK))
     further = (
-        counted.where(F.col("count") > frame)
-        .withColumn("done", F.explode(F.sequence(F.lit(frame), F.col("count") - 1, F.lit(_COPIES_PER_TASK))))
-        .repartition(tasks, *POSITION, done)
+        spread(counted.where(F.col("count") > frame).withColumn("done", F.explode(portions)), *POSITION, "done")
         .withColumn("done", F.explode(F.sequence(done + 1, F.least("count", done + _COPIES_PER_TASK))))
         .withColumn(AVERAGE, F.col("market_value"))
     )

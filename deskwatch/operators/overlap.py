@@ -32,11 +32,12 @@ from deskwatch.messages import ACCOUNT
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.positions import last_holdings
 from deskwatch.operators.timeline import Timeline, running_sum
-from deskwatch.session import shuffle_tasks
+from deskwatch.session import spread
 from deskwatch.workspace import stage
 
 _BET = ["market_type", "bet"]
 _PICKS = "instance string, market_type string, peer string, shared_codes bigint, overlap double"
+_SALTS = 64
 
 
 def _portfolios(reports: DataFrame) -> DataFrame:
@@ -102,11 +103,12 @@ def _search(seekers: DataFrame, peers: DataFrame, keys: Sequence[str], places: i
     """The best peers of each seeker among those with its ``keys`` and the ``peer_block`` it names."""
     shelf = [*keys, "peer_block"]
     tile = [*shelf, "block"]
-    offered = peers.select(*shelf, "instance", "portfolio").join(seekers.select(tile).distinct(), shelf)
+    # A block may be wanted in very many tiles; the salt shares the copying among tasks.
+    wanted = seekers.select(tile).distinct().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = peers.select(*shelf, "instance", "portfolio", F.pmod(F.hash("instance"), F.lit(_SALTS)).alias("salt"))
+    offered = spread(salted, *shelf, "salt").join(spread(wanted, *shelf, "salt"), [*shelf, "salt"]).drop("salt")
     both = seekers.select(*tile, "instance", "portfolio", "bar").unionByName(offered, allowMissingColumns=True)
-    # Tiles are far more work than their size suggests, so their partitions must not be coalesced.
-    tiles = both.repartition(shuffle_tasks(both.sparkSession), *tile).groupBy(tile)
-    return tiles.applyInArrow(_tile_scorer(places), _PICKS)
+    return spread(both, *tile).groupBy(tile).applyInArrow(_tile_scorer(places), _PICKS)
 
 
 def _best(picks: DataFrame, places: int) -> DataFrame:
@@ -118,7 +120,7 @@ def _best(picks: DataFrame, places: int) -> DataFrame:
 def _challengers(accounts: DataFrame, first_picks: DataFrame, places: int, block_size: int) -> DataFrame:
     """Picks that include every peer beyond the seeds that clears an account's bar."""
     bars = first_picks.where(F.col("place") == places).select(*ACCOUNT, F.col("overlap").alias("bar"), "peer")
-    stakes = accounts.repartition(shuffle_tasks(accounts.sparkSession), *ACCOUNT).select(
+    stakes = spread(accounts, *ACCOUNT).select(
         *ACCOUNT, "portfolio", (F.col("block") == 0).alias("seed"), F.posexplode("portfolio").alias("index", "held")
     )
     before = F.aggregate(F.slice("portfolio.stake", 1, "index"), F.lit(0.0), lambda total, stake: total + stake)

@@ -1,4 +1,4 @@
-"""Session settings, and helpers for jobs that run several Spark actions."""
+"""Session settings, and helpers that spread, cache and overlap work."""
 
 from __future__ import annotations
 
@@ -76,6 +76,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return apply_defaults(builder.config(map=settings or {}).getOrCreate())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all tasks, ahead of a step that is far more work than its input.
+
+    Adaptive execution goes by bytes, and would otherwise coalesce it into a few tasks.
+    """
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block; a lost executor's share is recomputed."""

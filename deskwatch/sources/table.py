@@ -32,7 +32,7 @@ _DELETED = "_deleted"
 _MERGE_FAN_IN = 8
 _SMALL_SEGMENT = 2**20
 _FULL_SEGMENT = 2**34
-_MOST_PARTITIONS_LISTED = 1000
+_MOST_LISTED = 5000
 
 # How long a reader may go on using segments that have since been merged.
 GRACE_SECONDS = 6 * 3600
@@ -43,6 +43,7 @@ class _Manifest:
     columns: dict
     keys: list[str]
     partition_by: str | None
+    cluster_by: str | None
     version: int = 0
     # Segment names, oldest first, with their sizes in bytes.
     segments: dict[str, int] = field(default_factory=dict)
@@ -57,6 +58,10 @@ class _Manifest:
     def values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
+    @property
+    def layout(self) -> list[str]:
+        return list(filter(None, [self.partition_by, self.cluster_by]))
+
     def has(self, load: Load) -> bool:
         return load <= self.last_batch if isinstance(load, int) else load in self.loads
 
@@ -81,6 +86,16 @@ class _Manifest:
             newer += sizes[place]
         return names[first:]
 
+    def pruned(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Stored rows, less the folders and row groups that ``wanted`` doesn't name, if it names few."""
+        # As text, even a date just outside Python's calendar can be listed.
+        layout = {self.partition_by: "string", self.cluster_by: "long"}
+        columns = [F.col(name).cast(kind) for name, kind in layout.items() if name in wanted.columns]
+        if columns and len(named := wanted.select(columns).distinct().take(_MOST_LISTED + 1)) <= _MOST_LISTED:
+            for place, column in enumerate(columns):
+                rows = rows.where(is_among(column, {row[place] for row in named}))
+        return rows
+
     def newest(self, rows: DataFrame, segments: int) -> DataFrame:
         """Of stored rows from so many segments, each key's row or deletion in the newest one."""
         if segments < 2 or not self.keys:
@@ -111,16 +126,20 @@ class Table:
         schema: T.StructType | str,
         keys: Sequence[str] = (),
         partition_by: str | None = None,
+        cluster_by: str | None = None,
     ) -> Table:
-        """Open the table at ``path``, making it if need be. ``partition_by`` is part of any key."""
+        """Open the table at ``path``, making it if need be.
+
+        Rows go into a folder per value of ``partition_by``, and are kept together by the integer
+        column ``cluster_by``. Both are part of any key.
+        """
         table = cls(spark, path)
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         if table.exists():
             require_columns(table._manifest().schema, schema, path)
             return table
-        if keys and partition_by and partition_by not in keys:
-            keys = [*keys, partition_by]
-        table._publish(_Manifest(schema.jsonValue(), list(keys), partition_by))
+        keys = list(dict.fromkeys(filter(None, [*keys, partition_by, cluster_by]))) if keys else []
+        table._publish(_Manifest(schema.jsonValue(), keys, partition_by, cluster_by))
         return table
 
     @classmethod
@@ -158,7 +177,7 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some key columns.
 
-        If the partition column is among them, only the partitions named there are read.
+        If the partition or cluster column is among them, only the parts named there are read.
         """
         manifest = self._manifest()
         if manifest.keys and not set(wanted.columns) <= set(manifest.keys):
@@ -166,12 +185,7 @@ class Table:
         rows = self._scan(manifest, list(manifest.segments))
         if not manifest.segments:
             return manifest.live(rows)
-        if manifest.partition_by in wanted.columns:
-            partition = F.col(manifest.partition_by).cast("string")
-            named = wanted.select(partition).distinct().take(_MOST_PARTITIONS_LISTED + 1)
-            if len(named) <= _MOST_PARTITIONS_LISTED:
-                rows = rows.where(is_among(partition, [value for (value,) in named]))
-        found = join_on(rows, wanted.distinct(), wanted.columns, "left_semi")
+        found = join_on(manifest.pruned(rows, wanted), wanted.distinct(), wanted.columns, "left_semi")
         return manifest.live(manifest.newest(found, len(manifest.segments)))
 
     def fetched(self, wanted: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -242,6 +256,7 @@ class Table:
         deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False).alias(_DELETED)
         rows = rows.select(*manifest.schema.names, deleted)
         require_columns(rows.schema, manifest.schema, f"a write to {self.path}")
+        rows = rows.sortWithinPartitions(manifest.layout) if manifest.cluster_by else rows
         rows.write.parquet(self._folder(segment), partitionBy=manifest.partition_by)
         segments = manifest.segments | {segment: self._files.size(self._folder(segment))}
         recent = {*self._known.segments, segment}
@@ -264,7 +279,7 @@ class Table:
         rows = manifest.newest(self._scan(manifest, newest), len(newest))
         if not older:
             rows = manifest.live(rows)
-        self._commit(replace(manifest, segments=older), rows.hint("rebalance", *filter(None, [manifest.partition_by])))
+        self._commit(replace(manifest, segments=older), rows.hint("rebalance", *manifest.layout))
 
     def _scan(self, manifest: _Manifest, segments: list[str]) -> DataFrame:
         stored = manifest.schema.add(_DELETED, "boolean").add(_SEGMENT, "string")

@@ -52,7 +52,7 @@ def keep_margin_alerts(
         .select(*ACCOUNT, *EVENT_ORDER, F.try_divide("margin", "total_value").alias("usage"))
         .where(high | (F.col("usage") < clear_below))
     )
-    readings = Table.create(spark, f"{folder}/readings", rows.schema, partition_by=EVENT_DATE)
+    readings = Table.create(spark, f"{folder}/readings", rows.schema, partition_by=EVENT_DATE, cluster_by="hour")
     hourly_runs = Table.create(spark, f"{folder}/runs", _RUNS, [*_ACCOUNT_HOUR, *EVENT_ORDER])
     alerts = Table.create(spark, f"{folder}/view", _ALERTS, [*ACCOUNT, "alert"])
 

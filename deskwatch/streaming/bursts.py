@@ -62,8 +62,8 @@ def keep_bursts(trades: DataFrame, folder: str, *, gap: int = 30, interval: str
     this, as they need a watermark and don't count distinct codes.
     """
     spark = trades.sparkSession
-    bursts = Table.create(spark, f"{folder}/view", _BURSTS, [*ACCOUNT, "hour", "first_time"], EVENT_DATE)
-    codes = Table.create(spark, f"{folder}/codes", _BURST_CODES, [*ACCOUNT, "hour", "first", "code"], EVENT_DATE)
+    bursts = Table.create(spark, f"{folder}/view", _BURSTS, [*ACCOUNT, "first_time"], *HOUR_COLUMNS)
+    codes = Table.create(spark, f"{folder}/codes", _BURST_CODES, [*ACCOUNT, "first", "code"], *HOUR_COLUMNS)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
         with (

@@ -45,8 +45,8 @@ def keep_follow_ups(
     join cannot express. Both sides are stored instead, and a batch rematches the hours it touches.
     """
     spark, second = trades.sparkSession, F.col("second")
-    follow_ups = Table.create(spark, f"{folder}/view", _FOLLOW_UPS, [*ACCOUNT, "hour", *POSITION], EVENT_DATE)
-    updates = Table.create(spark, f"{folder}/updates", _UPDATES, partition_by=EVENT_DATE)
+    follow_ups = Table.create(spark, f"{folder}/view", _FOLLOW_UPS, [*ACCOUNT, *POSITION], *HOUR_COLUMNS)
+    updates = Table.create(spark, f"{folder}/updates", _UPDATES, partition_by=EVENT_DATE, cluster_by="hour")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new_trades = batch.where("is_trade").drop("is_trade", "cash")

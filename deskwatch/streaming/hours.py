@@ -1,7 +1,7 @@
 """Hours of event time, the unit in which order-dependent jobs revisit their stored rows.
 
-A late record changes results near it in event time. Tables that carry ``event_date`` and ``hour``
-let a batch fetch just that neighbourhood, however old it is and however long the history.
+A late record changes results near it in event time. Tables that are partitioned by ``event_date``
+and clustered by ``hour`` let a batch fetch just that neighbourhood, however long the history.
 """
 
 from __future__ import annotations

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deskwatch.messages import POSITION
 from deskwatch.operators.events import EVENT_ORDER
-from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.operators.moving_average import AVERAGE, PRECEDING_ROWS, frame_mean
 from deskwatch.operators.timeline import Timeline
 from deskwatch.session import cached
@@ -53,7 +52,7 @@ def keep_moving_average(
     timed = snapshots.select(*POSITION, F.col("event_time").alias("time"), "instance", "market_value")
     rows = with_hour(with_second(timed.dropna(subset="time")))
     schema = rows.withColumn(AVERAGE, F.col("market_value")).drop("second").schema
-    averages = Table.create(spark, f"{folder}/view", schema, [*_INSTANCE_HOUR, *POSITION], EVENT_DATE)
+    averages = Table.create(spark, f"{folder}/view", schema, ["instance", *POSITION], *HOUR_COLUMNS)
     counts = Table.create(spark, f"{folder}/hourly_counts", _hourly_counts(rows).schema, _INSTANCE_HOUR)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:

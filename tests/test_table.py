@@ -7,7 +7,7 @@ import pytest
 
 from deskwatch.sources.parquet import SchemaError
 from deskwatch.sources.table import Table
-from tests.build import frame
+from tests.build import frame, physical_plan
 from tests.compare import assert_same_rows
 
 SCHEMA = "name string, day bigint, amount double"
@@ -104,6 +104,15 @@ def test_a_lookup_reads_only_the_partitions_it_names(table, rows):
         table.lookup(rows(("a", 2, 2.0)))
 
 
+def test_a_lookup_hands_the_clusters_it_names_to_the_scan(spark, rows, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = Table.create(spark, str(tmp_path), SCHEMA, ["name"], cluster_by="day")
+    table.upsert(rows(("a", 1, 1.0), ("a", 2, 2.0), ("a", None, 3.0)))
+    found = table.lookup(frame(spark, "day bigint", [(2,), (None,)]))
+    assert "Or(EqualTo(day,2),IsNull(day))" in physical_plan(found)
+    assert_same_rows(found, [("a", 2, 2.0), ("a", None, 3.0)])
+
+
 def test_rows_of_another_type_are_rejected(spark, table):
     with pytest.raises(SchemaError):
         table.upsert(frame(spark, "name string, day bigint, amount string", []))
