@@ -55,6 +55,18 @@ def test_files_without_the_envelope_columns_are_rejected(spark, awkward_data, st
         FileTopic(f"{awkward_data}/trade_records.parquet").read(spark, streaming=streaming)
 
 
+def test_arrival_times_without_a_zone_are_read_as_utc(spark, awkward_data, tmp_path):
+    table = pq.read_table(f"{awkward_data}/envelopes.parquet")
+    pq.write_table(table.set_column(4, "src_time", table["src_time"].cast(pa.timestamp("us"))), tmp_path / "zoneless")
+    assert_same_rows(FileTopic(f"{tmp_path}/zoneless").read(spark), table)
+
+
+def test_a_retained_topic_can_be_the_source_of_another_job(spark, awkward_data, tmp_path):
+    retain_raw(Archive(spark, awkward_data, streaming=True).envelopes(), f"{tmp_path}/first").final()
+    copy = retain_raw(FileTopic(f"{tmp_path}/first").read(spark, streaming=True), f"{tmp_path}/second").final()
+    assert_same_rows(copy.select(ENVELOPE_SCHEMA.names), Archive(spark, awkward_data).envelopes())
+
+
 def test_published_history_streams_back_unchanged(spark, awkward_data, tmp_path):
     history = Archive(spark, awkward_data)
     publish_history(history, f"{tmp_path}/topic")
