@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from deskwatch.session import apply_defaults, shuffle_tasks
@@ -26,6 +26,17 @@ def require_columns(found: T.StructType, expected: T.StructType, what: str) -> N
         raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
 
 
+def read_if_any(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet at ``path`` with the schema it has; None for a folder that no file has reached yet."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        # For a file sink's folder this error has no named condition, only the same message.
+        if "Unable to infer schema" in str(error):
+            return None
+        raise
+
+
 def follow_parquet(
     spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -50,12 +61,8 @@ def read_parquet(
 ) -> DataFrame:
     """Read a file or folder. It is checked first, since Spark reads missing columns as null."""
     reader = apply_defaults(spark).read.options(**(options or {}))
-    try:
-        require_columns(_zoned(reader.parquet(path).schema), schema, path)
-    except AnalysisException as error:
-        # A folder that no file has reached yet has nothing to check.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    if (found := read_if_any(reader, path)) is not None:
+        require_columns(_zoned(found.schema), schema, path)
     if streaming:
         return follow_parquet(spark, path, schema, options)
     return reader.schema(schema).parquet(path).select(*schema.names)

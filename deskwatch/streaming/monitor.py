@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskwatch.operators import moving_average
 from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS
 from deskwatch.operators.views import VIEWS, View, long_form
+from deskwatch.sources.parquet import read_if_any
 from deskwatch.sources.table import Table
 from deskwatch.sources.topic import Topic
 from deskwatch.streaming.moving_average import keep_moving_average
@@ -106,6 +107,6 @@ def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
         tables = [table for table in (Table(spark, folder), Table(spark, f"{folder}/view")) if table.exists()]
         if tables:
             contents[name] = tables[0].read()
-        elif files.any_match(f"{folder}/*=*"):
-            contents[name] = spark.read.parquet(folder)
+        elif files.exists(folder) and (rows := read_if_any(spark.read, folder)) is not None:
+            contents[name] = rows
     return contents

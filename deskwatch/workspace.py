@@ -20,8 +20,8 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def any_match(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path(pattern)))
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))

@@ -1,8 +1,11 @@
 """The command line."""
 
+from unittest.mock import Mock
+
 from deskwatch import cli
 from deskwatch.plans.catalog import PLANS
 from deskwatch.sources.table import Table
+from deskwatch.sources.topic import KafkaTopic
 from tests.awkward import MIDNIGHT
 from tests.compare import assert_matches_sql, rows_of
 
@@ -14,6 +17,16 @@ def test_plans_are_listed_with_their_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_kafka_login_is_read_from_a_file(spark, tmp_path, monkeypatch):
+    # The address and the login are made up for the test.
+    (tmp_path / "login").write_text("not-a-password\n")
+    monkeypatch.setattr(cli, "start_monitor", start := Mock())
+    source = ["--kafka", "broker.invalid:9093", "telemetry", "--option", "maxOffsetsPerTrigger", "5"]
+    cli.main(["monitor", *source, "--username", "reader", "--password-file", f"{tmp_path}/login", "--output", "out"])
+    topic = KafkaTopic(*source[1:3], "reader", "not-a-password", options={"maxOffsetsPerTrigger": "5"})
+    start.assert_called_once_with(spark, topic, "out", lateness=None, interval=None)
+
+
 def test_a_plans_result_can_be_saved(spark, awkward_data, tmp_path):
     cli.main(["run", "turnover_30m", "--data", awkward_data, "--save", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "turnover_30m", awkward_data)

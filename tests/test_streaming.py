@@ -143,6 +143,7 @@ def test_a_running_monitor_picks_up_new_records(spark, awkward_data, tmp_path):
     inbox = Inbox(spark, awkward_data, tmp_path / "inbox", parts=2)
     monitor = start_monitor(spark, inbox.streams.topic, str(tmp_path), views=[TRADED_VALUE_15M], interval="1 second")
     try:
+        assert all(rows.isEmpty() for rows in read_output(spark, str(tmp_path)).values())
         for part in range(2):
             inbox.deliver(part)
             for table in monitor.tables.values():
@@ -152,6 +153,16 @@ def test_a_running_monitor_picks_up_new_records(spark, awkward_data, tmp_path):
     assert_matches_sql(monitor.tables["traded_value_15m"].read().drop(EVENT_DATE), "traded_value_15m", awkward_data)
 
 
+def test_one_failing_view_stops_the_whole_monitor(spark, awkward_data, tmp_path, crash):
+    inbox = Inbox(spark, awkward_data, tmp_path / "inbox", parts=1)
+    monitor = start_monitor(spark, inbox.streams.topic, str(tmp_path), views=[CASH_1M], interval="1 second")
+    crash("before", tmp_path / CASH_1M.name)
+    inbox.deliver(0)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        monitor.wait()
+    assert not spark.streams.active
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """A function that runs a job over hand-made batches, and returns its final table."""
