@@ -40,12 +40,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all; fail if it exists."""
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
