@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id`` and ``grade``: 0 if not toxic, 1 if toxic, and 2 if the text is also of no worth otherwise."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1))
-    return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """``doc_id`` and ``grade``: the labels' ``severity`` if they have one, or else ``toxic`` as the grades 0 and 1."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col("severity" if "severity" in labels.columns else "toxic").alias("grade"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

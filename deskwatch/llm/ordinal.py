@@ -6,12 +6,15 @@ All grades share the weights w, and only the ordered thresholds tell them apart.
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
 
-_MOST_STEPS = 50_000
-_TOLERANCE = 1e-8
+_MOST_STEPS = 20_000
+_MEMORY = 10
+# The fit has settled when the steps in its memory gained less than this share of the objective.
+_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -53,34 +56,51 @@ def _loss(features: SparseMatrix, grades: np.ndarray, parameters: np.ndarray) ->
     return losses.sum(), np.concatenate([features.transposed().times(-by_lower - by_upper), by_edges[1:-1]])
 
 
+def _quasi_newton(slope: np.ndarray, history: deque, scales: np.ndarray) -> np.ndarray:
+    """``slope`` divided by the curvature that recent steps, and their changes of the gradient, suggest."""
+    direction, shares = slope.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    direction /= scales
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ (change / scales))
+    for step, change in history:
+        direction += (shares.pop() - change @ direction / (step @ change)) * step
+    return direction
+
+
 def fit_ordinal(features: SparseMatrix, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``penalty`` times the weights' L1 norm.
 
     ``grades`` must hold each of 0 to its greatest value. The problem is convex, and is solved by
-    accelerated proximal gradient steps with restarts.
+    orthant-wise L-BFGS (Andrew and Gao, 2007), which lets weights rest at exactly zero.
     """
     at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
-    best = np.concatenate([np.zeros(features.shape[1]), np.log(at_most / (1 - at_most))])
+    point = np.concatenate([np.zeros(features.shape[1]), np.log(at_most / (1 - at_most))])
     penalties = np.append(np.full(features.shape[1], penalty), np.zeros(len(at_most)))
     squares = np.bincount(features.columns, features.values**2, features.shape[1])
     scales = np.append(squares + 1, np.full(len(at_most), len(grades)))
-    ahead, least, rate, streak = best, np.inf, 1.0, 0
-    for _ in range(_MOST_STEPS):
-        loss, gradient = _loss(features, grades, ahead)
-        rate *= 1.25
+    loss, gradient = _loss(features, grades, point)
+    objectives, history = [loss], deque(maxlen=_MEMORY)
+    while len(objectives) <= _MEMORY or objectives[-_MEMORY - 1] > objectives[-1] * (1 + _TOLERANCE):
+        if len(objectives) > _MOST_STEPS:
+            raise RuntimeError(f"the regression did not settle in {_MOST_STEPS} steps")
+        from_rest = np.sign(gradient) * np.maximum(np.abs(gradient) - penalties, 0)
+        slope = np.where(point == 0, from_rest, gradient + penalties * np.sign(point))
+        direction, orthant = -_quasi_newton(slope, history, scales), np.sign(np.where(point == 0, -slope, point))
         while True:
-            moved = ahead - rate * gradient / scales
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalties / scales, 0)
-            step, new_loss = moved - ahead, _loss(features, grades, moved)[0]
-            if new_loss <= loss + gradient @ step + scales @ step**2 / (2 * rate):
+            moved = point + direction
+            moved[(np.sign(moved) != orthant) & (penalties > 0)] = 0
+            loss, new_gradient = _loss(features, grades, moved)
+            objective = loss + penalties @ np.abs(moved)
+            if objective <= objectives[-1] + 1e-4 * min(slope @ (moved - point), 0):
                 break
-            rate /= 2
-        objective = new_loss + penalties @ np.abs(moved)
-        if objective < least * (1 - _TOLERANCE):
-            streak += 1
-            ahead, best, least = moved + (streak - 1) / (streak + 2) * (moved - best), moved, objective
-        elif streak:
-            ahead, streak = best, 0
-        else:
-            return tuple(np.split(best, [features.shape[1]]))
-    raise RuntimeError(f"the regression did not settle in {_MOST_STEPS} steps")
+            direction /= 2
+        step, change = moved - point, (new_gradient - gradient) * (moved != point)
+        if step @ change > 1e-12:
+            history.append((step, change))
+        point, gradient = moved, new_gradient
+        objectives.append(objective)
+    return tuple(np.split(point, [features.shape[1]]))

@@ -113,7 +113,7 @@ def train_severity(
     grade: str = "grade",
     most_rows: int = 20_000,
     most_terms: int = 2048,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Fit a model to the integer grades in ``labels``: 0 for harmless, and more for worse.
 
