@@ -56,11 +56,13 @@ _HUGE_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``kind`` is what its markup declares: furniture, article, main, named or nothing."""
+    """A block-level element. ``kind`` is what its markup declares: furniture, article, main or nothing."""
 
     tag: str
     parent: Element | None = None
     kind: str = ""
+    # Its class, id and role.
+    names: str = ""
     in_article: bool = False
     digest: int | None = None
     parts: list[str] = field(default_factory=list)
@@ -77,18 +79,21 @@ class Block:
     link_share: float
 
 
-def _kind(tag: str, markup: str, in_article: bool) -> str:
+def _kind_and_names(tag: str, markup: str, in_article: bool) -> tuple[str, str]:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)} if markup else {}
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    # A heading's id is usually made from its text, and says nothing about its part in the page.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes[name] for name in naming if name in attributes)
     words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} if names else set()
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
-        return "furniture"
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
+        return "furniture", names
     if "main" in (tag, attributes.get("role")):
-        return "main"
+        return "main", names
     is_page_header = (tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_WORDS)
     if tag in _FURNITURE or words & _FURNITURE_WORDS or is_page_header:
-        return "furniture"
-    return "article" if "article" in (tag, attributes.get("role")) else "named" if names else ""
+        return "furniture", names
+    return "article" if "article" in (tag, attributes.get("role")) else "", names
 
 
 class Page:
@@ -146,14 +151,14 @@ class Page:
                 self._close()
             parent = self._current
             _, is_link, is_furniture = parent.inline[-1]
-            kind = "furniture" if is_furniture else _kind(tag, markup, parent.in_article)
+            kind, names = ("furniture", "") if is_furniture else _kind_and_names(tag, markup, parent.in_article)
             in_article = parent.in_article or kind in ("article", "main")
-            self._current = Element(tag, parent, kind, in_article, inline=[("", is_link, False)])
+            self._current = Element(tag, parent, kind, names, in_article, inline=[("", is_link, False)])
             self.elements.append(self._current)
             self._open[tag] += 1
         elif tag not in _VOID and not (markup.endswith("/") and tag != "a"):
             _, is_link, is_furniture = self._current.inline[-1]
-            is_furniture = is_furniture or _kind(tag, markup, self._current.in_article) == "furniture"
+            is_furniture = is_furniture or _kind_and_names(tag, markup, self._current.in_article)[0] == "furniture"
             self._current.inline.append((tag, is_link or (tag == "a" and "href" in markup.lower()), is_furniture))
 
     def _end(self, tag: str) -> None:

@@ -8,94 +8,21 @@ single page; so what the markup itself declares to be furniture is deleted as we
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.llm.article import declared_furniture, main_text
 from deskwatch.llm.frames import map_texts, settle, spare_name, text_key, text_udf, with_fields
-from deskwatch.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Page
+from deskwatch.llm.html_tree import Page
 from deskwatch.operators.joins import join_on
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_MENU_LINK_SHARE = 0.6
-_DOMINANT_SHARE = 2 / 3
 _EXTRACTED = "struct<text: string, n_template_blocks: long>"
 
 
-def _within(page: Page, tops: set[Element]) -> set[Element]:
-    """The elements of the subtrees under ``tops``."""
-    found = set(tops)
-    for element in page.elements if tops else ():
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _totals(page: Page, amounts: list[tuple[Element, float]]) -> dict[Element, float]:
-    """The sum of the amounts in each element's subtree."""
-    totals = defaultdict(float)
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(page.elements) if amounts else ():
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _declared_furniture(page: Page) -> set[Element]:
-    """What the markup calls furniture, but for wrappers that hold the main part or the article's title."""
-    marks = [(element, 1) for element in page.elements if element.kind == "main" or (element.tag == "h1" and element.in_article)]
-    wraps = _totals(page, [(element.parent, amount) for element, amount in marks])
-    return _within(page, {element for element in page.elements if element.kind == "furniture" and not wraps[element]})
-
-
-def _article(page: Page, blocks: list[Block], recurring: set[Element]) -> Element:
-    """The heaviest declared article, or else the smallest element that holds most of the page's own prose."""
-    own = [block for block in blocks if block.element not in recurring] or blocks
-    weight = _totals(page, [(block.element, len(block.text)) for block in blocks])
-    for kind in ("article", "main"):
-        if declared := [element for element in page.elements if element.kind == kind and weight[element]]:
-            return max(declared, key=weight.get)
-    weight = _totals(page, [(block.element, len(block.text) * max(1 - block.link_share, 0)) for block in own])
-    count = _totals(page, [(block.element, 1) for block in blocks])
-    titles = _totals(page, [(block.element, 1) for block in own if block.element.tag == "h1"])
-    article = page.elements[0]
-    for element in page.elements:
-        dominates = element.parent is article and weight[element] >= _DOMINANT_SHARE * weight[article] > 0
-        if dominates and count[element] > 1 and titles[element] == titles[article] and element.tag not in PARAGRAPHS:
-            article = element
-    return article
-
-
-def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
-    """The article's text, and the number of blocks that were deleted for recurring.
-
-    ``template`` has the recurring subtrees, and whether each is site-wide. Those always go. Within
-    the article, one that merely recurs goes only if it is a minor box with a name of its own:
-    articles do quote each other.
-    """
-    repeated = {element for element in page.elements if element.digest in template}
-    recurring, site_wide = _within(page, repeated), _within(page, {top for top in repeated if template[top.digest]})
-    unwanted = site_wide | _declared_furniture(page)
-    blocks = [block for block in page.blocks if block.element not in unwanted]
-    article = _article(page, blocks, recurring)
-    size = _totals(page, [(block.element, len(block.text)) for block in blocks])
-    boxes = {top for top in repeated if top.kind == "named" and top.tag not in PARAGRAPHS and size[top] < size[article] / 2}
-    wanted = _within(page, {article}) - site_wide - _within(page, boxes)
-    if not article.parent and any(block.element not in recurring for block in blocks):
-        wanted -= recurring
-
-    def is_menu(block: Block) -> bool:
-        return block.link_share > _MENU_LINK_SHARE and block.element.tag not in (PARAGRAPHS if article.in_article else HEADINGS)
-
-    text = "\n".join(block.text for block in blocks if block.element in wanted and not is_menu(block))
-    return text, sum(block.element in recurring and block.element not in wanted for block in page.blocks)
-
-
 def _site(url: str) -> Column:
     """A hash of the host, in any case and on any port; null if the address has none."""
     host = F.lower(F.regexp_extract(url, _HOST, 1))
@@ -108,7 +35,7 @@ def _subtrees(pages: DataFrame) -> DataFrame:
     def describe(htmls: pa.Array, sites: pa.Array, keys: pa.Array) -> dict:
         contents, digests = [], []
         for page in map(Page, htmls.to_pylist(), sites.to_pylist()):
-            furniture = _declared_furniture(page)
+            furniture = declared_furniture(page)
             content = "\n".join(block.text for block in page.blocks if block.element not in furniture)
             contents.append(xxhash.xxh3_64_intdigest(content) >> 1)
             digests.append(sorted({element.digest for element in page.elements[1:]} - {None}))

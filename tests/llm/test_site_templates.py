@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deskwatch.llm.article import main_text
 from deskwatch.llm.html_tree import Page
-from deskwatch.llm.site_templates import extract_main_text, main_text
+from deskwatch.llm.site_templates import extract_main_text
 from tests.build import frame, physical_plan
 from tests.llm.texts import by_id, prose
 
@@ -25,6 +26,11 @@ MARKUP = {
     '<form><div class="sidebar-layout"><main><p>wrapped</p></main></div></form>': "wrapped",
     f'<div><a href="/">home</a> <a href="/x">more</a></div><div><h1>title</h1><div><p>{LONG}</p><p>end</p></div></div>'
     "<div>small print</div>": f"title\n{LONG}\nend",
+    f'<div class="a"><h2 id="social-life">title</h2><p>{LONG}</p></div>'
+    + f'<div class="b"><b>reader</b><p>{LONG}!</p></div>' * 3: f"title\n{LONG}",
+    f"<h1>title</h1><div><section><p>{LONG}</p></section><section><h2>part</h2><ul><li>item</ul></section></div>"
+    "<div><p>elsewhere</p></div>": f"title\n{LONG}\npart\nitem",
+    f'<table><tr><td><a href="/">home</a><br>about us<td>{LONG}<br>more<tr><td>small print</table>': f"{LONG}\nmore",
     "<div>" * 20_000 + "deep" + "<b></i>" * 20_000: "deep",
     f"<p>&#{'9' * 5000};</p>": "�",
 }
