@@ -182,10 +182,10 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
     That holds for repeated rows too. Rows without words are linked with nothing, and all stay.
     """
-    key, first, alone = map(spare_name, ("key", "first", "alone"))
-    classes = _classes(docs, text, doc_id, **options).select("key", "first").toDF(key, first)
-    rows = docs.withColumn(key, text_key(text)).join(classes, key, "left")
-    wordless = F.col(first).isNull()
-    is_first = (F.col(first)["key"] == F.col(key)) & F.col(first)["id"].eqNullSafe(F.col(doc_id))
-    rows = rows.where(wordless | is_first).withColumn(alone, F.when(wordless, F.monotonically_increasing_id()))
-    return rows.dropDuplicates([key, alone]).drop(key, first, alone)
+    key, least = map(spare_name, ("key", "least"))
+    firsts = _classes(docs, text, doc_id, **options).where("first.key = key").select("key", "first.id").toDF(key, least)
+    rows = docs.withColumn(key, text_key(text)).join(firsts, key)
+    # As a test of inequality, the id stays out of the join's keys, so dropping repeats needs no shuffle.
+    own, first = F.struct(F.col(doc_id).alias("id")), F.struct(F.col(least).alias("id"))
+    kept = rows.where(own.between(first, first)).dropDuplicates([key]).drop(key, least)
+    return kept.union(docs.where(~F.coalesce(text, F.lit("")).rlike(r"\S")))
