@@ -7,7 +7,9 @@ only the unseen ones. So the ids are exactly the tokenizer's, whatever the lexic
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.llm.batches import Words, bounds_of, distinct, interleave, lists
+from deskwatch.llm.batches import Words, binaries, bounds_of, distinct, interleave, lists
 from deskwatch.llm.bpe_model import WordBpe
-from deskwatch.llm.frames import in_small_batches, map_texts, text_udf
+from deskwatch.llm.frames import answered, in_small_batches, map_texts, text_udf, with_fields
 from deskwatch.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from deskwatch.workspace import Files, work_folder
 
@@ -29,14 +31,17 @@ def build_lexicon(docs: DataFrame, model: WordBpe, text: str = "text", most_word
     Without a ``folder`` it lies in the shared work folder, and lasts as long as the application.
     """
 
-    def count(texts: pa.Array) -> dict:
+    def count_chunks(texts: pa.Array) -> dict:
         chunks, chunk = Words(texts).distinct()
+        return {"chunk": chunks.cast(pa.string()), "count": np.bincount(chunk)}
+
+    def count_words(chunks: pa.Array, counts: pa.Array) -> dict:
         split = model.split(chunks)
-        words, word = distinct(split.flatten())
-        counts = np.bincount(word, np.repeat(np.bincount(chunk), split.value_lengths()))
-        return {"word": words, "count": counts.astype(np.int64)}
+        return {"word": split.flatten(), "count": counts.take(split.value_parent_indices())}
 
-    counts = map_texts(docs.select(text), count, "word string, count long").where(F.octet_length("word") <= LONGEST_WORD)
+    # Stretches between white space are counted first, so that each is split into words only once.
+    chunks = map_texts(docs.select(text), count_chunks, "chunk string, count long").groupBy("chunk").sum("count")
+    counts = map_texts(chunks, count_words, "word string, count long").where(F.octet_length("word") <= LONGEST_WORD)
     frequent = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(most_words)
     words = frequent.toArrow()["word"].combine_chunks()
     entries = dict(zip(words.cast(pa.binary()).to_pylist(), map(tuple, model.merge(words).to_pylist())))
@@ -78,22 +83,52 @@ def encode(docs: DataFrame, model: WordBpe, lexicon_path: str, text: str = "text
     return in_small_batches(docs).withColumn(into, text_udf(prepare, "array<int>")(text))
 
 
-def decode(ids: Column | str, model: WordBpe, readable: bool = False) -> Column:
-    """The text of an array of ids; null for null. Ids that are null or not in the vocabulary are skipped.
-
-    By default that is what the library's ``decode`` gives for a tokenizer without a decoder: the
-    tokens as the vocabulary spells them, with spaces between. ``readable`` restores the normalised
-    words instead, with a space between each two.
-    """
+def decoder(model: WordBpe, readable: bool = False) -> Callable[[pa.ListArray], pa.Array]:
+    """What :func:`decode` does to a batch, for UDFs that go on to work with the texts."""
     tokens, between = (model.token_bytes(), b"") if readable else (model.tokens, " ")
 
-    def decode_batch(batch: pa.Array) -> pa.Array:
+    def decode_batch(batch: pa.ListArray) -> pa.Array:
         flat = batch.flatten().fill_null(-1).to_numpy()
         valid = (flat >= 0) & (flat < len(tokens))
         bounds = bounds_of(valid)[bounds_of(batch.value_lengths().fill_null(0))]
         texts = pc.binary_join(lists(tokens.take(flat[valid]), bounds), between)
         if readable:
-            texts = pa.array([data.removesuffix(b" ").decode(errors="replace") for data in texts.to_pylist()], pa.string())
+            spelled = (data.removesuffix(b" ").decode(errors="replace") for data in texts.to_pylist())
+            texts = pa.array(spelled, pa.string())
         return pc.if_else(batch.is_null(), None, texts)
 
-    return F.arrow_udf(decode_batch, "string")(ids)
+    return decode_batch
+
+
+def decode(ids: Column | str, model: WordBpe, readable: bool = False) -> Column:
+    """The text of an array of ids; null for null. Ids that are null or not in the vocabulary are skipped.
+
+    By default that is what the library's ``decode`` gives for a tokenizer without a decoder: the
+    tokens as the vocabulary spells them, with spaces between. ``readable`` restores the normalised
+    words instead, with a space between each two.
+    """
+    decode_batch = decoder(model, readable)
+
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return answered(batches, lambda batch: [decode_batch(batch)])
+
+    return F.arrow_udf(decode_all, "string")(ids)
+
+
+def with_digests(rows: DataFrame, model: WordBpe, ids: str = "token_ids") -> DataFrame:
+    """Add ``n_tokens``, and the SHA-256 of the ids as little-endian 32-bit integers and of their decoded text.
+
+    ``ids_sha256`` and ``decoded_sha256`` let two runs or two tokenizers be compared cheaply.
+    """
+    decode_batch = decoder(model)
+
+    def digest(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().to_numpy().astype(np.int64)
+        packed = binaries(batch.flatten().to_numpy().astype("<u4"), 4 * lengths)
+        digests = (
+            [hashlib.sha256(data).hexdigest() for data in column.cast(pa.large_binary()).to_pylist()]
+            for column in (packed, decode_batch(batch))
+        )
+        return pa.StructArray.from_arrays([lengths, *digests], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return with_fields(rows, F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(ids))

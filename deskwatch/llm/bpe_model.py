@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -62,7 +63,7 @@ class WordBpe:
         spellings = sorted(_BYTE_OF, key=_BYTE_OF.get)
         self._inner, self._last = (np.array([ids[byte + end] for byte in spellings]) for end in ("", self.word_end))
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in merges], pa.int64())
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self._merged = np.array([ids[left + right] for left, right in merges])
         self._rank_of: dict[int, int] = {}
 
@@ -94,7 +95,8 @@ class WordBpe:
         return interleave(plain, words, pa.array(map(self._split_any, chunks[~plain]), words.type))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return pc.index_in(left << 32 | right, self._pairs).fill_null(_NO_MERGE).to_numpy()
+        ranks = self._pairs.get_indexer(left << 32 | right)
+        return np.where(ranks < 0, _NO_MERGE, ranks)
 
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = bytes_of(words)
@@ -108,7 +110,7 @@ class WordBpe:
         ranks = np.append(self._ranks(symbols[:-1], symbols[1:]), _NO_MERGE)[: len(symbols)]
         ranks[bounds[1:] - 1] = _NO_MERGE
         while len(ranks) and ranks.min() < _NO_MERGE:
-            best = np.minimum.reduceat(ranks.astype(np.int64) << 32 | np.arange(len(ranks)), bounds[:-1])
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
             merging = best >> 32 < _NO_MERGE
             at = best[merging] & (2**32 - 1)
             symbols[at] = self._merged[ranks[at]]
@@ -124,7 +126,7 @@ class WordBpe:
         if word in self._specials:
             return [self._specials[word]]
         if not self._rank_of:
-            self._rank_of = {pair: rank for rank, pair in enumerate(self._pairs.to_numpy().tolist())}
+            self._rank_of = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         symbols = [*self._symbols(pa.array([word]))[0].tolist(), -1]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
 

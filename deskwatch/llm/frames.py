@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,8 @@ from deskwatch.workspace import stage
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STALLED_SECONDS = 2
+_MOST_READ_AHEAD = 12
 
 
 def spare_name(purpose: str) -> str:
@@ -35,6 +40,30 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def answered(batches: Iterator, answer: Callable[..., Iterable]) -> Iterator:
+    """The results of ``answer`` for each batch, reading further input while one of them is stuck.
+
+    Spark keeps writing input while a worker writes results. When both directions of a loopback TCP
+    connection are full, the kernel can drop the acknowledgements, and only reading frees them.
+    """
+    waiting = deque()
+    with ThreadPoolExecutor(1) as reader:
+
+        def relieve(sent: threading.Event) -> None:
+            while not sent.wait(_STALLED_SECONDS) and len(waiting) < _MOST_READ_AHEAD:
+                waiting.append(reader.submit(next, batches, None))
+
+        while (batch := waiting.popleft().result() if waiting else next(batches, None)) is not None:
+            for result in answer(batch):
+                watch = threading.Thread(target=relieve, args=[sent := threading.Event()], daemon=True)
+                watch.start()
+                try:
+                    yield result
+                finally:
+                    sent.set()
+                    watch.join()
+
+
 def text_udf(prepare: Callable[[], Callable[..., pa.Array]], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF of a text column and any others.
 
@@ -43,9 +72,12 @@ def text_udf(prepare: Callable[[], Callable[..., pa.Array]], result_type: str) -
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for batch in batches:
+
+        def answer(batch: pa.StructArray) -> Iterator[pa.Array]:
             yield pa.concat_arrays([function(*batch[part].flatten()) for part in even_slices(batch.field(0))])
 
+        return answered(batches, answer)
+
     # The flag only stops Catalyst from copying the call into every filter on its result.
     udf = F.arrow_udf(apply, result_type).asNondeterministic()
     return lambda *columns: udf(F.struct(*columns))
@@ -54,12 +86,10 @@ def text_udf(prepare: Callable[[], Callable[..., pa.Array]], result_type: str) -
 def map_texts(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
     """Turn slices of bounded bytes into any number of rows. The first column is the text."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in even_slices(batch.column(0)):
-                yield pa.record_batch(function(*batch[part].columns))
+    def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(function(*batch[part].columns)) for part in even_slices(batch.column(0)))
 
-    return in_small_batches(rows).mapInArrow(apply, schema)
+    return in_small_batches(rows).mapInArrow(lambda batches: answered(batches, answer), schema)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

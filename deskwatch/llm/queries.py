@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.llm import bpe
-from deskwatch.llm.batches import bounds_of
 from deskwatch.llm.bpe_model import WordBpe
 from deskwatch.llm.corpus import read_table, severity_labels, tokenizer_file
 from deskwatch.llm.decontamination import find_contamination
@@ -91,17 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def _sha256_of_ids(ids: pa.Array) -> pa.Array:
-    cells, bounds = ids.flatten().to_numpy().astype("<u4"), bounds_of(ids.value_lengths()).tolist()
-    return pa.array([hashlib.sha256(cells[start:end]).hexdigest() for start, end in zip(bounds, bounds[1:])], pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again: the number of its ids, and digests of them and of the decoded text."""
     docs, model = read_table(spark, data_dir, "documents"), WordBpe(tokenizer_file("word_bpe_49k.json"))
-    return bpe.encode(docs, model, bpe.build_lexicon(docs, model)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", model), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, model, bpe.build_lexicon(docs, model))
+    return bpe.with_digests(encoded, model).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
