@@ -42,16 +42,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with a digest of the text that they decode to."""
+    """Each document's token ids, with digests of them and of the text that they decode to."""
     model = WordBpe(tokenizer_file("word_bpe_49k.json"))
-    return bpe.encode(docs, model, bpe.build_lexicon(docs, model)).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2(bpe.decode("token_ids", model), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.with_digests(bpe.encode(docs, model, bpe.build_lexicon(docs, model)), model)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [
