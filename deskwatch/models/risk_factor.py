@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deskwatch.functions.amounts import is_finite
 from deskwatch.functions.epochs import MINUTE
 from deskwatch.operators.events import start_of
-from deskwatch.operators.joins import join_on
 from deskwatch.operators.trading import priced, vwap
 from deskwatch.workspace import stage
 
-# A Gram matrix of this width takes 32 MB.
-WIDEST_GRAM = 2048
-
-_RESIDUAL = 1e-6
+_BLOCK = 16
+# Some blocks of vectors this long, four years of minutes, are kept where the application runs.
+_LONGEST_VECTOR = 2_000_000
+_RESIDUAL = 1e-8
+_MOST_PASSES = 300
 
 
 def minute_returns(trades: DataFrame) -> DataFrame:
@@ -36,70 +35,64 @@ def minute_returns(trades: DataFrame) -> DataFrame:
     return changes.where(is_finite("change"))
 
 
-def _other(side: str) -> str:
-    return "start" if side == "code" else "code"
+def _gram_product(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the sparse ``rows`` times ``vectors``, in one pass and without forming it."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pc.list_parent_indices(batch["cells"]).to_numpy()
+            index, change = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            places, place = np.unique(index, return_inverse=True)
+            products = (np.bincount(place, change * np.bincount(row, change * one[index])[row]) for one in vectors.T)
+            yield pa.record_batch([places, *products], ["index", *names])
+
+    names = [f"product_{number}" for number in range(vectors.shape[1])]
+    parts = rows.mapInArrow(multiply, ", ".join(["index int", *(f"{name} double" for name in names)]))
+    return np.column_stack(parts.groupBy("index").sum(*names).toArrow().sort_by("index").columns[1:])
 
 
-def _across(moves: DataFrame, vector: DataFrame, side: str) -> DataFrame:
-    """Multiply the returns by a ``weight`` per code to get one per minute, or vice versa."""
-    product = F.sum(F.col("change") * F.col("weight")).alias("weight")
-    return join_on(moves, vector, [side]).groupBy(_other(side)).agg(product)
+def _leading_pair(rows: DataFrame, size: int) -> tuple[float, np.ndarray]:
+    """The Gram matrix's greatest eigenvalue and its vector, by block Lanczos with thick restarts."""
+    basis = images = np.zeros((size, 0))
+    residuals = np.random.default_rng(0).normal(size=(size, _BLOCK))
+    for _ in range(_MOST_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, _gram_product(rows, fresh)])
+        values, turn = (found[..., -2 * _BLOCK :] for found in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ turn, images @ turn
+        residuals = (images - basis * values)[:, -_BLOCK:]
+        if np.linalg.norm(residuals[:, -1]) <= _RESIDUAL * values[-1]:
+            return float(values[-1]), basis[:, -1]
+    raise RuntimeError(f"the risk factor did not converge in {_MOST_PASSES} passes")
 
 
-def _by_gram_matrix(moves: DataFrame, side: str) -> tuple[float, DataFrame]:
-    """The leading eigenpair over a short ``side``, from its Gram matrix as MLlib sums it in one pass."""
+def _leading_weights(moves: DataFrame, side: str, other: str) -> tuple[float, DataFrame]:
+    """The greatest eigenvalue, and its vector as a ``weight`` per ``side``."""
     spark, labels = moves.sparkSession, moves.select(side).distinct().toArrow().sort_by(side)
     places = spark.createDataFrame(labels.append_column("index", pa.array(range(len(labels)), pa.int32())))
-    cells = F.sort_array(F.collect_list(F.struct("index", "change")))
-    # Written in the Parquet layout of sparse vectors, the rows reach MLlib without passing Python.
-    row = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(len(labels)).alias("size"),
-        cells["index"].alias("indices"),
-        cells["change"].alias("values"),
-    )
-    rows = moves.join(F.broadcast(places), side).groupBy(_other(side)).agg(row.alias("row"))
-    matrix = RowMatrix(stage(rows, "vectors", T.StructType().add("row", VectorUDT())), numCols=len(labels))
-    values, vectors = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
-    return float(values[-1]), spark.createDataFrame(labels.append_column("weight", pa.array(vectors[:, -1])))
-
-
-def _by_lanczos(moves: DataFrame, side: str) -> tuple[float, DataFrame]:
-    """The same by Lanczos iteration, whose basis vectors stay distributed as an array column."""
-
-    def blend(factors: list[float]) -> Column:
-        return F.aggregate(F.zip_with("basis", F.lit(factors), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-    step = moves.select(side).distinct().withColumn("basis", F.array().cast("array<double>"))
-    rest, projected = F.xxhash64(side) / 2.0**63, np.zeros((0, 0))
-    while True:
-        length = math.sqrt(step.agg(F.sum(rest**2)).first()[0])
-        values, vectors = np.linalg.eigh(projected)
-        if len(values) and length * abs(vectors[-1, -1]) <= _RESIDUAL * values[-1]:
-            return float(values[-1]), step.select(side, blend(vectors[:, -1].tolist()).alias("weight"))
-        basis = step.select(side, F.array_append("basis", rest / length).alias("basis"))
-        newest = basis.select(side, F.element_at("basis", -1).alias("weight"))
-        step = stage(basis.join(_across(moves, _across(moves, newest, side), _other(side)), side), "lanczos")
-        projected = np.pad(projected, (0, 1))
-        projected[-1] = step.agg(*(F.sum(F.get("basis", k) * F.col("weight")) for k in range(len(projected)))).first()
-        rest = F.col("weight") - blend(projected[-1].tolist())
-
-
-def main_factor(trades: DataFrame, widest_gram: int = WIDEST_GRAM) -> DataFrame:
+    rows = moves.join(places, side).groupBy(other).agg(F.collect_list(F.struct("index", "change")).alias("cells"))
+    strength, vector = _leading_pair(stage(rows, "rows"), len(labels))
+    return strength, spark.createDataFrame(labels.append_column("weight", pa.array(vector)))
+
+
+def main_factor(trades: DataFrame) -> DataFrame:
     """Each code's ``loading`` on the first, uncentred principal component of the minute returns.
 
     The loadings have unit length and a non-negative sum. ``factor_strength`` is the eigenvalue.
-    It is found over codes or over minutes, whichever are fewer: directly if there are at most
-    ``widest_gram``, and otherwise by iteration.
+    The matrix is turned so that its long side, codes or minutes, is the distributed one.
     """
     returns = stage(minute_returns(trades), "returns")
     codes, moves = returns.groupBy("code").agg(F.count("*").alias("returns")), returns.where(F.col("change") != 0)
-    size, side = min(zip(moves.agg(F.count_distinct("code"), F.count_distinct("start")).first(), ["code", "start"]))
+    sizes = moves.agg(F.count_distinct("code"), F.count_distinct("start")).first()
+    (size, side), (_, other) = sorted(zip(sizes, ["code", "start"]))
+    if size > _LONGEST_VECTOR:
+        raise ValueError(f"there are more than {_LONGEST_VECTOR} of both codes and minutes")
     if not size:
         # No price ever moved, so every direction is as good as any other.
         return codes.withColumns({"loading": F.lit(max(codes.count(), 1) ** -0.5), "factor_strength": F.lit(0.0)})
-    strength, vector = (_by_gram_matrix if size <= widest_gram else _by_lanczos)(moves, side)
-    vector = vector if side == "code" else _across(moves, vector, side)
+    strength, vector = _leading_weights(moves, side, other)
+    if side != "code":
+        vector = moves.join(vector, side).groupBy("code").agg(F.sum(F.col("change") * F.col("weight")).alias("weight"))
     squares, balance = vector.agg(F.sum(F.col("weight") ** 2), F.sum("weight")).first()
     loading = (F.zeroifnull("weight") / math.copysign(math.sqrt(squares), balance)).alias("loading")
     return codes.join(vector, "code", "left").select(*codes.columns, loading, F.lit(strength).alias("factor_strength"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +16,14 @@ from deskwatch.workspace import stage
 
 FEATURES = ("fill_value", "fills_per_order", "codes")
 
+Centres = tuple[tuple[float, ...], ...]
+
 # Points lie on a fine grid, so their sums are exact and don't depend on the partitioning.
 _GRID = 2.0**-16
-_MOST_CELLS = 4096
 _STARTS = 200
-_MOST_PASSES = 20
-_SETTLED = 1e-3
+# A run has settled when a pass lowers its mean squared distance by less. That distance is at most
+# the number of features to begin with, so every run does settle.
+_LEAST_GAIN = 1e-4
 
 
 def account_features(trades: DataFrame) -> DataFrame:
@@ -42,70 +47,76 @@ def _standardised(features: DataFrame) -> list[Column]:
     ]
 
 
-def _weighted_means(features: DataFrame, point: list[Column], group: Column, most: int) -> np.ndarray:
-    """Rows of (accounts, their mean point) for up to ``most`` groups, in a fixed order."""
-    means = features.groupBy(group.alias("group")).agg(F.count("*"), *map(F.avg, point))
-    return np.array([row[1:] for row in sorted(means.take(most))])
-
-
-def _histogram(features: DataFrame, point: list[Column]) -> np.ndarray:
-    """The accounts condensed to the finest grid that has at most ``_MOST_CELLS`` occupied cells."""
-    width = 2.0**-9
-    while True:
-        cell = F.array(*(F.floor(axis / width) for axis in point))
-        cells = _weighted_means(features, point, cell, _MOST_CELLS + 1)
-        if len(cells) <= _MOST_CELLS:
-            return cells
-        width *= 4
-
-
-def _best_start(cells: np.ndarray, count: int) -> np.ndarray:
-    """The best centres of many seeded k-means++ runs on the histogram."""
-    weights, points = cells[:, 0], cells[:, 1:]
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
-
-    def attempt() -> np.ndarray:
-        centres, chance = points[:0], weights
-        while len(centres) < count and chance.any():
-            centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
-            chance = weights * distances(centres).min(axis=0)
-        for _ in range(_MOST_PASSES):
-            nearest = distances(centres).argmin(axis=0)
-            members = (nearest == np.unique(nearest)[:, None]) * weights
-            previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if _settled(previous, centres):
-                break
-        return centres
-
-    return min((attempt() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=0))
-
-
-def _settled(previous: np.ndarray, centres: np.ndarray) -> bool:
-    return centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED
-
-
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _starts(points: DataFrame, styles: int) -> list[Centres]:
+    """k-means++ for all runs at once: a pass draws each run's next centre, by its squared distance."""
+    runs = [[] for _ in range(_STARTS)]
+    mixers = np.random.default_rng(0).integers(2**64, size=(_STARTS, styles), dtype=np.uint64) | np.uint64(1)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (*axes, seeds), winners = (column.to_numpy() for column in batch.columns), []
+            for run, centres in enumerate(runs):
+                squares = [sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres]
+                uniform = ((seeds.view(np.uint64) * mixers[run, len(centres)] >> np.uint64(12)) + 0.5) / 2**52
+                # Of weights divided by exponential draws, each is the greatest in proportion to its weight.
+                scores = np.min(squares or [1.0], axis=0) / -np.log(uniform)
+                winners.append({"run": run, "score": scores.max(), "point": [axis[scores.argmax()] for axis in axes]})
+            yield pa.RecordBatch.from_pylist(winners)
+
+    for _ in range(styles):
+        drawn = points.mapInArrow(draw, "run long, score double, point array<double>").where("score > 0")
+        for run, point in drawn.groupBy("run").agg(F.max_by("point", "score")).collect():
+            runs[run].append(tuple(point))
+    return [tuple(sorted(centres)) for centres in runs if centres]
+
+
+def _cluster_means(points: DataFrame, runs: list[Centres]) -> list[dict[tuple[float, ...], int]]:
+    """For each run, the mean point of the accounts nearest to each centre, and their number."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            axes = [batch[name].to_numpy() for name in FEATURES]
+            parts = []
+            for run, centres in enumerate(map(np.array, runs)):
+                nearest = sum((axis - at[:, None]) ** 2 for axis, at in zip(axes, centres.T)).argmin(axis=0)
+                sums = [np.bincount(nearest, amounts) for amounts in (None, *axes)]
+                parts.append([np.full(len(sums[0]), run), np.arange(len(sums[0])), *sums])
+            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), ["run", "cluster", "size", *FEATURES])
+
+    schema = ", ".join(["run long, cluster long, size long", *(f"{name} double" for name in FEATURES)])
+    means = [{} for _ in runs]
+    totals = points.mapInArrow(add_up, schema).where("size > 0").groupBy("run", "cluster").sum("size", *FEATURES)
+    for run, _, size, *sums in totals.collect():
+        means[run][tuple(total / size for total in sums)] = size
+    return means
+
+
+def _best_centres(points: DataFrame, starts: list[Centres]) -> Centres:
+    """Refine all runs over all accounts, a pass serving every run that hasn't settled, and pick the best.
+
+    The variance that a run's means explain is the total less its cost, so more of it is better.
+    """
+    explained, best = dict.fromkeys(starts, -1.0), (-1.0, ((0.0,) * len(FEATURES),))
+    while explained:
+        before, explained = explained, {}
+        for previous, sizes in zip(before, _cluster_means(points, list(before))):
+            centres = tuple(sorted(sizes))
+            score = sum(sizes[centre] * axis**2 for centre in centres for axis in centre) / sum(sizes.values())
+            best = max(best, (score, centres))
+            if score - before[previous] >= _LEAST_GAIN and centres != previous:
+                explained[centres] = score
+    return best[1]
 
 
 def cluster_styles(trades: DataFrame, styles: int = 4) -> DataFrame:
     """Each account's features and ``cluster``; the same trades always give the same clusters.
 
-    One k-means run often ends in a poor local optimum, and many runs over all accounts are slow.
-    So the restarts happen on a bounded histogram, and Spark refines the winner over all accounts.
+    One k-means run often ends in a poor local optimum, so many seeded runs share the same passes
+    over all accounts. Only their centres are collected.
     """
     features = stage(account_features(trades), "account-features")
     point = _standardised(features)
-    cells = _histogram(features, point)
-    if not len(cells):
-        return features.withColumn("cluster", F.lit(0))
-    centres = np.unique(_best_start(cells, styles), axis=0)
-    for _ in range(_MOST_PASSES):
-        previous, centres = centres, _weighted_means(features, point, _nearest(point, centres), styles)[:, 1:]
-        if _settled(previous, centres):
-            break
-    return features.withColumn("cluster", _nearest(point, centres))
+    points = features.select(*point, F.xxhash64(*ACCOUNT)).toDF(*FEATURES, "seed")
+    centres = _best_centres(points, _starts(points, styles))
+    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres))
+    return features.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -93,21 +93,28 @@ def test_the_risk_factor_of_a_single_return(spark, last_price, strength):
     assert_same_rows(main_factor(records(spark, TRADE, trades)), [("X", 1, 1.0, strength)])
 
 
-@pytest.mark.parametrize("widest_gram", [100, 0], ids=["directly", "by_iteration"])
-@pytest.mark.parametrize("shape", [(30, 4), (4, 30)], ids=["few_codes", "few_minutes"])
-def test_the_risk_factor_is_told_from_an_almost_equal_second_one(spark, shape, widest_gram):
+@pytest.mark.parametrize("shape", [(30, 4), (4, 30), (150, 120)], ids=["few_codes", "few_minutes", "many_of_both"])
+def test_the_risk_factor_is_told_from_an_almost_equal_second_one(spark, shape):
     by_minute, _, by_code = np.linalg.svd(np.random.default_rng(7).normal(size=shape), full_matrices=False)
-    returns = by_minute @ np.diag([1, 0.995, 0.3, 0.1]) @ by_code
+    returns = by_minute @ np.diag([1, 0.995, *np.linspace(0.3, 0.1, min(shape) - 2)]) @ by_code
     prices = np.exp(np.vstack([np.zeros(shape[1]), returns]).cumsum(axis=0))
     rows = [
-        {"at": 60 * minute, "code": f"{code:02}", "price": price, "volume": 1}
+        {"at": 60 * minute, "code": f"{code:03}", "price": price, "volume": 1}
         for (minute, code), price in np.ndenumerate(prices)
     ]
-    result = main_factor(records(spark, TRADE, rows), widest_gram).toArrow().sort_by("code")
+    result = main_factor(records(spark, TRADE, rows)).toArrow().sort_by("code")
     assert np.allclose(result["factor_strength"], 1)
     assert np.allclose(result["loading"], by_code[0] * np.sign(by_code[0].sum()), atol=1e-6)
 
 
+def test_a_risk_factor_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("deskwatch.models.risk_factor._MOST_PASSES", 1)
+    prices = np.ndenumerate(np.random.default_rng(8).uniform(1, 2, (40, 40)))
+    rows = [{"at": 60 * minute, "code": str(code), "price": price, "volume": 1} for (minute, code), price in prices]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        main_factor(records(spark, TRADE, rows))
+
+
 def scatter(points, labels):
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
@@ -130,7 +137,7 @@ def test_styles_are_as_good_as_the_best_of_all_clusterings(spark):
     assert scatter(points, result["cluster"].to_numpy()) == pytest.approx(best)
 
 
-def test_styles_of_more_accounts_than_the_histogram_has_cells(spark):
+def test_four_styles_are_found_among_thousands_of_accounts(spark):
     chance = random.Random(5)
     rows = [
         {"instance": f"{n % 4}-{n}", "value": math.exp(chance.gauss(20 * (n % 4), 1.5)), "order_ref": "o", "code": code}
