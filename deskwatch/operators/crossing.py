@@ -2,26 +2,30 @@
 
 A deal is a market, code, second, price and volume at which the firm both bought and sold. Two
 instances are linked if they stood on opposite sides of enough deals. Pairing every buyer of a deal
-with every seller would be quadratic in a crowded one, so two exact reductions come first:
-
-- Instances that took the same sides of the same deals are twins, and one stands for them all.
-- If a link takes n deals, an instance's n - 1 most crowded ones cannot make a link by themselves.
-  They produce no pairs, and are only looked up for the partners that its other deals suggest.
+with every seller would be quadratic in a crowded one. So instances are dealt into blocks, and each
+two blocks form a tile, which gets a deal's buyers and sellers as lists. A task counts the shared
+deals of a tile in a bounded matrix, and returns only partner counts and a spanning forest.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators.components import connected_components
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.trading import BUY, buys_and_sells
-from deskwatch.session import spread
+from deskwatch.session import shuffle_tasks, spread
 from deskwatch.workspace import stage
 
 _TERMS = ("market_type", "code", "second", "price", "volume")
-_PARTIES_PER_BLOCK = 256
+_LISTS = ("row_buyers", "row_sellers", "column_buyers", "column_sellers")
+_DEALS_AT_ONCE = 2048
 
 
 def _parties(trades: DataFrame) -> DataFrame:
@@ -36,63 +40,80 @@ def _parties(trades: DataFrame) -> DataFrame:
     return crossed.distinct().select(F.struct(*_TERMS).alias("deal"), "instance", "buys")
 
 
-def _twins(parties: DataFrame, least_deals: int) -> DataFrame:
-    """Each instance with enough deals, the first of its twins as ``leader``, and their number."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "deal", "buys")).alias(half) for half in ("high", "low"))
-    digests = parties.groupBy("instance").agg(*halves, F.count("*").alias("deals")).where(F.col("deals") >= least_deals)
-    leaders = digests.groupBy("high", "low").agg(F.min("instance").alias("leader"), F.count("*").alias("twins"))
-    return join_on(digests, leaders, ["high", "low"]).select("instance", "leader", "twins")
+def _seats(parties: DataFrame, least_deals: int, block_size: int) -> DataFrame:
+    """Each instance with enough deals, its ``block``, and its ``seat`` there, from 0."""
+    active = parties.groupBy("instance").count().where(F.col("count") >= least_deals)
+    blocks = max(math.ceil(active.count() / block_size), math.isqrt(2 * shuffle_tasks(parties.sparkSession)))
+    dealt = active.select("instance", F.pmod(F.xxhash64("instance"), F.lit(blocks)).alias("block"))
+    return dealt.withColumn("seat", F.row_number().over(Window.partitionBy("block").orderBy("instance")) - 1)
 
 
-def _links(parties: DataFrame, least_deals: int) -> DataFrame:
-    """The pairs ``instance`` <= ``partner`` that stood on opposite sides of ``least_deals`` deals."""
+def _tiles(seated: DataFrame) -> DataFrame:
+    """Per tile, the seats that bought and sold in either block, and in how many ``deals`` just these did."""
     buys = F.col("buys")
-    crowds = parties.groupBy("deal").agg(F.count_if(buys).alias("buyers"), F.count_if(~buys).alias("sellers"))
-    parties = stage(join_on(parties, crowds, ["deal"]), "crowds")
-    facing = F.when(buys, F.col("sellers")).otherwise(F.col("buyers"))
-    rank = F.row_number().over(Window.partitionBy("instance").orderBy(facing.desc(), "deal", "buys"))
-    crowded = parties.withColumn("rank", rank).where(F.col("rank") < least_deals).select("instance", "deal", "buys")
-
-    # The other side of a deal is met in blocks, so a large one is shared among tasks.
-    blocks = F.ceil(facing / _PARTIES_PER_BLOCK)
-    opposite = parties.withColumn("buys", ~buys).select(
-        "deal", "buys", F.col("instance").alias("partner"), F.pmod(F.xxhash64("instance"), blocks).alias("block")
-    )
-    ordinary, meeting = parties.join(crowded, crowded.columns, "left_anti"), ["deal", "buys", "block"]
-    suggested = (
-        spread(ordinary.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), *meeting)
-        .join(spread(opposite, *meeting), meeting)
-        .where(F.col("instance") <= F.col("partner"))
-        .select("instance", "partner", "deal")
-    )
-    confirmed = (
-        suggested.select("instance", "partner")
-        .distinct()
-        .join(crowded, "instance")
-        .join(opposite, ["deal", "buys", "partner"], "left_semi")
-        .select("instance", "partner", "deal")
+    buyers, sellers = (F.sort_array(F.collect_list(F.when(side, F.col("seat")))) for side in (buys, ~buys))
+    lists = seated.groupBy("deal", "block").agg(buyers.alias("buyers"), sellers.alias("sellers"))
+    present = lists.withColumn("others", F.collect_list("block").over(Window.partitionBy("deal")))
+    met = spread(present, "deal", "block").withColumn("other", F.explode("others"))
+    ends = {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
+    deals = met.withColumns(ends).groupBy("deal", *ends).agg(
+        *(
+            F.first(F.when(F.col("block") == F.col(end), F.col(side)), ignorenulls=True).alias(f"{end}_{side}")
+            for end in ends
+            for side in ("buyers", "sellers")
+        )
     )
-    deals = suggested.union(confirmed).groupBy("instance", "partner").agg(F.count_distinct("deal").alias("deals"))
-    return deals.where(F.col("deals") >= least_deals).drop("deals")
-
-
-def crossing_groups(trades: DataFrame, least_deals: int = 3) -> DataFrame:
+    return deals.groupBy(*ends, *_LISTS).agg(F.count("*").alias("deals"))
+
+
+def _tile_linker(least_deals: int, size: int) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A function that turns a tile's deals into each linked seat's partners there, and the root of its tree."""
+
+    def incidence(seats: pa.ListArray) -> np.ndarray:
+        matrix = np.zeros((len(seats), size))
+        matrix[np.repeat(np.arange(len(seats)), seats.value_lengths()), seats.flatten()] = 1
+        return matrix
+
+    def roots(linked: np.ndarray) -> np.ndarray:
+        root = np.full(len(linked), -1)
+        for node in np.flatnonzero(linked.any(axis=1)):
+            reached = [node] if root[node] < 0 else []
+            while len(reached):
+                root[reached] = node
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+        return root
+
+    def link(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, blocks = np.zeros((size, size)), np.array([block.as_py() for block in tile])
+        parts = (batch.slice(at, _DEALS_AT_ONCE) for batch in batches for at in range(0, len(batch), _DEALS_AT_ONCE))
+        for deals in parts:
+            bought, sold, others_bought, others_sold = (incidence(deals[name]) for name in _LISTS)
+            weights = deals["deals"].to_numpy()
+            # Two instances that both took both sides still cross only once.
+            shared += (bought.T * weights) @ others_sold + (sold.T * weights) @ others_bought
+            shared -= ((bought * sold).T * weights) @ (others_bought * others_sold)
+        linked = shared >= least_deals
+        if blocks[0] == blocks[1]:
+            np.fill_diagonal(linked, False)
+        else:
+            linked = np.block([[np.zeros_like(linked), linked], [linked.T, np.zeros_like(linked)]])
+        nodes = np.flatnonzero((root := roots(linked)) >= 0)
+        own = {"block": blocks[nodes // size], "seat": nodes % size, "partners": linked[nodes].sum(axis=1)}
+        yield pa.record_batch(own | {"root_block": blocks[root[nodes] // size], "root_seat": root[nodes] % size})
+
+    return link
+
+
+def crossing_groups(trades: DataFrame, least_deals: int = 3, block_size: int = 512) -> DataFrame:
     """Each linked instance with its number of partners and the group that links lead it to."""
     parties = stage(_parties(trades), "parties")
-    twins = stage(_twins(parties, least_deals), "twins")
-    leaders = twins.where(F.col("instance") == F.col("leader"))
-    links = stage(_links(parties.join(leaders, "instance", "left_semi"), least_deals), "links")
-
-    # A leader that is linked with itself stands for twins that are all linked with each other.
-    ends = links.union(links.select("partner", "instance")).distinct().toDF("leader", "instance")
-    itself = (F.col("leader") == F.col("instance")).cast("int")
-    linked = (
-        ends.join(leaders.drop("leader"), "instance")
-        .groupBy("leader")
-        .agg(F.sum(F.col("twins") - itself).alias("partners"))
-        .where(F.col("partners") > 0)
-        .join(connected_components(links).toDF("leader", "group_id"), "leader", "left")
-    )
-    members = join_on(twins, linked, ["leader"]).withColumn("group_id", F.coalesce("group_id", "leader"))
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_on(members.select("instance", "partners", "group_id"), sizes, ["group_id"])
+    seats = stage(_seats(parties, least_deals, block_size), "seats")
+    link = _tile_linker(least_deals, 1 + (seats.agg(F.max("seat")).first()[0] or 0))
+    tiles = spread(_tiles(parties.join(seats, "instance")), "row", "column").groupBy("row", "column")
+    trees = tiles.applyInArrow(link, "block long, seat long, partners long, root_block long, root_seat long")
+    roots = seats.toDF("root", "root_block", "root_seat")
+    trees = stage(trees.join(seats, ["block", "seat"]).join(roots, ["root_block", "root_seat"]), "trees")
+
+    groups = connected_components(trees.select("instance", "root")).toDF("instance", "group_id")
+    members = trees.groupBy("instance").agg(F.sum("partners").alias("partners")).join(groups, "instance")
+    return join_on(members, groups.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])

@@ -117,27 +117,47 @@ def _best(picks: DataFrame, places: int) -> DataFrame:
     return picks.select(*ACCOUNT, place, "peer", "shared_codes", "overlap").where(F.col("place") <= places).distinct()
 
 
-def _challengers(accounts: DataFrame, first_picks: DataFrame, places: int, block_size: int) -> DataFrame:
-    """Picks that include every peer beyond the seeds that clears an account's bar."""
-    bars = first_picks.where(F.col("place") == places).select(*ACCOUNT, F.col("overlap").alias("bar"), "peer")
-    stakes = spread(accounts, *ACCOUNT).select(
-        *ACCOUNT, "portfolio", (F.col("block") == 0).alias("seed"), F.posexplode("portfolio").alias("index", "held")
+def _stakes(accounts: DataFrame, block_size: int) -> DataFrame:
+    """Every stake, with the sum of its account's stakes ``before`` it, and its ``shelf`` and ``block``.
+
+    A portfolio is copied for each block that it meets. So in a market with fewer blocks than a
+    portfolio has bets, all bets share the market's blocks; otherwise each bet has its own.
+    """
+    markets = accounts.groupBy("market_type").agg((F.max("block") < F.avg(F.size("portfolio"))).alias("shared"))
+    earlier = Window.partitionBy(*ACCOUNT).orderBy("bet").rowsBetween(Window.unboundedPreceding, -1)
+    stakes = spread(join_on(accounts, markets, ["market_type"]), *ACCOUNT).select(
+        *ACCOUNT, "shared", F.col("block").alias("market_block"), F.inline("portfolio")
     )
-    before = F.aggregate(F.slice("portfolio.stake", 1, "index"), F.lit(0.0), lambda total, stake: total + stake)
-    stakes = stakes.select(*ACCOUNT, "portfolio", "seed", "held.*", before.alias("before"))
-    stakes = stage(_in_blocks(stakes, _BET, "stake", block_size), "stakes")
+    stakes = stakes.withColumn("before", F.zeroifnull(F.sum("stake").over(earlier)))
+    stakes = _in_blocks(stakes, _BET, "stake", block_size)
+    shelf = F.when(F.col("shared"), "").otherwise(F.col("bet")).alias("shelf")
+    block = F.when(F.col("shared"), F.col("market_block")).otherwise(F.col("block")).alias("block")
+    return stakes.select(*ACCOUNT, "bet", "stake", "before", (F.col("market_block") == 0).alias("seed"), shelf, block)
+
 
+def _challengers(accounts: DataFrame, first_picks: DataFrame, places: int, block_size: int) -> DataFrame:
+    """Picks that include every peer beyond the seeds that clears an account's bar.
+
+    The pruning works on single stakes. Portfolios are attached only to what survives it.
+    """
+    bars = first_picks.where(F.col("place") == places).select(*ACCOUNT, F.col("overlap").alias("bar"), "peer")
+    stakes = stage(_stakes(accounts, block_size), "stakes")
     peers = stakes.where(~F.col("seed")).withColumnRenamed("block", "peer_block")
     blocks = peers.groupBy(*_BET, "peer_block").agg(F.max("stake").alias("largest"), F.min("instance").alias("first"))
-    bound, bar = F.col("before") + F.least("stake", "largest"), F.col("bar")
-    seekers = (
-        stakes.join(bars, list(ACCOUNT), "left")
-        .fillna({"bar": 0.0})
-        .where(F.col("before") + F.col("stake") >= bar)
-        .join(blocks, _BET)
-        .where((bound > bar) | ((bound == bar) & (F.col("first") < F.col("peer"))))
-    )
-    return _search(seekers, peers, _BET, places)
+
+    bound, bar, salted = F.col("before") + F.least("stake", "largest"), F.col("bar"), [*_BET, "salt"]
+    hopeful = stakes.join(bars, list(ACCOUNT), "left").fillna({"bar": 0.0})
+    # Each holder of a popular bet is checked against all its blocks; the salt shares that among tasks.
+    hopeful = hopeful.where(F.col("before") + F.col("stake") >= bar).withColumn("salt", F.col("block") % _SALTS)
+    offered = blocks.join(hopeful.select(salted).distinct(), _BET)
+    opened = spread(hopeful, *salted).join(spread(offered, *salted), salted)
+    opened = opened.where((bound > bar) | ((bound == bar) & (F.col("first") < F.col("peer"))))
+    seekers = stage(opened.select(*ACCOUNT, "shelf", "block", "peer_block", "bar").distinct(), "seekers")
+
+    shelf = ["market_type", "shelf"]
+    wanted = peers.select(*ACCOUNT, "shelf", "peer_block").distinct().join(seekers, [*shelf, "peer_block"], "left_semi")
+    portfolios = accounts.select(*ACCOUNT, "portfolio")
+    return _search(*(side.join(portfolios, list(ACCOUNT)) for side in (seekers, wanted)), shelf, places)
 
 
 def closest_peers(reports: DataFrame, places: int = 3, block_size: int = 1024) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +16,7 @@ from pyspark.sql.types import StructType
 from deskwatch.messages import KEY, Message
 from deskwatch.sources.archive import record_schema
 from deskwatch.sources.topic import ENVELOPE_SCHEMA
+from deskwatch.streaming.sinks import LiveTable
 from tests import wire_format
 from tests.awkward import MIDNIGHT
 
@@ -57,3 +62,31 @@ def envelopes(spark: SparkSession, message: Message, rows: list[dict]) -> DataFr
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def replay_as_stream(loads: Iterable[DataFrame], inbox: str, start: Callable[[DataFrame], LiveTable]) -> DataFrame:
+    """Deliver the loads to ``inbox`` one by one, resuming a streaming job for each; returns its final table."""
+    for load in loads:
+        load.write.parquet(inbox, mode="append")
+        table = start(load.sparkSession.readStream.schema(load.schema).parquet(inbox))
+        table.query.awaitTermination()
+    return table.read()
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Totals, filled in when the block ends, of the Spark stages that ran within it."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(
+                rows_read=stage.inputRecords(),
+                rows_shuffled=stage.shuffleWriteRecords(),
+                bytes_shuffled=stage.shuffleWriteBytes(),
+            )

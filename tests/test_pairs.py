@@ -10,7 +10,7 @@ from deskwatch.messages import INSTRUMENT, TRADE
 from deskwatch.operators.components import connected_components
 from deskwatch.operators.crossing import crossing_groups
 from deskwatch.operators.overlap import closest_peers
-from tests.build import frame, records
+from tests.build import frame, records, work_done
 from tests.compare import assert_same_rows
 
 
@@ -73,3 +73,27 @@ def test_closest_peers_are_exact_with_popular_codes_and_ties(spark, small_slices
         for name, own in portfolios.items()
     ]
     assert_same_rows(closest_peers(records(spark, INSTRUMENT, reports), block_size=8), expected)
+
+
+def test_crowded_deals_shuffle_no_list_of_pairs(spark):
+    chance, terms = random.Random(3), {"code": "X", "price": 5, "volume": 1}
+    rows = [
+        {"at": deal, "instance": f"i{number}", "direction": chance.choice(["buy", "sell"])} | terms
+        for deal in range(12)
+        for number in chance.sample(range(2000), 1000)
+    ]
+    with work_done(spark) as work:
+        partners = sum(row.partners for row in crossing_groups(records(spark, TRADE, rows)).collect())
+    assert partners > 500_000 and 0 < work["rows_shuffled"] < 15 * len(rows)
+
+
+def test_twice_the_codes_per_account_shuffle_about_twice_the_bytes(spark):
+    def bytes_shuffled(codes):
+        chance = random.Random(4)
+        holdings = ([{"code": f"c{code}", "data": [chance.random()]} for code in range(codes)] for _ in range(300))
+        reports = [{"instance": f"i{n}", "columns": ["market_value"], "rows": own} for n, own in enumerate(holdings)]
+        with work_done(spark) as work:
+            assert closest_peers(records(spark, INSTRUMENT, reports), block_size=128).count() == 900
+        return work["bytes_shuffled"]
+
+    assert bytes_shuffled(100) < 2.3 * bytes_shuffled(50)
