@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskwatch.operators.joins import join_on
-from deskwatch.session import shuffle_tasks
+from deskwatch.session import cached, shuffle_tasks
 
 # Session setting: keys with fewer rows than this aren't worth cutting.
 SLICE_ROWS_SETTING = "spark.deskwatch.sliceRows"
@@ -59,9 +58,10 @@ class Running:
         return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
-def running_sum(value: Column) -> Running:
-    """The sum of ``value`` up to and including each row and its ties."""
-    return Running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
+def running_sum(value: Column, *, inclusive: bool = True) -> Running:
+    """The sum of ``value`` so far, with or without that of the row and its ties."""
+    frame_end = Window.currentRow if inclusive else -1
+    return Running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried), frame_end)
 
 
 def whole_sum(value: Column) -> Running:
@@ -142,17 +142,21 @@ class Timeline:
         )
 
     def _find_cuts(self, points: DataFrame) -> list[Row]:
-        """Evenly spaced rows of each large key, from a sample: a few per task, and never many."""
+        """Evenly spaced rows of each large key: a few per task, and never many.
+
+        The rows are sampled in one pass. That sample is thinned to a bounded size before it is sorted.
+        """
         slice_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         cut = F.xxhash64(*self.keys).alias("key_hash"), "_place", F.to_json(F.struct(*points.columns)).alias("point")
-        for thinning in count():
-            sample = points.sample(spacing / slice_rows / 16**thinning, seed=0).withColumn("_place", place)
-            cuts = sample.where(F.col("_place") % spacing == 0).select(*cut).take(_MOST_CUTS + 1)
-            if len(cuts) <= _MOST_CUTS:
-                stride = len(cuts) // (_SLICES_PER_TASK * shuffle_tasks(points.sparkSession)) + 1
-                return sorted(cuts)[stride - 1 :: stride]
+        with cached(points.sample(spacing / slice_rows, seed=0)) as sample:
+            if (size := sample.count()) < spacing:
+                return []
+            thinned = sample.sample(min(_MOST_CUTS * spacing / 2 / size, 1.0), seed=2**31).withColumn("_place", place)
+            cuts = thinned.where(F.col("_place") % spacing == 0).select(*cut).take(_MOST_CUTS)
+        stride = len(cuts) // (_SLICES_PER_TASK * shuffle_tasks(points.sparkSession)) + 1
+        return sorted(cuts)[stride - 1 :: stride]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice: the cuts at or before it, counted by binary search."""

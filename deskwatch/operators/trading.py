@@ -137,19 +137,21 @@ def fifo_profit(trades: DataFrame) -> DataFrame:
     bought, sold = F.when(is_buy, volume).otherwise(0.0), F.when(is_buy, 0.0).otherwise(volume)
     fills = Timeline(rows, book, EVENT_ORDER).scan(
         once(rows, *book, "second", "side", "price", "volume"),
-        bought=running_sum(bought),
-        sold=running_sum(sold),
+        bought_before=running_sum(bought, inclusive=False),
+        sold_before=running_sum(sold, inclusive=False),
         all_bought=whole_sum(bought),
         all_sold=whole_sum(sold),
     )
-    surplus = F.when(is_buy, F.col("bought") - F.col("all_sold")).otherwise(F.col("sold") - F.col("all_bought"))
-    still_open = F.greatest(F.least(surplus, volume), F.lit(0.0))
+    # A fill's own volume stays out of these sums: were it huge, it would swallow the others.
+    ahead = F.zeroifnull(F.when(is_buy, F.col("bought_before")).otherwise(F.col("sold_before")))
+    unmatched = F.when(is_buy, F.col("all_sold")).otherwise(F.col("all_bought")) - ahead
+    closed = F.least(volume, F.greatest(unmatched, F.lit(0.0)))
     unit_cost = F.when(is_buy, F.col("price")).otherwise(-F.col("price"))
     return fills.groupBy(*book).agg(
         F.least(F.sum(bought), F.sum(sold)).alias("matched_volume"),
-        F.sum((still_open - volume) * unit_cost).alias("realized_pnl"),
+        F.sum(-closed * unit_cost).alias("realized_pnl"),
         (F.sum(bought) - F.sum(sold)).alias("open_volume"),
-        F.sum(still_open * unit_cost).alias("open_cost"),
+        F.sum((volume - closed) * unit_cost).alias("open_cost"),
     )
 
 
