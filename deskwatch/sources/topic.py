@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from deskwatch.session import apply_defaults
 from deskwatch.sources.parquet import read_parquet, require_columns
 
 ENVELOPE_SCHEMA = (
@@ -21,6 +22,8 @@ ENVELOPE_SCHEMA = (
 )
 
 _KAFKA_COLUMNS = {"partition": "src_partition", "offset": "src_offset", "timestamp": "src_time"}
+_RECORDS_PER_BATCH = 100_000_000
+_RECORDS_PER_TASK = 500_000
 _PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -56,6 +59,7 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic, with an optional SASL/PLAIN login. Needs Spark's Kafka connector package.
 
+    A backlog comes in bounded batches, and a long stretch of one partition is shared among tasks.
     ``options`` go to the connector and win, for example ``maxOffsetsPerTrigger``.
     """
 
@@ -75,6 +79,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(_RECORDS_PER_BATCH),
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         if self.username is not None:
             login = f"username={_quoted(self.username)} password={_quoted(self.password)}"

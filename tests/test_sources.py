@@ -3,6 +3,8 @@
 import re
 from pathlib import Path
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +37,7 @@ def test_kafka_settings_come_from_the_caller():
             'org.apache.kafka.common.security.plain.PlainLoginModule required username="reader" password="pa\\"ss";'
         ),
         "maxOffsetsPerTrigger": "5",
+        "maxRecordsPerPartition": "500000",
     }
     assert 'pa"ss' not in repr(topic)
     assert "kafka.sasl.mechanism" not in KafkaTopic("broker.invalid:9092", "telemetry").reader_options()
@@ -42,6 +45,15 @@ def test_kafka_settings_come_from_the_caller():
         KafkaTopic("broker.invalid:9092", "telemetry", "reader")
 
 
+def test_kafka_is_read_at_a_bounded_pace_by_default(spark, monkeypatch):
+    # The address is made up for the test, and the connector is replaced so that nothing is contacted.
+    monkeypatch.setattr(type(spark), "readStream", reader := Mock())
+    configured = reader.format.return_value.options
+    configured.return_value.load.return_value = frame(spark, ENVELOPE_SCHEMA, [])
+    assert KafkaTopic("broker.invalid:9092", "telemetry").read(spark, streaming=True).columns == ENVELOPE_SCHEMA.names
+    assert int(configured.call_args.kwargs["maxOffsetsPerTrigger"]) > 0
+
+
 def test_kafka_rows_become_envelopes(spark):
     layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     rows = from_kafka(frame(spark, layout, [(b"k", b"v", "telemetry", 3, 2**40, 0)]))
