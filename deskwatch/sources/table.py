@@ -9,8 +9,10 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
@@ -19,25 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskwatch.operators.joins import is_among, join_on
+from deskwatch.operators.joins import join_on
 from deskwatch.session import apply_defaults, cached
 from deskwatch.sources.parquet import require_columns
+from deskwatch.sources.pruning import pruned
 from deskwatch.workspace import Files
 
 # Identifies a write so that repeating it does nothing: a micro-batch number or a load's name.
 Load = int | str | None
 
 _SEGMENT = "_segment"
+_SEGMENT_FOLDER = re.compile(rf"{_SEGMENT}=(?P<segment>(?P<version>\d+)-[0-9a-f]+)")
 _DELETED = "_deleted"
 _MERGE_FAN_IN = 8
 _SMALL_SEGMENT = 2**20
 _FULL_SEGMENT = 2**34
-_MOST_LISTED = 5000
 
 # How long a reader may go on using segments that have since been merged.
 GRACE_SECONDS = 6 * 3600
 
 
+class StorageConflict(ValueError):
+    """A folder already holds data that another kind of job maintains, which a write would damage."""
+
+
 @dataclass(frozen=True)
 class _Manifest:
     columns: dict
@@ -86,16 +93,6 @@ class _Manifest:
             newer += sizes[place]
         return names[first:]
 
-    def pruned(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Stored rows, less the folders and row groups that ``wanted`` doesn't name, if it names few."""
-        # As text, even a date just outside Python's calendar can be listed.
-        layout = {self.partition_by: "string", self.cluster_by: "long"}
-        columns = [F.col(name).cast(kind) for name, kind in layout.items() if name in wanted.columns]
-        if columns and len(named := wanted.select(columns).distinct().take(_MOST_LISTED + 1)) <= _MOST_LISTED:
-            for place, column in enumerate(columns):
-                rows = rows.where(is_among(column, {row[place] for row in named}))
-        return rows
-
     def newest(self, rows: DataFrame, segments: int) -> DataFrame:
         """Of stored rows from so many segments, each key's row or deletion in the newest one."""
         if segments < 2 or not self.keys:
@@ -131,28 +128,46 @@ class Table:
         """Open the table at ``path``, making it if need be.
 
         Rows go into a folder per value of ``partition_by``, and are kept together by the integer
-        column ``cluster_by``. Both are part of any key.
+        column ``cluster_by``. Both are part of any key. A table that is stored there in any other
+        way is refused, before anything is written.
         """
         table = cls(spark, path)
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        if table.exists():
-            require_columns(table._manifest().schema, schema, path)
-            return table
         keys = list(dict.fromkeys(filter(None, [*keys, partition_by, cluster_by]))) if keys else []
-        table._publish(_Manifest(schema.jsonValue(), keys, partition_by, cluster_by))
+        if table._files.exists(f"{path}/_spark_metadata"):
+            raise StorageConflict(f"{path} holds a table that a stream appends to")
+        if not table.exists():
+            table._publish(_Manifest(schema.jsonValue(), keys, partition_by, cluster_by))
+        found = table._manifest()
+        require_columns(found.schema, schema, path)
+        if (set(found.keys), found.partition_by, found.cluster_by) != (set(keys), partition_by, cluster_by):
+            raise StorageConflict(f"{path} holds a table with the keys {found.keys} and the layout {found.layout}")
         return table
 
     @classmethod
-    def save(cls, rows: DataFrame, path: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
+    def save(
+        cls,
+        rows: DataFrame,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
+    ) -> Table:
         """Make ``rows`` the whole contents of the table at ``path``."""
-        table = cls.create(rows.sparkSession, path, rows.schema, keys, partition_by)
+        table = cls.create(rows.sparkSession, path, rows.schema, keys, partition_by, cluster_by)
         table._commit(replace(table._manifest(), segments={}, loads=[]), rows)
         return table
 
     def exists(self) -> bool:
-        if self._known is None or self._files.is_file(self._manifest_file(self._known.version + 1)):
-            text = self._files.read_last(f"{self.path}/_manifests/*.json")
-            self._known = None if text is None else _Manifest(**json.loads(text))
+        def is_missing(version: int) -> bool:
+            return not self._files.is_file(self._manifest_file(version))
+
+        # Versions have no gaps, so the newest is found by doubling and halving, without a listing.
+        known, ahead = -1 if self._known is None else self._known.version, 1
+        while not is_missing(known + ahead):
+            ahead *= 2
+        if newer := bisect_left(range(known + 1, known + ahead), True, lo=ahead // 2, key=is_missing):
+            self._known = self._version(known + newer)
         return self._known is not None
 
     def has(self, load: Load) -> bool:
@@ -163,6 +178,18 @@ class Table:
         """The segments in use. Any other folder under ``data`` only serves earlier readers."""
         return [self._folder(name) for name in self._manifest().segments]
 
+    def leftovers(self, grace_seconds: float = GRACE_SECONDS) -> list[str]:
+        """The segment folders that no reader who began within the grace period, and no write, can need.
+
+        They are only listed: a job never removes what an earlier run has written.
+        """
+        versions, horizon = range(self._manifest().version + 1), time.time() - grace_seconds
+        older = bisect_left(versions, True, key=lambda at: self._files.modified(self._manifest_file(at)) > horizon)
+        then = self._version(max(older - 1, 0))
+        stored = (_SEGMENT_FOLDER.fullmatch(name) for name in self._files.names(f"{self.path}/data"))
+        written = (found["segment"] for found in stored if found and int(found["version"]) <= then.version)
+        return [self._folder(segment) for segment in written if segment not in then.segments]
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned DataFrame."""
         manifest = self._manifest()
@@ -185,7 +212,8 @@ class Table:
         rows = self._scan(manifest, list(manifest.segments))
         if not manifest.segments:
             return manifest.live(rows)
-        found = join_on(manifest.pruned(rows, wanted), wanted.distinct(), wanted.columns, "left_semi")
+        nearby = pruned(rows, wanted, manifest.partition_by, manifest.cluster_by)
+        found = join_on(nearby, wanted.distinct(), wanted.columns, "left_semi")
         return manifest.live(manifest.newest(found, len(manifest.segments)))
 
     def fetched(self, wanted: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -218,15 +246,16 @@ class Table:
             rows = changed.select(*manifest.keys, "_new.*").fillna({_DELETED: True})
         self.append(rows, load)
 
-    def accumulate(self, totals: DataFrame, load: Load) -> None:
-        """Upsert the keys of ``totals``, adding its other columns to the stored ones."""
+    def accumulate(self, totals: DataFrame, load: Load, greatest: Sequence[str] = ()) -> None:
+        """Upsert the keys of ``totals``, adding its other columns to the stored ones, or keeping the ``greatest``."""
         manifest = self._manifest()
         if not manifest.segments:
             self.upsert(totals, load)
         elif not manifest.has(load):
             with cached(totals):
                 both = self.lookup(totals.select(*manifest.keys)).unionByName(totals).groupBy(*manifest.keys)
-                self.upsert(both.agg(*(F.sum(name).alias(name) for name in manifest.values)), load)
+                combined = ((F.max if name in greatest else F.sum)(name).alias(name) for name in manifest.values)
+                self.upsert(both.agg(*combined), load)
 
     def compact(self) -> None:
         """Rewrite the table as one segment with one stored row per key."""
@@ -240,6 +269,9 @@ class Table:
     def _manifest_file(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:012d}.json"
 
+    def _version(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._files.read(self._manifest_file(version))))
+
     def _manifest(self) -> _Manifest:
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")

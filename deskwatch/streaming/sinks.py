@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskwatch.session import apply_defaults, cached
 from deskwatch.sources.parquet import follow_parquet
-from deskwatch.sources.table import Table
+from deskwatch.sources.table import StorageConflict, Table
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,12 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
 
 
 def append_stream(
-    rows: DataFrame, folder: str, *, partition_by: str | None = None, interval: str | None = None
+    rows: DataFrame, folder: str, *, partition_by: str | list[str] | None = None, interval: str | None = None
 ) -> LiveLog:
     """Append a stream to Parquet exactly once, through Spark's file sink."""
     spark = apply_defaults(rows.sparkSession)
+    if Table(spark, folder).exists():
+        raise StorageConflict(f"{folder} holds a table that a stream cannot append to")
     writer = rows.writeStream.format("parquet").option("path", folder)
     query = _start(writer.partitionBy(partition_by) if partition_by else writer, folder, interval)
     return LiveLog(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from deskwatch.session import apply_defaults, is_local
 
@@ -29,12 +30,17 @@ class Files:
     def size(self, folder: str) -> int:
         return self._system.getContentSummary(self._path(folder)).getLength()
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file, by name, that matches a glob; None if none does."""
-        matches = self._system.globStatus(self._path(pattern))
-        if not matches:
-            return None
-        stream = self._system.open(matches[len(matches) - 1].getPath())
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder; none if it doesn't exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def modified(self, path: str) -> float:
+        """When a file was last written, in epoch seconds."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime() / 1000
+
+    def read(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -78,7 +84,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return Files(spark, root).new_folder(root, name)
 
 
-def stage(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
+def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a work folder and read them back, for results that are used repeatedly.
 
     Unlike a checkpoint, the copy is columnar and has a known size for planning joins.
@@ -86,4 +92,18 @@ def stage(rows: DataFrame, name: str, read_as: StructType | None = None) -> Data
     spark = rows.sparkSession
     path = f"{work_folder(spark, name)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """``rows`` written to a new folder under ``parent`` for the length of a block.
+
+    It suits the steps of a micro-batch, whose plans would otherwise nest ever deeper.
+    """
+    spark, folder = rows.sparkSession, f"{parent}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Files(spark, folder).remove(folder)

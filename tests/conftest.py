@@ -73,10 +73,10 @@ def crash():
     """A function that makes a table's next write fail, "before" or "after" it takes effect."""
     publish, planned = Files.publish, {}
 
-    def unreliable(files: Files, path: str, text: str) -> None:
+    def unreliable(files: Files, path: str, content: str | bytes) -> None:
         moment = planned.pop(Path(path).parents[1], None)
         if moment != "before":
-            publish(files, path, text)
+            publish(files, path, content)
         if moment:
             raise OSError(f"simulated crash {moment} publishing {path}")
 

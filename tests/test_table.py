@@ -1,12 +1,13 @@
 """Stored tables: upserts, deletes, repeated and failed writes, merging and pruning."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 
 from deskwatch.sources.parquet import SchemaError
-from deskwatch.sources.table import Table
+from deskwatch.sources.table import StorageConflict, Table
 from tests.build import frame, physical_plan
 from tests.compare import assert_same_rows
 
@@ -113,6 +114,39 @@ def test_a_lookup_hands_the_clusters_it_names_to_the_scan(spark, rows, tmp_path,
     assert_same_rows(found, [("a", 2, 2.0), ("a", None, 3.0)])
 
 
+@pytest.mark.parametrize("days", [1, 6000], ids=["many_clusters", "many_partitions"])
+def test_a_lookup_of_very_many_values_keeps_both_filters(spark, tmp_path, settings, days):
+    settings({"spark.sql.maxMetadataStringLength": "100000"})
+    stored = [(day, hour, 1.0) for day in (-1, 0, 7000) for hour in (-5, 0, 10**12, 10**15)]
+    table = Table.save(frame(spark, "day long, hour long, amount double", stored), str(tmp_path), ["day"], "day", "hour")
+    # The other partitions are deliberately corrupted for the test, so that reading them would fail.
+    for file in [*tmp_path.rglob("day=-1/*.parquet"), *tmp_path.rglob("day=7000/*.parquet")]:
+        file.write_text("unreadable")
+    found = table.lookup(spark.range(6001).selectExpr(f"id % {days} AS day", "IF(id < 6000, id, 1000000000000000) AS hour"))
+    assert "LessThanOrEqual(hour,5999)" in physical_plan(found)
+    assert_same_rows(found, [(0, 0, 1.0), (0, 10**15, 1.0)])
+
+
+def test_leftovers_are_the_segments_out_of_use_for_the_whole_grace_period(spark, table, rows):
+    table.upsert(rows(("a", 1, 1.0)))
+    (first,) = table.folders()
+    table.compact()
+    (second,) = table.folders()
+    for manifest in Path(table.path, "_manifests").iterdir():
+        os.utime(manifest, (1, 1))
+    table.compact()
+    for name in ("_segment=000000000004-abcdef12", "notes"):
+        Path(table.path, "data", name).mkdir()
+    assert Table(spark, table.path).leftovers() == [first]
+    assert table.leftovers(grace_seconds=-60) == [first, second]
+
+
+def test_a_table_cannot_be_opened_with_other_keys_or_another_layout(spark, table):
+    for keys, partition_by in [(["name"], None), ([], "day"), (["amount"], "day")]:
+        with pytest.raises(StorageConflict):
+            Table.create(spark, table.path, SCHEMA, keys, partition_by)
+
+
 def test_rows_of_another_type_are_rejected(spark, table):
     with pytest.raises(SchemaError):
         table.upsert(frame(spark, "name string, day bigint, amount string", []))
