@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +12,18 @@ from deskwatch.functions.amounts import is_finite, is_positive
 from deskwatch.messages import ACCOUNT
 from deskwatch.operators.events import EVENT_ORDER, as_time, timed
 from deskwatch.operators.flat import EVENT_DATE
-from deskwatch.operators.sequences import numbered_episodes, runs
-from deskwatch.operators.timeline import Timeline
+from deskwatch.operators.joins import join_on
+from deskwatch.operators.sequences import runs
+from deskwatch.operators.timeline import Timeline, preceding, running_max, running_sum
 from deskwatch.sources.table import Table
-from deskwatch.streaming.hours import HOUR_COLUMNS, with_hour
+from deskwatch.streaming.hours import HOUR_COLUMNS, HourIndex, with_hour
 from deskwatch.streaming.sinks import LiveTable, apply_batches
+from deskwatch.workspace import scratch
 
 _ACCOUNT = "instance string, market_type string"
-_RUNS = f"{_ACCOUNT}, hour bigint, second bigint, src_partition int, src_offset bigint, usage double"
+# A run of readings, and the state after it: the account's latest alert, its time and its peak so far.
+_RUN = f"{_ACCOUNT}, event_date date, hour bigint, second bigint, src_partition int, src_offset bigint, usage double"
+_STATE = "alert bigint, raised bigint, peak double"
 _ALERTS = f"{_ACCOUNT}, alert bigint, raised timestamp, cleared timestamp, peak_usage double"
 
 _ACCOUNT_HOUR = (*ACCOUNT, "hour")
@@ -25,13 +32,38 @@ _ACCOUNT_HOUR = (*ACCOUNT, "hour")
 def _hourly_runs(readings: DataFrame, high: Column) -> DataFrame:
     """Each run of high or low readings in an hour as one reading: its first, with its peak usage."""
     found = runs(readings.distinct(), Timeline(readings, _ACCOUNT_HOUR, EVENT_ORDER), high, usage=F.max("usage"))
-    return found.select(*_ACCOUNT_HOUR, "begin.*", "usage")
+    return with_hour(found.select(*ACCOUNT, "begin.*", "usage"))
+
 
+def _from_last_settled(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each account's stored runs from its earliest touched hour on, and the one before, which is ``settled``."""
+    earliest = touched.groupBy(*ACCOUNT).agg(F.min("hour").alias("earliest"))
+    stored = join_on(stored, earliest, ACCOUNT).selectExpr(*stored.columns, "hour < earliest AS settled")
+    last = F.max_by(F.struct(stored.columns), F.struct(*EVENT_ORDER)).alias("run")
+    return stored.where("settled").groupBy(*ACCOUNT).agg(last).select("run.*").union(stored.where("NOT settled"))
 
-def _alerts(readings: DataFrame, high: Column) -> DataFrame:
-    found = numbered_episodes(readings, Timeline(readings, ACCOUNT, EVENT_ORDER), high, peak_usage=F.max("usage"))
-    times = as_time("begin.second", "raised"), as_time("end.second", "cleared")
-    return found.select(*ACCOUNT, F.col("number").alias("alert"), *times, "peak_usage")
+
+def _with_states(series: DataFrame, timeline: Timeline, high: Column) -> DataFrame:
+    """Work out the state after every run. An account's first run may bring its state along."""
+    after = timeline.scan(series, was_high=preceding(high))
+    raises = high & ~F.coalesce("was_high", F.lit(False))
+    numbered = timeline.scan(
+        after,
+        number=running_sum(F.coalesce("alert", raises.cast("long"))),
+        since=running_max(F.coalesce("raised", F.when(raises, F.col("second")))),
+    )
+    peaked = timeline.scan(numbered, best=running_max(F.struct("number", F.coalesce("peak", "usage").alias("usage"))))
+    state = {"alert": F.col("number"), "raised": F.col("since"), "peak": F.col("best.usage")}
+    return peaked.withColumns(state).select(series.columns)
+
+
+def _alerts(stated: DataFrame, high: Column) -> DataFrame:
+    """The alerts that are open during any of these runs."""
+    found = stated.groupBy(*ACCOUNT, "alert", "raised").agg(
+        F.min(F.when(~high, F.col("second"))).alias("cleared"), F.max(F.when(high, F.col("peak"))).alias("peak_usage")
+    )
+    times = as_time("raised", "raised"), as_time("cleared", "cleared")
+    return found.dropna(subset="peak_usage").select(*ACCOUNT, "alert", *times, "peak_usage")
 
 
 def keep_margin_alerts(
@@ -40,8 +72,9 @@ def keep_margin_alerts(
     """One row per alert: from usage (margin over value) of ``raise_at`` to one under ``clear_below``.
 
     Readings between the thresholds change nothing and aren't kept. The others are condensed, per
-    account and hour, to runs of high or low readings. A batch redoes the hours it touches, and
-    then renumbers the alerts of its accounts from their runs, about one row per hour.
+    account and hour, to runs of high or low readings, each stored with the alert state after it. A
+    batch redoes the hours it touches, and renumbers from the last run before them on, so its cost
+    depends on how late its readings are, and not on the length of the history.
     """
     if clear_below > raise_at:
         raise ValueError("clear_below must not exceed raise_at")
@@ -53,16 +86,26 @@ def keep_margin_alerts(
         .where(high | (F.col("usage") < clear_below))
     )
     readings = Table.create(spark, f"{folder}/readings", rows.schema, partition_by=EVENT_DATE, cluster_by="hour")
-    hourly_runs = Table.create(spark, f"{folder}/runs", _RUNS, [*_ACCOUNT_HOUR, *EVENT_ORDER])
+    hourly_runs = Table.create(spark, f"{folder}/runs", f"{_RUN}, {_STATE}", [*ACCOUNT, *EVENT_ORDER], *HOUR_COLUMNS)
     alerts = Table.create(spark, f"{folder}/view", _ALERTS, [*ACCOUNT, "alert"])
+    index = HourIndex(rows, ACCOUNT, f"{folder}/index")
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        hours, accounts = fresh.select(*ACCOUNT, *HOUR_COLUMNS), fresh.select(*ACCOUNT)
-        with readings.fetched(hours) as stored:
-            condensed = _hourly_runs(fresh.unionByName(stored), high)
-            hourly_runs.upsert(condensed, batch_id, replacing=hourly_runs.lookup(hours.drop(EVENT_DATE)))
-        with hourly_runs.fetched(accounts) as history:
-            alerts.upsert(_alerts(history, high), batch_id, replacing=alerts.lookup(accounts))
+        touched = fresh.select(*ACCOUNT, *HOUR_COLUMNS)
+        with ExitStack() as held:
+
+            def kept(step: DataFrame) -> DataFrame:
+                return held.enter_context(scratch(step, folder))
+
+            nearby = held.enter_context(index.around(fresh, before=1, after=math.inf))
+            old = kept(_from_last_settled(hourly_runs.lookup(nearby), touched))
+            redone = _hourly_runs(fresh.unionByName(held.enter_context(readings.fetched(touched))), high)
+            untouched = join_on(old.where("NOT settled"), touched, touched.columns, "left_anti").select(redone.columns)
+            series = kept(old.where("settled").unionByName(redone.union(untouched), allowMissingColumns=True))
+            stated = kept(_with_states(series, Timeline(series, ACCOUNT, EVENT_ORDER), high))
+            alerts.upsert(_alerts(stated, high), batch_id, replacing=_alerts(old, high))
+            hourly_runs.upsert(stated, batch_id, replacing=old)
         readings.append(fresh, batch_id)
+        index.add(fresh, batch_id)
 
     return LiveTable(apply_batches(rows, folder, apply, interval=interval), alerts.read)

@@ -6,16 +6,23 @@ and clustered by ``hour`` let a batch fetch just that neighbourhood, however lon
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskwatch.functions.epochs import HOUR, date_of_second, window_start
+from deskwatch.functions.epochs import DAY, HOUR, date_of_second, window_start
 from deskwatch.operators.flat import EVENT_DATE
+from deskwatch.sources.table import Table
+from deskwatch.workspace import scratch
 
 HOUR_COLUMNS = (EVENT_DATE, "hour")
 
+# The spans in which rows are counted, from coarse to fine.
+_WIDTHS = (32 * DAY, DAY, HOUR)
+_TOP_SHELF = "all"
+
 
 def with_second(rows: DataFrame) -> DataFrame:
     """Add ``second`` to rows that hold their event time as the timestamp ``time``."""
@@ -31,3 +38,63 @@ def hours_between(rows: DataFrame, keys: Sequence[str], first: Column, last: Col
     """The distinct keys and hours that the rows' ranges of seconds touch."""
     hours = F.sequence(window_start(first, HOUR), window_start(last, HOUR), F.lit(HOUR))
     return with_hour(rows.select(*keys, F.explode(hours).alias("hour")).distinct(), "hour")
+
+
+def _shelf(start: Column, width: int) -> Column:
+    return F.concat(F.lit(f"{width}s_from_"), start.cast("string"))
+
+
+class HourIndex:
+    """Stored row counts per key and hour, day and month, to find the hours that hold a batch's neighbours.
+
+    Neighbours may lie any distance away. Each span's counts are shelved under the next wider span,
+    so a search descends from the months and opens only the few shelves on its way.
+    """
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], folder: str):
+        self._keys = list(keys)
+        schema = self._counts(like).schema
+        self._table = Table.create(like.sparkSession, folder, schema, [*keys, "width", "start"], partition_by="shelf")
+
+    def add(self, fresh: DataFrame, batch_id: int) -> None:
+        """Count a batch of rows that have the keys and ``hour``."""
+        self._table.accumulate(self._counts(fresh), batch_id)
+
+    @contextmanager
+    def around(self, fresh: DataFrame, before: float, after: float) -> Iterator[DataFrame]:
+        """For a block: the keys and hours of ``fresh``, and those of so many stored rows before and after each."""
+        if not self._table.folders():
+            yield fresh.select(*self._keys, *HOUR_COLUMNS)
+            return
+        counts, shelves = self._counts(fresh), fresh.select(*self._keys, F.lit(_TOP_SHELF).alias("shelf"))
+        with ExitStack() as held:
+            for width in _WIDTHS:
+                touched, stored = counts.where(F.col("width") == width), self._table.lookup(shelves)
+                reached = self._within_reach(touched, stored, before, after)
+                opened = held.enter_context(scratch(reached, self._table.path))
+                shelves = opened.select(*self._keys, _shelf(F.col("start"), width).alias("shelf"))
+            yield with_hour(opened, "start").drop("start")
+
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        starts = [window_start(F.col("hour"), width) for width in _WIDTHS]
+        shelves = [F.lit(_TOP_SHELF), *map(_shelf, starts, _WIDTHS)]
+        spans = (
+            F.struct(F.lit(width).alias("width"), shelf.alias("shelf"), start.alias("start"))
+            for width, shelf, start in zip(_WIDTHS, shelves, starts)
+        )
+        placed = rows.select(*self._keys, F.inline(F.array(*spans)))
+        return placed.groupBy(placed.columns).count()
+
+    def _within_reach(self, touched: DataFrame, stored: DataFrame, before: float, after: float) -> DataFrame:
+        spans = (
+            touched.withColumns({"count": F.lit(0), "touched": F.lit(True)})
+            .unionByName(stored.withColumn("touched", F.lit(False)))
+            .groupBy(*self._keys, "start")
+            .agg(F.sum("count").alias("count"), F.max("touched").alias("touched"))
+        )
+        for name, direction, reach in [("after_touched", F.asc, after), ("before_touched", F.desc, before)]:
+            along = Window.partitionBy(*self._keys).orderBy(direction("start"))
+            passed_at_touch = F.max(F.when(F.col("touched"), F.col("passed"))).over(along)
+            spans = spans.withColumn("passed", F.sum("count").over(along))
+            spans = spans.withColumn(name, F.col("passed") - F.col("count") - passed_at_touch < reach)
+        return spans.where("touched OR after_touched OR before_touched").select(*self._keys, "start")

@@ -9,55 +9,31 @@ from deskwatch.messages import POSITION
 from deskwatch.operators.events import EVENT_ORDER
 from deskwatch.operators.moving_average import AVERAGE, PRECEDING_ROWS, frame_mean
 from deskwatch.operators.timeline import Timeline
-from deskwatch.session import cached
 from deskwatch.sources.table import Table
-from deskwatch.streaming.hours import HOUR_COLUMNS, with_hour, with_second
+from deskwatch.streaming.hours import HOUR_COLUMNS, HourIndex, with_hour, with_second
 from deskwatch.streaming.sinks import LiveTable, apply_batches
 
 INPUTS = ("instance", "event_time", "market_value")
 
-_INSTANCE_HOUR = ("instance", *HOUR_COLUMNS)
-
-
-def _hourly_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_INSTANCE_HOUR).count()
-
-
-def _hours_within_reach(fresh: DataFrame, counts: DataFrame, reach: int) -> DataFrame:
-    """The hours of ``fresh``, and those that hold the ``reach`` stored rows on either side."""
-    hours = (
-        fresh.select(*_INSTANCE_HOUR, F.lit(0).alias("count"), F.lit(True).alias("touched"))
-        .unionByName(counts.withColumn("touched", F.lit(False)))
-        .groupBy(*_INSTANCE_HOUR)
-        .agg(F.sum("count").alias("count"), F.max("touched").alias("touched"))
-    )
-    for name, direction in {"after_touched": F.asc, "before_touched": F.desc}.items():
-        along = Window.partitionBy("instance").orderBy(direction("hour"))
-        passed_at_touch = F.max(F.when(F.col("touched"), F.col("passed"))).over(along)
-        hours = hours.withColumn("passed", F.sum("count").over(along))
-        hours = hours.withColumn(name, F.col("passed") - F.col("count") - passed_at_touch < reach)
-    return hours.where(F.col("touched") | F.col("after_touched") | F.col("before_touched")).select(*_INSTANCE_HOUR)
-
 
 def keep_moving_average(
     snapshots: DataFrame, folder: str, *, preceding: int = PRECEDING_ROWS, interval: str | None = None
 ) -> LiveTable:
     """One row per flat snapshot, with the mean market value of it and the ``preceding`` ones.
 
-    A new snapshot needs that many stored rows before it and changes as many after it. A side table
-    of row counts per instance and hour tells which stored hours hold them; only those are read,
-    and only rows with a new snapshot in their frame are written.
+    A new snapshot needs that many stored rows before it and changes as many after it. An index of row
+    counts tells which stored hours hold them; only those are read, however long the history, and
+    only rows with a new snapshot in their frame are written.
     """
     spark = snapshots.sparkSession
     timed = snapshots.select(*POSITION, F.col("event_time").alias("time"), "instance", "market_value")
     rows = with_hour(with_second(timed.dropna(subset="time")))
     schema = rows.withColumn(AVERAGE, F.col("market_value")).drop("second").schema
     averages = Table.create(spark, f"{folder}/view", schema, ["instance", *POSITION], *HOUR_COLUMNS)
-    counts = Table.create(spark, f"{folder}/hourly_counts", _hourly_counts(rows).schema, _INSTANCE_HOUR)
+    index = HourIndex(rows, ["instance"], f"{folder}/index")
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        nearby = _hours_within_reach(fresh, counts.lookup(fresh.select("instance")), preceding)
-        with cached(nearby), averages.fetched(nearby) as stored:
+        with index.around(fresh, preceding, preceding) as nearby, averages.fetched(nearby) as stored:
             earlier = with_second(stored).drop(AVERAGE).withColumn("fresh", F.lit(False))
             both = fresh.withColumn("fresh", F.lit(True)).unionByName(earlier)
             revised = Timeline(both, ["instance"], EVENT_ORDER).slide(
@@ -67,6 +43,6 @@ def keep_moving_average(
                 **{AVERAGE: lambda window: frame_mean(window, preceding)},
             )
             averages.upsert(revised.where("affected"), batch_id)
-        counts.accumulate(_hourly_counts(fresh), batch_id)
+        index.add(fresh, batch_id)
 
     return LiveTable(apply_batches(rows, folder, apply, interval=interval), lambda: averages.read().drop(*HOUR_COLUMNS))
