@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from deskwatch import sql
@@ -13,9 +15,15 @@ from deskwatch.jobs.backfill import rebuild_views, write_statements
 from deskwatch.plans.catalog import PLANS
 from deskwatch.session import build_session
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.table import Table
+from deskwatch.sources.retained import RetainedTopic
+from deskwatch.sources.table import GRACE_SECONDS, Table
 from deskwatch.sources.topic import FileTopic, KafkaTopic, Topic
-from deskwatch.streaming.monitor import start_monitor
+from deskwatch.streaming.monitor import RAW, export_view, start_monitor
+
+
+def duration(text: str) -> timedelta:
+    """A length of time such as '90 minutes' or '2 days'."""
+    return pd.Timedelta(text).to_pytimedelta()
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -35,7 +43,19 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Keep the raw, decoded and flat tables and all views up to date from the topic."""
-    start_monitor(build_session(), _topic(args), args.output, lateness=args.lateness, interval=args.interval).wait()
+    options = {"history": args.history, "lateness": args.lateness, "interval": args.interval}
+    start_monitor(build_session(), _topic(args), args.output, **options).wait()
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Merge replayed records into the monitor's raw table, also while it runs."""
+    spark = build_session()
+    RetainedTopic(spark, f"{args.output}/{RAW}").merge_replays(FileTopic(args.replays).read(spark))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write a stored view to a new folder, in order of time and instance."""
+    export_view(build_session(), args.output, args.view, args.to)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -53,6 +73,12 @@ def _compact(args: argparse.Namespace) -> None:
     Table(build_session(), args.table).compact()
 
 
+def _leftovers(args: argparse.Namespace) -> None:
+    """List the folders of a stored table that are no longer needed, and may be removed."""
+    for folder in Table(build_session(), args.table).leftovers(args.grace.total_seconds()):
+        print(folder)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the output of the monitor or of a backfill."""
     spark = build_session()
@@ -95,10 +121,18 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--security-protocol", default=KafkaTopic.security_protocol)
     monitor.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     monitor.add_argument("--interval", help="keep running at this pace, e.g. '10 seconds'; else catch up and end")
-    monitor.add_argument("--lateness", help="drop records older than this, e.g. '2 days', to bound state")
+    monitor.add_argument("--history", metavar="DATA", help="folder of decoded history that the views start from")
+    monitor.add_argument("--lateness", type=duration, help="divert records that arrive later than this, e.g. '2 days'")
+    command(_repair, output).add_argument("replays", help="Parquet envelopes that were read again")
+    export = command(_export, output)
+    export.add_argument("view")
+    export.add_argument("--to", required=True, metavar="FOLDER")
     command(_backfill, data, output)
     command(_statements, data, output).add_argument("--day", type=int, action="append", help="redo this ds only")
     command(_compact).add_argument("table", help="the table's folder")
+    leftovers = command(_leftovers)
+    leftovers.add_argument("table", help="the table's folder")
+    leftovers.add_argument("--grace", type=duration, default=timedelta(seconds=GRACE_SECONDS), help="the longest read")
     command(_sql, output, delivery).add_argument("statement")
     command(_run, data, delivery).add_argument("plan", choices=PLANS, metavar="plan")
     command(_plans)

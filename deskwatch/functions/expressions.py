@@ -15,15 +15,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def first_in_batch(value: Column | str) -> Column:
-    """Whether no earlier row of the same Arrow batch has this non-null value.
+def first_in_batch(key: Column | str, value: Column | str) -> Column:
+    """Whether no earlier row of the same Arrow batch has this key and value.
 
     It stands in for the map-side step that a stream's ``dropDuplicates`` lacks.
     """
 
-    def mark_firsts(values: pa.Array) -> pa.Array:
+    def mark_firsts(keys: pa.Array, values: pa.Array) -> pa.Array:
+        high, low = (column.dictionary_encode(null_encoding="encode").indices.to_numpy() for column in (keys, values))
         first = np.zeros(len(values), bool)
-        first[np.unique(values.dictionary_encode().indices, return_index=True)[1]] = True
+        first[np.unique(high.astype(np.int64) << 32 | low, return_index=True)[1]] = True
         return pa.array(first)
 
-    return F.arrow_udf(mark_firsts, "boolean").asNondeterministic()(value)
+    return F.arrow_udf(mark_firsts, "boolean").asNondeterministic()(key, value)

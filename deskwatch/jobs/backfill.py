@@ -13,27 +13,25 @@ from deskwatch.functions.row_json import row_from_json
 from deskwatch.messages import POSITION
 from deskwatch.operators import moving_average
 from deskwatch.operators.events import ACCOUNT_DAY
-from deskwatch.operators.flat import (
-    EVENT_DATE,
-    POSITIONS,
-    SNAPSHOTS,
-    TRADES,
-    matrix_rows,
-    position_columns,
-    with_event_date,
-)
+from deskwatch.operators.flat import EVENT_DATE, FLAT_TABLES, SNAPSHOTS, matrix_rows, position_columns, with_event_date
 from deskwatch.operators.joins import is_among
 from deskwatch.operators.statements import account_statements
 from deskwatch.operators.views import VIEWS
 from deskwatch.session import cached, side_by_side
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.table import Table
+from deskwatch.sources.table import StorageConflict, Table
+from deskwatch.workspace import Files
 
 
 def rebuild_views(spark: SparkSession, source: str, output: str) -> dict[str, Table]:
-    """Write the flat tables and all metric views under ``output``, from the history in ``source``."""
-    history = Archive(spark, source)
-    records = {SNAPSHOTS: history.snapshots(), TRADES: history.trades(), POSITIONS: history.reports()}
+    """Write the flat tables and all metric views under ``output``, from the history in ``source``.
+
+    A folder in which a stream keeps tables is refused before anything is written.
+    """
+    records = {flat: Archive(spark, source).records(flat.message) for flat in FLAT_TABLES}
+    files = Files(spark, output)
+    if any(files.exists(f"{output}/{name}/_checkpoint") for name in files.names(output)):
+        raise StorageConflict(f"{output} belongs to a monitor, which takes its history when it first starts")
 
     def save_all(contents: dict[str, DataFrame], timestamp: str) -> dict[str, Table]:
         saves = (
@@ -44,7 +42,8 @@ def rebuild_views(spark: SparkSession, source: str, output: str) -> dict[str, Ta
 
     tables = save_all({flat.name: flat.flatten(rows) for flat, rows in records.items()}, "event_time")
     flat_rows = {name: table.read() for name, table in tables.items()}
-    views = {moving_average.VIEW_NAME: moving_average.moving_average(records[SNAPSHOTS])}
+    snapshots = flat_rows[SNAPSHOTS.name].withColumn("event_time", F.unix_millis("event_time"))
+    views = {moving_average.VIEW_NAME: moving_average.moving_average(snapshots)}
     views |= {view.name: view.over(flat_rows[view.table.name]) for view in VIEWS}
     return tables | save_all(views, "time")
 

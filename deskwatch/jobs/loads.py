@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.streaming.sinks import LiveTable
-
 _CUT_ACCURACY = 100
 
 
@@ -24,15 +20,3 @@ def split_into_loads(rows: DataFrame, arrival: Column, count: int) -> dict[str,
         load = rows if low is None else rows.where(arrival > low)
         loads[f"{place}:{low}..{high}"] = load if high is None else load.where(arrival <= high)
     return loads
-
-
-def replay_as_stream(loads: Iterable[DataFrame], inbox: str, start: Callable[[DataFrame], LiveTable]) -> DataFrame:
-    """Deliver the loads to the new folder ``inbox`` one by one, resuming a streaming job for each.
-
-    This shows how the job would have behaved as the records arrived. Returns its final table.
-    """
-    for place, load in enumerate(loads):
-        load.write.parquet(inbox, mode="append" if place else "error")
-        table = start(load.sparkSession.readStream.schema(load.schema).parquet(inbox))
-        table.query.awaitTermination()
-    return table.read()

@@ -1,4 +1,4 @@
-"""Repairs from replays: stretches of the topic that were read again and overrule what is stored."""
+"""Views revised by replays: stretches of the topic that were read again and overrule what is stored."""
 
 from __future__ import annotations
 
@@ -11,31 +11,11 @@ from deskwatch.operators.flat import EVENT_DATE, TRADES, with_event_date
 from deskwatch.operators.joins import join_on
 from deskwatch.operators.views import TRADED_VALUE_15M
 from deskwatch.sources.table import Table
-from deskwatch.sources.topic import as_envelopes
 from deskwatch.workspace import stage
 
 _WINDOW = ("time", "instance", EVENT_DATE)
 
 
-def store_raw(envelopes: DataFrame, path: str) -> Table:
-    """Store the topic as a repairable table. ``action`` notes what replays did to each record."""
-    return Table.save(as_envelopes(envelopes).withColumn("action", F.lit("kept")), path, POSITION)
-
-
-def merge_replays(raw: Table, replays: DataFrame) -> None:
-    """Upsert replays by source position, noting each as 'inserted', 'updated' or 'unchanged'.
-
-    Only replayed positions are written, and merging the same replays again writes nothing.
-    """
-    record = F.struct("key", "value", "src_time")
-    replayed = as_envelopes(replays).distinct()
-    stored = raw.lookup(replays.select(*POSITION)).select(*POSITION, record.alias("stored"), "action")
-    same = record.eqNullSafe(F.col("stored"))
-    action = F.when(F.col("stored").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    compared = replayed.join(stored, list(POSITION), "left")
-    raw.upsert(compared.where(~same | (F.col("action") == "kept")).withColumn("action", action))
-
-
 def _contributions(envelopes: DataFrame) -> DataFrame:
     """What each trade adds to the view: its window and value."""
     trades = TRADES.from_topic(envelopes, TRADED_VALUE_15M.inputs)
@@ -51,7 +31,8 @@ class RevisableTradedValue:
     """Traded value per quarter hour and instance, stored so that replays can revise it.
 
     Each trade's contribution is kept beside the view. A window that a replay changes is summed
-    again from those, since a NaN or an infinity cannot be subtracted from a stored sum.
+    again from those, since a NaN or an infinity cannot be subtracted from a stored sum. They are
+    divided by date and ordered by offset, so both a window and a replayed stretch are cheap to find.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,7 +41,7 @@ class RevisableTradedValue:
 
     def build(self, envelopes: DataFrame) -> None:
         """Store the view of a whole log, replacing any earlier one."""
-        Table.save(_contributions(envelopes), self._trades.path, [*_WINDOW, *POSITION], EVENT_DATE)
+        Table.save(_contributions(envelopes), self._trades.path, [*_WINDOW, *POSITION], EVENT_DATE, "src_offset")
         Table.save(_windows(self._trades.read()), self.view.path, _WINDOW, EVENT_DATE)
 
     def revise(self, replays: DataFrame) -> None:

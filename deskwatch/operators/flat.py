@@ -19,6 +19,8 @@ TRADE_DETAILS = ("order_ref", "code", "direction", "value", "price", "volume")
 # The column by which stored tables are divided.
 EVENT_DATE = "event_date"
 
+# Records from the topic keep their arrival time, by which lateness is judged.
+_ARRIVAL = "src_time"
 _EPOCH_UNITS = {"ds": MILLIS, "event_time": MILLIS, "log_time": MICROS}
 
 
@@ -43,12 +45,12 @@ def with_event_date(rows: DataFrame, timestamp: str = "event_time") -> DataFrame
 
 def flatten_snapshots(records: DataFrame) -> DataFrame:
     """Header and main amounts of each snapshot."""
-    return with_timestamps(records).select(_present(records, [*POSITION, *HEADER, *SNAPSHOT_AMOUNTS]))
+    return with_timestamps(records).select(_present(records, [*POSITION, *HEADER, *SNAPSHOT_AMOUNTS, _ARRIVAL]))
 
 
 def flatten_trades(records: DataFrame, *, null_log_time: bool = False) -> DataFrame:
     """Header and details of each trade; ``null_log_time`` serves readers that expect none."""
-    flat = with_timestamps(records).select(_present(records, [*POSITION, *HEADER, *TRADE_DETAILS]))
+    flat = with_timestamps(records).select(_present(records, [*POSITION, *HEADER, *TRADE_DETAILS, _ARRIVAL]))
     return flat.withColumn("log_time", F.lit(None).cast("timestamp")) if null_log_time else flat
 
 
@@ -60,7 +62,8 @@ def matrix_rows(reports: DataFrame) -> DataFrame:
 def position_columns(rows: DataFrame, metrics: Sequence[str] = POSITION_METRICS) -> list[Column | str]:
     """What to select from :func:`matrix_rows` to get flat positions."""
     cells = (F.get("row.data", column_index(metric)).alias(metric) for metric in metrics)
-    return [*POSITION, "row_pos", *map(_converted, _present(rows, HEADER)), "row.code", *cells]
+    header = map(_converted, _present(rows, HEADER))
+    return [*POSITION, "row_pos", *header, "row.code", *cells, *_present(rows, [_ARRIVAL])]
 
 
 def pivot_positions(reports: DataFrame, metrics: Sequence[str] = POSITION_METRICS) -> DataFrame:

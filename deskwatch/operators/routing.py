@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.wire import decode, encode
+from deskwatch.functions.expressions import first_in_batch
+from deskwatch.functions.wire import decode, decoder, encode
 from deskwatch.messages import KEY, PAYLOADS, POSITION, Message
 
 
@@ -25,22 +26,26 @@ def decode_keys(envelopes: DataFrame) -> DataFrame:
 
 
 def tag_streams(envelopes: DataFrame) -> DataFrame:
-    """Add the key's ``stream``."""
-    return envelopes.withColumn("stream", decode("key", KEY, ["stream"])["stream"])
+    """Add the key's ``stream``. Later filters on the other columns still reach the scan."""
+    return envelopes.withColumn("stream", decoder(KEY, ["stream"])("key")["stream"])
 
 
-def route(envelopes: DataFrame, message: Message, fields: Sequence[str] | None = None) -> DataFrame:
+def route(
+    envelopes: DataFrame, message: Message, fields: Sequence[str] | None = None, *, thinned: bool = False
+) -> DataFrame:
     """Decode the envelopes of one stream: source position, ``src_time``, ``decoded`` and fields.
 
     A null or undecodable value keeps its row, with ``decoded`` false and null fields.
+    ``thinned`` drops those repeats of a key and value that can be seen without a shuffle.
     """
     candidates = envelopes.where(_may_hold(message)).select(
         *POSITION,
         "src_time",
         decode("key", KEY, ["stream"]).alias("key"),
         decode("value", message, fields).alias("record"),
+        (first_in_batch("key", "value") if thinned else F.lit(True)).alias("wanted"),
     )
-    return candidates.where(F.col("key.stream") == message.stream).select(
+    return candidates.where((F.col("key.stream") == message.stream) & F.col("wanted")).select(
         *POSITION, "src_time", F.col("record").isNotNull().alias("decoded"), "record.*"
     )
 
@@ -61,8 +66,9 @@ def route_all(envelopes: DataFrame, read: Callable[[Column, Message], Column] =
 
 
 def records_of(routed: DataFrame, message: Message) -> DataFrame:
-    """One stream's decoded records out of :func:`route_all`'s result."""
-    return routed.where(F.col("stream") == message.stream).select(*POSITION, f"{message.stream}.*")
+    """One stream's decoded records out of :func:`route_all`'s result, as :func:`route` gives them."""
+    own, decoded = routed.where(F.col("stream") == message.stream), F.col(message.stream).isNotNull()
+    return own.select(*POSITION, "src_time", decoded.alias("decoded"), f"{message.stream}.*")
 
 
 def with_headers(envelopes: DataFrame) -> DataFrame:
@@ -72,10 +78,18 @@ def with_headers(envelopes: DataFrame) -> DataFrame:
     return routed.withColumn("_header", header).select(*envelopes.columns, "stream", "_header.*")
 
 
-def preview(envelopes: DataFrame, message: Message, count: int = 10) -> DataFrame:
-    """The ``count`` records of one stream with the lowest offsets; only those are decoded."""
+def preview(envelopes: DataFrame, message: Message, count: int = 10, *, ordered: bool = False) -> DataFrame:
+    """Any ``count`` records of one stream. The scan stops once it has them, and only they are decoded.
+
+    With ``ordered`` they are those with the lowest offsets, which takes a scan of the whole topic.
+    """
     chosen = tag_streams(envelopes.where(_may_hold(message))).where(F.col("stream") == message.stream)
-    return route(chosen.orderBy("src_offset", "src_partition").limit(count), message)
+    if ordered:
+        return route(chosen.orderBy("src_offset", "src_partition").limit(count), message)
+    # Under further steps a limit would start a task for every split; take() tries a few at a time.
+    chosen = chosen.select("key", "value", *POSITION, F.unix_micros("src_time").alias("micros"))
+    taken = envelopes.sparkSession.createDataFrame(chosen.take(count), chosen.schema).coalesce(1)
+    return route(taken.withColumn("src_time", F.timestamp_micros("micros")), message)
 
 
 def to_envelopes(records: DataFrame, message: Message, sent_at: Column) -> DataFrame:

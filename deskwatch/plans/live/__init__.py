@@ -5,9 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskwatch.jobs.loads import replay_as_stream, split_into_loads
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.sources.archive import Archive
 from deskwatch.streaming.alerts import keep_margin_alerts
@@ -22,12 +20,9 @@ from deskwatch.workspace import work_folder
 _streams = partial(Archive, streaming=True)
 
 
-def stream_late_updates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """How far late snapshots moved each cash window, replaying the topic in order of arrival."""
-    folder = work_folder(spark, "cash-revisions")
-    loads = split_into_loads(Archive(spark, data_dir).envelopes(), F.unix_micros("src_time"), batches)
-    view = replay_as_stream(loads.values(), f"{folder}/inbox", partial(keep_cash_revisions, folder=f"{folder}/view"))
-    return view.drop("window_end", EVENT_DATE)
+def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late snapshots moved each cash window, applying the topic in order of arrival."""
+    return keep_cash_revisions(_streams(spark, data_dir).envelopes(), work_folder(spark, "cash-revisions")).final()
 
 
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

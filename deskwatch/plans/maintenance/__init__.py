@@ -13,6 +13,7 @@ from deskwatch.messages import POSITION
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.operators.views import VIEWS, long_form
 from deskwatch.sources.archive import Archive
+from deskwatch.sources.retained import RetainedTopic
 from deskwatch.workspace import work_folder
 
 
@@ -36,8 +37,8 @@ def daily_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_replay_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table repaired from the replays, with what happened to each record."""
     archive = Archive(spark, data_dir)
-    raw = repair.store_raw(archive.envelopes(), work_folder(spark, "raw"))
-    repair.merge_replays(raw, archive.replays())
+    raw = RetainedTopic.store(archive.envelopes(), f"{work_folder(spark, 'raw')}/topic")
+    raw.merge_replays(archive.replays())
     return raw.read().select(*POSITION, "src_time", *hex_columns("key", "value"), "action")
 
 

@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskwatch import sql
 from deskwatch.functions.wire import hex_columns
 from deskwatch.messages import INSTRUMENT, POSITION, SNAPSHOT, TRADE, Message
 from deskwatch.operators import views
 from deskwatch.operators.flat import EVENT_DATE, POSITIONS, SNAPSHOTS, TRADES, FlatTable
+from deskwatch.operators.moving_average import AVERAGE, VIEW_NAME
+from deskwatch.session import side_by_side
 from deskwatch.sources.archive import Archive
+from deskwatch.sources.sorted_export import read_numbered
 from deskwatch.streaming import moving_average, tables
-from deskwatch.streaming.monitor import start_monitor
+from deskwatch.streaming.monitor import export_view, start_monitor
 from deskwatch.streaming.views import keep_view
 from deskwatch.workspace import work_folder
 
+_MARGIN_5M = views.View(
+    "margin_5m",
+    SNAPSHOTS,
+    "5 minutes",
+    (
+        views.Metric("snapshots", F.count, "event_time"),
+        views.Metric("margin", F.avg, "margin"),
+        views.Metric("frozen_cash", F.avg, "frozen_cash"),
+    ),
+    detail="market_type",
+)
+_MARGIN_AND_TRADING = """
+SELECT m.time, m.instance, m.market_type, m.snapshots, m.margin, m.frozen_cash, t.value AS traded_value
+FROM margin_5m m LEFT JOIN traded_value_15m t
+ON t.instance = m.instance AND unix_seconds(t.time) = unix_seconds(m.time) - pmod(unix_seconds(m.time), 900)
+"""
+
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir, streaming=True).envelopes()
@@ -21,12 +45,12 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, data_dir: str, message: Message) -> DataFrame:
     table = tables.keep_decoded(_topic(spark, data_dir), message, work_folder(spark, message.stream))
-    return table.final().drop(EVENT_DATE)
+    return table.final().drop("src_time", EVENT_DATE)
 
 
 def _flat(spark: SparkSession, data_dir: str, flat: FlatTable) -> DataFrame:
     table = tables.keep_flat(flat.from_topic(_topic(spark, data_dir)), work_folder(spark, flat.name))
-    return table.final().drop(EVENT_DATE)
+    return table.final().drop("src_time", EVENT_DATE)
 
 
 def _view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
@@ -39,6 +63,40 @@ def run_trading_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_monitor(spark, Archive(spark, data_dir).topic, work_folder(spark, "monitor")).metrics()
 
 
+def cut_over_history_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Begin the monitor on the decoded history, and return windowed views that span it and the topic."""
+    topic = Archive(spark, data_dir).topic
+    return start_monitor(spark, topic, work_folder(spark, "monitor"), history=data_dir).metrics()
+
+
+def query_custom_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a margin view to a monitor that has already run, and join it with a built-in view in SQL."""
+    topic, output = Archive(spark, data_dir).topic, work_folder(spark, "monitor")
+    start_monitor(spark, topic, output)
+    start_monitor(spark, topic, output, views=[_MARGIN_5M])
+    sql.register_output(spark, output)
+    return spark.sql(_MARGIN_AND_TRADING)
+
+
+def export_stored_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the monitor's eight metric views in order, and return each row's metrics with its place."""
+    output, exports = work_folder(spark, "monitor"), work_folder(spark, "exports")
+    start_monitor(spark, Archive(spark, data_dir).topic, output)
+
+    def exported(name: str, label: str, metrics: list[str], detail: str | None = None) -> DataFrame:
+        export_view(spark, output, name, f"{exports}/{name}")
+        rows = read_numbered(spark, f"{exports}/{name}")
+        position = (F.col(part) if part in rows.columns else F.lit(None).alias(part) for part in POSITION)
+        place = F.lit(label).alias("view_name"), "seq", "time", "instance"
+        keys = [*place, (F.col(detail) if detail else F.lit("")).alias("detail"), *position]
+        return rows.unpivot(keys, metrics, "metric", "value")
+
+    actions = [partial(exported, VIEW_NAME, "moving_avg", ["market_value", AVERAGE])]
+    for view in views.VIEWS:
+        actions.append(partial(exported, view.name, view.name, [metric.name for metric in view.metrics], view.detail))
+    return reduce(DataFrame.union, side_by_side(spark, actions))
+
+
 def retain_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as retained in the raw table, with its bytes in hexadecimal."""
     raw = tables.retain_raw(_topic(spark, data_dir), work_folder(spark, "raw"))

@@ -26,12 +26,12 @@ def tag_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A look at ten decoded snapshots: those with the lowest offsets."""
+    """A look at any ten decoded snapshots."""
     return routing.preview(Archive(spark, data_dir).envelopes(), SNAPSHOT)
 
 
 def preview_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A look at ten decoded trades: those with the lowest offsets."""
+    """A look at any ten decoded trades."""
     return routing.preview(Archive(spark, data_dir).envelopes(), TRADE)
 
 

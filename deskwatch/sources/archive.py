@@ -47,6 +47,9 @@ class Archive:
     def reports(self) -> DataFrame:
         return self._read("instrument_records", record_schema(INSTRUMENT))
 
+    def records(self, message: Message) -> DataFrame:
+        return {SNAPSHOT: self.snapshots, TRADE: self.trades, INSTRUMENT: self.reports}[message]()
+
     def json_reports(self) -> DataFrame:
         return self._read("instrument_json", JSON_REPORT_SCHEMA)
 

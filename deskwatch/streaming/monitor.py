@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.operators import moving_average
-from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS
+from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS, FlatTable
+from deskwatch.operators.routing import records_of
 from deskwatch.operators.views import VIEWS, View, long_form
+from deskwatch.sources.archive import Archive
 from deskwatch.sources.parquet import read_if_any
-from deskwatch.sources.table import Table
+from deskwatch.sources.retained import RetainedTopic
+from deskwatch.sources.sorted_export import METRIC_ORDER, write_sorted
+from deskwatch.sources.table import StorageConflict, Table
 from deskwatch.sources.topic import Topic
+from deskwatch.streaming.hours import HOUR_COLUMNS
 from deskwatch.streaming.moving_average import keep_moving_average
 from deskwatch.streaming.sinks import LiveTable
-from deskwatch.streaming.tables import keep_decoded, keep_flat, retain_raw
-from deskwatch.streaming.views import keep_view
+from deskwatch.streaming.tables import keep_flat, keep_routed, retain_raw
+from deskwatch.streaming.views import DIVERTED, keep_view
 from deskwatch.workspace import Files
 
 RAW = "raw_topic"
-DECODED = {flat: f"decoded_{flat.message.name.lower()}s" for flat in FLAT_TABLES}
+DECODED = "decoded"
 
 _POLL_SECONDS = 1
 
@@ -51,24 +57,53 @@ class Monitor:
         return long_form({view: self.tables[view.name].read() for view in self.views})
 
 
+def _agreed_history(spark: SparkSession, output: str, history: str | None) -> str | None:
+    """The history that the monitor under ``output`` is built on, which its first start decides."""
+    files, note = Files(spark, output), f"{output}/_history"
+    if any(Table(spark, f"{output}/{flat.name}").exists() for flat in FLAT_TABLES):
+        raise StorageConflict(f"{output} holds a backfill; give the monitor a new folder, and the same history")
+    if history and not files.exists(note) and not files.exists(f"{output}/{RAW}"):
+        files.publish(note, history)
+    agreed = files.read(note) if files.exists(note) else None
+    if history not in (None, agreed):
+        raise StorageConflict(f"the monitor in {output} was begun with {agreed or 'no history'}")
+    return agreed
+
+
 def start_monitor(
     spark: SparkSession,
     topic: Topic,
     output: str,
     *,
     views: Sequence[View] = VIEWS,
-    lateness: str | None = None,
+    history: str | None = None,
+    lateness: timedelta | None = None,
     interval: str | None = None,
 ) -> Monitor:
     """Start, or resume, every table and view under ``output``.
 
-    The topic is read once, into the raw table. Every other query follows the stored table above it
-    with a checkpoint of its own, so a view that is added later covers the whole history. With an
-    ``interval`` the queries keep running; without, each layer catches up in turn and they end.
+    The topic is read once, into the raw table, and that once, to decode it. Every other query
+    follows the stored table above it with a checkpoint of its own, so a view that is added later
+    covers all that was retained. With an ``interval`` the queries keep running; without, each layer
+    catches up in turn and they end.
+
+    ``history`` is a data folder of records that were decoded earlier. They enter the flat tables
+    once, so that all views span both them and the topic. ``lateness`` is that of ``keep_view``.
     """
+    names = [RAW, DECODED, moving_average.VIEW_NAME, *(part.name for part in (*FLAT_TABLES, *views))]
+    if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
+        raise ValueError("every view needs a name of its own that SQL accepts")
+    history = _agreed_history(spark, output, history)
     monitor = Monitor(views)
     tables = monitor.tables
 
+    def flat_rows(flat: FlatTable) -> DataFrame:
+        rows = flat.flatten(records_of(tables[DECODED].follow(), flat.message))
+        if history is None:
+            return rows
+        earlier = Archive(spark, history, streaming=True).records(flat.message)
+        return rows.unionByName(flat.flatten(earlier), allowMissingColumns=True)
+
     def finish_layer() -> None:
         if interval is None:
             monitor.wait()
@@ -76,12 +111,10 @@ def start_monitor(
     try:
         raw = tables[RAW] = retain_raw(topic.read(spark, streaming=True), f"{output}/{RAW}", interval=interval)
         finish_layer()
-        for flat, name in DECODED.items():
-            tables[name] = keep_decoded(raw.follow(), flat.message, f"{output}/{name}", interval=interval)
+        tables[DECODED] = keep_routed(raw.follow(), f"{output}/{DECODED}", interval=interval)
         finish_layer()
-        for flat, name in DECODED.items():
-            rows = flat.flatten(tables[name].follow())
-            tables[flat.name] = keep_flat(rows, f"{output}/{flat.name}", interval=interval)
+        for flat in FLAT_TABLES:
+            tables[flat.name] = keep_flat(flat_rows(flat), f"{output}/{flat.name}", interval=interval)
         finish_layer()
         name = moving_average.VIEW_NAME
         tables[name] = keep_moving_average(tables[SNAPSHOTS.name].follow(), f"{output}/{name}", interval=interval)
@@ -95,18 +128,37 @@ def start_monitor(
     return monitor
 
 
+def _stored_table(spark: SparkSession, folder: str) -> Table | None:
+    return next((table for table in (Table(spark, folder), Table(spark, f"{folder}/view")) if table.exists()), None)
+
+
 def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The current contents, by name, of the tables and views that have been stored under ``output``.
+    """The current contents, by name, of all tables and views under ``output``, a user's own included.
 
     Any application can call this, also while the monitor runs. It reads a backfill's output too.
+    The records that a view turned away as late are listed as ``<view>_diverted``.
     """
-    names = [RAW, *DECODED.values(), *(part.name for part in (*FLAT_TABLES, *VIEWS)), moving_average.VIEW_NAME]
     files, contents = Files(spark, output), {}
-    for name in names:
+    for name in filter(str.isidentifier, files.names(output)):
         folder = f"{output}/{name}"
-        tables = [table for table in (Table(spark, folder), Table(spark, f"{folder}/view")) if table.exists()]
-        if tables:
-            contents[name] = tables[0].read()
-        elif files.exists(folder) and (rows := read_if_any(spark.read, folder)) is not None:
+        if name == RAW:
+            contents[name] = RetainedTopic(spark, folder).read()
+        elif table := _stored_table(spark, folder):
+            contents[name] = table.read()
+            if (diverted := Table(spark, f"{folder}/{DIVERTED}")).exists():
+                contents[f"{name}_{DIVERTED}"] = diverted.read()
+        elif files.exists(f"{folder}/_spark_metadata") and (rows := read_if_any(spark.read, folder)) is not None:
             contents[name] = rows
+    if (routed := contents.pop(DECODED, None)) is not None:
+        for message in (flat.message for flat in FLAT_TABLES):
+            contents[f"{DECODED}_{message.name.lower()}s"] = records_of(routed, message)
     return contents
+
+
+def export_view(spark: SparkSession, output: str, name: str, path: str) -> None:
+    """Write a view that is stored under ``output`` to a new folder, by time, instance and its other keys."""
+    table = _stored_table(spark, f"{output}/{name}")
+    if table is None or not set(METRIC_ORDER) <= set((rows := table.read().drop(*HOUR_COLUMNS)).columns):
+        raise ValueError(f"{output} holds no view named {name}")
+    # In every view the keys come before the metrics.
+    write_sorted(rows, list(dict.fromkeys([*METRIC_ORDER, *rows.columns])), path)

@@ -11,17 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.functions.amounts import finite
 from deskwatch.functions.epochs import epoch_timestamp, utc_date
-from deskwatch.functions.expressions import first_in_batch
-from deskwatch.messages import TRADE, Message
+from deskwatch.messages import PAYLOADS, POSITION, TRADE, Message
 from deskwatch.operators.flat import EVENT_DATE, FLAT_TABLES, POSITIONS, SNAPSHOTS, TRADES, FlatTable, with_event_date
 from deskwatch.operators.routing import records_of, route, route_all
 from deskwatch.session import side_by_side
+from deskwatch.sources.retained import ARRIVAL_DATE, with_arrival_date
 from deskwatch.sources.table import Table
-from deskwatch.sources.topic import as_envelopes
 from deskwatch.streaming.sinks import LiveLog, append_stream, apply_batches
 
-ARRIVAL_DATE = "arrival_date"
-
 _CONTROL_AMOUNTS = {SNAPSHOTS: "total_value", TRADES: "value", POSITIONS: "market_value"}
 
 
@@ -31,14 +28,24 @@ def _dated(records: DataFrame) -> DataFrame:
 
 def retain_raw(envelopes: DataFrame, folder: str, *, interval: str | None = None) -> LiveLog:
     """Copy the topic, undecoded, into a table that later jobs can replay."""
-    rows = as_envelopes(envelopes).withColumn(ARRIVAL_DATE, utc_date("src_time"))
-    return append_stream(rows, folder, partition_by=ARRIVAL_DATE, interval=interval)
+    return append_stream(with_arrival_date(envelopes), folder, partition_by=ARRIVAL_DATE, interval=interval)
 
 
 def keep_decoded(envelopes: DataFrame, message: Message, folder: str, *, interval: str | None = None) -> LiveLog:
     """Store every record of one stream with all its fields and raw epochs."""
-    rows = _dated(route(envelopes, message).drop("src_time"))
-    return append_stream(rows, folder, partition_by=EVENT_DATE, interval=interval)
+    return append_stream(_dated(route(envelopes, message)), folder, partition_by=EVENT_DATE, interval=interval)
+
+
+def keep_routed(envelopes: DataFrame, folder: str, *, interval: str | None = None) -> LiveLog:
+    """Decode all three streams in one reading, into one table that is divided by ``stream`` and date.
+
+    ``records_of`` gets a stream's records from it, and reads only that stream's files.
+    """
+    streams = [message.stream for message in PAYLOADS]
+    date = utc_date(epoch_timestamp(F.coalesce(*(F.col(stream)["event_time"] for stream in streams))))
+    known = route_all(envelopes).where(F.col("stream").isin(streams))
+    rows = known.select(*POSITION, "src_time", *streams, "stream", date.alias(EVENT_DATE))
+    return append_stream(rows, folder, partition_by=["stream", EVENT_DATE], interval=interval)
 
 
 def keep_flat(flat: DataFrame, folder: str, *, interval: str | None = None) -> LiveLog:
@@ -51,11 +58,11 @@ def keep_distinct_trades(envelopes: DataFrame, folder: str, *, interval: str | N
 
     The state store remembers a SHA-256 digest of each trade's fields, whatever their size.
     """
-    trades = route(envelopes, TRADE).where("decoded").select(*TRADE.names)
+    trades = route(envelopes, TRADE, thinned=True).where("decoded").select(*TRADE.names)
     # Adding zero turns -0.0 into 0.0, and JSON spells every NaN alike.
     fields = (F.col(field.name) + 0.0 if field.kind == "double" else F.col(field.name) for field in TRADE.fields)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    firsts = trades.withColumn("digest", digest).where(first_in_batch("digest")).dropDuplicates(["digest"])
+    firsts = trades.withColumn("digest", digest).dropDuplicates(["digest"])
     return append_stream(_dated(firsts.drop("digest")), folder, partition_by=EVENT_DATE, interval=interval)
 
 
@@ -82,7 +89,7 @@ def fan_out(envelopes: DataFrame, folder: str, *, interval: str | None = None) -
 
     Each table notes the batches it holds, so a batch that failed midway only fills the others.
     """
-    spark, routed = envelopes.sparkSession, route_all(envelopes).drop("key", "value", "src_time")
+    spark, routed = envelopes.sparkSession, route_all(envelopes).drop("key", "value")
 
     def rows_of(flat: FlatTable, records: DataFrame) -> DataFrame:
         return with_event_date(flat.flatten(records_of(records, flat.message)))

@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_finite
-from deskwatch.functions.epochs import tumble
+from deskwatch.functions.epochs import divide_whole, tumble
 from deskwatch.messages import ACCOUNT, SNAPSHOT, TRADE
 from deskwatch.operators.flat import EVENT_DATE, with_event_date, with_timestamps
 from deskwatch.operators.routing import route
 from deskwatch.operators.views import View
-from deskwatch.sources.table import Table
+from deskwatch.sources.table import StorageConflict, Table
+from deskwatch.streaming.hours import with_second
 from deskwatch.streaming.sinks import LiveTable, apply_batches, upsert_stream
 
+DIVERTED = "diverted"
+
+_STRETCHES = 3
 _BOUNDS = ("window.start AS time", "window.end AS window_end")
 
 
@@ -24,38 +28,93 @@ def _keep_windows(windows: DataFrame, keys: Sequence[str], folder: str, interval
     return upsert_stream(with_event_date(windows, "time"), folder, keys, partition_by=EVENT_DATE, interval=interval)
 
 
+def _is_punctual(allowance: timedelta) -> Column:
+    """Whether a record arrived within ``allowance`` of its event time, before or after; history has no arrival."""
+    delay = F.abs(F.unix_micros("src_time") - F.unix_micros("event_time"))
+    return F.coalesce(delay <= allowance // timedelta(microseconds=1), F.lit(True))
+
+
+def _keep_punctual_view(
+    flat: DataFrame, view: View, folder: str, lateness: timedelta, interval: str | None
+) -> LiveTable:
+    """Keep the view without a state store: a batch computes its windows again from their stored inputs."""
+    spark, punctual = flat.sparkSession, _is_punctual(lateness)
+
+    def inputs_of(rows: DataFrame) -> DataFrame:
+        placed = rows.where(punctual).select(*dict.fromkeys(view.inputs), tumble("event_time", view.width))
+        return with_second(with_event_date(placed, "time")).drop("time")
+
+    def windows_of(rows: DataFrame) -> DataFrame:
+        return with_event_date(view.over(rows), "time")
+
+    diverted = Table.create(spark, f"{folder}/{DIVERTED}", flat.schema)
+    inputs = Table.create(spark, f"{folder}/inputs", inputs_of(flat).schema, (), EVENT_DATE, "second")
+    windows = Table.create(spark, folder, windows_of(flat).schema, view.keys, EVENT_DATE)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = inputs_of(batch)
+        stored = inputs.lookup(fresh.select(EVENT_DATE, "second", *view.groups))
+        windows.upsert(windows_of(fresh.unionByName(stored)), batch_id)
+        inputs.append(fresh, batch_id)
+        diverted.append(batch.where(~punctual), batch_id)
+
+    return LiveTable(apply_batches(flat, folder, apply, interval=interval), windows.read)
+
+
 def keep_view(
-    flat: DataFrame, view: View, folder: str, *, lateness: str | None = None, interval: str | None = None
+    flat: DataFrame, view: View, folder: str, *, lateness: timedelta | None = None, interval: str | None = None
 ) -> LiveTable:
     """Maintain ``view`` over a stream of its flat table, publishing windows as they change.
 
-    By default a record of any age revises its window, and the state store keeps every window.
-    ``lateness``, such as ``"2 days"``, bounds that state with a watermark and drops older records.
-    It also drops those dated that far past the clock: one of them would make all others late.
+    By default a record of any age revises its window, and the state store keeps every window. With
+    ``lateness`` the job holds no state, and a record whose ``src_time`` is further than that from
+    its event time goes to the table ``folder/diverted`` instead. Each record is judged by itself,
+    so unlike a watermark this gives the same view for any batching.
     """
-    if lateness:
-        horizon = F.current_timestamp() + F.lit(lateness).cast("interval")
-        flat = flat.where(F.col("event_time") <= horizon).withWatermark("event_time", lateness)
+    spark, limited = flat.sparkSession, lateness is not None
+    if Table(spark, folder).exists() and Table(spark, f"{folder}/{DIVERTED}").exists() != limited:
+        raise StorageConflict(f"{folder} was begun {'without' if limited else 'with'} a limit on lateness")
+    if limited:
+        return _keep_punctual_view(flat, view, folder, lateness, interval)
     return _keep_windows(view.over(flat), view.keys, folder, interval)
 
 
 def keep_cash_revisions(envelopes: DataFrame, folder: str, *, interval: str | None = None) -> LiveTable:
-    """Mean cash per minute and account, with and without the snapshots that came after its end."""
+    """Mean cash per minute and account, with and without the snapshots that came after its end.
+
+    A micro-batch may be a long backlog, so it is published in three stretches of arrival time, and
+    the later ones revise the stored sums and counts of the earlier.
+    """
     snapshots = with_timestamps(route(envelopes, SNAPSHOT, [*ACCOUNT, "event_time", "cash"]))
-    late = F.col("src_time") >= F.col("window.end")
+    snapshots = snapshots.select(*ACCOUNT, "event_time", "cash", "src_time")
+    late, arrival = F.col("src_time") >= F.col("window.end"), F.unix_micros("src_time")
     measures = {
         "snapshots": F.count("*"),
         "late_snapshots": F.count_if(late),
-        "cash_on_time": F.avg(F.when(~late, F.col("cash"))),
-        "cash": F.avg("cash"),
+        "sum_on_time": F.sum(F.when(~late, F.col("cash"))),
+        "sum": F.sum("cash"),
         "last_arrival": F.max("src_time"),
     }
-    windows = (
-        snapshots.withColumn("window", F.window("event_time", "1 minute"))
-        .groupBy("window", *ACCOUNT)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
-    return _keep_windows(windows.selectExpr(*_BOUNDS, *ACCOUNT, *measures), ["time", *ACCOUNT], folder, interval)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        windows = rows.withColumn("window", F.window("event_time", "1 minute")).groupBy("window", *ACCOUNT)
+        windows = windows.agg(*(measure.alias(name) for name, measure in measures.items()))
+        return with_event_date(windows.selectExpr(_BOUNDS[0], *ACCOUNT, *measures), "time")
+
+    table = Table.create(envelopes.sparkSession, folder, totals(snapshots).schema, ["time", *ACCOUNT], EVENT_DATE)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+        for stretch in range(_STRETCHES if first is not None else 0):
+            arrived = divide_whole(arrival - first, (last - first) // _STRETCHES + 1) == stretch
+            table.accumulate(totals(batch.where(arrived)), batch_id * _STRETCHES + stretch, greatest=["last_arrival"])
+
+    def read() -> DataFrame:
+        on_time = F.try_divide("sum_on_time", F.col("snapshots") - F.col("late_snapshots")).alias("cash_on_time")
+        cash = F.try_divide("sum", "snapshots").alias("cash")
+        return table.read().select("time", *ACCOUNT, "snapshots", "late_snapshots", on_time, cash, "last_arrival")
+
+    return LiveTable(apply_batches(snapshots, folder, apply, interval=interval), read)
 
 
 def keep_sliding_value(
@@ -87,7 +146,7 @@ def keep_punctual_value(
     """
     spark = envelopes.sparkSession
     trades = with_timestamps(route(envelopes, TRADE)).where(F.col("event_time").isNotNull()).drop("decoded")
-    punctual = F.abs(F.unix_micros("src_time") - F.unix_micros("event_time")) <= allowance // timedelta(microseconds=1)
+    punctual = _is_punctual(allowance)
 
     def totals(rows: DataFrame) -> DataFrame:
         windows = rows.where(punctual).groupBy(tumble("event_time", width), "instance")

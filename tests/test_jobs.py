@@ -15,10 +15,11 @@ from deskwatch.plans.duckdb_sql import duckdb_sql
 from deskwatch.plans.maintenance import daily_account_statement
 from deskwatch.sources.archive import JSON_REPORT_SCHEMA, Archive
 from deskwatch.sources.parquet import SchemaError
+from deskwatch.sources.retained import RetainedTopic
 from deskwatch.sources.topic import FileTopic, as_envelopes
 from deskwatch.streaming.monitor import read_output
 from tests.awkward import MIDNIGHT, write_awkward_tables
-from tests.build import at, envelopes, frame
+from tests.build import at, envelopes, frame, work_done
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -72,18 +73,33 @@ def test_accepted_and_quarantined_records_make_up_the_topic(spark, archive, tmp_
 
 
 def test_merging_replays_survives_a_failure_and_a_repeat(archive, tmp_path, crash):
-    raw = repair.store_raw(archive.envelopes(), f"{tmp_path}/raw")
-    crash("before", raw.path)
+    raw = RetainedTopic.store(archive.envelopes(), f"{tmp_path}/raw")
+    raw.merge_replays(archive.replays().limit(0))
+    crash("before", raw.repairs.path)
     with pytest.raises(OSError, match="simulated"):
-        repair.merge_replays(raw, archive.replays())
+        raw.merge_replays(archive.replays())
     assert_same_rows(as_envelopes(raw.read()), archive.envelopes())
-    repair.merge_replays(raw, archive.replays())
+    raw.merge_replays(archive.replays())
     merged = raw.read()
-    repair.merge_replays(raw, archive.replays())
+    raw.merge_replays(archive.replays())
     assert_same_rows(raw.read(), merged)
     assert merged.select("action").distinct().count() == 4
 
 
+def test_a_replay_reads_about_as_much_whatever_the_history(spark, tmp_path):
+    def rows_read(days):
+        topic = envelopes(spark, TRADE, [{"at": 864 * step, "value": 1} for step in range(100 * days)]).coalesce(1)
+        raw = RetainedTopic.store(topic, f"{tmp_path}/raw{days}")
+        view = repair.RevisableTradedValue(spark, f"{tmp_path}/view{days}")
+        view.build(topic)
+        for apply in (raw.merge_replays, view.revise):
+            with work_done(spark) as work:
+                apply(envelopes(spark, TRADE, [{"value": 2}]))
+            yield work["rows_read"]
+
+    assert all(0 < long <= 1.2 * short for short, long in zip(rows_read(2), rows_read(60)))
+
+
 def test_replays_move_trades_empty_windows_and_heal_nan(spark, tmp_path, crash):
     stored = repair.RevisableTradedValue(spark, str(tmp_path))
     stored.build(envelopes(spark, TRADE, [{"value": math.nan}, {"at": 900, "value": 5}, {"value": 1}]))

@@ -17,7 +17,8 @@ from deskwatch.operators import accounts, moving_average, routing, trading, view
 from deskwatch.operators.flat import FLAT_TABLES, flatten_snapshots, flatten_trades, pivot_positions
 from deskwatch.plans.records import instrument_rows_to_json
 from deskwatch.sources.archive import Archive
-from tests.build import at, envelopes, frame, physical_plan, records
+from deskwatch.sources.retained import RetainedTopic
+from tests.build import at, envelopes, frame, physical_plan, records, work_done
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -114,6 +115,13 @@ def test_fifo_profit_equals_working_through_a_queue_of_lots(spark, small_slices)
     assert_same_rows(result, [(matched, realized, sum(lot[0] * lot[1] for lot in lots), sum(map(math.prod, lots)))])
 
 
+@pytest.mark.parametrize("huge", [1e12, 1e18])
+def test_fifo_profit_is_exact_beside_a_far_off_volume(spark, huge):
+    fills = [{"direction": "buy", "price": 10, "volume": huge}, {"direction": "sell", "price": 11, "volume": 100.3}]
+    profit = trading.fifo_profit(records(spark, TRADE, fills)).select("matched_volume", "realized_pnl", "open_cost")
+    assert_same_rows(profit, [(100.3, 100.3, (huge - 100.3) * 10)])
+
+
 def test_matrix_rows_as_json_read_back_exactly(spark, awkward_data):
     def spelled(row):
         members = {name: value for name, value in row.items() if value is not None}
@@ -149,3 +157,26 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, awkward_data, set
     plan = physical_plan(trading.net_flows(Archive(spark, awkward_data).trades()))
     assert "LessThanOrEqual(event_time,253402300799999)" in plan
     assert "ReadSchema: struct<ds:bigint,instance:string,event_time:bigint,direction:string,value:double>" in plan
+
+
+def test_filters_on_the_tag_view_reach_the_scan_of_a_repaired_topic(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    raw = RetainedTopic.store(envelopes(spark, TRADE, [{"at": 86400 * day} for day in range(3)]), f"{tmp_path}/raw")
+    raw.merge_replays(envelopes(spark, TRADE, [{"value": 1}]))
+    sql.register_topic(raw.read())
+    found = spark.sql(f"SELECT stream FROM tag WHERE arrival_date = '{at(86400).date()}' AND src_partition = 0")
+    assert "PartitionFilters: [isnotnull(arrival_date" in physical_plan(found)
+    assert "EqualTo(src_partition,0)" in physical_plan(found)
+    assert rows_of(found) == [("trade",)]
+
+
+def test_a_preview_stops_early_unless_it_must_be_ordered(spark, tmp_path):
+    sent = envelopes(spark, TRADE, [{"value": step} for step in range(4000)])
+    sent.repartition(40).write.parquet(f"{tmp_path}/topic")
+    topic = spark.read.parquet(f"{tmp_path}/topic")
+    with work_done(spark) as work:
+        shown = rows_of(routing.preview(topic, TRADE))
+    assert len(set(shown)) == 10 and set(shown) <= set(rows_of(routing.route(topic, TRADE)))
+    assert 0 < work["rows_read"] <= 2000
+    assert_same_rows(routing.preview(topic, TRADE, 3, ordered=True).select("value"), [(0.0,), (1.0,), (2.0,)])
+    assert routing.preview(topic, SNAPSHOT).isEmpty()

@@ -12,7 +12,6 @@ from pyspark.errors import StreamingQueryException
 
 from deskwatch import cli
 from deskwatch.functions.epochs import FIRST_SECOND, LAST_SECOND
-from deskwatch.jobs.loads import replay_as_stream
 from deskwatch.messages import INSTRUMENT, SNAPSHOT, TRADE
 from deskwatch.operators.flat import EVENT_DATE, SNAPSHOTS, flatten_snapshots
 from deskwatch.operators.moving_average import AVERAGE
@@ -20,7 +19,7 @@ from deskwatch.operators.views import CASH_1M, TRADED_VALUE_15M
 from deskwatch.plans.catalog import PLANS
 from deskwatch.plans.duckdb_sql import duckdb_sql
 from deskwatch.sources.archive import Archive
-from deskwatch.sources.table import Table
+from deskwatch.sources.table import StorageConflict, Table
 from deskwatch.sources.topic import as_envelopes
 from deskwatch.streaming import tables, views
 from deskwatch.streaming.alerts import keep_margin_alerts
@@ -31,7 +30,7 @@ from deskwatch.streaming.monitor import RAW, read_output, start_monitor
 from deskwatch.streaming.moving_average import keep_moving_average
 from deskwatch.streaming.silences import keep_silences
 from deskwatch.streaming.sinks import LiveTable
-from tests.build import at, envelopes, records
+from tests.build import at, envelopes, records, replay_as_stream, work_done
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -130,8 +129,8 @@ def test_the_monitor_resumes_and_views_added_later_cover_the_history(spark, awkw
     idle = start_monitor(spark, inbox.streams.topic, output)
     assert_matches_sql(idle.metrics(), "run_trading_monitor", awkward_data)
 
-    stored = {name: rows.drop(EVENT_DATE, "hour") for name, rows in read_output(spark, output).items()}
-    assert_same_rows(as_envelopes(stored[RAW]), Archive(spark, awkward_data).envelopes())
+    stored = {name: rows.drop(EVENT_DATE, "hour", "src_time") for name, rows in read_output(spark, output).items()}
+    assert_same_rows(as_envelopes(read_output(spark, output)[RAW]), Archive(spark, awkward_data).envelopes())
     assert_matches_sql(stored["decoded_instruments"], "decode_instruments", awkward_data)
     assert_matches_sql(stored["trades"], "stream_trades_table", awkward_data)
     assert_matches_sql(stored["market_value_moving_avg"], "stream_moving_avg", awkward_data)
@@ -167,22 +166,37 @@ def test_one_failing_view_stops_the_whole_monitor(spark, awkward_data, tmp_path,
 def feed(spark, tmp_path):
     """A function that runs a job over hand-made batches, and returns its final table."""
 
-    def run(job, message, *batches, build=records):
+    def run(job, message, *batches, build=records, folder=tmp_path):
         numbered = ([{"src_partition": number} | row for row in rows] for number, rows in enumerate(batches))
         loads = (build(spark, message, rows).coalesce(1) for rows in numbered)
-        return replay_as_stream(loads, f"{tmp_path}/inbox", partial(job, folder=f"{tmp_path}/job"))
+        return replay_as_stream(loads, f"{folder}/inbox", partial(job, folder=f"{folder}/job"))
 
     return run
 
 
-@pytest.mark.parametrize(("lateness", "cash"), [(None, 2.0), ("1 minute", 1.0)])
-def test_a_late_snapshot_revises_its_window_unless_lateness_is_limited(feed, lateness, cash):
-    def job(snapshots, folder):
-        return views.keep_view(flatten_snapshots(snapshots), CASH_1M, folder, lateness=lateness)
+def cash_view(lateness):
+    return lambda topic, folder: views.keep_view(SNAPSHOTS.from_topic(topic), CASH_1M, folder, lateness=lateness)
 
-    first = [{"at": 10, "cash": 1}, {"at": 3600, "cash": 2}, {"at": 10**11, "cash": -1}]
-    view = feed(job, SNAPSHOT, first, [{"at": 20, "cash": 3}, {"at": 3610, "cash": 4}])
+
+@pytest.mark.parametrize(("lateness", "cash"), [(None, 2.0), (timedelta(minutes=1), 1.0)])
+def test_a_late_snapshot_revises_its_window_unless_lateness_is_limited(feed, lateness, cash):
+    first = [{"at": 10, "cash": 1}, {"at": 3600, "cash": 2}, {"at": 10**11, "cash": -1, "delay": -(10**11)}]
+    second = [{"at": 20, "cash": 3, "delay": 3600}, {"at": 3610, "cash": 4}]
+    view = feed(cash_view(lateness), SNAPSHOT, first, second, build=envelopes)
     assert_same_rows(view.where("cash > 0").select("time", "cash"), [(at(0), cash), (at(3600), 3.0)])
+    with pytest.raises(StorageConflict, match="lateness"):
+        feed(cash_view(None if lateness else timedelta(0)), SNAPSHOT, [], build=envelopes)
+
+
+@pytest.mark.parametrize("size", [300, 100], ids=["one_batch", "three_batches"])
+def test_a_record_dated_far_ahead_is_diverted_and_makes_no_other_late(spark, feed, tmp_path, size):
+    rows = [{"at": 60 * minute, "cash": minute} for minute in range(300)]
+    rows[50] = {"at": 30 * 86400, "cash": 50, "delay": 3000 - 30 * 86400}
+    batches = (rows[start : start + size] for start in range(0, 300, size))
+    view = feed(cash_view(timedelta(days=2)), SNAPSHOT, *batches, build=envelopes)
+    punctual = [(at(60 * minute), float(minute)) for minute in range(300) if minute != 50]
+    assert_same_rows(view.select("time", "cash"), punctual)
+    assert_same_rows(read_output(spark, str(tmp_path))["job_diverted"].select("cash"), [(50.0,)])
 
 
 def test_unpunctual_trades_are_diverted_and_a_lagging_partition_loses_nothing(spark, feed, tmp_path):
@@ -227,6 +241,40 @@ def test_late_snapshots_split_and_renumber_alerts(feed):
     assert_same_rows(alerts.drop("instance", "market_type"), expected)
 
 
+def test_an_open_alert_carries_its_number_and_peak_over_a_long_silence(feed):
+    def usage(day, margin):
+        return {"at": 86400 * day, "margin": margin, "total_value": 100}
+
+    first = [usage(0, 80), usage(1, 10), usage(2, 95), usage(3, 85)]
+    alerts = feed(keep_margin_alerts, SNAPSHOT, first, [usage(100, 90)], [usage(400, 0), usage(401, 81)])
+    day = [at(86400 * number) for number in range(402)]
+    expected = [(1, day[0], day[1], 0.8), (2, day[2], day[400], 0.95), (3, day[401], None, 0.81)]
+    assert_same_rows(alerts.drop("instance", "market_type"), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [lambda snapshots, folder: keep_moving_average(flatten_snapshots(snapshots), folder), keep_margin_alerts],
+    ids=["moving_average", "margin_alerts"],
+)
+def test_a_small_batch_reads_about_as_much_whatever_the_history(spark, feed, tmp_path, job):
+    def rows_read(days):
+        history = [{"at": 1200 * step, "margin": step % 2, "total_value": 1} for step in range(-72 * days, 0)]
+        feed(job, SNAPSHOT, history, folder=tmp_path / str(days))
+        with work_done(spark) as work:
+            feed(job, SNAPSHOT, [{"src_partition": 1, "margin": 0, "total_value": 1}], folder=tmp_path / str(days))
+        return work["rows_read"]
+
+    assert rows_read(60) < 1.5 * rows_read(2)
+
+
+def test_deduplicating_trades_takes_one_python_step(spark, awkward_data, tmp_path, capsys):
+    table = tables.keep_distinct_trades(Archive(spark, awkward_data, streaming=True).envelopes(), str(tmp_path))
+    table.final()
+    table.query.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_late_snapshots_split_and_withdraw_silences(feed):
     first = [{"at": 0}, {"at": 200}, {"at": 1000}, {"at": 950, "instance": "b"}]
     silences = feed(keep_silences, SNAPSHOT, first, [{"at": 120}, {"at": 600}, {"at": 1100}])
