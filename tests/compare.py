@@ -17,10 +17,10 @@ from deskwatch.plans.duckdb_sql import duckdb_sql
 TABLES = ("envelopes", "envelope_replays", "snapshot_records", "trade_records", "instrument_records", "instrument_json")
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def run_sql(statement: str, data_dir: str | Path, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
         return database.sql(statement).to_arrow_table()
