@@ -24,8 +24,12 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 
 # Latin, Cyrillic and common punctuation: already composed, and treated alike by every Unicode version.
-_PLAIN = "^[!-~¡-įЀ-џ‐-‧]+$"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_PLAIN = r"^[!-~\x{A1}-\x{12F}\x{400}-\x{45F}\x{2010}-\x{2027}]+$"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -81,8 +85,10 @@ class WordBpe:
         """The words of any text, by the library's own Unicode tables. A special token is one word."""
         words = []
         for number, part in enumerate(re.split(f"({self._special})", chunk)):
-            found = [(part, None)] if number % 2 else self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-            words += [word for word, _ in found]
+            if number % 2:
+                words.append(part)
+            else:
+                words += [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))]
         return words
 
     def split(self, chunks: pa.Array) -> pa.ListArray:

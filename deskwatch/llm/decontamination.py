@@ -98,7 +98,11 @@ def _scan(
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         shared = context.broadcast(share.toArrow().to_pydict())
         scan = text_udf(partial(_Scanner, shared, window), _FOUND)
-        docs = settle(docs, "scanned").withColumn(found, scan(text, found)) if part else docs.withColumn(found, scan(text))
+        if part:
+            # Written out between scans, so that no task holds two automata.
+            docs = settle(docs, "scanned").withColumn(found, scan(text, found))
+        else:
+            docs = docs.withColumn(found, scan(text))
     return docs, found
 
 

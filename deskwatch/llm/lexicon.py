@@ -9,7 +9,7 @@ Subsequential Transducers" (2001).
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import groupby
+from itertools import chain, groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -47,7 +47,7 @@ def compile_lexicon(entries: Mapping[bytes, tuple[int, ...]]) -> bytes:
     arcs = [(state << 8 | label, target, ids) for state, own in enumerate(states) for label, ids, target in own]
     keys, targets, outputs = zip(*arcs) if arcs else ((), (), ())
     ends = bounds_of([len(ids) for ids in outputs])
-    return np.array([root, len(arcs), *keys, *targets, *ends, *(id_ for ids in outputs for id_ in ids)], _CELL).tobytes()
+    return np.array([root, len(arcs), *keys, *targets, *ends, *chain(*outputs)], _CELL).tobytes()
 
 
 class Lexicon:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskwatch.functions.epochs import divide_whole
 from deskwatch.llm.frames import settle, spare_name
 from deskwatch.session import apply_defaults, shuffle_tasks
 
@@ -65,15 +66,17 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     slices, total = _SLICES_PER_TASK * shuffle_tasks(apply_defaults(docs.sparkSession)), max(docs.count(), 1)
-    working = stratum, draw, rank, size, fraction = [spare_name(name) for name in ("stratum", "draw", "rank", "size", "fraction")]
+    working = [spare_name(name) for name in ("stratum", "draw", "rank", "size", "fraction")]
+    stratum, draw, rank, size, fraction = working
+    # As JSON, a source of any type, or null, is a plain key to join on.
     name = F.to_json(F.struct(F.col(source).alias("source")))
     rows = docs.withColumns({stratum: name, draw: _uniform(F.lit(seed), *identity)})
     rows = _ranked(_scatter_repeats(rows, draw, 1 + total // slices), [stratum], [draw], slices, rank, size)
     rows = rows.withColumn(fraction, (F.col(rank) + _uniform(F.lit(seed), stratum)) / F.col(size))
     rows = _ranked(rows.drop(rank, size), [], [fraction, stratum], slices, rank, size)
 
-    shard = F.expr(f"{rank} * {shards} div {total}")
-    first_rank = F.call_function("div", shard * total + shards - 1, F.lit(shards))
+    shard = divide_whole(F.col(rank) * shards, total)
+    first_rank = divide_whole(shard * total + shards - 1, shards)
     return rows.withColumns({"shard": shard.cast("int"), "slot": F.col(rank) - first_rank}).drop(*working)
 
 

@@ -51,7 +51,8 @@ def _templates(subtrees: DataFrame, least_pages: int, site_share: float) -> Data
     counts = distinct.select("site", F.explode("digests").alias("digest")).groupBy("site", "digest").count()
     sizes = distinct.groupBy("site").agg(F.count("*").alias("pages"))
     recurring = join_on(counts.where(F.col("count") >= least_pages), sizes, ["site"])
-    return settle(recurring.select("digest", (F.col("count") >= site_share * F.col("pages")).alias("site_wide")), "templates")
+    site_wide = F.col("count") >= site_share * F.col("pages")
+    return settle(recurring.select("digest", site_wide.alias("site_wide")), "templates")
 
 
 def _as_struct(results: list[tuple[str, int]]) -> pa.Array:
@@ -109,7 +110,7 @@ def extract_main_text(
     """
     site = _site(url)
     page_key = text_key(F.concat_ws(" ", site, html))
-    subtrees = settle(_subtrees(pages.select(F.col(html).alias("html"), site.alias("site"), page_key.alias("key"))), "subtrees")
+    subtrees = settle(_subtrees(pages.select(html, site, page_key).toDF("html", "site", "key")), "subtrees")
     templates = _templates(subtrees, least_pages, site_share)
     if templates.count() <= most_broadcast:
         return _extract_by_broadcast(pages, templates, html, site)

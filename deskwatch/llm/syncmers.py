@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskwatch.functions.expressions import let
 
 # Thai, Lao, kana and the CJK ideographs are written without spaces, so each character is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|\S"
 _HASH_BITS = 48
 
@@ -38,6 +38,9 @@ def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
     def hash_of(values: Column, at: Column, width: int) -> Column:
         return F.xxhash64(*(values[at + step] for step in range(width)))
 
+    def smers_of(words: Column) -> Column:
+        return F.transform(runs(words, s), lambda at: hash_of(words, at, s))
+
     def closed(smers: Column) -> Column:
         def least_at_edge(at: Column) -> Column:
             return F.least(smers[at], smers[at + inner - 1]) == F.least(*(smers[at + step] for step in range(inner)))
@@ -50,7 +53,7 @@ def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
 
     padding = F.array_repeat(F.lit(0).cast("long"), k - 1)
     words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
-    smers = let(F.concat(padding, words, padding), lambda padded: F.transform(runs(padded, s), lambda at: hash_of(padded, at, s)))
+    smers = let(F.concat(padding, words, padding), smers_of)
     return F.when(F.regexp_like(text, F.lit(r"\S")), let(smers, closed)).otherwise(F.array())
 
 
@@ -85,8 +88,8 @@ def matches(left: Column, right: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of two texts' distinct anchors that both have, wherever they lie; 1 if neither has any."""
-    left, right = left["hash"], right["hash"]
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))), F.lit(1.0))
+    both, either = (F.size(combine(left["hash"], right["hash"])) for combine in (F.array_intersect, F.array_union))
+    return F.coalesce(F.try_divide(both, either), F.lit(1.0))
 
 
 def fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors", k: int = 8, s: int = 2) -> DataFrame:

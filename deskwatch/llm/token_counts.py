@@ -30,7 +30,8 @@ def _without_leading_space(model: bytes) -> tuple[bytes, str]:
     proto = ModelProto.FromString(model)
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
     rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
-    if trainer.model_type != TrainerSpec.BPE or not trainer.byte_fallback or trainer.treat_whitespace_as_suffix or rewrites:
+    merges_bytes = trainer.model_type == TrainerSpec.BPE and trainer.byte_fallback
+    if rewrites or not merges_bytes or trainer.treat_whitespace_as_suffix:
         raise ValueError("safe boundaries are known only for BPE models with byte fallback that don't rewrite text")
     lead = " " if normalizer.add_dummy_prefix else ""
     normalizer.add_dummy_prefix = False

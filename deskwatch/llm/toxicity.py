@@ -78,10 +78,8 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) ->
         return {name: counted[name].combine_chunks() for name in ("term", "grade", "count_all")}
 
     counts = map_texts(sample, count, "term string, grade int, count_all long")
-    having = counts.groupBy("term").agg(
-        F.sum("count_all").alias("all"),
-        F.array(*(F.sum(F.when(F.col("grade") == grade, F.col("count_all")).otherwise(0)) for grade in sizes)).alias("by_grade"),
-    )
+    by_grade = (F.sum(F.when(F.col("grade") == grade, F.col("count_all")).otherwise(0)) for grade in sizes)
+    having = counts.groupBy("term").agg(F.sum("count_all").alias("all"), F.array(*by_grade).alias("by_grade"))
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
@@ -95,11 +93,9 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) ->
     return sorted(row["term"] for row in best.collect())
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, text: str, doc_id: str, grade: str, most_rows: int) -> DataFrame:
+def _labelled_sample(texts: DataFrame, graded: DataFrame, most_rows: int) -> DataFrame:
     """``text`` and ``grade`` for up to ``most_rows`` labelled ids, chosen by hash."""
-    graded = labels.select(F.col(doc_id).alias("id"), F.col(grade).cast("int").alias("grade")).dropna()
     chosen = graded.groupBy("id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(most_rows)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text") != "")
     by_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
     return settle(spread(by_id, "text").groupBy("text").agg(F.max("grade").alias("grade")), "labelled")
 
@@ -125,7 +121,8 @@ def train_severity(
     repeatedly counts once, with its worst grade. With fewer than two grades to tell apart, the
     model always gives the one it saw, or 0.
     """
-    sample = _labelled_sample(docs, labels, text, doc_id, grade, most_rows)
+    graded = labels.select(doc_id, F.col(grade).cast("int")).toDF("id", "grade").dropna()
+    sample = _labelled_sample(docs.select(doc_id, text).toDF("id", "text").where("text != ''"), graded, most_rows)
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
     if len(sizes) < 2:
         return SeverityModel([], np.zeros(1), np.zeros(0), np.array(list(sizes) or [0]))
@@ -134,13 +131,14 @@ def train_severity(
     def describe(texts: pa.Array, grades: pa.Array, order: pa.Array) -> dict:
         matrix = _features(texts, pa.array(terms, pa.string()))
         bounds = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
-        columns, values = lists(matrix.columns.astype(np.int32), bounds), lists(matrix.values.astype(np.float32), bounds)
-        return {"order": order, "grade": grades, "columns": columns, "values": values}
+        columns, values = matrix.columns.astype(np.int32), matrix.values.astype(np.float32)
+        return {"order": order, "grade": grades, "columns": lists(columns, bounds), "values": lists(values, bounds)}
 
     schema = "order long, grade int, columns array<int>, values array<float>"
     rows = map_texts(sample.select("text", "grade", F.xxhash64("text")), describe, schema).toArrow().sort_by("order")
     columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
-    matrix = SparseMatrix(pc.list_parent_indices(rows["columns"]).to_numpy(), columns, values, (len(rows), len(terms) + 1))
+    owner = pc.list_parent_indices(rows["columns"]).to_numpy()
+    matrix = SparseMatrix(owner, columns, values, (len(rows), len(terms) + 1))
     grades, ranks = np.unique(rows["grade"].to_numpy(), return_inverse=True)
     return SeverityModel(terms, *fit_ordinal(matrix, ranks, penalty), grades)
 

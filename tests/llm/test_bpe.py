@@ -14,7 +14,8 @@ from deskwatch.llm.lexicon import Lexicon, compile_lexicon
 from tests.build import frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
 
-TEXTS = [*ODD_TEXTS, prose(1, 400_000), prose(2, 3_000).replace(" ", ""), "a" * 999 + " " + "!" * 70, *[prose(3, 50)] * 2]
+LONG_WORDS = [prose(2, 3_000).replace(" ", ""), "a" * 999 + " " + "!" * 70]
+TEXTS = [*ODD_TEXTS, prose(1, 400_000), *LONG_WORDS, *[prose(3, 50)] * 2]
 
 
 @pytest.fixture(scope="module")

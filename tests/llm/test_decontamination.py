@@ -38,14 +38,16 @@ def test_hits_and_items_are_exact(spark, automaton_bytes):
     items = [(number, babble(number)) for number in range(3, 12)]
     items += [items[0], (20, items[4][1]), (None, "Leading and"), (21, None), (22, "?!"), (23, "😀👍🏽")]
     texts = [*ODD_TEXTS, *(babble(chance.randrange(40)) for _ in range(200)), babble(30_000)]
-    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, items), window=4, automaton_bytes=automaton_bytes)
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+    found = find_contamination(docs, benchmark, window=4, automaton_bytes=automaton_bytes)
     assert by_id(found, "n_words", "n_hit", "items") == [brute_force(text, items, 4) for text in texts]
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     benchmark = frame(spark, "name string, question string, answer string", [("q1", "Où est la gare?", "À gauche")])
     text = "😀 Hé!  Où\tEST -- la (gare) ... c'est À GAUCHE."
-    found = find_contamination(documents(spark, ["ü", text]), benchmark, item_id="name", item_texts=["question", "answer"])
+    docs = documents(spark, ["ü", text])
+    found = find_contamination(docs, benchmark, item_id="name", item_texts=["question", "answer"])
     spans = by_id(found, "spans")[1]
     assert [text[span["start"] : span["end"]] for span in spans] == ["Où\tEST -- la (gare", "À GAUCHE"]
     assert [(span["first_word"], span["n_words"]) for span in spans] == [(2, 4), (8, 2)]

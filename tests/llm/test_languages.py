@@ -32,14 +32,15 @@ def test_a_full_filter_gains_nothing_from_its_false_positives():
 
 
 def test_held_out_texts_are_identified_despite_wrong_and_missing_labels(spark):
-    rows = [(prose(n, 80, parts), name) for name, parts in SYLLABLES.items() for n in range(300 if name == "aa" else 10)]
+    rows = [(prose(n, 80, SYLLABLES[name]), name) for name in SYLLABLES for n in range(300 if name == "aa" else 10)]
     rows += [(prose(0, 80, SYLLABLES["bb"]), "aa"), (prose(1, 900, SYLLABLES["cc"]), None), (None, "ee"), ("12", "ff")]
     filters = train_language_filters(frame(spark, LABELLED, rows))
     assert sorted(filters.languages) == list(SYLLABLES)
     cases = [(prose(f"new{n}", 6, parts).upper(), name) for name, parts in SYLLABLES.items() for n in range(20)]
     cases += [(f"{prose(1, 2_000, SYLLABLES['aa'])} {prose(2, 200_000, SYLLABLES['bb'])}", "bb")]
     cases += [(None, "und"), ("", "und"), ("12 + ½ 😀", "und")]
-    result = by_id(identify_languages(documents(spark, [text for text, _ in cases] + ["ω"]), filters), "lang_pred", "score")
+    docs = documents(spark, [text for text, _ in cases] + ["ω"])
+    result = by_id(identify_languages(docs, filters), "lang_pred", "score")
     assert [name for name, _ in result[:-1]] == [name for _, name in cases]
     assert all(score == 0 if name == "und" else 0.5 < score <= 1 for name, score in result[:-1])
     assert result[-1][0] in SYLLABLES

@@ -33,8 +33,9 @@ def chain(text, length, edits):
 def test_the_estimate_counts_the_shared_values_of_the_unions_sketch():
     chance = np.random.default_rng(0)
     one, *others = (np.sort(chance.choice(60, size, replace=False)) for size in (40, *range(10, 60)))
+    agreed = [np.isin(np.union1d(one, other)[:16], np.intersect1d(one, other)).sum() for other in others]
     for agreement in range(1, 17):
-        expected = [np.isin(np.union1d(one, other)[:16], np.intersect1d(one, other)).sum() >= agreement for other in others]
+        expected = [shared >= agreement for shared in agreed]
         assert Resemblance(3, Fraction(1, 2), 16, agreement).plausible(one, others).tolist() == expected
 
 
@@ -63,6 +64,6 @@ def test_classes_are_exact(spark, tile_shingles):
 def test_one_row_of_each_class_stays_with_null_and_repeated_ids(spark):
     first, second, third = (prose(n, 200) for n in range(3))
     near = edited(first, 0, 1)
-    rows = [(None, first), (7, first), (5, near), (5, near), (5, second), (None, third), (None, third), (8, ""), (8, "")]
+    rows = [(None, first), (7, first), (5, second), *[(5, near), (None, third), (8, "")] * 2]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
     assert_same_rows(kept, [(5, near), (5, second), (None, third), (8, ""), (8, "")])

@@ -26,7 +26,8 @@ def write_folder(spark, folder, rows):
     docs = frame(spark, DOCUMENTS, [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows])
     docs.withColumns(dict.fromkeys(CLASHING, F.lit("own"))).write.parquet(f"{folder}/documents.parquet")
     labelled = [*range(0, 100, 2), *range(200, 240, 2)]
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(n >= 200) for n in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "toxic": [int(n >= 200) for n in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), folder / "benchmark.parquet")
     return str(folder)
 

@@ -12,6 +12,7 @@ from tests.llm.texts import by_id, prose
 
 PAGES = "page_id long, url string, html string"
 LONG = prose(0, 40)
+FRAGMENTS = [*"<>/=\"'&;#x \n", *"p div li a h1 nav article script <!-- -->".split()]
 
 MARKUP = {
     "plain  text": "plain text",
@@ -42,7 +43,7 @@ def test_the_text_of_a_lone_page(html):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > / = \" ' & ; # x p div li a nav article script <!-- --> \n".split(" ") + [" "])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_markup_gives_trimmed_blocks(html):
     text, _ = main_text(Page(html), {})
     assert all(block and block == " ".join(block.split()) for block in text.split("\n") if text)
@@ -66,12 +67,14 @@ def test_what_recurs_on_a_host_goes_and_articles_stay(spark, most_broadcast):
         expected.append("\n".join(paragraphs))
 
     for n in range(24):
-        paragraphs = [prose(n, 30), quote if n % 4 == 0 else prose(f"second{n}", 30), "Thanks for reading b"][: 2 + (n == 1)]
-        add(("https://A.example/" if n % 2 else "http://me@a.example:80/?") + str(n), page(n, "a", *paragraphs), *paragraphs)
+        paragraphs = [prose(n, 30), prose(f"second{n}", 30) if n % 4 else quote] + ["Thanks for reading b"] * (n == 1)
+        address = f"https://A.example/{n}" if n % 2 else f"http://me@a.example:80/?{n}"
+        add(address, page(n, "a", *paragraphs), *paragraphs)
     for _ in range(30):
         add("https://a.example/mirror", rows[2][2], expected[2])
     for n in range(12):
-        add(f"https://b.example/{n}", page(n, "b", prose(-n - 0.5, 30), prose(n, 30)), prose(-n - 0.5, 30), prose(n, 30))
+        paragraphs = prose(f"b{n}", 30), prose(n, 30)
+        add(f"https://b.example/{n}", page(n, "b", *paragraphs), *paragraphs)
     for n, url in enumerate([None, "no address"] * 4):
         add(url, f"<p>shared</p><p>{n}</p>", "shared", str(n))
     add("https://a.example/null", None)

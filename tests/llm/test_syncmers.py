@@ -17,7 +17,8 @@ def compared(spark, pairs, measure):
 @pytest.mark.parametrize(("k", "s"), [(8, 2), (4, 1), (5, 3)])
 def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark, k, s):
     words = prose(1, 500, "a b c").split()
-    runs = frame(spark, "doc_id long, run array<string>", [(at, words[at : at + s]) for at in range(len(words) - s + 1)])
+    numbered = [(at, words[at : at + s]) for at in range(len(words) - s + 1)]
+    runs = frame(spark, "doc_id long, run array<string>", numbered)
     hashes = by_id(runs.withColumn("hash", F.xxhash64(*(F.xxhash64(runs.run[step]) for step in range(s)))), "hash")
     inner = range(len(words) - k + 1)
     expected = [at for at in inner if min(hashes[at : at + k - s + 1]) in (hashes[at], hashes[at + k - s])]

@@ -28,7 +28,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     features = SparseMatrix(*dense.nonzero(), dense[dense > 0].astype(float), dense.shape)
     fitted = fit_ordinal(features, grades, penalty=0.3)
     assert np.allclose(np.concatenate(fitted), [*weights, *thresholds], atol=0.08)
-    assert np.allclose(grade_chances(features.times(fitted[0]), fitted[1]).mean(axis=0), np.bincount(grades) / len(grades), atol=0.005)
+    chances = grade_chances(features.times(fitted[0]), fitted[1])
+    assert np.allclose(chances.mean(axis=0), np.bincount(grades) / len(grades), atol=0.005)
     assert np.sign(fit_ordinal(features, grades, penalty=200)[0]).tolist() == [1, -1, 1, 0, 0]
 
 
