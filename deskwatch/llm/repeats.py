@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.llm.batches import SPANS, Words, binaries, bytes_of, owners, sums
+from deskwatch.llm.batches import SPANS, Words, binaries, owners, sums
 from deskwatch.llm.frames import map_texts, settle, spare_name, text_key, text_udf, with_fields
 from deskwatch.llm.suffix_tree import AnchoredSuffixes, subtree_repeats
 from deskwatch.session import apply_defaults, shuffle_tasks
@@ -36,11 +36,6 @@ _LEAF = "key binary, group int, first_word int, n_words int, lead int, stretch b
 _CUT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text: string>"
 
 
-def _random_for(texts: pa.Array) -> np.random.Generator:
-    """Random numbers that differ between batches, but not between attempts at a task."""
-    return np.random.default_rng([TaskContext.get().partitionId(), *bytes_of(texts)[1][-8:].tolist()])
-
-
 def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_leaves: float) -> np.ndarray:
     """The sorted hashes of the prefixes with more than about ``most_leaves`` leaves.
 
@@ -50,11 +45,13 @@ def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_leaves: flo
     """
 
     def sample(batch: pa.Array) -> dict:
-        prefixes = AnchoredSuffixes(batch, window, seed).sample_prefixes(_SIGHTINGS / most_leaves, _random_for(batch))
-        return {"prefix": prefixes.view(np.int64)}
+        random = np.random.default_rng([TaskContext.get().partitionId(), len(batch), batch.nbytes])
+        prefixes = AnchoredSuffixes(batch, window, seed).sample_prefixes(_SIGHTINGS / most_leaves, random)
+        return dict(zip(("prefix", "count"), np.unique(prefixes.view(np.int64), return_counts=True)))
 
-    counts = map_texts(texts.select("text"), sample, "prefix long").groupBy("prefix").count()
-    return np.sort(counts.where(F.col("count") >= _SIGHTINGS).toArrow()["prefix"].to_numpy().view(np.uint64))
+    sightings = map_texts(texts.select("text"), sample, "prefix long, count long")
+    crowded = sightings.groupBy("prefix").agg(F.sum("count").alias("count")).where(F.col("count") >= _SIGHTINGS)
+    return np.sort(crowded.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
 def _repeated_ranges(texts: DataFrame, window: int, group_bytes: int, passes: int) -> DataFrame:
@@ -64,13 +61,16 @@ def _repeated_ranges(texts: DataFrame, window: int, group_bytes: int, passes: in
     # These estimates only size the groups. Least hashes lie this far apart on average.
     spacing = (window - seed + 2) / 2
     n_leaves, leaf_bytes = text_bytes / _BYTES_PER_WORD / spacing, text_bytes * (1 + window / spacing)
-    groups = max(math.ceil(leaf_bytes / group_bytes), 4 * passes * shuffle_tasks(spark))
+    groups = max(math.ceil(leaf_bytes / group_bytes), shuffle_tasks(spark))
     crowded = spark.sparkContext.broadcast(_crowded_prefixes(texts, window, seed, n_leaves / groups / 2))
 
     def one_pass(number: int) -> DataFrame:
         def cut_leaves(batch: pa.Array, keys: pa.Array) -> dict:
-            leaves = pa.record_batch(AnchoredSuffixes(batch, window, seed).leaves(crowded.value, groups, _random_for(batch)))
-            leaves = leaves.filter(leaves["group"].to_numpy() % passes == number)
+            suffixes = AnchoredSuffixes(batch, window, seed)
+            leaves = pa.record_batch(suffixes.leaves(crowded.value, groups, TaskContext.get().partitionId()))
+            # A salted leaf's group depends on the partitioning, which its pass must not.
+            salted = leaves["stretch"].is_null().to_numpy(zero_copy_only=False)
+            leaves = leaves.filter(np.where(salted, 0, leaves["group"].to_numpy() % passes) == number)
             return {"key": keys.take(leaves["text"]), **{name: leaves[name] for name in leaves.column_names[1:]}}
 
         def build(leaves: pa.Table) -> pa.Table:

@@ -66,12 +66,12 @@ class AnchoredSuffixes:
         )
         return np.concatenate([*self._prefixes(anchors, self._seed), self._whole(windows)])
 
-    def leaves(self, crowded: np.ndarray, groups: int, random: np.random.Generator) -> dict:
+    def leaves(self, crowded: np.ndarray, groups: int, salt: int) -> dict:
         """The leaves, each with the group of its shortest prefix that is not ``crowded``.
 
         A longer prefix than the seed would part leaves whose shared windows reach to the left. So
         where the whole seed is crowded, every window becomes a suffix of its own. A window that is
-        crowded too is a deep node already: such windows go to any group, without their text.
+        crowded too is a deep node already: runs of those need no text, and go where ``salt`` says.
         """
         prefix, unplaced = np.zeros(len(self.anchor), np.uint64), np.ones(len(self.anchor), bool)
         for hashes in self._prefixes(self.anchor, self._seed):
@@ -87,7 +87,7 @@ class AnchoredSuffixes:
         first = np.concatenate([self.first[placed], single, known[runs]])
         anchor = np.concatenate([self.anchor[placed], single, known[runs]])
         n_windows = np.concatenate([self.n_windows[placed], np.ones_like(single), np.diff(runs, append=len(known))])
-        route = np.concatenate([prefix[placed], whole[~deep], random.integers(2**64, size=len(runs), dtype=np.uint64)])
+        route = np.concatenate([prefix[placed], whole[~deep], extend_hashes(whole[deep][runs], salt)])
         words, n_words = self._words, n_windows + self._window - 1
         spelled, data = slice(len(first) - len(runs)), words.data.tobytes()
         cuts = zip(words.starts[first[spelled]].tolist(), words.ends[(first + n_words - 1)[spelled]].tolist())

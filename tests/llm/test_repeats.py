@@ -24,7 +24,7 @@ def covered_words(texts, window):
 def leaves_of(texts, window, seed, least_crowd, groups):
     suffixes, chance = AnchoredSuffixes(pa.array(texts, pa.string()), window, seed), np.random.default_rng(0)
     prefixes, counts = np.unique(suffixes.sample_prefixes(1.0, chance), return_counts=True)
-    return pa.table(suffixes.leaves(prefixes[counts >= least_crowd], groups, chance)).rename_columns({"text": "key"})
+    return pa.table(suffixes.leaves(prefixes[counts >= least_crowd], groups, salt=7)).rename_columns({"text": "key"})
 
 
 @settings(max_examples=300, deadline=None)
