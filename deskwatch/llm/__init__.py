@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame and returns its rows with result columns added. A result column replaces an
+Most take a DataFrame and return its rows with result columns added. A result column replaces an
 input column of the same name, and all other columns pass through, whatever they are called.
 ``queries`` runs each operator over a data folder. Nothing else in the library imports this package.
 """

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import takewhile
 
 from deskwatch.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Page
 
 _LISTS = frozenset("dl ol ul".split())
 _MENU_LINK_SHARE = 0.6
 _PROSE_CHARS = 80
-# Prose that follows the title outweighs this many times as much elsewhere, such as in comments.
-_LEAD_ADVANTAGE = 5
+# A likely place for the article outweighs this many times as much text in a less likely one.
+_ADVANTAGE = 5
 
 
 def _within(page: Page, tops: Iterable[Element]) -> set[Element]:
@@ -34,7 +35,7 @@ def _around(elements: Iterable[Element]) -> set[Element]:
 
 
 def _sizes(page: Page, blocks: list[Block]) -> dict[Element, int]:
-    """The characters of ``blocks`` in each element's subtree."""
+    """The characters of ``blocks`` in each element's subtree, and under None in all."""
     sizes = defaultdict(int)
     for block in blocks:
         sizes[block.element] += len(block.text)
@@ -50,41 +51,57 @@ def declared_furniture(page: Page) -> set[Element]:
     return _within(page, {element for element in page.elements if element.kind == "furniture"} - wrappers)
 
 
-def _declared_article(page: Page, blocks: list[Block]) -> Element | None:
-    """The element that the markup calls the article, or else the main part; of several, the titled or the largest."""
-    sizes, titled = _sizes(page, blocks), _around(block.element for block in blocks if block.element.tag == "h1")
-    declared = (element for element in page.elements if element.kind in ("article", "main") and sizes[element])
-    return max(declared, key=lambda found: (found.kind == "article", found in titled, sizes[found]), default=None)
+def _title(blocks: list[Block]) -> Block | None:
+    """The first heading of the highest rank. A link or a word or two is more likely the site's name."""
 
+    def rank(block: Block) -> tuple[bool, str]:
+        return block.link_share > _MENU_LINK_SHARE or block.text.count(" ") < 2, block.element.tag
 
-def _undeclared_article(page: Page, own: list[Block]) -> set[Element]:
-    """The like-named siblings that directly hold the most prose, and what leads from the title to them."""
-    own_blocks = defaultdict(int)
-    for block in own:
-        own_blocks[block.element] += 1
+    return min((block for block in blocks if block.element.tag in ("h1", "h2")), key=rank, default=None)
 
-    def holder_of(block: Block) -> Element:
-        holder = block.element
-        if holder.parent and own_blocks[holder] == 1:
+
+def _declared_article(page: Page, blocks: list[Block], title: Block | None) -> Element | None:
+    """The element that the markup calls the article, or else the main part, unless it is a mere teaser."""
+    sizes, titled = _sizes(page, blocks), _around([title.element] if title and title.element.tag == "h1" else [])
+    declared = [element for element in page.elements if element.kind in ("article", "main")]
+    declared = [element for element in declared if element in titled or _ADVANTAGE * sizes[element] > sizes[None]]
+    return max(declared, key=lambda found: (found in titled, found.kind == "article", sizes[found]), default=None)
+
+
+def _holders(blocks: list[Block]) -> list[Element]:
+    """For each block, the element whose paragraph, line or list item it is."""
+    lines, holders = Counter(block.element for block in blocks), []
+    for holder in (block.element for block in blocks):
+        if holder.parent and lines[holder] == 1:
             holder = holder.parent
         while holder.tag in PARAGRAPHS or holder.tag in _LISTS:
             holder = holder.parent
-        return holder
+        holders.append(holder)
+    return holders
+
+
+def _undeclared_article(page: Page, blocks: list[Block], title: Block | None) -> set[Element]:
+    """The family of like-named siblings that holds the most prose, and what leads from the title to it.
+
+    Paragraphs that follow the title have an advantage. Any other family of several members, such as
+    a thread of comments, has a disadvantage.
+    """
+    families = defaultdict(list)
+    for block, holder in zip(blocks, _holders(blocks)):
+        is_named = holder.names or holder.tag == "section"
+        families[(holder.parent, holder.tag, holder.names) if is_named else holder].append((block, holder))
+    from_title = blocks[blocks.index(title) :] if title else []
+    lead = [block for block in from_title[1:] if len(block.text) >= _PROSE_CHARS][:2]
 
-    def family_of(holder: Element) -> object:
-        return (holder.parent, holder.tag, holder.names) if holder.names or holder.tag == "section" else holder
+    def weight(family: list[tuple[Block, Element]]) -> float:
+        prose = sum(len(block.text) * max(1 - block.link_share, 0) for block, _ in family)
+        if (leading := [block for block, _ in family if block in lead]) and leading[0] is lead[0]:
+            return prose * _ADVANTAGE if len(leading) > 1 else prose
+        return prose / _ADVANTAGE if len({holder for _, holder in family}) > 1 else prose
 
-    headings = [at for at, block in enumerate(own) if block.element.tag in HEADINGS]
-    title = min(headings, key=lambda at: own[at].element.tag, default=len(own))
-    holders, weights = list(map(holder_of, own)), defaultdict(float)
-    for block, holder in zip(own, holders):
-        weights[family_of(holder)] += len(block.text) * max(1 - block.link_share, 0)
-    if lead := next((holders[at] for at in range(title + 1, len(own)) if len(own[at].text) >= _PROSE_CHARS), None):
-        weights[family_of(lead)] *= _LEAD_ADVANTAGE
-    best = max(weights, key=weights.get)
-    article = _within(page, (holder for holder in holders if family_of(holder) == best))
-    start = next(at for at, block in enumerate(own) if block.element in article)
-    return article | {block.element for block in own[title:start]}
+    article = _within(page, (holder for _, holder in max(families.values(), key=weight)))
+    leading_in = list(takewhile(lambda block: block.element not in article, from_title))
+    return article if len(leading_in) == len(from_title) else article | {block.element for block in leading_in}
 
 
 def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
@@ -98,11 +115,13 @@ def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
     recurring, site_wide = _within(page, repeated), _within(page, (top for top in repeated if template[top.digest]))
     unwanted = site_wide | declared_furniture(page)
     blocks = [block for block in page.blocks if block.element not in unwanted]
-    own = [block for block in blocks if block.element not in recurring]
-    if declared := _declared_article(page, blocks):
+    title = _title(blocks)
+    # Where even the title recurs, the page is a reprint, and recurring says nothing against a block.
+    own = [] if title and title.element in recurring else [block for block in blocks if block.element not in recurring]
+    if declared := _declared_article(page, blocks, title):
         article = _within(page, [declared])
     else:
-        article = _undeclared_article(page, own or blocks) if blocks else set()
+        article = _undeclared_article(page, own or blocks, title) if blocks else set()
         if own and page.elements[0] in article:
             article -= recurring
     blocks = [block for block in blocks if block.element in article]

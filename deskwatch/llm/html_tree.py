@@ -70,7 +70,7 @@ class Element:
     inline: list[tuple[str, bool, bool]] = field(default_factory=lambda: [("", False, False)])
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     """A run of text between two block boundaries."""
 
@@ -121,7 +121,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         _, is_link, is_furniture = self._current.inline[-1]
         if not is_furniture:
-            text = unescape(_HUGE_NUMBER.sub("�", text)) if "&" in text else text
+            text = unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             self._pending.append(text)
             self._linked += len(text.strip()) if is_link else 0
 

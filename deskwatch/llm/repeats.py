@@ -89,7 +89,8 @@ def _cut(texts: pa.Array, repeated: pa.ListArray) -> pa.StructArray:
     removed = words.inside(repeated)
     text = owners(words.bounds)[removed]
     starts = words.starts[removed]
-    ends = np.minimum(np.append(words.starts[1:], len(words.data))[np.flatnonzero(removed)], words.text_bounds[text + 1])
+    next_starts = np.append(words.starts, len(words.data))[1:]
+    ends = np.minimum(next_starts[removed], words.text_bounds[text + 1])
     flips = np.zeros(len(words.data) + 1, bool)
     flips[starts] = True
     flips[ends] ^= True

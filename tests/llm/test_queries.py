@@ -92,7 +92,8 @@ def test_toxicity_scores_agree_with_the_labels(spark, folder, docs):
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, sample_data):
-    docs, labels = read_table(spark, f"{sample_data}/sf0.1", "documents"), severity_labels(spark, f"{sample_data}/sf0.1")
+    largest = str(sample_data / "sf0.1")
+    docs, labels = read_table(spark, largest, "documents"), severity_labels(spark, largest)
     model = train_severity(docs, labels.where("doc_id % 5 != 0"))
     held_out = score_toxicity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), model)
     outcomes = Counter(rows_of(held_out.select("grade", "toxic")))

@@ -18,7 +18,8 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words_of
 def covered_words(texts, window):
     windows = [list(zip(*(words_of(text)[step:] for step in range(window)))) for text in texts]
     counts = Counter(found for own in windows for found in own)
-    return [{at + step for at, found in enumerate(own) if counts[found] > 1 for step in range(window)} for own in windows]
+    repeated = ([at for at, found in enumerate(own) if counts[found] > 1] for own in windows)
+    return [{at + step for at in starts for step in range(window)} for starts in repeated]
 
 
 def leaves_of(texts, window, seed, least_crowd, groups):
@@ -43,7 +44,8 @@ def test_the_subtrees_find_every_repeat_whichever_prefixes_are_crowded(texts, si
 
 def test_groups_stay_even_with_a_common_line_many_copies_and_a_stutter():
     line = prose("line", 20)
-    texts = [f"{prose(n, 60)} {line} {prose(-n - 1e3, 60)}" for n in range(1000)] + [prose("copy", 140)] * 1000 + ["la " * 100_000]
+    texts = [f"{prose(n, 60)} {line} {prose(-n - 1e3, 60)}" for n in range(1000)]
+    texts += [prose("copy", 140)] * 1000 + ["la " * 100_000]
     leaves = leaves_of(texts, 35, 8, least_crowd=100, groups=40)
     sizes = np.bincount(leaves["group"], pc.binary_length(leaves["stretch"]).fill_null(0))
     assert sizes.max() < 1.5 * sizes.mean()
@@ -51,9 +53,10 @@ def test_groups_stay_even_with_a_common_line_many_copies_and_a_stutter():
 
 def test_removed_words_are_exact(spark):
     chance, passage, base = random.Random(2), prose("passage", 50), prose("base", 400)
+    contexts = [prose(n, chance.randrange(30), "a b") for n in range(800)]
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(n, chance.randrange(30), 'a b')}\n{passage}\t{prose(n + 0.5, chance.randrange(30), 'a b')}" for n in range(400)),
+        *(f"{before}\n{passage}\t{after}" for before, after in zip(contexts, contexts[400:])),
         *(edited(base, n, 12) for n in range(4)),
         *[prose("copy", 80)] * 300,
         *[prose("short", 34)] * 2,

@@ -32,6 +32,10 @@ MARKUP = {
     f"<h1>title</h1><div><section><p>{LONG}</p></section><section><h2>part</h2><ul><li>item</ul></section></div>"
     "<div><p>elsewhere</p></div>": f"title\n{LONG}\npart\nitem",
     f'<table><tr><td><a href="/">home</a><br>about us<td>{LONG}<br>more<tr><td>small print</table>': f"{LONG}\nmore",
+    f'<h1>Site</h1><div>We bake</div><div class="t"><h2>a longer title</h2><p>{LONG}</p></div>'
+    f'<div class="u"><p>{LONG}</p><p>{LONG}</p></div><div><article>teaser</article></div>': "\n".join(
+        ["a longer title", LONG, LONG, LONG]
+    ),
     "<div>" * 20_000 + "deep" + "<b></i>" * 20_000: "deep",
     f"<p>&#{'9' * 5000};</p>": "�",
 }
