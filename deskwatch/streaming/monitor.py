@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -28,6 +29,7 @@ from deskwatch.workspace import Files
 RAW = "raw_topic"
 DECODED = "decoded"
 
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _POLL_SECONDS = 1
 
 
@@ -91,7 +93,7 @@ def start_monitor(
     once, so that all views span both them and the topic. ``lateness`` is that of ``keep_view``.
     """
     names = [RAW, DECODED, moving_average.VIEW_NAME, *(part.name for part in (*FLAT_TABLES, *views))]
-    if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
+    if len(set(names)) < len(names) or not all(map(_NAME.fullmatch, names)):
         raise ValueError("every view needs a name of its own that SQL accepts")
     history = _agreed_history(spark, output, history)
     monitor = Monitor(views)
@@ -139,7 +141,7 @@ def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     The records that a view turned away as late are listed as ``<view>_diverted``.
     """
     files, contents = Files(spark, output), {}
-    for name in filter(str.isidentifier, files.names(output)):
+    for name in filter(_NAME.fullmatch, files.names(output)):
         folder = f"{output}/{name}"
         if name == RAW:
             contents[name] = RetainedTopic(spark, folder).read()

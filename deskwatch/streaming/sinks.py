@@ -55,7 +55,8 @@ def append_stream(
     return LiveLog(
         query,
         read=lambda: spark.read.schema(rows.schema).parquet(folder),
-        follow=lambda: follow_parquet(spark, folder, rows.schema),
+        # A sink's files turn up in order of age, so a follower needn't remember old names.
+        follow=lambda: follow_parquet(spark, folder, rows.schema, {"maxFileAge": "7d"}),
     )
 
 

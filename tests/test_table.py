@@ -118,11 +118,12 @@ def test_a_lookup_hands_the_clusters_it_names_to_the_scan(spark, rows, tmp_path,
 def test_a_lookup_of_very_many_values_keeps_both_filters(spark, tmp_path, settings, days):
     settings({"spark.sql.maxMetadataStringLength": "100000"})
     stored = [(day, hour, 1.0) for day in (-1, 0, 7000) for hour in (-5, 0, 10**12, 10**15)]
-    table = Table.save(frame(spark, "day long, hour long, amount double", stored), str(tmp_path), ["day"], "day", "hour")
+    stored = frame(spark, "day long, hour long, amount double", stored)
+    table = Table.save(stored, str(tmp_path), ["day"], "day", "hour")
     # The other partitions are deliberately corrupted for the test, so that reading them would fail.
     for file in [*tmp_path.rglob("day=-1/*.parquet"), *tmp_path.rglob("day=7000/*.parquet")]:
         file.write_text("unreadable")
-    found = table.lookup(spark.range(6001).selectExpr(f"id % {days} AS day", "IF(id < 6000, id, 1000000000000000) AS hour"))
+    found = table.lookup(spark.range(6001).selectExpr(f"id % {days} AS day", f"IF(id < 6000, id, {10**15}) AS hour"))
     assert "LessThanOrEqual(hour,5999)" in physical_plan(found)
     assert_same_rows(found, [(0, 0, 1.0), (0, 10**15, 1.0)])
 

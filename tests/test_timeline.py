@@ -13,7 +13,7 @@ from deskwatch.operators.timeline import (
     running_sum,
     whole_sum,
 )
-from tests.build import physical_plan
+from tests.build import physical_plan, work_done
 from tests.compare import assert_same_rows
 
 
@@ -66,3 +66,9 @@ def test_a_third_of_the_rows_in_one_key_and_second_is_spread_over_tasks(spark, s
 def test_without_a_large_key_it_is_one_plain_window(rows):
     plan = physical_plan(Timeline(rows, ["key"], ["place"]).scan(rows, total=running_sum(F.col("value"))))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_rows_are_read_once_however_many_slices_they_would_fill(spark, small_slices):
+    with work_done(spark) as work:
+        Timeline(spark.range(500_000).withColumn("key", F.lit(0)), ["key"], ["id"])
+    assert 500_000 <= work["rows_read"] < 510_000
