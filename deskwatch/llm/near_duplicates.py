@@ -17,6 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +33,18 @@ _MOST_TEXTS_PER_TILE = 500
 
 
 def _distinct_texts(rows: DataFrame, rule: Resemblance) -> DataFrame:
-    """A ``node`` number for each distinct text with words, its least ``id``, its set's size and sketch."""
+    """A ``node`` number for each distinct text with words, its least ``id``, its sizes and its sketch."""
 
     def sketch(texts: pa.Array, keys: pa.Array, ids: pa.Array) -> dict:
         sets = shingle_sets(texts, rule.width)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         values = np.concatenate([shingles[: rule.sketch_size] for shingles in sets])
         sketches = lists(values, bounds_of(np.minimum(sizes, rule.sketch_size)))
-        return {"key": keys, "id": ids, "n_shingles": sizes, "sketch": sketches}
+        return {"key": keys, "n_bytes": pc.binary_length(texts), "n_shingles": sizes, "sketch": sketches, "id": ids}
 
     id_type = rows.schema["id"].dataType.simpleString()
-    sketched = map_texts(rows, sketch, f"key binary, id {id_type}, n_shingles long, sketch array<long>")
-    distinct = sketched.where("n_shingles > 0").groupBy("key", "n_shingles", "sketch").agg(F.min("id").alias("id"))
+    sketched = map_texts(rows, sketch, f"key binary, n_bytes int, n_shingles long, sketch array<long>, id {id_type}")
+    distinct = sketched.where("n_shingles > 0").groupBy(sketched.columns[:-1]).agg(F.min("id").alias("id"))
     # Sorted, so that a task that is run again gives the same numbers.
     return settle(distinct.sortWithinPartitions("key").withColumn("node", F.monotonically_increasing_id()), "sketches")
 
@@ -60,7 +61,7 @@ def _least_overlap(size: Column, rule: Resemblance) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """``head``, ``node`` and ``n_shingles``: any two linked texts appear under some common head."""
+    """``head`` and ``node``: any two linked texts appear under some common head."""
     retained = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1")
     by_rarity = join_on(retained, shared, ["value"]).groupBy("node", "n_shingles").agg(
@@ -68,11 +69,9 @@ def _neighbourhoods(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     )
     # The rarest of n shared values cannot be among either sketch's n - 1 most common.
     listed = F.greatest(F.size("values") - _least_overlap(F.col("n_shingles"), rule) + 1, F.lit(0)).cast("int")
-    postings = by_rarity.select("node", "n_shingles", F.explode(F.slice("values", 1, listed)).alias("value"))
-    postings = settle(postings, "postings")
+    postings = settle(by_rarity.select("node", F.explode(F.slice("values", 1, listed)).alias("value")), "postings")
     heads = postings.groupBy("value").agg(F.min("node").alias("head"), F.count("*").alias("members"))
-    members = join_on(postings, heads.where("members > 1"), ["value"])
-    return settle(members.select("head", "node", "n_shingles").distinct(), "neighbourhoods")
+    return join_on(postings, heads.where("members > 1"), ["value"]).select("head", "node").distinct()
 
 
 def _block(blocks: Column | str) -> Column:
@@ -114,6 +113,22 @@ def _cross_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     return tiles.select("head", row.alias("row"), column.alias("column"), "node", "component")
 
 
+def _components(rows: DataFrame, nodes: DataFrame, rule: Resemblance, tile_bytes: int) -> DataFrame:
+    """``node`` and ``component`` for every text that has a link."""
+    load = F.least(F.greatest(F.col("n_bytes") / tile_bytes, F.lit(1 / _MOST_TEXTS_PER_TILE)), F.lit(1.0))
+    described = nodes.select("node", "key", "id", load.alias("load"))
+    members = settle(_neighbourhoods(nodes, rule).join(described, "node"), "neighbourhoods")
+    wanted = members.select("key", "id", "node").distinct()
+    texts = settle(join_on(rows, wanted, ["key", "id"]).select("node", "text").distinct(), "candidates")
+    members = join_on(members, members.groupBy("head").agg(F.ceil(F.sum("load")).alias("blocks")), ["head"])
+
+    components = connected_components(_link_tiles(_own_tiles(members), texts, rule))
+    remaining = settle(_cross_tiles(members.where("blocks > 1"), components), "tiles")
+    if remaining.isEmpty():
+        return components
+    return connected_components(components.union(_link_tiles(remaining, texts, rule)))
+
+
 def _classes(
     docs: DataFrame,
     text: str,
@@ -123,7 +138,7 @@ def _classes(
     threshold: float = 0.8,
     sketch_size: int = 128,
     miss_rate: float = 1e-9,
-    tile_shingles: int = 250_000,
+    tile_bytes: int = 2**21,
 ) -> DataFrame:
     """``key``, ``n_shingles``, and ``first``: the least ``id`` in the text's component and that row's ``key``."""
     agreement = least_agreement(sketch_size, threshold, miss_rate)
@@ -132,18 +147,7 @@ def _classes(
     rule = Resemblance(shingle_words, Fraction(threshold).limit_denominator(10**6), sketch_size, agreement)
     rows = docs.select(F.col(text).alias("text"), text_key(text).alias("key"), F.col(doc_id).alias("id"))
     nodes = _distinct_texts(rows, rule)
-
-    load = F.least(F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _MOST_TEXTS_PER_TILE)), F.lit(1.0))
-    members = _neighbourhoods(nodes, rule).withColumn("load", load)
-    wanted = nodes.join(members.select("node").distinct(), "node").select("key", "id", "node")
-    texts = settle(join_on(rows, wanted, ["key", "id"]).select("node", "text").distinct(), "candidates")
-    members = join_on(members, members.groupBy("head").agg(F.ceil(F.sum("load")).alias("blocks")), ["head"])
-
-    components = connected_components(_link_tiles(_own_tiles(members), texts, rule))
-    remaining = settle(_cross_tiles(members.where("blocks > 1"), components), "tiles")
-    if not remaining.isEmpty():
-        components = connected_components(components.union(_link_tiles(remaining, texts, rule)))
-
+    components = _components(rows, nodes, rule, tile_bytes)
     own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
     firsts = nodes.join(components, "node").groupBy("component").agg(F.min(own).alias("first"))
     named = nodes.join(join_on(components, firsts, ["component"]), "node", "left")
@@ -160,7 +164,7 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     - ``shingle_words`` (5): a text with fewer words is one shingle.
     - ``threshold`` (0.8): compared exactly, as a fraction.
     - ``sketch_size`` (128) and ``miss_rate`` (1e-9): the chance that the estimate rejects a link.
-    - ``tile_shingles`` (250,000): the size of a block of texts; a task holds two at a time.
+    - ``tile_bytes`` (2 MiB): the size of a block of texts; a task holds two at a time.
 
     A null or wordless text has no shingles and is its own component. A null id is never the least
     unless all are null. Repeated rows get the same answer each. The input is read several times,

@@ -29,15 +29,16 @@ from deskwatch.llm.suffix_tree import AnchoredSuffixes, subtree_repeats
 from deskwatch.session import apply_defaults, shuffle_tasks
 
 _SEED_WORDS = 8
-_BYTES_PER_WORD = 6
+# Subtrees are bundled by hash, which gives even groups only if none exceeds this share of one.
+_CROWDED = 1 / 4
 # A crowded prefix turns up this often in the census, which gauges it to about a fifth.
 _SIGHTINGS = 32
 _LEAF = "key binary, group int, first_word int, n_words int, lead int, stretch binary"
 _CUT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text: string>"
 
 
-def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_leaves: float) -> np.ndarray:
-    """The sorted hashes of the prefixes with more than about ``most_leaves`` leaves.
+def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_bytes: float) -> np.ndarray:
+    """The sorted hashes of the prefixes whose leaves hold more than about ``most_bytes``.
 
     The census reads every text and counts a random share of the suffixes. It only balances the
     groups: whatever it finds, the repeats are the same. Prefixes of one length share no leaves,
@@ -46,7 +47,7 @@ def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_leaves: flo
 
     def sample(batch: pa.Array) -> dict:
         random = np.random.default_rng([TaskContext.get().partitionId(), len(batch), batch.nbytes])
-        prefixes = AnchoredSuffixes(batch, window, seed).sample_prefixes(_SIGHTINGS / most_leaves, random)
+        prefixes = AnchoredSuffixes(batch, window, seed).sample_prefixes(_SIGHTINGS / most_bytes, random)
         return dict(zip(("prefix", "count"), np.unique(prefixes.view(np.int64), return_counts=True)))
 
     sightings = map_texts(texts.select("text"), sample, "prefix long, count long")
@@ -58,11 +59,11 @@ def _repeated_ranges(texts: DataFrame, window: int, group_bytes: int, passes: in
     """``key`` and ``ranges`` of words, which may overlap, for each distinct text that has repeats."""
     spark, seed = apply_defaults(texts.sparkSession), min(_SEED_WORDS, window - 1)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # These estimates only size the groups. Least hashes lie this far apart on average.
+    # Anchors lie this far apart on average. The estimate only sizes the groups.
     spacing = (window - seed + 2) / 2
-    n_leaves, leaf_bytes = text_bytes / _BYTES_PER_WORD / spacing, text_bytes * (1 + window / spacing)
+    leaf_bytes = text_bytes * (1 + window / spacing)
     groups = max(math.ceil(leaf_bytes / group_bytes), shuffle_tasks(spark))
-    crowded = spark.sparkContext.broadcast(_crowded_prefixes(texts, window, seed, n_leaves / groups / 2))
+    crowded = spark.sparkContext.broadcast(_crowded_prefixes(texts, window, seed, leaf_bytes / groups * _CROWDED))
 
     def one_pass(number: int) -> DataFrame:
         def cut_leaves(batch: pa.Array, keys: pa.Array) -> dict:

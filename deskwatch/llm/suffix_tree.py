@@ -9,13 +9,14 @@ cover, with ``lead``, the number of its words before the anchor.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from deskwatch.llm.batches import Words, distinct, extend_hashes, gram_hashes, ranges
+from deskwatch.llm.batches import Words, bounds_of, distinct, extend_hashes, gram_hashes, ranges
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -55,15 +56,23 @@ class AnchoredSuffixes:
             yield hashes
 
     def _whole(self, windows: np.ndarray) -> np.ndarray:
-        for hashes in self._prefixes(windows, self._window):
-            pass
-        return hashes
-
-    def sample_prefixes(self, rate: float, random: np.random.Generator) -> np.ndarray:
-        """The prefixes of every length that routing may ask about, each with chance ``rate``."""
-        anchors, windows = (
-            starts[random.random(len(starts)) < rate] for starts in (self.anchor, ranges(self.first, self.n_windows))
-        )
+        return deque(self._prefixes(windows, self._window), maxlen=1).pop()
+
+    def _extents(self, first: np.ndarray, n_windows: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes at which runs of windows start and end."""
+        return self._words.starts[first], self._words.ends[first + n_windows + self._window - 2]
+
+    def sample_prefixes(self, per_byte: float, random: np.random.Generator) -> np.ndarray:
+        """Prefixes of every length that routing may ask about, drawn ``per_byte`` of the leaves under them."""
+
+        def drawn(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            bounds = bounds_of(ends - starts)
+            points = random.uniform(0, bounds[-1], random.poisson(bounds[-1] * per_byte))
+            return np.searchsorted(bounds[1:], points)
+
+        windows = ranges(self.first, self.n_windows)
+        anchors = self.anchor[drawn(*self._extents(self.first, self.n_windows))]
+        windows = windows[drawn(*self._extents(windows, 1))]
         return np.concatenate([*self._prefixes(anchors, self._seed), self._whole(windows)])
 
     def leaves(self, crowded: np.ndarray, groups: int, salt: int) -> dict:
@@ -88,17 +97,17 @@ class AnchoredSuffixes:
         anchor = np.concatenate([self.anchor[placed], single, known[runs]])
         n_windows = np.concatenate([self.n_windows[placed], np.ones_like(single), np.diff(runs, append=len(known))])
         route = np.concatenate([prefix[placed], whole[~deep], extend_hashes(whole[deep][runs], salt)])
-        words, n_words = self._words, n_windows + self._window - 1
-        spelled, data = slice(len(first) - len(runs)), words.data.tobytes()
-        cuts = zip(words.starts[first[spelled]].tolist(), words.ends[(first + n_words - 1)[spelled]].tolist())
-        text = np.searchsorted(words.bounds, first, "right") - 1
+        data, bounds = self._words.data.tobytes(), self._words.bounds
+        starts, ends = (edge[: len(first) - len(runs)].tolist() for edge in self._extents(first, n_windows))
+        stretches = [data[start:end] for start, end in zip(starts, ends)] + [None] * len(runs)
+        text = np.searchsorted(bounds, first, "right") - 1
         return {
             "text": text,
             "group": ((route >> np.uint64(32)) % np.uint64(groups)).astype(np.int32),
-            "first_word": (first - words.bounds[text]).astype(np.int32),
-            "n_words": n_words.astype(np.int32),
+            "first_word": (first - bounds[text]).astype(np.int32),
+            "n_words": (n_windows + self._window - 1).astype(np.int32),
             "lead": (anchor - first).astype(np.int32),
-            "stretch": pa.array([data[start:end] for start, end in cuts] + [None] * len(runs), pa.binary()),
+            "stretch": pa.array(stretches, pa.binary()),
         }
 
 

@@ -44,8 +44,8 @@ def test_the_least_agreement_keeps_misses_below_the_rate():
     assert [least_agreement(2, 0.8, rate) for rate in (0.01, 0.1, 0.4)] == [0, 1, 2]
 
 
-@pytest.mark.parametrize("tile_shingles", [250_000, 1_500], ids=["whole_neighbourhoods", "small_tiles"])
-def test_classes_are_exact(spark, tile_shingles):
+@pytest.mark.parametrize("tile_bytes", [2**21, 10_000], ids=["whole_neighbourhoods", "small_tiles"])
+def test_classes_are_exact(spark, tile_bytes):
     template, boundary = prose("template", 150), prose("boundary", 102).split()
     texts = [
         *ODD_TEXTS * 2,
@@ -57,7 +57,7 @@ def test_classes_are_exact(spark, tile_shingles):
         *("two words", "TWO\twords", "words two", "É", "é"),
         *(prose("long", 30_000), edited(prose("long", 30_000), 0, 500), edited(prose("long", 30_000), 1, 1_500)),
     ]
-    result = find_near_duplicates(documents(spark, texts), shingle_words=3, threshold=0.85, tile_shingles=tile_shingles)
+    result = find_near_duplicates(documents(spark, texts), shingle_words=3, threshold=0.85, tile_bytes=tile_bytes)
     assert_same_rows(result, brute_force(texts, 3, 85))
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deskwatch.llm.repeats import find_repeats, remove_repeats
+from deskwatch.llm.repeats import _CROWDED, _SIGHTINGS, find_repeats, remove_repeats
 from deskwatch.llm.suffix_tree import AnchoredSuffixes, subtree_repeats
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words_of
 
@@ -22,20 +22,20 @@ def covered_words(texts, window):
     return [{at + step for at in starts for step in range(window)} for starts in repeated]
 
 
-def leaves_of(texts, window, seed, least_crowd, groups):
+def leaves_of(texts, window, seed, most_bytes, groups):
     suffixes, chance = AnchoredSuffixes(pa.array(texts, pa.string()), window, seed), np.random.default_rng(0)
-    prefixes, counts = np.unique(suffixes.sample_prefixes(1.0, chance), return_counts=True)
-    return pa.table(suffixes.leaves(prefixes[counts >= least_crowd], groups, salt=7)).rename_columns({"text": "key"})
+    prefixes, counts = np.unique(suffixes.sample_prefixes(_SIGHTINGS / most_bytes, chance), return_counts=True)
+    return pa.table(suffixes.leaves(prefixes[counts >= _SIGHTINGS], groups, salt=7)).rename_columns({"text": "key"})
 
 
 @settings(max_examples=300, deadline=None)
 @given(
     texts=st.lists(st.text("abc", max_size=40).map(" ".join), min_size=1, max_size=6),
     sizes=st.sampled_from([(2, 1), (5, 1), (6, 2), (7, 4)]),
-    least_crowd=st.sampled_from([2, 3, 6, 1000]),
+    most_bytes=st.sampled_from([30, 60, 120, 10_000]),
 )
-def test_the_subtrees_find_every_repeat_whichever_prefixes_are_crowded(texts, sizes, least_crowd):
-    leaves, covered = leaves_of(texts, *sizes, least_crowd, groups=5), [set() for _ in texts]
+def test_the_subtrees_find_every_repeat_whichever_prefixes_are_crowded(texts, sizes, most_bytes):
+    leaves, covered = leaves_of(texts, *sizes, most_bytes, groups=5), [set() for _ in texts]
     for group in leaves["group"].unique():
         for found in subtree_repeats(leaves.filter(pc.field("group") == group), *sizes).to_pylist():
             covered[found["key"]] |= set(range(found["first_word"], found["first_word"] + found["n_words"]))
@@ -46,9 +46,9 @@ def test_groups_stay_even_with_a_common_line_many_copies_and_a_stutter():
     line = prose("line", 20)
     texts = [f"{prose(n, 60)} {line} {prose(-n - 1e3, 60)}" for n in range(1000)]
     texts += [prose("copy", 140)] * 1000 + ["la " * 100_000]
-    leaves = leaves_of(texts, 35, 8, least_crowd=100, groups=40)
+    leaves = leaves_of(texts, 35, 8, most_bytes=80_000 * _CROWDED, groups=40)
     sizes = np.bincount(leaves["group"], pc.binary_length(leaves["stretch"]).fill_null(0))
-    assert sizes.max() < 1.5 * sizes.mean()
+    assert 80_000 < sizes.mean() and sizes.max() < 1.5 * sizes.mean()
 
 
 def test_removed_words_are_exact(spark):
