@@ -24,7 +24,7 @@ def test_the_kafka_login_is_read_from_a_file(spark, tmp_path, monkeypatch):
     source = ["--kafka", "broker.invalid:9093", "telemetry", "--option", "maxOffsetsPerTrigger", "5"]
     cli.main(["monitor", *source, "--username", "reader", "--password-file", f"{tmp_path}/login", "--output", "out"])
     topic = KafkaTopic(*source[1:3], "reader", "not-a-password", options={"maxOffsetsPerTrigger": "5"})
-    start.assert_called_once_with(spark, topic, "out", lateness=None, interval=None)
+    start.assert_called_once_with(spark, topic, "out", history=None, lateness=None, interval=None)
 
 
 def test_a_plans_result_can_be_saved(spark, awkward_data, tmp_path):
