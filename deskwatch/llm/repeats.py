@@ -33,6 +33,7 @@ _SEED_WORDS = 8
 _CROWDED = 1 / 4
 # A crowded prefix turns up this often in the census, which gauges it to about a fifth.
 _SIGHTINGS = 32
+_MOST_CROWDED = 2**21
 _LEAF = "key binary, group int, first_word int, n_words int, lead int, stretch binary"
 _CUT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text: string>"
 
@@ -41,8 +42,8 @@ def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_bytes: floa
     """The sorted hashes of the prefixes whose leaves hold more than about ``most_bytes``.
 
     The census reads every text and counts a random share of the suffixes. It only balances the
-    groups: whatever it finds, the repeats are the same. Prefixes of one length share no leaves,
-    so there are at most a few dozen crowded ones per group.
+    groups: whatever it finds, the repeats are the same. So only the most crowded are kept, 16 MiB
+    of hashes at most; beyond that the largest subtrees simply grow.
     """
 
     def sample(batch: pa.Array) -> dict:
@@ -52,7 +53,8 @@ def _crowded_prefixes(texts: DataFrame, window: int, seed: int, most_bytes: floa
 
     sightings = map_texts(texts.select("text"), sample, "prefix long, count long")
     crowded = sightings.groupBy("prefix").agg(F.sum("count").alias("count")).where(F.col("count") >= _SIGHTINGS)
-    return np.sort(crowded.toArrow()["prefix"].to_numpy().view(np.uint64))
+    most_crowded = crowded.orderBy(F.desc("count")).limit(_MOST_CROWDED)
+    return np.sort(most_crowded.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
 def _repeated_ranges(texts: DataFrame, window: int, group_bytes: int, passes: int) -> DataFrame:
