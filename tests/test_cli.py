@@ -32,7 +32,7 @@ def test_a_plans_result_can_be_saved(spark, awkward_data, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "turnover_30m", awkward_data)
 
 
-def test_statements_are_written_day_by_day_and_compacted(spark, awkward_data, tmp_path):
+def test_statements_are_written_day_by_day_and_compacted(spark, awkward_data, tmp_path, capsys):
     days = [MIDNIGHT * 1000, (MIDNIGHT + 86400) * 1000]
     for day in days:
         cli.main(["statements", "--data", awkward_data, "--output", str(tmp_path), "--day", str(day)])
@@ -40,3 +40,5 @@ def test_statements_are_written_day_by_day_and_compacted(spark, awkward_data, tm
     table = Table(spark, str(tmp_path))
     assert len(table.folders()) == 1
     assert sorted(rows_of(table.read().select("ds").distinct())) == [(day,) for day in days]
+    cli.main(["leftovers", str(tmp_path), "--grace", "0 seconds"])
+    assert {*capsys.readouterr().out.split()} == {*map(str, tmp_path.glob("data/*"))} - {*table.folders()} != set()
