@@ -72,7 +72,7 @@ class Resemblance:
         return np.where(union < size, self._reaches(agreed, union), agreed >= self.agreement)
 
     def linked(self, one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        """The verdict: the Jaccard similarity of the full sets."""
+        """The exact check: the Jaccard similarity of the full sets."""
         _, shared, bounds = _lookup(one, others)
         common = sums(shared, bounds)
         return self._reaches(common, len(one) + np.diff(bounds) - common)
@@ -81,15 +81,18 @@ class Resemblance:
         """Merge the ``component`` of every two linked texts, and return each old one with its new one.
 
         Texts of one component are never compared, so a tile of near copies costs one comparison
-        per text, and no tile yields more rows than it has.
+        per text, and no tile yields more rows than it has. Nor are two texts compared if the shingles
+        that nothing else in the tile has already keep them apart, as with pages of one template.
         """
         sets = shingle_sets(tile["text"].combine_chunks(), self.width)
         sizes = np.array([len(shingles) for shingles in sets])
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shareable = sums(holders[shingle] > 1, bounds_of(sizes))
         before = tile["component"].to_numpy()
         after = before.copy()
         for row, one in enumerate(sets):
-            fits = self._reaches(np.minimum(sizes[:row], len(one)), np.maximum(sizes[:row], len(one)))
-            waiting, step = np.flatnonzero(fits), 1
+            at_most = np.minimum(shareable[:row], shareable[row])
+            waiting, step = np.flatnonzero(self._reaches(at_most, sizes[:row] + len(one) - at_most)), 1
             while len(waiting := waiting[after[waiting] != after[row]]):
                 tried, waiting, step = waiting[:step], waiting[step:], step * 16
                 for test in (self.plausible, self.linked):
