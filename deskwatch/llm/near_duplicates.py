@@ -118,7 +118,8 @@ def _components(rows: DataFrame, nodes: DataFrame, rule: Resemblance, tile_bytes
     load = F.least(F.greatest(F.col("n_bytes") / tile_bytes, F.lit(1 / _MOST_TEXTS_PER_TILE)), F.lit(1.0))
     described = nodes.select("node", "key", "id", load.alias("load"))
     members = settle(_neighbourhoods(nodes, rule).join(described, "node"), "neighbourhoods")
-    wanted = members.select("key", "id", "node").distinct()
+    # The candidates grow with the corpus, so they aren't broadcast; a hash join spares sorting the texts.
+    wanted = members.select("key", "id", "node").distinct().hint("shuffle_hash")
     texts = settle(join_on(rows, wanted, ["key", "id"]).select("node", "text").distinct(), "candidates")
     members = join_on(members, members.groupBy("head").agg(F.ceil(F.sum("load")).alias("blocks")), ["head"])
 
