@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.batches import Words, binaries, bounds_of, distinct, interleave, lists
 from deskwatch.llm.bpe_model import WordBpe
-from deskwatch.llm.frames import answered, in_small_batches, map_texts, text_udf, with_fields
+from deskwatch.llm.frames import answered, map_texts, text_udf, with_fields
 from deskwatch.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from deskwatch.workspace import Files, work_folder
 
 
-def build_lexicon(docs: DataFrame, model: WordBpe, text: str = "text", most_words: int = 100_000, folder: str | None = None) -> str:
+def build_lexicon(
+    docs: DataFrame, model: WordBpe, text: str = "text", most_words: int = 100_000, folder: str | None = None
+) -> str:
     """Compile the ``most_words`` most frequent words into a new file, and return its path.
 
     Without a ``folder`` it lies in the shared work folder, and lasts as long as the application.
@@ -42,8 +44,8 @@ def build_lexicon(docs: DataFrame, model: WordBpe, text: str = "text", most_word
     # Stretches between white space are counted first, so that each is split into words only once.
     chunks = map_texts(docs.select(text), count_chunks, "chunk string, count long").groupBy("chunk").sum("count")
     counts = map_texts(chunks, count_words, "word string, count long").where(F.octet_length("word") <= LONGEST_WORD)
-    frequent = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(most_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    words = totals.orderBy(F.desc("count"), "word").limit(most_words).toArrow()["word"].combine_chunks()
     entries = dict(zip(words.cast(pa.binary()).to_pylist(), map(tuple, model.merge(words).to_pylist())))
     # Executors know a file by its name alone, so no two lexicons may share one.
     path = f"{folder or work_folder(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.lexicon"
@@ -57,8 +59,33 @@ def _concatenated(pieces: pa.ListArray, chosen: np.ndarray, bounds: np.ndarray)
     return lists(taken.values, taken.offsets.to_numpy()[bounds])
 
 
-def encode(docs: DataFrame, model: WordBpe, lexicon_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add the ids of each whole text as the column ``into``, with no special tokens added.
+def _encoder(model: WordBpe, lexicon_path: str) -> Callable[[pa.Array], pa.ListArray]:
+    lexicon = Lexicon(SparkFiles.get(lexicon_path.rpartition("/")[2]))
+
+    def encode_batch(texts: pa.Array) -> pa.ListArray:
+        stretches = Words(texts)
+        chunks, chunk = stretches.distinct()
+        split = model.split(chunks)
+        words, word = distinct(split.flatten())
+        ids, counts = lexicon.look_up(words)
+        known = counts > 0
+        by_word = interleave(known, lists(ids, bounds_of(counts[known])), model.merge(words.filter(~known)))
+        return _concatenated(_concatenated(by_word, word, split.offsets.to_numpy()), chunk, stretches.bounds)
+
+    return encode_batch
+
+
+def _sha256(values: pa.Array) -> list[str]:
+    return [hashlib.sha256(data).hexdigest() for data in values.cast(pa.large_binary()).to_pylist()]
+
+
+def encode(
+    docs: DataFrame, model: WordBpe, lexicon_path: str, text: str = "text", *, digests: bool = False
+) -> DataFrame:
+    """Add ``token_ids``, the ids of each whole text with no special tokens added, and ``n_tokens``.
+
+    ``digests`` also decodes them in the same step, and adds ``ids_sha256``, over little-endian 32-bit
+    integers, and ``decoded_sha256``, by which two runs can be compared cheaply.
 
     Special tokens that a text spells out get their ids. Null, empty and blank texts have no ids,
     and repeated rows are encoded each.
@@ -66,25 +93,23 @@ def encode(docs: DataFrame, model: WordBpe, lexicon_path: str, text: str = "text
     docs.sparkSession.sparkContext.addFile(lexicon_path)
 
     def prepare():
-        lexicon = Lexicon(SparkFiles.get(lexicon_path.rpartition("/")[2]))
+        encode_batch, decode_batch = _encoder(model, lexicon_path), _decoder(model)
 
-        def encode_batch(texts: pa.Array) -> pa.ListArray:
-            stretches = Words(texts)
-            chunks, chunk = stretches.distinct()
-            split = model.split(chunks)
-            words, word = distinct(split.flatten())
-            ids, counts = lexicon.look_up(words)
-            known = counts > 0
-            by_word = interleave(known, lists(ids, bounds_of(counts[known])), model.merge(words.filter(~known)))
-            return _concatenated(_concatenated(by_word, word, split.offsets.to_numpy()), chunk, stretches.bounds)
+        def describe(texts: pa.Array) -> pa.StructArray:
+            ids = encode_batch(texts)
+            fields = {"token_ids": ids, "n_tokens": ids.value_lengths().to_numpy().astype(np.int64)}
+            if digests:
+                packed = binaries(ids.flatten().to_numpy().astype("<u4"), 4 * fields["n_tokens"])
+                fields |= {"ids_sha256": _sha256(packed), "decoded_sha256": _sha256(decode_batch(ids))}
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        return encode_batch
+        return describe
 
-    return in_small_batches(docs).withColumn(into, text_udf(prepare, "array<int>")(text))
+    schema = "token_ids array<int>, n_tokens long" + ", ids_sha256 string, decoded_sha256 string" * digests
+    return with_fields(docs, text_udf(prepare, schema)(text))
 
 
-def decoder(model: WordBpe, readable: bool = False) -> Callable[[pa.ListArray], pa.Array]:
-    """What :func:`decode` does to a batch, for UDFs that go on to work with the texts."""
+def _decoder(model: WordBpe, readable: bool = False) -> Callable[[pa.ListArray], pa.Array]:
     tokens, between = (model.token_bytes(), b"") if readable else (model.tokens, " ")
 
     def decode_batch(batch: pa.ListArray) -> pa.Array:
@@ -107,28 +132,9 @@ def decode(ids: Column | str, model: WordBpe, readable: bool = False) -> Column:
     tokens as the vocabulary spells them, with spaces between. ``readable`` restores the normalised
     words instead, with a space between each two.
     """
-    decode_batch = decoder(model, readable)
+    decode_batch = _decoder(model, readable)
 
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return answered(batches, lambda batch: [decode_batch(batch)])
 
     return F.arrow_udf(decode_all, "string")(ids)
-
-
-def with_digests(rows: DataFrame, model: WordBpe, ids: str = "token_ids") -> DataFrame:
-    """Add ``n_tokens``, and the SHA-256 of the ids as little-endian 32-bit integers and of their decoded text.
-
-    ``ids_sha256`` and ``decoded_sha256`` let two runs or two tokenizers be compared cheaply.
-    """
-    decode_batch = decoder(model)
-
-    def digest(batch: pa.Array) -> pa.Array:
-        lengths = batch.value_lengths().to_numpy().astype(np.int64)
-        packed = binaries(batch.flatten().to_numpy().astype("<u4"), 4 * lengths)
-        digests = (
-            [hashlib.sha256(data).hexdigest() for data in column.cast(pa.large_binary()).to_pylist()]
-            for column in (packed, decode_batch(batch))
-        )
-        return pa.StructArray.from_arrays([lengths, *digests], ["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return with_fields(rows, F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(ids))

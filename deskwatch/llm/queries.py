@@ -42,7 +42,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, without its site's template."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"), "n_template_blocks")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equally many rows, each with the corpus's mixture of sources."""
-    size, checksum = F.octet_length(_text()).cast("long") + 1, F.crc32(_text())
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
+    size, checksum = (F.octet_length(_text()).cast("long") + 1).alias("size"), F.crc32(_text()).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", size, checksum)
     assigned = assign_shards(docs, SHARDS, identity=("doc_id", "text_crc32"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
@@ -90,5 +91,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again: the number of its ids, and digests of them and of the decoded text."""
     docs, model = read_table(spark, data_dir, "documents"), WordBpe(tokenizer_file("word_bpe_49k.json"))
-    encoded = bpe.encode(docs, model, bpe.build_lexicon(docs, model))
-    return bpe.with_digests(encoded, model).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.encode(docs, model, bpe.build_lexicon(docs, model), digests=True)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
