@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
     model = WordBpe(tokenizer_file("word_bpe_49k.json"))
-    encoded = bpe.with_digests(bpe.encode(docs, model, bpe.build_lexicon(docs, model)), model)
+    encoded = bpe.encode(docs, model, bpe.build_lexicon(docs, model), digests=True)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", "decoded_sha256")
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared work folder and read again."""
+    """Apply the stages to the folder's ``documents``. Each result is written to the work folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir), name)
