@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from deskwatch.llm.batches import ALPHANUMERIC, Words, lists, owners
 from deskwatch.llm.frames import in_small_batches, map_texts, settle, text_udf, with_fields
 from deskwatch.llm.ordinal import SparseMatrix, fit_ordinal, grade_chances
-from deskwatch.session import spread
 
 _STEM_LETTERS = (4, 5, 6, 7)
 # A term unrelated to the grades reaches this G statistic once in a thousand times.
@@ -97,7 +96,7 @@ def _labelled_sample(texts: DataFrame, graded: DataFrame, most_rows: int) -> Dat
     """``text`` and ``grade`` for up to ``most_rows`` labelled ids, chosen by hash."""
     chosen = graded.groupBy("id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(most_rows)
     by_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
-    return settle(spread(by_id, "text").groupBy("text").agg(F.max("grade").alias("grade")), "labelled")
+    return settle(by_id.groupBy("text").agg(F.max("grade").alias("grade")), "labelled")
 
 
 def train_severity(
@@ -143,8 +142,8 @@ def train_severity(
     return SeverityModel(terms, *fit_ordinal(matrix, ranks, penalty), grades)
 
 
-def _verdict(text: str, model: SeverityModel, reject_from: int) -> Column:
-    def judge(texts: pa.Array) -> pa.StructArray:
+def _scores(text: str, model: SeverityModel, reject_from: int) -> Column:
+    def score(texts: pa.Array) -> pa.StructArray:
         features = _features(texts, pa.array(model.terms, pa.string()))
         chances = grade_chances(features.times(model.weights), model.thresholds)
         chances[features.values[features.columns == len(model.terms)] == 0] = 0
@@ -152,7 +151,7 @@ def _verdict(text: str, model: SeverityModel, reject_from: int) -> Column:
         fields = {"severity": chances @ model.grades, "toxic_chance": toxic_chance, "toxic": toxic_chance > 0.5}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return text_udf(lambda: judge, "struct<severity: double, toxic_chance: double, toxic: boolean>")(text)
+    return text_udf(lambda: score, "struct<severity: double, toxic_chance: double, toxic: boolean>")(text)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text", reject_from: int = 1) -> DataFrame:
@@ -161,9 +160,9 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text", re
     A text is ``toxic`` if that chance exceeds a half. A null or wordless text has severity 0 and is
     not toxic. Repeated rows are scored each.
     """
-    return with_fields(docs, _verdict(text, model, reject_from))
+    return with_fields(docs, _scores(text, model, reject_from))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, text: str = "text", reject_from: int = 1) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` doesn't call toxic."""
-    return in_small_batches(docs).where(~_verdict(text, model, reject_from)["toxic"])
+    return in_small_batches(docs).where(~_scores(text, model, reject_from)["toxic"])
