@@ -10,7 +10,7 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from deskwatch import sql
+from deskwatch import schemas, sql
 from deskwatch.jobs.backfill import rebuild_views, write_statements
 from deskwatch.plans.catalog import PLANS
 from deskwatch.session import build_session
@@ -18,7 +18,8 @@ from deskwatch.sources.archive import Archive
 from deskwatch.sources.retained import RetainedTopic
 from deskwatch.sources.table import GRACE_SECONDS, Table
 from deskwatch.sources.topic import FileTopic, KafkaTopic, Topic
-from deskwatch.streaming.monitor import RAW, export_view, start_monitor
+from deskwatch.streaming.monitor import RAW, decoded_tables, export_view, migrate_monitor, start_monitor
+from deskwatch.streaming.retention import TieredTopic
 
 
 def duration(text: str) -> timedelta:
@@ -47,6 +48,26 @@ def _monitor(args: argparse.Namespace) -> None:
     start_monitor(build_session(), _topic(args), args.output, **options).wait()
 
 
+def _retain(args: argparse.Namespace) -> None:
+    """Keep the topic's recent days in a raw table, and move older ones to a replayable archive."""
+    spark = build_session()
+    tiers = TieredTopic(spark, args.output, args.keep_days)
+    tiers.retain(_topic(args).read(spark, streaming=True), interval=args.interval).query.awaitTermination()
+
+
+def _schema(args: argparse.Namespace) -> None:
+    """Print the message schema of one of the monitor's decoded tables, as JSON."""
+    tables = decoded_tables(build_session(), args.output)
+    if args.table not in tables:
+        raise SystemExit(f"the decoded tables are {', '.join(tables)}")
+    print(schemas.to_json(tables[args.table].message))
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Widen one of the monitor's decoded tables to a schema with further fields."""
+    migrate_monitor(build_session(), args.output, schemas.from_json(args.schema.read_text()))
+
+
 def _repair(args: argparse.Namespace) -> None:
     """Merge replayed records into the monitor's raw table, also while it runs."""
     spark = build_session()
@@ -98,7 +119,15 @@ def _plans(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    topic, data, output, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source = topic.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", metavar="PATH", help="Parquet envelopes")
+    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
+    topic.add_argument("--username")
+    topic.add_argument("--password-file", type=Path)
+    topic.add_argument("--security-protocol", default=KafkaTopic.security_protocol)
+    topic.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    topic.add_argument("--interval", help="keep running at this pace, e.g. '10 seconds'; else catch up and end")
     data.add_argument("--data", required=True, help="folder with the retained topic and the decoded history")
     output.add_argument("--output", required=True, help="folder of the stored tables")
     delivery.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
@@ -112,17 +141,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    monitor = command(_monitor, output)
-    source = monitor.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", metavar="PATH", help="Parquet envelopes")
-    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
-    monitor.add_argument("--username")
-    monitor.add_argument("--password-file", type=Path)
-    monitor.add_argument("--security-protocol", default=KafkaTopic.security_protocol)
-    monitor.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    monitor.add_argument("--interval", help="keep running at this pace, e.g. '10 seconds'; else catch up and end")
+    monitor = command(_monitor, topic, output)
     monitor.add_argument("--history", metavar="DATA", help="folder of decoded history that the views start from")
     monitor.add_argument("--lateness", type=duration, help="divert records that arrive later than this, e.g. '2 days'")
+    retain = command(_retain, topic, output)
+    retain.add_argument("--keep-days", type=int, required=True, help="days before the newest that stay in the table")
+    command(_schema, output).add_argument("table", help="for example decoded_trades")
+    command(_migrate, output).add_argument("schema", type=Path, help="the output of 'schema', with fields added")
     command(_repair, output).add_argument("replays", help="Parquet envelopes that were read again")
     export = command(_export, output)
     export.add_argument("view")

@@ -19,7 +19,7 @@ from deskwatch.messages import KEY, Field, Message
 cloudpickle.register_pickle_by_value(messages)
 cloudpickle.register_pickle_by_value(arrow_codec)
 
-_DEFAULTS = {"int64": 0, "double": 0.0, "string": ""}
+_DEFAULTS = {"int64": 0, "float": 0.0, "double": 0.0, "string": ""}
 
 
 def decoder(message: Message, names: Sequence[str] | None = None) -> Callable[..., Column]:
@@ -57,7 +57,7 @@ def _with_defaults(record: Column, message: Message) -> Column:
         if field.nested:
             return _with_defaults(value, field.kind)
         value = F.coalesce(value, F.lit(_DEFAULTS[field.kind]))
-        return F.nanvl(value, F.lit(float("nan"))) if field.kind == "double" else value
+        return F.nanvl(value, F.lit(float("nan"))) if field.kind in ("float", "double") else value
 
     def whole(field: Field) -> Column:
         if not field.repeated:

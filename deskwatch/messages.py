@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-_SPARK_TYPES = {"int64": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+_SPARK_TYPES = {"int64": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(), "string": T.StringType()}
 
 # Protobuf's wire types.
-VARINT, FIXED_64, LENGTH_DELIMITED, GROUP = 0, 1, 2, 3
+VARINT, FIXED_64, LENGTH_DELIMITED, GROUP, FIXED_32 = 0, 1, 2, 3, 5
+_WIRE_TYPES = {"int64": VARINT, "float": FIXED_32, "double": FIXED_64, "string": LENGTH_DELIMITED}
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,7 @@ class Field:
 
     @property
     def wire_type(self) -> int:
-        if self.repeated or self.nested or self.kind == "string":
-            return LENGTH_DELIMITED
-        return VARINT if self.kind == "int64" else FIXED_64
+        return LENGTH_DELIMITED if self.repeated or self.nested else _WIRE_TYPES[self.kind]
 
     @property
     def packed(self) -> bool:

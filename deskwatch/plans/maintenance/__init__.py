@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,25 @@ from deskwatch.functions.wire import hex_columns
 from deskwatch.jobs import backfill, repair
 from deskwatch.jobs.incremental import LoadedCashView, TradeLedger
 from deskwatch.jobs.loads import split_into_loads
-from deskwatch.messages import POSITION
+from deskwatch.messages import POSITION, TRADE, Field
 from deskwatch.operators.flat import EVENT_DATE
 from deskwatch.operators.views import VIEWS, long_form
 from deskwatch.sources.archive import Archive
 from deskwatch.sources.retained import RetainedTopic
+from deskwatch.streaming.migration import DecodedTable
+from deskwatch.streaming.retention import TieredTopic
+from deskwatch.streaming.tables import retain_raw
 from deskwatch.workspace import work_folder
 
+# The fields that newer producers add to a trade.
+_NEWER_TRADE_FIELDS = (
+    Field(20, "sequence", "int64"),
+    Field(21, "weight", "float"),
+    Field(31, "build", "string"),
+    Field(40, "note", "string"),
+    Field(300, "fx_rate", "double"),
+)
+
 
 def rebuild_views_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the flat tables and all views, and return the windowed views with a row per metric."""
@@ -42,6 +56,25 @@ def merge_replay_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read().select(*POSITION, "src_time", *hex_columns("key", "value"), "action")
 
 
+def archive_expired_raw(spark: SparkSession, data_dir: str, keep_days: int = 1) -> DataFrame:
+    """Control totals of the raw table and its archive, after the expired days have moved there."""
+    tiers = TieredTopic(spark, work_folder(spark, "tiers"), keep_days)
+    tiers.retain(Archive(spark, data_dir, streaming=True).envelopes(), maintained=False).query.awaitTermination()
+    tiers.maintain(grace_seconds=0)
+    return tiers.control_totals()
+
+
+def migrate_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trades after a migration to a schema with five more fields, filled from the raw table."""
+    folder = work_folder(spark, "migration")
+    raw = retain_raw(Archive(spark, data_dir, streaming=True).envelopes(), f"{folder}/raw")
+    raw.query.awaitTermination()
+    trades = DecodedTable(spark, f"{folder}/trades", TRADE)
+    trades.keep(raw.follow()).query.awaitTermination()
+    trades.migrate(replace(TRADE, fields=(*TRADE.fields, *_NEWER_TRADE_FIELDS)), raw.follow())
+    return trades.keep(raw.follow()).final().drop("src_time", EVENT_DATE)
+
+
 def revise_view_from_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value per quarter hour and instance, before and after the replays were applied."""
     archive, stored = Archive(spark, data_dir), repair.RevisableTradedValue(spark, work_folder(spark, "traded-value"))

@@ -43,6 +43,8 @@ SELECT log, src_partition, src_offset, part, row_id, step,
        broken OR rest IS NULL OR (rest = '' AND len(open_groups) > 0) AS broken,
        ((number + (1::HUGEINT << 63)) % (1::HUGEINT << 64) - (1::HUGEINT << 63))::BIGINT AS whole,
        CASE WHEN wire = 2 THEN try(decode(unhex(content))) END AS text,
+       CASE WHEN wire = 5 AND length(content) = 8
+            THEN unhex(array_to_string(list_reverse(regexp_extract_all(content, '..')), ''))::BIT::FLOAT END AS single,
        CASE WHEN length(content) % 16 = 0 THEN [
            unhex(array_to_string(list_reverse(regexp_extract_all(bits, '..')), ''))::BIT::DOUBLE
            FOR bits IN regexp_extract_all(content, '.{16}')

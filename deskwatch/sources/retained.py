@@ -14,8 +14,8 @@ from deskwatch.sources.topic import ENVELOPE_SCHEMA, as_envelopes
 
 ARRIVAL_DATE = "arrival_date"
 
-_RETAINED = T.StructType([*ENVELOPE_SCHEMA, T.StructField(ARRIVAL_DATE, T.DateType())])
-_REPAIRED = T.StructType([*_RETAINED, T.StructField("action", T.StringType())])
+RETAINED_SCHEMA = T.StructType([*ENVELOPE_SCHEMA, T.StructField(ARRIVAL_DATE, T.DateType())])
+_REPAIRED = T.StructType([*RETAINED_SCHEMA, T.StructField("action", T.StringType())])
 
 
 def with_arrival_date(envelopes: DataFrame) -> DataFrame:
@@ -65,4 +65,4 @@ class RetainedTopic:
         repairs.upsert(changes.withColumns({"action": action, ARRIVAL_DATE: utc_date("src_time")}))
 
     def _retained(self) -> DataFrame:
-        return self._spark.read.schema(_RETAINED).parquet(self._folder).withColumn("action", F.lit("kept"))
+        return self._spark.read.schema(RETAINED_SCHEMA).parquet(self._folder).withColumn("action", F.lit("kept"))

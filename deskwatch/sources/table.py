@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,6 +263,22 @@ class Table:
         if manifest.segments:
             self._merge(manifest, list(manifest.segments))
 
+    def delete(self, unwanted: Column) -> None:
+        """Delete rows from a table without keys. Their segments, and all that aren't full, become one."""
+        manifest = self._manifest()
+        if manifest.keys:
+            raise ValueError(f"{self.path} has keys; its rows are deleted by an upsert")
+        holding = self._scan(manifest, list(manifest.segments)).where(unwanted).select(_SEGMENT).distinct()
+        touched = {row[_SEGMENT] for row in holding.collect()}
+        kept = {name: size for name, size in manifest.segments.items() if size > _FULL_SEGMENT and name not in touched}
+        if rewritten := [name for name in manifest.segments if name not in kept]:
+            rows = self._scan(manifest, rewritten).where(~unwanted.eqNullSafe(True))
+            self._commit(replace(manifest, segments=kept), rows.hint("rebalance", *manifest.layout))
+
+    def free(self, grace_seconds: float) -> None:
+        """Remove the segments that this object wrote, and that have been out of use for so long."""
+        self._clear_up(set(self._manifest().segments), grace_seconds)
+
     def _folder(self, segment: str) -> str:
         return f"{self.path}/data/{_SEGMENT}={segment}"
 
@@ -294,15 +310,15 @@ class Table:
         recent = {*self._known.segments, segment}
         published = self._publish(replace(manifest, version=version, segments=segments))
         self._written[segment] = time.monotonic()
-        self._clear_up(recent)
+        self._clear_up(recent, GRACE_SECONDS)
         return published
 
-    def _clear_up(self, recent: set[str]) -> None:
+    def _clear_up(self, recent: set[str], grace_seconds: float) -> None:
         """Remove this writer's own segments once they are long out of use, and never any others."""
         for segment, last_used in list(self._written.items()):
             if segment in recent:
                 self._written[segment] = time.monotonic()
-            elif time.monotonic() - last_used > GRACE_SECONDS:
+            elif time.monotonic() - last_used > grace_seconds:
                 self._files.remove(self._folder(segment))
                 del self._written[segment]
 

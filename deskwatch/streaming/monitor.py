@@ -9,19 +9,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch.messages import PAYLOADS, Message
 from deskwatch.operators import moving_average
 from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS, FlatTable
 from deskwatch.operators.routing import records_of
 from deskwatch.operators.views import VIEWS, View, long_form
+from deskwatch.schemas import IncompatibleSchema
 from deskwatch.sources.archive import Archive
 from deskwatch.sources.parquet import read_if_any
-from deskwatch.sources.retained import RetainedTopic
+from deskwatch.sources.retained import RETAINED_SCHEMA, RetainedTopic
 from deskwatch.sources.sorted_export import METRIC_ORDER, write_sorted
 from deskwatch.sources.table import StorageConflict, Table
 from deskwatch.sources.topic import Topic
 from deskwatch.streaming.hours import HOUR_COLUMNS
+from deskwatch.streaming.migration import DecodedTable
 from deskwatch.streaming.moving_average import keep_moving_average
-from deskwatch.streaming.sinks import LiveTable
+from deskwatch.streaming.sinks import LiveTable, follow_log
 from deskwatch.streaming.tables import keep_flat, keep_routed, retain_raw
 from deskwatch.streaming.views import DIVERTED, keep_view
 from deskwatch.workspace import Files
@@ -72,6 +75,12 @@ def _agreed_history(spark: SparkSession, output: str, history: str | None) -> st
     return agreed
 
 
+def decoded_tables(spark: SparkSession, output: str) -> dict[str, DecodedTable]:
+    """Each stream's decoded table by name. Until its first migration, its rows lie in the shared one."""
+    names = {f"{DECODED}_{message.name.lower()}s": message for message in PAYLOADS}
+    return {name: DecodedTable(spark, f"{output}/{name}", message) for name, message in names.items()}
+
+
 def start_monitor(
     spark: SparkSession,
     topic: Topic,
@@ -92,7 +101,8 @@ def start_monitor(
     ``history`` is a data folder of records that were decoded earlier. They enter the flat tables
     once, so that all views span both them and the topic. ``lateness`` is that of ``keep_view``.
     """
-    names = [RAW, DECODED, moving_average.VIEW_NAME, *(part.name for part in (*FLAT_TABLES, *views))]
+    decoded = decoded_tables(spark, output)
+    names = [RAW, DECODED, *decoded, moving_average.VIEW_NAME, *(part.name for part in (*FLAT_TABLES, *views))]
     if len(set(names)) < len(names) or not all(map(_NAME.fullmatch, names)):
         raise ValueError("every view needs a name of its own that SQL accepts")
     history = _agreed_history(spark, output, history)
@@ -114,6 +124,9 @@ def start_monitor(
         raw = tables[RAW] = retain_raw(topic.read(spark, streaming=True), f"{output}/{RAW}", interval=interval)
         finish_layer()
         tables[DECODED] = keep_routed(raw.follow(), f"{output}/{DECODED}", interval=interval)
+        for name, table in decoded.items():
+            if table.migrated:
+                tables[name] = table.keep(raw.follow(), interval=interval)
         finish_layer()
         for flat in FLAT_TABLES:
             tables[flat.name] = keep_flat(flat_rows(flat), f"{output}/{flat.name}", interval=interval)
@@ -130,6 +143,18 @@ def start_monitor(
     return monitor
 
 
+def migrate_monitor(spark: SparkSession, output: str, newer: Message) -> None:
+    """Widen the decoded table of one stream, filling its new fields from the raw table.
+
+    The monitor may run meanwhile, and feeds the widened table from its next start on. The flat
+    tables and views have no use for the new fields, and stay as they are.
+    """
+    by_stream = {table.message.stream: table for table in decoded_tables(spark, output).values()}
+    if newer.stream not in by_stream:
+        raise IncompatibleSchema(f"the monitor decodes no stream {newer.stream}")
+    by_stream[newer.stream].migrate(newer, follow_log(spark, f"{output}/{RAW}", RETAINED_SCHEMA))
+
+
 def _stored_table(spark: SparkSession, folder: str) -> Table | None:
     return next((table for table in (Table(spark, folder), Table(spark, f"{folder}/view")) if table.exists()), None)
 
@@ -152,8 +177,8 @@ def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
         elif files.exists(f"{folder}/_spark_metadata") and (rows := read_if_any(spark.read, folder)) is not None:
             contents[name] = rows
     if (routed := contents.pop(DECODED, None)) is not None:
-        for message in (flat.message for flat in FLAT_TABLES):
-            contents[f"{DECODED}_{message.name.lower()}s"] = records_of(routed, message)
+        for name, decoded in decoded_tables(spark, output).items():
+            contents[name] = decoded.read() if decoded.migrated else records_of(routed, decoded.message)
     return contents
 
 

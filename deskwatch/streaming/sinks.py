@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from deskwatch.session import apply_defaults, cached
 from deskwatch.sources.parquet import follow_parquet
@@ -43,6 +44,12 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
+def follow_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream what :func:`append_stream` stores in ``folder``, from its first row on."""
+    # A sink's files turn up in order of age, so a follower needn't remember old names.
+    return follow_parquet(spark, folder, schema, {"maxFileAge": "7d"})
+
+
 def append_stream(
     rows: DataFrame, folder: str, *, partition_by: str | list[str] | None = None, interval: str | None = None
 ) -> LiveLog:
@@ -55,8 +62,7 @@ def append_stream(
     return LiveLog(
         query,
         read=lambda: spark.read.schema(rows.schema).parquet(folder),
-        # A sink's files turn up in order of age, so a follower needn't remember old names.
-        follow=lambda: follow_parquet(spark, folder, rows.schema, {"maxFileAge": "7d"}),
+        follow=lambda: follow_log(spark, folder, rows.schema),
     )
 
 

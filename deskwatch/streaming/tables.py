@@ -31,9 +31,14 @@ def retain_raw(envelopes: DataFrame, folder: str, *, interval: str | None = None
     return append_stream(with_arrival_date(envelopes), folder, partition_by=ARRIVAL_DATE, interval=interval)
 
 
+def decoded_rows(envelopes: DataFrame, message: Message) -> DataFrame:
+    """One stream's records as they are stored: with the date by which the table is divided."""
+    return _dated(route(envelopes, message))
+
+
 def keep_decoded(envelopes: DataFrame, message: Message, folder: str, *, interval: str | None = None) -> LiveLog:
     """Store every record of one stream with all its fields and raw epochs."""
-    return append_stream(_dated(route(envelopes, message)), folder, partition_by=EVENT_DATE, interval=interval)
+    return append_stream(decoded_rows(envelopes, message), folder, partition_by=EVENT_DATE, interval=interval)
 
 
 def keep_routed(envelopes: DataFrame, folder: str, *, interval: str | None = None) -> LiveLog:

@@ -7,7 +7,7 @@ import struct
 
 from deskwatch.messages import Message
 
-DEFAULTS = {"int64": 0, "double": 0.0, "string": ""}
+DEFAULTS = {"int64": 0, "float": 0.0, "double": 0.0, "string": ""}
 
 
 def varint(number: int) -> bytes:
@@ -34,6 +34,8 @@ def fields_of(record: dict | None, message: Message) -> list[bytes]:
             parts.append(field(declared.number, 0, varint(value)))
         elif declared.packed:
             parts.append(field(declared.number, 2, b"".join(map(double, value))))
+        elif declared.kind == "float":
+            parts.append(field(declared.number, 5, struct.pack("<f", value)))
         elif declared.kind == "double":
             parts.append(field(declared.number, 1, double(value)))
         else:
@@ -83,6 +85,8 @@ def _read(data: bytes, message: Message) -> dict:
         for declared in (declared for declared in message.fields if declared.number == number):
             if declared.kind == "int64" and wire_type == 0:
                 values = [(content + 2**63) % 2**64 - 2**63]
+            elif declared.kind == "float" and wire_type == 5:
+                values = list(struct.unpack("<f", content))
             elif declared.kind == "double" and (wire_type == 1 or (wire_type == 2 and declared.repeated)):
                 values = [value for (value,) in struct.iter_unpack("<d", content)]
             elif wire_type == 2 and (declared.nested or declared.kind == "string"):
