@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from deskwatch.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Page
 
 _LISTS = frozenset("dl ol ul".split())
 _MENU_LINK_SHARE = 0.6
 _PROSE_CHARS = 80
+_BYLINE_CHARS = 50
 # A likely place for the article outweighs this many times as much text in a less likely one.
 _ADVANTAGE = 5
 
@@ -44,11 +45,32 @@ def _sizes(page: Page, blocks: list[Block]) -> dict[Element, int]:
     return sizes
 
 
+def _is_prose(block: Block) -> bool:
+    return len(block.text) >= _PROSE_CHARS and block.link_share <= _MENU_LINK_SHARE
+
+
+def _around_the_article(page: Page, doubtful: set[Element], blocks: list[Block]) -> set[Element]:
+    """The doubtful elements that hold the page's title, unless what lies outside of all could be the article."""
+    if (title := _title(blocks)) is None:
+        return set()
+    in_doubt = _within(page, doubtful)
+    outside = [block for block in blocks if block.element not in in_doubt]
+    has_body = any(block.element.in_article or _is_prose(block) for block in outside)
+    if title.element.tag == "h1":
+        has_rival = has_body and any(block.element.tag == "h1" for block in outside)
+    else:
+        has_rival = has_body or not title.element.in_article
+    return set() if has_rival else doubtful & _around([title.element])
+
+
 def declared_furniture(page: Page) -> set[Element]:
     """What the markup calls furniture, but for wrappers around the main part or the article's title."""
     marks = (found for found in page.elements if found.kind == "main" or (found.tag == "h1" and found.in_article))
     wrappers = _around(mark.parent for mark in marks)
-    return _within(page, {element for element in page.elements if element.kind == "furniture"} - wrappers)
+    certain = _within(page, {element for element in page.elements if element.kind == "furniture"} - wrappers)
+    if doubtful := {element for element in page.elements if element.kind == "doubtful"} - wrappers - certain:
+        doubtful -= _around_the_article(page, doubtful, [kept for kept in page.blocks if kept.element not in certain])
+    return certain | _within(page, doubtful)
 
 
 def _title(blocks: list[Block]) -> Block | None:
@@ -104,6 +126,48 @@ def _undeclared_article(page: Page, blocks: list[Block], title: Block | None) ->
     return article if len(leading_in) == len(from_title) else article | {block.element for block in leading_in}
 
 
+def _threads(page: Page, blocks: list[Block], title: Block | None) -> set[Element]:
+    """Reader comments that no name gives away.
+
+    They are like-named siblings that each open with a byline, and lie after the element that holds
+    the title and the first prose.
+    """
+    lead = next(filter(_is_prose, blocks[blocks.index(title) + 1 :]), None) if title in blocks else None
+    if lead is None:
+        return set()
+    story, titled = lead.element, _around([title.element])
+    while story not in titled:
+        story = story.parent
+    told, sizes, openings, families = _within(page, [story]), _sizes(page, blocks), {}, defaultdict(list)
+    for block in blocks[blocks.index(lead) :]:
+        element = block.element
+        while not (element in told or element in titled or element in openings):
+            openings[element] = block
+            families[element.parent, element.tag, element.names].append(element)
+            element = element.parent
+
+    def is_signed(post: Element) -> bool:
+        opening = openings[post]
+        is_byline = opening.element.tag not in HEADINGS and len(opening.text) <= min(_BYLINE_CHARS, sizes[post] / 2)
+        return is_byline and bool(post.names) and post.tag in ("div", "li")
+
+    threads = (posts for posts in families.values() if len(posts) > 1 and all(map(is_signed, posts)))
+    return _within(page, (post for posts in threads for post in posts))
+
+
+def _without_orphans(page: Page, blocks: list[Block], title: Block | None) -> list[Block]:
+    """The blocks without the headings that close the article, and whose box has lost all else."""
+    if not blocks or blocks[-1].element.tag not in HEADINGS:
+        return blocks
+    before, after = _sizes(page, page.blocks), _sizes(page, blocks)
+
+    def is_orphan(block: Block) -> bool:
+        box = block.element.parent
+        return block.element.tag in HEADINGS and block is not title and before[box] > after[box] == len(block.text)
+
+    return list(dropwhile(is_orphan, reversed(blocks)))[::-1]
+
+
 def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
     """The article's text, and the number of blocks that were deleted for recurring.
 
@@ -120,6 +184,8 @@ def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
     own = [] if title and title.element in recurring else [block for block in blocks if block.element not in recurring]
     if declared := _declared_article(page, blocks, title):
         article = _within(page, [declared])
+        if declared.kind == "main":
+            article -= _threads(page, [block for block in blocks if block.element in article], title)
     else:
         article = _undeclared_article(page, own or blocks, title) if blocks else set()
         if own and page.elements[0] in article:
@@ -132,5 +198,6 @@ def main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
     def is_menu(block: Block) -> bool:
         return block.link_share > _MENU_LINK_SHARE and block.element.tag not in (PARAGRAPHS if declared else HEADINGS)
 
-    text = "\n".join(block.text for block in blocks if block.element in wanted and not is_menu(block))
+    blocks = [block for block in blocks if block.element in wanted and not is_menu(block)]
+    text = "\n".join(block.text for block in _without_orphans(page, blocks, title))
     return text, sum(block.element in recurring and block.element not in wanted for block in page.blocks)

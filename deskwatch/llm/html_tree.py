@@ -22,7 +22,8 @@ _BLOCKS = PARAGRAPHS | frozenset(
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _NOT_TEXT = "iframe|noscript|script|style|template|textarea|title"
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
+_CODE = frozenset("code pre".split())
 _ENDED_BY = {
     "p": _BLOCKS,
     "li": {"li"},
@@ -32,14 +33,16 @@ _ENDED_BY = {
     "tr": {"tr", "tbody", "tfoot"},
 }
 
-# Words in a class, id or role that name a page's furniture, its header or its article.
+# Words in a class, id or role that name a page's furniture, its article or a box that lays others out.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comentarios "
+    "comment commentaires commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer disqus footer gdpr kommentare masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo publicidad publicite related replies reply respond responses search share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar werbung widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset("container content layout main page wrap wrapper".split())
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<({_NOT_TEXT})(?=[\s>]).*?(?:</\1\s*>|\Z)"""
@@ -56,7 +59,11 @@ _HUGE_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``kind`` is what its markup declares: furniture, article, main or nothing."""
+    """A block-level element. ``kind`` is what its markup declares: furniture, article, main or nothing.
+
+    It is "doubtful" for what is mostly furniture, but wraps the whole article on some sites: a form,
+    an article within another, or a box with a name like "content-sidebar-wrap".
+    """
 
     tag: str
     parent: Element | None = None
@@ -79,20 +86,28 @@ class Block:
     link_share: float
 
 
-def _kind_and_names(tag: str, markup: str, in_article: bool) -> tuple[str, str]:
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} if names else set()
+
+
+def _kind_and_names(tag: str, markup: str, parent: Element) -> tuple[str, str]:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)} if markup else {}
     # A heading's id is usually made from its text, and says nothing about its part in the page.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = " ".join(attributes[name] for name in naming if name in attributes)
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} if names else set()
+    words = _name_words(names)
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return "furniture", names
     if "main" in (tag, attributes.get("role")):
         return "main", names
-    is_page_header = (tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_WORDS)
-    if tag in _FURNITURE or words & _FURNITURE_WORDS or is_page_header:
+    is_header = (tag == "header" or "header" in words) and not parent.in_article
+    if tag in _FURNITURE or (is_header and not (words | _name_words(parent.names)) & _ARTICLE_WORDS):
         return "furniture", names
+    if words & _FURNITURE_WORDS:
+        return "doubtful" if words & _LAYOUT_WORDS else "furniture", names
+    if tag == "form":
+        return "doubtful", names
     return "article" if "article" in (tag, attributes.get("role")) else "", names
 
 
@@ -151,14 +166,19 @@ class Page:
                 self._close()
             parent = self._current
             _, is_link, is_furniture = parent.inline[-1]
-            kind, names = ("furniture", "") if is_furniture else _kind_and_names(tag, markup, parent.in_article)
+            kind, names = ("furniture", "") if is_furniture else _kind_and_names(tag, markup, parent)
+            if kind == "article" and self._open["article"]:
+                kind = "doubtful"
             in_article = parent.in_article or kind in ("article", "main")
             self._current = Element(tag, parent, kind, names, in_article, inline=[("", is_link, False)])
             self.elements.append(self._current)
             self._open[tag] += 1
         elif tag not in _VOID and not (markup.endswith("/") and tag != "a"):
-            _, is_link, is_furniture = self._current.inline[-1]
-            is_furniture = is_furniture or _kind_and_names(tag, markup, self._current.in_article)[0] == "furniture"
+            outer, is_link, is_furniture = self._current.inline[-1]
+            # In a program listing, a class such as "comment" only colours the syntax.
+            is_colour = tag == "span" and (outer in _CODE or self._current.tag in _CODE)
+            if not (is_furniture or is_colour):
+                is_furniture = _kind_and_names(tag, markup, self._current)[0] in ("furniture", "doubtful")
             self._current.inline.append((tag, is_link or (tag == "a" and "href" in markup.lower()), is_furniture))
 
     def _end(self, tag: str) -> None:

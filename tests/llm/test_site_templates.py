@@ -36,6 +36,7 @@ MARKUP = {
     f'<div class="u"><p>{LONG}</p><p>{LONG}</p></div><div><article>teaser</article></div>': "\n".join(
         ["a longer title", LONG, LONG, LONG]
     ),
+    '<pre>x = 1 <span class="comment"># one</span><button>copy</button></pre>': "x = 1 # one",
     "<div>" * 20_000 + "deep" + "<b></i>" * 20_000: "deep",
     f"<p>&#{'9' * 5000};</p>": "�",
 }
@@ -46,6 +47,51 @@ def test_the_text_of_a_lone_page(html):
     assert main_text(Page(html), {}) == (MARKUP[html], 0)
 
 
+STORY = f"<h1>a longer title</h1><p>{LONG}</p><p>{LONG}</p>"
+REMARK = f"<p>{prose('remark', 30)}</p>"
+MENU = '<div><a href="/">home</a> <a href="/x">more</a></div>'
+SIGNED = "".join(f'<div class="c"><div>reader {number}</div>{REMARK}</div>' for number in range(3))
+
+LAYOUTS = {
+    "in a form": f'<form>{MENU}<div>{STORY}</div><form class="search">find</form></form><div>{REMARK}</div>',
+    "in a sidebar's wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div><div id="sidebar">{REMARK}</div>',
+    "wrapped, under a lesser title": '<h1>Site</h1><div class="layout sidebar-right">'
+    f"<article>{STORY.replace('h1', 'h2')}</article><aside>{REMARK}</aside></div>",
+    "open for comments": f'{MENU}<article class="post comments-open">{STORY}</article>',
+    "beside a titled sidebar": f'<div class="sidebar-content"><h2>all about us</h2>{REMARK * 9}</div><div>{STORY}',
+    "above a titled form": f"<main>{STORY}<form><h2>write to us today</h2>{REMARK}</form></main>",
+    "with a header of its own": '<div class="post"><header>' + STORY.replace("</h1>", "</h1></header>"),
+    "with articles as comments": f"<article>{STORY}<section><h2>2 thoughts</h2>{f'<article>{REMARK}</article>' * 2}",
+    "with named comments": f'<main>{STORY}<ol class="commentlist"><li>{REMARK}</ol><div id="kommentare">{REMARK}',
+    "with unnamed comments": f"<main><div>{STORY}</div><div><h3>3 remarks</h3>{SIGNED}</div></main>",
+    "with a film": f"<article>{STORY}<video>Your browser cannot show this.</video></article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_story_is_found_whole_and_alone(layout):
+    assert main_text(Page(LAYOUTS[layout]), {})[0] == f"a longer title\n{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<main>{STORY}{SIGNED}</main>",
+        f"<main><div>{STORY}</div>" + f'<div class="part"><h2>part</h2>{REMARK}</div>' * 2,
+        f"<article>{STORY}<div><h2>the end</h2></div></article>",
+    ],
+    ids=["interview", "sections", "closing heading"],
+)
+def test_parts_of_a_story_that_resemble_comments_stay(html):
+    parsed = Page(html)
+    assert main_text(parsed, {})[0].split("\n") == [block.text for block in parsed.blocks]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    boxes = f'<div class="comments-wrapper"><h2>what readers say</h2>{REMARK}</div><form><h2>join</h2>{REMARK}</form>'
+    assert main_text(Page(MENU + boxes), {})[0] == ""
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_markup_gives_trimmed_blocks(html):
