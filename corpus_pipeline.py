@@ -22,8 +22,8 @@ from deskwatch.llm.toxicity import drop_toxic, train_severity
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's ``labels`` rejects."""
-    return drop_toxic(docs, train_severity(docs, severity_labels(spark, sf_dir)))
+    """Drop what a model of the folder's labelled ``documents`` rejects; ``docs`` need not include those."""
+    return drop_toxic(docs, train_severity(read_table(spark, sf_dir, "documents"), severity_labels(spark, sf_dir)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted):
     assert docs.where(F.length("text") != F.col("n_chars")).isEmpty()
 
 
+def test_toxic_documents_go_from_a_batch_that_has_no_labelled_ones(spark, planted):
+    unlabelled = spark.read.parquet(f"{planted}/documents.parquet").where("doc_id IN (1, 3, 201, 203)")
+    assert_same_rows(corpus_pipeline.filter_toxic(spark, unlabelled, planted).select("doc_id"), [(1,), (3,)])
+
+
 def test_the_run_ends_with_the_ids_of_what_was_kept(spark, planted):
     library = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
     expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in CLEAN + TRIMMED]
