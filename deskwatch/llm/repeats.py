@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.batches import SPANS, Words, binaries, owners, sums
 from deskwatch.llm.frames import map_texts, settle, spare_name, text_key, text_udf, with_fields
-from deskwatch.llm.suffix_tree import AnchoredSuffixes, subtree_repeats
+from deskwatch.llm.suffix_tree import MOST_DRAWS, AnchoredSuffixes, subtree_repeats
 from deskwatch.session import apply_defaults, shuffle_tasks
 
 _SEED_WORDS = 8
 # Subtrees are bundled by hash, which gives even groups only if none exceeds this share of one.
 _CROWDED = 1 / 4
-# A crowded prefix turns up this often in the census, which gauges it to about a fifth.
-_SIGHTINGS = 32
+# A crowded prefix turns up this often in the census, which gauges it to about a fifth. No single
+# suffix does, so a crowded window is sure to repeat.
+_SIGHTINGS = 2 * MOST_DRAWS
 _MOST_CROWDED = 2**21
 _LEAF = "key binary, group int, first_word int, n_words int, lead int, stretch binary"
 _CUT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text: string>"

@@ -18,6 +18,9 @@ import pyarrow as pa
 
 from deskwatch.llm.batches import Words, bounds_of, distinct, extend_hashes, gram_hashes, ranges
 
+# The census draws no suffix more often than this, however many bytes it has.
+MOST_DRAWS = 16
+
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -68,7 +71,8 @@ class AnchoredSuffixes:
         def drawn(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             bounds = bounds_of(ends - starts)
             points = random.uniform(0, bounds[-1], random.poisson(bounds[-1] * per_byte))
-            return np.searchsorted(bounds[1:], points)
+            chosen, draws = np.unique(np.searchsorted(bounds[1:], points), return_counts=True)
+            return np.repeat(chosen, np.minimum(draws, MOST_DRAWS))
 
         windows = ranges(self.first, self.n_windows)
         anchors = self.anchor[drawn(*self._extents(self.first, self.n_windows))]

@@ -31,7 +31,7 @@ def leaves_of(texts, window, seed, most_bytes, groups):
 @given(
     texts=st.lists(st.text("abc", max_size=40).map(" ".join), min_size=1, max_size=6),
     sizes=st.sampled_from([(2, 1), (5, 1), (6, 2), (7, 4)]),
-    most_bytes=st.sampled_from([30, 60, 120, 10_000]),
+    most_bytes=st.sampled_from([1, 10, 30, 60, 120, 10_000]),
 )
 def test_the_subtrees_find_every_repeat_whichever_prefixes_are_crowded(texts, sizes, most_bytes):
     leaves, covered = leaves_of(texts, *sizes, most_bytes, groups=5), [set() for _ in texts]
@@ -74,6 +74,12 @@ def test_removed_words_are_exact(spark):
         assert covered or kept == text
 
 
+def test_a_window_that_fills_a_group_by_itself_is_no_repeat(spark):
+    lone, twin = (f"{prose(letter, 40)} {letter * 200_000} {prose(letter * 2, 40)}" for letter in "ab")
+    assert by_id(find_repeats(documents(spark, [lone, twin, twin]), group_bytes=2**16), "n_removed") == [0, 81, 81]
+    assert by_id(find_repeats(documents(spark, [prose("only", 40)])), "n_removed") == [0]
+
+
 def test_repeats_are_maximal_spans_and_the_rest_keeps_its_layout(spark):
     texts = ["é one two\nthree four  stays\n", "x\n\none two three four", "two three four", None]
     docs = documents(spark, texts)
