@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# A cluster that is still starting reports too few cores.
+_FEWEST_LISTING_TASKS = 16
+
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# Held while that setting is lowered, so that no other thread takes a share for the whole.
+_SHARING = threading.RLock()
 
 _DEFAULTS = {
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
@@ -50,15 +58,35 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _SHARING:
+        return int(spark.conf.get(_SHUFFLE_TASKS))
+
+
+@contextmanager
+def sharing_shuffle_tasks(spark: SparkSession, among: int) -> Iterator[None]:
+    """Give a streaming query that starts in the block its share of the shuffle tasks, or one per core if that is more.
+
+    Each task of a stateful query opens and commits a state store in every batch, however few its rows.
+    A query that resumes keeps the number in its checkpoint.
+    """
+    with _SHARING:
+        tasks = shuffle_tasks(apply_defaults(spark))
+        share = max(math.ceil(tasks / among), spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SHUFFLE_TASKS, min(share, tasks))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_TASKS, tasks)
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings the jobs work best with, leaving explicit choices alone."""
-    defaults = dict(_DEFAULTS)
+    defaults, cores = dict(_DEFAULTS), spark.sparkContext.defaultParallelism
+    # A file stream looks up each batch's files, and again when it resumes; by default in a task per file.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(cores, _FEWEST_LISTING_TASKS))
     if is_local(spark):
         defaults |= _LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[_SHUFFLE_TASKS] = str(cores)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

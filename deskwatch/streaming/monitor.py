@@ -15,6 +15,7 @@ from deskwatch.operators.flat import FLAT_TABLES, SNAPSHOTS, FlatTable
 from deskwatch.operators.routing import records_of
 from deskwatch.operators.views import VIEWS, View, long_form
 from deskwatch.schemas import IncompatibleSchema
+from deskwatch.session import sharing_shuffle_tasks
 from deskwatch.sources.archive import Archive
 from deskwatch.sources.parquet import read_if_any
 from deskwatch.sources.retained import RETAINED_SCHEMA, RetainedTopic
@@ -134,8 +135,10 @@ def start_monitor(
         name = moving_average.VIEW_NAME
         tables[name] = keep_moving_average(tables[SNAPSHOTS.name].follow(), f"{output}/{name}", interval=interval)
         for view in views:
-            rows = tables[view.table.name].follow()
-            tables[view.name] = keep_view(rows, view, f"{output}/{view.name}", lateness=lateness, interval=interval)
+            rows, folder = tables[view.table.name].follow(), f"{output}/{view.name}"
+            # Even a view that is begun alone will later run beside the built-in ones.
+            with sharing_shuffle_tasks(spark, among=len(VIEWS) if lateness is None else 1):
+                tables[view.name] = keep_view(rows, view, folder, lateness=lateness, interval=interval)
         finish_layer()
     except BaseException:
         monitor.stop()

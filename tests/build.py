@@ -86,6 +86,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         with suppress(Py4JJavaError):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(
+                tasks=stage.numCompleteTasks(),
                 rows_read=stage.inputRecords(),
                 rows_shuffled=stage.shuffleWriteRecords(),
                 bytes_shuffled=stage.shuffleWriteBytes(),

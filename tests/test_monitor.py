@@ -76,6 +76,15 @@ def test_a_view_of_ones_own_covers_the_past_and_is_found_from_sql(spark, session
         start_monitor(session, data.topic, str(output), views=[View("trades", SNAPSHOTS, "1 hour", PEAK_CASH.metrics)])
 
 
+def test_views_share_the_shuffle_tasks_and_leave_the_setting_as_it_was(spark, data, tmp_path):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    started = start_monitor(wide, data.topic, str(tmp_path), views=[PEAK_CASH])
+    assert len(list(tmp_path.glob("peak_cash/_checkpoint/state/0/[0-9]*"))) == cores
+    assert wide.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    assert_same_rows(started.metrics().select("instance", "value"), [("a", 6.0), ("B", 5.0)])
+
+
 def test_a_stored_view_is_exported_in_order(session, output, tmp_path):
     cli.main(["export", "--output", str(output), "cash_1m", "--to", f"{tmp_path}/cash"])
     files = sorted((tmp_path / "cash").glob("*.parquet"))

@@ -18,9 +18,10 @@ from deskwatch.operators.moving_average import AVERAGE
 from deskwatch.operators.views import CASH_1M, TRADED_VALUE_15M
 from deskwatch.plans.catalog import PLANS
 from deskwatch.plans.duckdb_sql import duckdb_sql
+from deskwatch.session import sharing_shuffle_tasks
 from deskwatch.sources.archive import Archive
 from deskwatch.sources.table import StorageConflict, Table
-from deskwatch.sources.topic import as_envelopes
+from deskwatch.sources.topic import FileTopic, as_envelopes
 from deskwatch.streaming import tables, views
 from deskwatch.streaming.alerts import keep_margin_alerts
 from deskwatch.streaming.bursts import keep_bursts
@@ -296,3 +297,31 @@ def test_a_file_that_turns_up_with_an_old_modification_time_is_retained(spark, a
     os.utime(inbox.folder / "envelopes.parquet" / "1.parquet", (1, 1))
     raw = tables.retain_raw(inbox.streams.envelopes(), f"{tmp_path}/raw").final()
     assert_same_rows(as_envelopes(raw), Archive(spark, awkward_data).envelopes())
+
+
+def test_resuming_a_stream_takes_no_task_for_each_file_of_its_last_batch(spark, tmp_path):
+    files = 100 + 4 * spark.sparkContext.defaultParallelism
+    rows = envelopes(spark, TRADE, [{"value": 1}] * files).toArrow()
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in range(files):
+        pq.write_table(rows.slice(number, 1), inbox / f"{number}.parquet")
+
+    def retained():
+        return tables.retain_raw(FileTopic(str(inbox)).read(spark, streaming=True), f"{tmp_path}/raw").final()
+
+    retained()
+    with work_done(spark) as work:
+        raw = retained()
+    assert work["tasks"] < files / 2
+    assert raw.count() == files
+
+
+def test_a_view_begun_on_all_shuffle_tasks_keeps_its_state_when_it_shares_them(spark, feed, settings):
+    def sharing(topic, folder):
+        with sharing_shuffle_tasks(spark, among=2):
+            return cash_view(None)(topic, folder)
+
+    settings({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)})
+    for job, cash in [(cash_view(None), 1), (sharing, 3)]:
+        view = feed(job, SNAPSHOT, [{"instance": name, "cash": cash} for name in "abcdef"], build=envelopes)
+    assert_same_rows(view.select("instance", "cash"), [(name, 2.0) for name in "abcdef"])
