@@ -13,7 +13,14 @@ from deskwatch.functions.row_json import row_from_json
 from deskwatch.messages import POSITION
 from deskwatch.operators import moving_average
 from deskwatch.operators.events import ACCOUNT_DAY
-from deskwatch.operators.flat import EVENT_DATE, FLAT_TABLES, SNAPSHOTS, matrix_rows, position_columns, with_event_date
+from deskwatch.operators.flat import (
+    EVENT_DATE,
+    FLAT_TABLES,
+    SNAPSHOTS,
+    position_columns,
+    position_rows,
+    with_event_date,
+)
 from deskwatch.operators.joins import is_among
 from deskwatch.operators.statements import account_statements
 from deskwatch.operators.views import VIEWS
@@ -56,7 +63,7 @@ class Migration:
 
 def migrate_json_reports(json_reports: DataFrame, output: str) -> Migration:
     """Turn reports with JSON rows into flat positions, setting aside the texts that don't parse."""
-    texts = matrix_rows(json_reports.dropDuplicates(list(POSITION)))
+    texts = position_rows(json_reports.dropDuplicates(list(POSITION)))
     parsed = texts.withColumns({"text": F.col("row"), "row": row_from_json("row")})
     failed = F.col("row").isNull()
     rows = parsed.select(*position_columns(parsed), failed.alias("failed"), F.when(failed, F.col("text")).alias("text"))

@@ -59,16 +59,21 @@ def matrix_rows(reports: DataFrame) -> DataFrame:
     return reports.select("*", F.posexplode("rows").alias("row_pos", "row")).drop("rows")
 
 
+def position_rows(reports: DataFrame, metrics: Sequence[str] = POSITION_METRICS) -> DataFrame:
+    """:func:`matrix_rows`, with epochs converted and ``metrics`` looked up once per report, not for each row."""
+    indexes = {f"_index_{place}": column_index(metric) for place, metric in enumerate(metrics)}
+    return matrix_rows(with_timestamps(reports).withColumns(indexes))
+
+
 def position_columns(rows: DataFrame, metrics: Sequence[str] = POSITION_METRICS) -> list[Column | str]:
-    """What to select from :func:`matrix_rows` to get flat positions."""
-    cells = (F.get("row.data", column_index(metric)).alias(metric) for metric in metrics)
-    header = map(_converted, _present(rows, HEADER))
-    return [*POSITION, "row_pos", *header, "row.code", *cells, *_present(rows, [_ARRIVAL])]
+    """What to select from :func:`position_rows` to get flat positions."""
+    cells = (F.get("row.data", F.col(f"_index_{place}")).alias(metric) for place, metric in enumerate(metrics))
+    return [*POSITION, "row_pos", *_present(rows, HEADER), "row.code", *cells, *_present(rows, [_ARRIVAL])]
 
 
 def pivot_positions(reports: DataFrame, metrics: Sequence[str] = POSITION_METRICS) -> DataFrame:
     """One row per matrix row, with a column per metric; null where name or cell is missing."""
-    return matrix_rows(reports).select(position_columns(reports, metrics))
+    return position_rows(reports, metrics).select(position_columns(reports, metrics))
 
 
 @dataclass(frozen=True)

@@ -82,8 +82,9 @@ class HourIndex:
             F.struct(F.lit(width).alias("width"), shelf.alias("shelf"), start.alias("start"))
             for width, shelf, start in zip(_WIDTHS, shelves, starts)
         )
-        placed = rows.select(*self._keys, F.inline(F.array(*spans)))
-        return placed.groupBy(placed.columns).count()
+        hours = rows.groupBy(*self._keys, "hour").count()
+        placed = hours.select(*self._keys, F.inline(F.array(*spans)), "count")
+        return placed.groupBy(*self._keys, "width", "shelf", "start").agg(F.sum("count").alias("count"))
 
     def _within_reach(self, touched: DataFrame, stored: DataFrame, before: float, after: float) -> DataFrame:
         spans = (
